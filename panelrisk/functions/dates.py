@@ -1,13 +1,34 @@
 """Months held as `YYYY-MM` text and times held as text. Nothing here depends on a time zone."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelrisk.functions.literals import text
+
 DAYS_PER_MONTH = 30.44
 MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
+class Months(NamedTuple):
+    """A span of reporting months. Both ends are included, and an end that is None is open."""
+
+    first: str | None = None
+    last: str | None = None
+
+    @property
+    def condition(self) -> Column:
+        """Whether the row's `reporting_month` lies in the span."""
+        ends = ((">=", self.first), ("<=", self.last))
+        tests = [f"reporting_month {order} {text(month)}" for order, month in ends if month]
+        return F.expr(" AND ".join(tests) or "true")
+
+
+ALL_MONTHS = Months()
+
+
 def shift_month(month: str, months: int) -> str:
     """The month that lies `months` after `month`.
 

@@ -17,6 +17,8 @@ from panelrisk.runtime import concurrently, materialize
 
 VECTOR = "_vector"
 
+# With fewer codes than this, a multiclass tree tries every subset of them on every row.
+_MIN_DECLARED_CODES = 8
 _SMALL_PARTITION_ROWS = 25_000
 _LARGE_PARTITION_ROWS = 500_000
 
@@ -98,7 +100,7 @@ class TreeEncoder:
             if name in self.fills:
                 attributes["numeric"].append({"idx": index, "name": name})
             else:
-                n_codes = max(len(self.categories[name]) + 1, 2)
+                n_codes = max(len(self.categories[name]) + 1, _MIN_DECLARED_CODES)
                 attributes["nominal"].append({"idx": index, "name": name, "num_vals": n_codes})
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
         return as_vector(slots).alias(VECTOR, metadata=metadata)

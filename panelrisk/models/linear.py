@@ -44,13 +44,6 @@ class Term:
         if self.feature not in FEATURES:
             raise ValueError(f"{self.feature!r} is not a model feature")
 
-    def worth(self) -> str:
-        """SQL for the term. A null feature adds nothing."""
-        if self.category:
-            return f"IF({self.feature} = {text(self.category)}, {double(self.weight)}, 0D)"
-        shifted = f"({self.feature} - {double(self.center)})"
-        return f"coalesce({double(self.weight)} * {shifted} / {double(self.spread)}, 0D)"
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -114,7 +107,16 @@ class LinearModel:
         )
 
     def _worth(self, feature: str) -> str:
-        return f"({' + '.join(term.worth() for term in self.terms if term.feature == feature)})"
+        """SQL for the sum of a feature's terms. A null or an unlisted category adds nothing."""
+        terms = [term for term in self.terms if term.feature == feature]
+        parts = [
+            f"{double(term.weight)} * ({feature} - {double(term.center)}) / {double(term.spread)}"
+            for term in terms
+            if not term.category
+        ]
+        if weights := [f"{text(t.category)}, {double(t.weight)}" for t in terms if t.category]:
+            parts.append(f"map({', '.join(weights)})[{feature}]")
+        return f"coalesce({' + '.join(parts)}, 0D)"
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ updates, a join does that. Where it has many, the pairs could number billions, s
 are counted from the sorted balances without forming a single pair.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from panelrisk.functions.literals import double
 from panelrisk.operators.ranking import running_totals
 from panelrisk.operators.records import join_loan_months
 from panelrisk.operators.skew import HotKeys, hot_loans
-from panelrisk.runtime import materialize
+from panelrisk.runtime import broadcast_limit, materialize
 
 BALANCE_TOLERANCE = 0.02  # as a share of the panel's balance
 RATE_TOLERANCE = 0.10  # in percentage points, against the rate at origination
@@ -25,32 +27,58 @@ _RATE_CONFLICT = f"(abs(reported_interest_rate - note_rate) > {double(RATE_TOLER
 _HALF_ULP = 2.0**-59  # of the balance tolerance: a gap this much larger still rounds to it
 
 
-def reconcile(
-    panel: DataFrame, updates: DataFrame, loans: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
-    """One row per loan-month that has both a panel record and an update.
+@dataclass(frozen=True)
+class SecondSource:
+    """Servicer updates, each beside its loan's rate at origination, ready to be compared.
 
-    `n_updates` counts the comparisons and `n_conflicts` those that disagree in any way. The three
-    CONFLICTS say in which ways, and `max_balance_rel_diff` is the widest gap in balance. A null
-    status always conflicts; a null number never does.
+    `few` holds the updates of ordinary loan-months, and `many` those of crowded ones, if any.
     """
-    hot = hot or hot_loans(panel)
-    records = panel.select("record_id", *KEY, "current_balance", "current_status")
-    rates = loans.selectExpr("loan_id", "interest_rate AS note_rate")
-    reports = updates.selectExpr(
-        "loan_id", "update_month AS reporting_month", *_REPORTED, "1L AS n_sent"
-    ).where("loan_id IS NOT NULL AND reporting_month IS NOT NULL")
-
-    crowded = reports.groupBy(KEY).count().where(f"count > {MAX_JOINED_UPDATES}").select(KEY)
-    if crowded.isEmpty():
-        return _compare_by_join(records, reports.join(rates, "loan_id", "left"), hot)
 
-    crowded = materialize(crowded.join(rates, "loan_id", "left"))
-    reports = materialize(reports.groupBy(*KEY, *_REPORTED).agg(F.sum("n_sent").alias("n_sent")))
-    busy = hot_loans(reports)
-    few = busy.join(reports, crowded, KEY, "left_anti", _REPORTED).join(rates, "loan_id", "left")
-    many = busy.join(reports, crowded, KEY, "inner", _REPORTED)
-    return _compare_by_join(records, few, hot).unionByName(_compare_by_counting(records, many, hot))
+    few: DataFrame
+    many: DataFrame | None = None
+    fits_broadcast: bool = False
+
+    @classmethod
+    def prepare(cls, updates: DataFrame, loans: DataFrame) -> "SecondSource":
+        """Measure the updates, and choose accordingly how they will meet the panel."""
+        rates = loans.selectExpr("loan_id", "interest_rate AS note_rate")
+        reports = updates.selectExpr(
+            "loan_id", "update_month AS reporting_month", *_REPORTED, "1L AS n_sent"
+        ).where("loan_id IS NOT NULL AND reporting_month IS NOT NULL")
+        row_bytes = "64 + octet_length(concat_ws('', loan_id, reporting_month, reported_status))"
+        sizes = reports.groupBy(KEY).agg(F.expr("count(*) AS n"), F.expr(f"sum({row_bytes}) AS size"))
+        most, total_bytes = sizes.selectExpr("coalesce(max(n), 0)", "coalesce(sum(size), 0)").first()
+
+        if most <= MAX_JOINED_UPDATES:
+            fits = total_bytes <= broadcast_limit(updates.sparkSession)
+            return cls(reports.join(rates, "loan_id", "left"), fits_broadcast=fits)
+
+        crowded = sizes.where(f"n > {MAX_JOINED_UPDATES}").select(KEY)
+        crowded = materialize(crowded.join(rates, "loan_id", "left"))
+        reports = materialize(reports.groupBy(*KEY, *_REPORTED).agg(F.expr("count(*) AS n_sent")))
+        busy = hot_loans(reports)
+        few = busy.join(reports, crowded, KEY, "left_anti", spread_by=_REPORTED)
+        many = busy.join(reports, crowded, KEY, "inner", spread_by=_REPORTED)
+        return cls(few.join(rates, "loan_id", "left"), many)
+
+    def reconcile(self, panel: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """One row per loan-month that has both a panel record and an update.
+
+        `n_updates` counts the comparisons and `n_conflicts` those that disagree in any way. The
+        three CONFLICTS say in which ways, and `max_balance_rel_diff` is the widest gap in
+        balance. A null status always conflicts; a null number never does.
+        """
+        hot = hot or hot_loans(panel)
+        records = panel.select("record_id", *KEY, "current_balance", "current_status")
+        if self.fits_broadcast:
+            pairs = records.join(F.broadcast(self.few), KEY)
+        else:
+            # Left to its estimates, Spark might broadcast these few columns of the panel.
+            pairs = join_loan_months(records, self.few.hint("merge"), "inner", hot)
+        compared = _compare_pairs(pairs)
+        if self.many is None:
+            return compared
+        return compared.unionByName(_compare_by_counting(records, self.many, hot))
 
 
 def _gap(reported: str) -> str:
@@ -61,9 +89,9 @@ def _too_wide(gap: str) -> str:
     return f"({gap} > {double(BALANCE_TOLERANCE)}) IS TRUE"
 
 
-def _compare_by_join(records: DataFrame, reports: DataFrame, hot: HotKeys) -> DataFrame:
+def _compare_pairs(pairs: DataFrame) -> DataFrame:
     """Reconcile loan-months in which a record meets at most MAX_JOINED_UPDATES reports."""
-    pairs = join_loan_months(records, reports, "inner", hot).selectExpr(
+    compared = pairs.selectExpr(
         *KEY,
         "n_sent",
         f"{_gap('reported_balance')} AS gap",
@@ -71,7 +99,7 @@ def _compare_by_join(records: DataFrame, reports: DataFrame, hot: HotKeys) -> Da
         "(reported_status = current_status) IS NOT TRUE AS status_conflict",
         f"{_RATE_CONFLICT} AS rate_conflict",
     )
-    return pairs.groupBy(KEY).agg(
+    return compared.groupBy(KEY).agg(
         F.expr("sum(n_sent) AS n_updates"),
         F.expr(f"sum(IF({' OR '.join(CONFLICTS)}, n_sent, 0)) AS n_conflicts"),
         *(F.expr(f"bool_or({kind}) AS {kind}") for kind in CONFLICTS),

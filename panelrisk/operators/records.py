@@ -34,7 +34,7 @@ def first_rows(panel: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         rows.repartition("loan_id")
         .withColumns({"_arrival": F.row_number().over(arrival), "n_copies": n_copies})
         .where("_arrival = 1")
-        .drop("_arrival", "_first", "_copies")
+        .selectExpr(*panel.columns, "n_copies")
     )
 
 
@@ -74,8 +74,7 @@ def attach_by_loan(rows: DataFrame, monthly: DataFrame, how: str = "left") -> Da
     return joined.selectExpr(*rows.columns, "_month.*")
 
 
-def latest_months(rows: DataFrame, after: str) -> DataFrame:
-    """Of one row per loan-month, each loan's last, for the loans that report after `after`."""
-    last = F.max("reporting_month").over(Window.partitionBy("loan_id"))
-    recent = rows.where(F.col("reporting_month") > after).withColumn("_last", last)
-    return recent.where("reporting_month = _last").drop("_last")
+def latest_months(rows: DataFrame) -> DataFrame:
+    """Of one row per loan-month, each loan's last."""
+    last = F.expr("max(reporting_month) OVER (PARTITION BY loan_id)")
+    return rows.withColumn("_last", last).where("reporting_month = _last").drop("_last")

@@ -63,6 +63,10 @@ class HotKeys:
         return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+# For a table that is known to have at most a few rows per loan-month.
+NO_HOT_LOANS = HotKeys(("loan_id",))
+
+
 def hot_loans(rows: DataFrame) -> HotKeys:
     """The loans with very many rows. Operators take them as `hot`, to share one search."""
     return HotKeys.find(rows, ["loan_id"])

@@ -28,14 +28,12 @@ def is_held_out(calendar: Calendar) -> Column:
 
 def in_train_split(calendar: Calendar) -> Column:
     """Whether the row is an early month of a training loan."""
-    return F.expr(f"reporting_month <= '{calendar.train_end}'") & ~is_held_out(calendar)
+    return calendar.train_months.condition & ~is_held_out(calendar)
 
 
 def in_val_split(calendar: Calendar) -> Column:
     """Whether the row is a later, still labelled month of a held-out loan."""
-    later = f"reporting_month > '{calendar.train_end}'"
-    labelled = f"reporting_month <= '{calendar.labelled_end}'"
-    return F.expr(f"{later} AND {labelled}") & is_held_out(calendar)
+    return calendar.validation_months.condition & is_held_out(calendar)
 
 
 def with_split(rows: DataFrame, calendar: Calendar) -> DataFrame:

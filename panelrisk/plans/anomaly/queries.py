@@ -81,6 +81,6 @@ def review_routing(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def fuse_logged(book: LoanBook, keep: Sequence[str] = ()) -> DataFrame:
     """Fuse the signals in the score log, carrying along the first record's columns `keep`."""
-    logged = book.logged.where("outlier_raw IS NOT NULL AND exception_prob IS NOT NULL")
-    rows = book.with_trust(logged).select(*KEY, *TRUST_FEATURES, *SIGNALS, *keep)
+    logged = book.logged_with_trust().dropna(subset=["outlier_raw", "exception_prob"])
+    rows = logged.select(*KEY, *TRUST_FEATURES, *SIGNALS, *keep)
     return anomaly.fuse(materialize(rows), book.settings.fusion)

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY, Target
+from panelrisk.functions.dates import ALL_MONTHS, Months, month_number, month_text
 from panelrisk.models.linear import LinearModel
 from panelrisk.models.trees import TreeEnsemble
 from panelrisk.operators import features, records, trust
-from panelrisk.operators.reconciliation import reconcile
+from panelrisk.operators.reconciliation import SecondSource
 from panelrisk.operators.skew import HotKeys, hot_loans
-from panelrisk.runtime import collect_bounded, concurrently, materialize
+from panelrisk.runtime import collect_bounded, map_concurrently, materialize
 from panelrisk.sources import files
 from panelrisk.sources.inputs import InputFolder
 from panelrisk.sources.outputs import OutputFolder
@@ -42,6 +43,14 @@ class LoanBook:
             self._tables[name] = self.inputs.table(name)
         return self._tables[name]
 
+    def saved_trees(self, target: Target) -> TreeEnsemble:
+        """The tree model of `target` that came with the book."""
+        return TreeEnsemble.from_table(self.table("model_trees"), target.name)
+
+    def saved_linear(self, target: Target) -> LinearModel:
+        """The linear model of `target` that came with the book."""
+        return LinearModel.from_table(self.table("model_weights"), target.name)
+
     @property
     def panel(self) -> DataFrame:
         """The monthly records as servicers sent them, repeats included."""
@@ -53,23 +62,16 @@ class LoanBook:
         return hot_loans(self.panel)
 
     @cached_property
-    def reconciliation(self) -> DataFrame:
-        """The comparison of the panel with the servicers' updates, per loan-month."""
-        hot, updates, loans = concurrently(
-            lambda: self.hot, lambda: self.table("servicer_updates"), lambda: self.table("loans")
-        )
-        return reconcile(self.panel, updates, loans, hot)
+    def second_source(self) -> SecondSource:
+        """All the servicers' updates."""
+        return SecondSource.prepare(*map_concurrently(self.table, ("servicer_updates", "loans")))
 
     @cached_property
-    def scored_records(self) -> DataFrame:
-        """Every panel record, with its rule hits, conflicts and trust."""
-        reconciliation = self.reconciliation
-        return trust.score_records(self.panel, reconciliation, self.settings.trust, hot=self.hot)
-
-    @cached_property
-    def logged(self) -> DataFrame:
-        """The score log, each row beside the first record of its loan-month."""
-        return self.first_rows_of(self.table("score_log"))
+    def logged_months(self) -> Months:
+        """The months that the score log covers, usually a small part of the panel's."""
+        month = month_number("reporting_month")
+        span = self.table("score_log").agg(F.min(month).alias("low"), F.max(month).alias("high"))
+        return Months(*span.select(month_text("low"), month_text("high")).first())
 
     @cached_property
     def source(self) -> dict:
@@ -78,62 +80,86 @@ class LoanBook:
         versions = {name: self.inputs.version(name) for name in tables}
         return {**versions, "penalties": asdict(self.settings.trust)}
 
-    def saved_trees(self, target: Target) -> TreeEnsemble:
-        """The tree model of `target` that came with the book."""
-        return TreeEnsemble.from_table(self.table("model_trees"), target.name)
-
-    def saved_linear(self, target: Target) -> LinearModel:
-        """The linear model of `target` that came with the book."""
-        return LinearModel.from_table(self.table("model_weights"), target.name)
-
     def first_rows(self, where: Column | None = None) -> DataFrame:
         """One record per loan-month. `where`, a condition on the key, applies before the shuffle."""
         panel = self.panel if where is None else self.panel.where(where)
         return records.first_rows(panel, self.hot)
 
-    def first_rows_of(self, monthly: DataFrame) -> DataFrame:
-        """The loan-months of `monthly` that the panel knows, each joined to its first record."""
-        matched = records.join_loan_months(self.panel, monthly, "inner", self.hot)
+    def first_rows_of(self, monthly: DataFrame, months: Months = ALL_MONTHS) -> DataFrame:
+        """The loan-months of `monthly` that the panel has in `months`, beside their first record."""
+        panel = self.panel.where(months.condition)
+        matched = records.join_loan_months(panel, monthly, "inner", self.hot)
         return records.first_rows(matched, self.hot)
 
-    def with_trust(self, first_rows: DataFrame) -> DataFrame:
-        """Add rule hits, conflicts and trust to any of this book's first rows."""
-        return trust.score_first_rows(first_rows, self.reconciliation, self.settings.trust)
+    def reconciliation(self, months: Months = ALL_MONTHS) -> DataFrame:
+        """The comparison of the panel with the servicers' updates, per loan-month."""
+        self._measure("hot", "second_source")
+        return self.second_source.reconcile(self.panel.where(months.condition), self.hot)
+
+    def scored_records(self) -> DataFrame:
+        """Every panel record, with its rule hits, conflicts and trust."""
+        reconciliation = self.reconciliation()
+        return trust.score_records(self.panel, reconciliation, self.settings.trust, hot=self.hot)
 
-    def features(self, stored_trust: DataFrame | None = None) -> DataFrame:
-        """The model features of every loan-month, beside its labels.
+    def scored_first_rows(self, months: Months) -> DataFrame:
+        """One record per loan-month of `months`, with its rule hits, conflicts and trust."""
+        reconciliation = self.reconciliation(months)
+        rows = self.first_rows(months.condition)
+        return trust.score_first_rows(rows, reconciliation, self.settings.trust)
 
-        A filter on the loan reaches the scan. One on the month rightly stays above the history.
+    def logged(self) -> DataFrame:
+        """The score log, each row beside the first record of its loan-month."""
+        self._measure("hot", "logged_months")
+        return self.first_rows_of(self.table("score_log"), self.logged_months)
+
+    def logged_with_trust(self) -> DataFrame:
+        """`logged`, with that record's rule hits, conflicts and trust."""
+        self._measure("hot", "logged_months", "second_source")
+        reconciliation = self.reconciliation(self.logged_months)
+        return trust.score_first_rows(self.logged(), reconciliation, self.settings.trust)
+
+    def features(
+        self, months: Months = ALL_MONTHS, output: OutputFolder | None = None
+    ) -> DataFrame:
+        """The model features of every loan-month of `months`, beside its labels.
+
+        They always see the loan's full history. Where earlier jobs have stored features or trust
+        scores for this input in `output`, those are used. A later filter on the loan reaches
+        the scan.
         """
-        first_rows = self.first_rows()
-        rows = features.with_history_features(first_rows)
-        if stored_trust is None:
-            rows = self.with_trust(rows)
-        else:
-            scores = records.first_rows(stored_trust, self.hot)
+        if output and output.has_table(FEATURE_TABLE, self.source):
+            return output.read_table(FEATURE_TABLE).where(months.condition)
+        if output and output.has_table(TRUST_TABLE, self.source):
+            scores = output.read_table(TRUST_TABLE).where(months.condition)
+            scores = records.first_rows(scores, self.hot)
             scores = scores.select(*KEY, *features.TRUST_FEATURES, "rules_fired")
-            rows = records.attach_by_loan(rows, scores)
-        rows = features.with_rate_features(rows, features.monthly_rates(first_rows))
+            rows = records.attach_by_loan(self._histories(months), scores)
+        else:
+            compared = self.reconciliation(months)
+            rows = trust.score_first_rows(self._histories(months), compared, self.settings.trust)
+        rows = features.with_rate_features(rows, features.monthly_rates(self.first_rows()))
         return features.with_snapshot_features(rows).selectExpr(*_FEATURE_TABLE_COLUMNS)
 
-    def features_of_few(self, cases: DataFrame) -> DataFrame:
+    def features_of_few(self, cases: DataFrame, output: OutputFolder | None = None) -> DataFrame:
         """Add their features to a short list of loan-months, building only those loans' history."""
         cases = materialize(cases)
         loans = collect_bounded(cases.select("loan_id"), MAX_LISTED_CASES, "the list of cases")
-        histories = self.features().where(F.col("loan_id").isin([loan for (loan,) in loans]))
-        return histories.join(F.broadcast(cases), KEY)
-
-    def features_in(self, output: OutputFolder) -> DataFrame:
-        """The features, built on whatever earlier jobs have stored in `output` for this input."""
-        if output.has_table(FEATURE_TABLE, self.source):
-            return output.read_table(FEATURE_TABLE)
-        if output.has_table(TRUST_TABLE, self.source):
-            return self.features(output.read_table(TRUST_TABLE))
-        return self.features()
+        is_listed = F.col("loan_id").isin([loan for (loan,) in loans])
+        return self.features(output=output).where(is_listed).join(F.broadcast(cases), KEY)
 
     def stored_features(self, output: OutputFolder) -> DataFrame:
         """The feature table in `output`. It is written if it is absent or the input has changed."""
+        rows = self.features(output=output)
         if output.has_table(FEATURE_TABLE, self.source):
-            return output.read_table(FEATURE_TABLE)
+            return rows
         files.write_json(self.spark, output.model_path("feature_names.json"), features.FEATURES)
-        return output.write_table(FEATURE_TABLE, self.features_in(output), self.source)
+        return output.write_table(FEATURE_TABLE, rows, self.source)
+
+    def _histories(self, months: Months) -> DataFrame:
+        so_far = self.first_rows(Months(last=months.last).condition)
+        return features.with_history_features(so_far).where(months.condition)
+
+    def _measure(self, *properties: str) -> None:
+        """Work out several cached properties side by side, since each takes a short job."""
+        missing = [name for name in properties if name not in vars(self)]
+        map_concurrently(lambda name: getattr(self, name), missing)

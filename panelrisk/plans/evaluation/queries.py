@@ -33,7 +33,7 @@ def roc_auc_approx(spark: SparkSession, input_dir: str) -> DataFrame:
 def model_metrics_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where the logged default models work and fail: by servicer, credit band and trust band."""
     book = LoanBook(spark, input_dir)
-    logged = book.with_trust(book.logged)
+    logged = book.logged_with_trust()
     scored = metrics.logged_scores(logged, book.calendar, [DEFAULT_12M], keep=METRIC_SEGMENTS)
     groups = ["model", "segment", "segment_value"]
     by_segment = scored.unpivot(["model", "score", "label"], METRIC_SEGMENTS, *groups[1:])
@@ -78,7 +78,7 @@ def next_state_model_comparison(spark: SparkSession, input_dir: str) -> DataFram
     """Whether the logged next-state model beats plain roll rates on live validation records."""
     book = LoanBook(spark, input_dir)
     matrix = projection.transition_matrix(book.first_rows(splits.in_train_split(book.calendar)))
-    live = book.logged.where(splits.in_val_split(book.calendar)).where(projection.IS_TRANSITION)
+    live = book.logged().where(splits.in_val_split(book.calendar)).where(projection.IS_TRANSITION)
     complete = live.where(" AND ".join(f"{chance} IS NOT NULL" for chance in CHANCES))
     return metrics.next_state_metrics(projection.beside_matrix(complete, "logged", matrix), ["model"])
 
@@ -86,12 +86,12 @@ def next_state_model_comparison(spark: SparkSession, input_dir: str) -> DataFram
 def error_cases(spark: SparkSession, input_dir: str) -> DataFrame:
     """The logged default model's ten worst misses and false alarms, and what they share."""
     book = LoanBook(spark, input_dir)
-    scored = metrics.logged_scores(book.logged, book.calendar, [DEFAULT_12M], ["trees"])
+    scored = metrics.logged_scores(book.logged(), book.calendar, [DEFAULT_12M], ["trees"])
     return attribution.error_profile(book.features_of_few(attribution.notable_cases(scored)))
 
 
 def _scored(book: LoanBook) -> DataFrame:
-    return metrics.logged_scores(book.logged, book.calendar)
+    return metrics.logged_scores(book.logged(), book.calendar)
 
 
 def _calibrated(scored: DataFrame) -> DataFrame:

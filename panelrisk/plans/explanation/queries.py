@@ -41,7 +41,8 @@ def global_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The features ranked by how much they move the saved default model on validation rows."""
     book = LoanBook(spark, input_dir)
     model = book.saved_trees(DEFAULT_12M)
-    validation = splits.validation_rows(book.features(), DEFAULT_12M, book.calendar)
+    features = book.features(book.calendar.validation_months)
+    validation = splits.validation_rows(features, DEFAULT_12M, book.calendar)
     return attribution.global_importance(model.explain(validation), model.features)
 
 
@@ -49,7 +50,7 @@ def loan_top_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The three features behind each loan's latest default score, and the rules it broke."""
     book = LoanBook(spark, input_dir)
     model = book.saved_trees(DEFAULT_12M)
-    latest = latest_months(book.features(), book.calendar.labelled_end)
+    latest = latest_months(book.features(book.calendar.scoring_months))
     explained = model.explain(model.score(latest, DEFAULT_12M.probability))
     rows = attribution.with_top_drivers(explained, model.features).selectExpr(
         "*", "coalesce(get(top_drivers, 0).shap, 0D) AS top_contribution"
@@ -89,7 +90,7 @@ def prediction_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _logged_defaults(book: LoanBook) -> DataFrame:
-    logged = book.with_trust(book.logged.where("trees_default_12m IS NOT NULL"))
+    logged = book.logged_with_trust().where("trees_default_12m IS NOT NULL")
     return materialize(logged.select(*KEY, "trees_default_12m", DEFAULT_12M.label, "trust_score"))
 
 

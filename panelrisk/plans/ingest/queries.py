@@ -80,7 +80,7 @@ def panel_first_rows(
 def latest_loan_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The records to score: the last month of each loan that reports in the unlabelled period."""
     book = LoanBook(spark, input_dir)
-    return latest_months(book.first_rows(), book.calendar.labelled_end).select(
+    return latest_months(book.first_rows(book.calendar.scoring_months.condition)).select(
         *KEY, "record_id", "current_status", "days_past_due", "current_balance", "servicer_name"
     )
 

@@ -18,7 +18,8 @@ def evidence_bundles(
     book = LoanBook(spark, input_dir)
     routed = anomaly.route(fuse_logged(book, ["days_past_due"]), book.settings.routing)
     flagged = logged_facts(routed.where("recommended_action != 'AUTO_ACCEPT'"))
-    bundles = with_evidence(book, attach_by_loan(book.features(), flagged, "inner"))
+    features = book.features(book.logged_months)
+    bundles = with_evidence(book, attach_by_loan(features, flagged, "inner"))
     stored = OutputFolder(spark, output_dir).write_table("evidence_bundles", bundles[["bundle"]])
     return notes.flat_bundles(stored)
 

@@ -1,6 +1,6 @@
 """Queries that describe the raw panel, repeats and implausible values included."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import TARGETS
@@ -68,14 +68,15 @@ def panel_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def drift_psi(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far fourteen features have moved from the labelled to the unlabelled period."""
     book = LoanBook(spark, input_dir)
-    indices = drift.stability_index(book.panel, _is_labelled(book), DRIFT_FEATURES)
+    labelled = book.calendar.labelled_months.condition
+    indices = drift.stability_index(book.panel, labelled, DRIFT_FEATURES)
     return indices.drop("n_expected", "n_actual")
 
 
 def drift_by_servicer(spark: SparkSession, input_dir: str) -> DataFrame:
     """Drift within each servicer's own records, for those that report in both periods."""
     book = LoanBook(spark, input_dir)
-    labelled = _is_labelled(book)
+    labelled = book.calendar.labelled_months.condition
     features = [name for name in DRIFT_FEATURES if name != "servicer_name"]
     periods = book.panel.groupBy("servicer_name").agg(
         (F.bool_or(labelled) & F.bool_or(~labelled)).alias("in_both")
@@ -87,12 +88,9 @@ def drift_by_servicer(spark: SparkSession, input_dir: str) -> DataFrame:
 def drift_bins_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """The decile histograms behind numeric drift, from sketched edges."""
     book = LoanBook(spark, input_dir)
-    return drift.approximate_histograms(book.panel, _is_labelled(book), NUMERIC_DRIFT_FEATURES)
+    labelled = book.calendar.labelled_months.condition
+    return drift.approximate_histograms(book.panel, labelled, NUMERIC_DRIFT_FEATURES)
 
 
 def _by_period(book: LoanBook) -> DataFrame:
     return book.panel.drop("record_id").select("*", period(book.calendar))
-
-
-def _is_labelled(book: LoanBook) -> Column:
-    return F.col("reporting_month") <= book.calendar.labelled_end

@@ -15,7 +15,7 @@ from panelrisk.plans.projection.cohort import (
     roll_rates,
 )
 from panelrisk.plans.training.data import TrainingData
-from panelrisk.runtime import materialize
+from panelrisk.sources.outputs import OutputFolder
 
 
 def transition_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -74,14 +74,14 @@ def credit_band_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     return projection.backtest(paths, observed(book, bands), bands)
 
 
-def learned_stress_curves(spark: SparkSession, input_dir: str) -> DataFrame:
+def learned_stress_curves(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the hazard model afresh, and project the cohort with it under every scenario."""
-    book = LoanBook(spark, input_dir)
-    last_month = max(book.calendar.train_end, book.calendar.cohort_month)
-    features = materialize(book.features().where(f"reporting_month <= '{last_month}'"))
-    data = TrainingData(features, book.settings)
+    book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
+    data = TrainingData(book.stored_features(output), book.settings)
     model = fit_next_state(data.train_split, data.encoder, book.settings.training)
-    return projection.incidence_curves(Cohort(book, features, model).stressed_paths(), ["scenario"])
+    return projection.incidence_curves(Cohort(book, output, model).stressed_paths(), ["scenario"])
 
 
 def _stressed_rates(book: LoanBook) -> DataFrame:

@@ -30,38 +30,42 @@ def relationship_checks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where servicers' updates contradict the panel or the origination record, by loan-month."""
-    return LoanBook(spark, input_dir).reconciliation
+    return LoanBook(spark, input_dir).reconciliation()
 
 
 def record_trust_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every record's trust score and band, from its violations, conflicts and staleness."""
-    return LoanBook(spark, input_dir).scored_records.select(trust.TRUST_COLUMNS)
+    return LoanBook(spark, input_dir).scored_records().select(trust.TRUST_COLUMNS)
 
 
 def servicer_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which servicers send the least trustworthy records."""
-    return trust.quality_by(LoanBook(spark, input_dir).scored_records, "servicer_name")
+    return trust.quality_by(LoanBook(spark, input_dir).scored_records(), "servicer_name")
 
 
 def monthly_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """How trustworthy each monthly batch is."""
-    return trust.monthly_quality(LoanBook(spark, input_dir).scored_records)
+    return trust.monthly_quality(LoanBook(spark, input_dir).scored_records())
 
 
 def detection_recall(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many audited corruptions of each type the rules and the reconciliation catch."""
     book = LoanBook(spark, input_dir)
-    return audit.detection_recall(book.scored_records, book.table("audit_findings"))
+    return audit.detection_recall(book.scored_records(), book.table("audit_findings"))
 
 
 def flag_precision(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many flagged loan-months are labelled exceptions, for all signals and for strong ones."""
-    return audit.flag_precision(LoanBook(spark, input_dir).scored_records)
+    return audit.flag_precision(LoanBook(spark, input_dir).scored_records())
 
 
-def least_trusted_loans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The loans whose latest record deserves least trust, worst first."""
+def least_trusted_loans(
+    spark: SparkSession, input_dir: str, *, loan_id: str | None = None
+) -> DataFrame:
+    """The loans whose latest record deserves least trust, worst first; or just the one named."""
     book = LoanBook(spark, input_dir)
     shown = ["trust_score", "rules_fired", "n_conflicts", "servicer_name", "current_status"]
-    latest = book.with_trust(latest_months(book.first_rows(), book.calendar.labelled_end))
+    latest = latest_months(book.scored_first_rows(book.calendar.scoring_months))
+    if loan_id is not None:
+        latest = latest.where(latest["loan_id"] == loan_id)
     return trust.least_trusted(latest.select(*KEY, *shown)).select(*KEY, "position", *shown)

@@ -7,6 +7,8 @@ An input folder may override any of them in `settings.json`, for instance
 import re
 from dataclasses import dataclass, fields
 
+from panelrisk.functions.dates import Months, shift_month
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -25,6 +27,26 @@ class Calendar:
         if not self.train_end < self.labelled_end <= self.observed_end:
             raise ValueError("the calendar needs train_end < labelled_end <= observed_end")
 
+    @property
+    def train_months(self) -> Months:
+        """The months that may be trained on."""
+        return Months(last=self.train_end)
+
+    @property
+    def validation_months(self) -> Months:
+        """The labelled months after those."""
+        return Months(shift_month(self.train_end, 1), self.labelled_end)
+
+    @property
+    def labelled_months(self) -> Months:
+        """Both together."""
+        return Months(last=self.labelled_end)
+
+    @property
+    def scoring_months(self) -> Months:
+        """The months that have no labels yet."""
+        return Months(first=shift_month(self.labelled_end, 1))
+
 
 @dataclass(frozen=True)
 class TrustPenalties:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrisk.sources.files import FILE_NAME
+
 RULE_CATALOGUE = "validation_rules.json"
 GLOSSARY = "data_dictionary.md"
 RULE_ENTRY = "struct<id:string,name:string,severity:string,fields:array<string>,logic:string>"
@@ -14,7 +16,7 @@ _DEFINITION = r"(?s)\A\|\s*([a-z_0-9]+)\s*\|\s*(.+?)\s*\|"
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under `path` as (file_name, file_text)."""
     documents = spark.read.text(path, wholetext=True)
-    return documents.selectExpr("_metadata.file_name", "value AS file_text")
+    return documents.selectExpr(FILE_NAME, "value AS file_text")
 
 
 def rule_catalogue(documents: DataFrame) -> DataFrame:

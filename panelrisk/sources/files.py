@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# SQL for the name of the file that a row was read from. Spark gives it percent-encoded.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

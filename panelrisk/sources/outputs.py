@@ -1,6 +1,7 @@
 """An output folder, through which jobs publish their results and hand work to one another.
 
     tables/NAME    Parquet, for later jobs
+    results/NAME   Parquet, what a job or query returned
     reports/NAME   headered CSV, for people
     models/NAME    fitted models and their parameters
     logs/NAME      JSON lines, only ever added to
@@ -57,6 +58,15 @@ class OutputFolder:
         """Whether the table `name` is complete and was made from `source`."""
         return files.read_json(self.spark, f"{self.table_path(name)}/_source.json") == source
 
+    def write_result(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the result of the job or query `name`, and return it as stored."""
+        rows.write.parquet(f"{self.path}/results/{name}", mode="overwrite")
+        return self.read_result(name)
+
+    def read_result(self, name: str) -> DataFrame:
+        """The stored result of the job or query `name`."""
+        return self.spark.read.parquet(f"{self.path}/results/{name}")
+
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Replace the report `name`. A null is an empty field, and empty text is `""`."""
         rows.write.csv(f"{self.path}/reports/{name}", mode="overwrite", **_CSV_OPTIONS)

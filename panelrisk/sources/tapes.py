@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY
 from panelrisk.functions.dates import MONTH_PATTERN
+from panelrisk.functions.evaluation import computed_once
 from panelrisk.functions.literals import text
 from panelrisk.operators.ranking import with_position
+from panelrisk.sources.files import FILE_NAME
 from panelrisk.sources.partitioned import PartitionedTable
 from panelrisk.sources.schemas import LABELS, PANEL, ddl
 
@@ -22,7 +24,7 @@ _NUMBER_PATTERNS = {"int": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"
 def read_tape_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under `path` as (file_name, line_no, line_text). Large files are read in splits."""
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_name",
+        FILE_NAME,
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place_in_split",
         "value AS line_text",
@@ -38,9 +40,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     else ACCEPTED. Empty and `NA` fields are null, and nothing is trimmed. Only rejected lines keep
     their `line_text`.
     """
-    as_text = ddl(dict.fromkeys(PANEL, "string"))
-    fields = lines.withColumn("fields", F.from_csv("line_text", as_text, {"escape": '"'}))
-    fields = fields.selectExpr(
+    parsed = F.from_csv("line_text", ddl(dict.fromkeys(PANEL, "string")), {"escape": '"'})
+    fields = lines.withColumn("fields", computed_once(parsed)).selectExpr(
         *LINE,
         "line_text",
         *(f"IF(fields.{name} IN ('', 'NA'), NULL, fields.{name}) AS {name}" for name in PANEL),
@@ -59,7 +60,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                OR origination_month NOT RLIKE {text(MONTH_PATTERN)} THEN 'BAD_MONTH'
              WHEN {bad_number} THEN 'BAD_NUMBER'
              ELSE 'ACCEPTED' END"""
-    return fields.withColumn("outcome", F.expr(outcome)).selectExpr(
+    return fields.withColumn("outcome", computed_once(F.expr(outcome))).selectExpr(
         *LINE,
         "outcome",
         "IF(outcome IN ('ACCEPTED', 'SKIPPED'), NULL, line_text) AS line_text",

@@ -1,14 +1,14 @@
 """Streams over arriving panel records: running rule counts, and each loan's current standing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.domain import KEY
 from panelrisk.operators import rules
 from panelrisk.operators.features import with_history_features
-from panelrisk.operators.records import first_rows
-from panelrisk.operators.skew import HotKeys
+from panelrisk.operators.records import first_rows, latest_months
+from panelrisk.operators.skew import NO_HOT_LOANS
 from panelrisk.runtime import concurrently, materialize
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
@@ -59,9 +59,8 @@ def track_loans(
         history = PartitionedTable(output.spark, output.table_path("loan_history"), "shard")
         months = materialize(first_rows(batch).drop("n_copies"))
         if history.exists:
-            # Each side has a loan-month at most once, so no loan is hot.
             both = history.touched_by(months).unionByName(months)
-            months = materialize(first_rows(both, HotKeys(("loan_id",))).drop("n_copies"))
+            months = materialize(first_rows(both, NO_HOT_LOANS).drop("n_copies"))
         concurrently(
             lambda: history.replace_partitions(months),
             lambda: loan_status_table(output).replace_partitions(_latest_standing(months)),
@@ -71,12 +70,9 @@ def track_loans(
 
 
 def _latest_standing(months: DataFrame) -> DataFrame:
-    loan = Window.partitionBy("loan_id")
-    return (
-        with_history_features(months)
-        .withColumns(
-            {"n_months": F.count("*").over(loan), "last_month": F.max("reporting_month").over(loan)}
-        )
-        .where("reporting_month = last_month")
-        .select(*KEY, *_STANDING, "n_months", "n_delinq_last_12m", "ever_delinquent", "shard")
+    counted = with_history_features(months).selectExpr(
+        "*", "count(*) OVER (PARTITION BY loan_id) AS n_months"
+    )
+    return latest_months(counted).select(
+        *KEY, *_STANDING, "n_months", "n_delinq_last_12m", "ever_delinquent", "shard"
     )

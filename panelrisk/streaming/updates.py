@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.domain import KEY
-from panelrisk.operators.reconciliation import reconcile
-from panelrisk.operators.skew import HotKeys
+from panelrisk.operators.reconciliation import SecondSource
+from panelrisk.operators.skew import NO_HOT_LOANS
 from panelrisk.runtime import materialize
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
@@ -31,7 +31,7 @@ def reconcile_updates(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        compared = reconcile(first_rows, materialize(batch), loans, HotKeys(("loan_id",)))
+        compared = SecondSource.prepare(materialize(batch), loans).reconcile(first_rows, NO_HOT_LOANS)
         accumulate(reconciliation_table(output), compared.drop("max_balance_rel_diff"), KEY, batch_id)
 
     return start(updates.dropDuplicates(), on_batch, output, "update_reconciliation", every)
