@@ -58,16 +58,11 @@ class ForestClassifier:
         """Add the likeliest class as `output`, and the map `chances` from class to chance."""
         scored = self.fitted.transform(rows.select("*", self.encoder.vector()))
         classes = f"array({texts(self.classes)})"
+        best = f"element_at({classes}, int(array_position(_chances, array_max(_chances))))"
+        by_class = f"map_from_arrays({classes}, slice(_chances, 1, {len(self.classes)}))"
         return (
-            scored.withColumn("_chances", F.slice(vector_to_array("_chances"), 1, len(self.classes)))
-            .withColumns(
-                {
-                    output: F.expr(
-                        f"element_at({classes}, int(array_position(_chances, array_max(_chances))))"
-                    ),
-                    "chances": F.expr(f"map_from_arrays({classes}, _chances)"),
-                }
-            )
+            scored.withColumn("_chances", vector_to_array("_chances"))
+            .withColumns({output: F.expr(best), "chances": F.expr(by_class)})
             .drop(VECTOR, "_chances")
         )
 

@@ -152,11 +152,12 @@ def fit_logistic(train: DataFrame, counts: ClassCounts) -> tuple[LinearModel, Sc
     standardised inputs. Spark averages the losses instead, hence a penalty of 1/n.
     """
     scaler = Scaler.fit(train, LINEAR_INPUTS)
+    z_scores = [f"coalesce({scaler.z_score(name)}, 0D)" for name in LINEAR_INPUTS]
     n = counts.total
     prepared = training_set(
         train,
         n,
-        as_vector([f"coalesce({scaler.z_score(name)}, 0D)" for name in LINEAR_INPUTS]).alias(VECTOR),
+        as_vector(z_scores).alias(VECTOR),
         "label",
         F.expr(f"{n}D / 2 / IF(label = 1, {counts.positives}L, {counts.negatives}L) AS weight"),
     )

@@ -1,12 +1,12 @@
 """Point-in-time model features and forward-looking labels.
 
-All functions take one row per loan-month, as `records.first_rows` gives it.
+The `with_` functions take one row per loan-month, as `records.first_rows` gives it.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.domain import CLOSED_STATES, DELINQUENT_STATES, STATES, TARGETS
+from panelrisk.domain import CLOSED_STATES, DELINQUENT_STATES, KEY, STATES, TARGETS
 from panelrisk.functions.dates import month_number
 from panelrisk.functions.literals import texts
 from panelrisk.functions.numeric import clip
@@ -118,16 +118,21 @@ def with_history_features(rows: DataFrame, calendar_months: bool = False) -> Dat
     ).drop("_ordinal", "_late", "_month_no")
 
 
-def monthly_rates(rows: DataFrame) -> DataFrame:
-    """Per month: the book's `mean_rate`, and the `market_rate` that new loans were given.
+def monthly_rates(panel: DataFrame) -> DataFrame:
+    """Per month of the raw panel: its `mean_rate`, and the `market_rate` that new loans got.
 
-    A month without new loans takes the market rate of the nearest earlier month that had some.
-    Only the months before the very first new loan look ahead.
+    Only the first record of a loan-month counts. A month without new loans takes the market rate
+    of the nearest earlier month that had some; only those before the very first one look ahead.
     """
-    months = rows.groupBy("reporting_month").agg(
-        F.expr("avg(interest_rate) AS mean_rate"),
-        F.expr("avg(IF(loan_age_months = 0, interest_rate, NULL)) AS new_rate"),
+    # Two numbers per loan-month fit a hash aggregate, which spares the sort in `first_rows`.
+    first = panel.groupBy(KEY).agg(
+        F.expr("min_by(interest_rate, record_id) AS rate"),
+        F.expr("min_by(loan_age_months = 0, record_id) AS is_new"),
     )
+    months = first.groupBy("reporting_month").agg(
+        F.expr("avg(rate) AS mean_rate"), F.expr("avg(IF(is_new, rate, NULL)) AS new_rate")
+    )
+    # This window has no partitions, and needs none: it holds one row per calendar month.
     calendar = Window.orderBy("reporting_month")
     so_far = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

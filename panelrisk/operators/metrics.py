@@ -174,9 +174,8 @@ def next_state_metrics(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     by_name = sorted(zip(STATES, CHANCES))
     likeliest = " ".join(f"WHEN {chance} THEN '{state}'" for state, chance in by_name)
     of_truth = " ".join(f"WHEN '{state}' THEN {chance}" for state, chance in by_name)
-    confusion = rows.groupBy(
-        *groups, "next_state", F.expr(f"CASE greatest({', '.join(CHANCES)}) {likeliest} END AS guess")
-    ).agg(
+    guess = F.expr(f"CASE greatest({', '.join(CHANCES)}) {likeliest} END AS guess")
+    confusion = rows.groupBy(*groups, "next_state", guess).agg(
         F.count("*").alias("n_rows"),
         F.expr(f"-sum(ln(greatest(CASE next_state {of_truth} END, {double(MIN_CHANCE)}))) AS loss"),
     )

@@ -94,7 +94,8 @@ def profile_approximately(rows: DataFrame, group: str) -> DataFrame:
             {spread})"""
 
     sketched = rows.groupBy(group).agg(
-        F.count("*").alias("n"), F.expr(f"array({', '.join(map(figures, rows.columns))}) AS columns")
+        F.count("*").alias("n"),
+        F.expr(f"array({', '.join(map(figures, rows.columns))}) AS columns"),
     )
     return sketched.selectExpr(group, "n", "inline(columns)").selectExpr(
         group,

@@ -14,8 +14,8 @@ from panelrisk.domain import KEY
 from panelrisk.functions.literals import double
 from panelrisk.operators.ranking import running_totals
 from panelrisk.operators.records import join_loan_months
-from panelrisk.operators.skew import HotKeys, hot_loans
-from panelrisk.runtime import broadcast_limit, materialize
+from panelrisk.operators.skew import NO_HOT_LOANS, HotKeys, hot_loans
+from panelrisk.runtime import join_strategy, materialize
 
 BALANCE_TOLERANCE = 0.02  # as a share of the panel's balance
 RATE_TOLERANCE = 0.10  # in percentage points, against the rate at origination
@@ -32,11 +32,12 @@ class SecondSource:
     """Servicer updates, each beside its loan's rate at origination, ready to be compared.
 
     `few` holds the updates of ordinary loan-months, and `many` those of crowded ones, if any.
+    `strategy` is the join hint that suits the measured size of the updates.
     """
 
     few: DataFrame
-    many: DataFrame | None = None
-    fits_broadcast: bool = False
+    many: DataFrame | None
+    strategy: str
 
     @classmethod
     def prepare(cls, updates: DataFrame, loans: DataFrame) -> "SecondSource":
@@ -46,12 +47,13 @@ class SecondSource:
             "loan_id", "update_month AS reporting_month", *_REPORTED, "1L AS n_sent"
         ).where("loan_id IS NOT NULL AND reporting_month IS NOT NULL")
         row_bytes = "64 + octet_length(concat_ws('', loan_id, reporting_month, reported_status))"
-        sizes = reports.groupBy(KEY).agg(F.expr("count(*) AS n"), F.expr(f"sum({row_bytes}) AS size"))
-        most, total_bytes = sizes.selectExpr("coalesce(max(n), 0)", "coalesce(sum(size), 0)").first()
-
+        sizes = reports.groupBy(KEY).agg(
+            F.expr("count(*) AS n"), F.expr(f"sum({row_bytes}) AS n_bytes")
+        )
+        most, n_bytes = sizes.selectExpr("coalesce(max(n), 0)", "coalesce(sum(n_bytes), 0)").first()
+        strategy = join_strategy(updates.sparkSession, n_bytes)
         if most <= MAX_JOINED_UPDATES:
-            fits = total_bytes <= broadcast_limit(updates.sparkSession)
-            return cls(reports.join(rates, "loan_id", "left"), fits_broadcast=fits)
+            return cls(reports.join(rates, "loan_id", "left"), None, strategy)
 
         crowded = sizes.where(f"n > {MAX_JOINED_UPDATES}").select(KEY)
         crowded = materialize(crowded.join(rates, "loan_id", "left"))
@@ -59,7 +61,7 @@ class SecondSource:
         busy = hot_loans(reports)
         few = busy.join(reports, crowded, KEY, "left_anti", spread_by=_REPORTED)
         many = busy.join(reports, crowded, KEY, "inner", spread_by=_REPORTED)
-        return cls(few.join(rates, "loan_id", "left"), many)
+        return cls(few.join(rates, "loan_id", "left"), many, strategy)
 
     def reconcile(self, panel: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """One row per loan-month that has both a panel record and an update.
@@ -70,11 +72,9 @@ class SecondSource:
         """
         hot = hot or hot_loans(panel)
         records = panel.select("record_id", *KEY, "current_balance", "current_status")
-        if self.fits_broadcast:
-            pairs = records.join(F.broadcast(self.few), KEY)
-        else:
-            # Left to its estimates, Spark might broadcast these few columns of the panel.
-            pairs = join_loan_months(records, self.few.hint("merge"), "inner", hot)
+        # Left to its estimates, Spark might broadcast these few columns of the panel instead.
+        salted = NO_HOT_LOANS if self.strategy == "broadcast" else hot
+        pairs = join_loan_months(records, self.few.hint(self.strategy), "inner", salted)
         compared = _compare_pairs(pairs)
         if self.many is None:
             return compared

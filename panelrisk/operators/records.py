@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY
+from panelrisk.functions.dates import MAX_MONTHS
 from panelrisk.operators.skew import HotKeys, hot_loans
+from panelrisk.runtime import collect_bounded
 
 
 def first_rows(panel: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -50,6 +52,18 @@ def join_loan_months(
     return (hot or hot_loans(panel)).join(panel, monthly, KEY, how, spread_by=["record_id"])
 
 
+def months_of(rows: DataFrame) -> list[str]:
+    """The reporting months that occur in `rows`, for pruning the scan of a larger table."""
+    months = collect_bounded(rows.select("reporting_month").distinct(), MAX_MONTHS, "the calendar")
+    return [month for (month,) in months]
+
+
+def records_of(panel: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """All panel records of the distinct loan-months `keys`. Other months are not scanned."""
+    in_months = panel.where(F.col("reporting_month").isin(months_of(keys)))
+    return join_loan_months(in_months, keys, "left_semi", hot)
+
+
 def with_copies(panel: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every panel record, with the `n_copies` of its loan-month."""
     joined = join_loan_months(panel, repeated_loan_months(panel), "left", hot)

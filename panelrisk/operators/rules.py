@@ -128,7 +128,9 @@ def violation_summary(panel: DataFrame, catalogue: DataFrame) -> DataFrame:
         "array_join(fields, ',') AS checked_fields",
     )
     counts = violation_counts(tally_loan_months(panel))
-    return entries.join(counts.drop("n_records"), "rule_id", "left")
+    listed = entries.join(counts, "rule_id", "left").fillna(0, ["violations"])
+    share = percent("violations", "max(n_records) OVER ()").alias("violation_pct")
+    return listed.select(*entries.columns, "violations", share)
 
 
 def check_implications(

@@ -2,7 +2,8 @@
 WITH worst AS (
     SELECT * FROM fused_anomaly_scores JOIN loan_time_split USING (loan_id, reporting_month)
     WHERE split = 'val'
-    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY anomaly_score DESC, reporting_month) = 1
+    QUALIFY row_number() OVER (PARTITION BY loan_id
+                               ORDER BY anomaly_score DESC, reporting_month) = 1
 )
 SELECT loan_id, reporting_month,
        row_number() OVER (ORDER BY anomaly_score DESC, loan_id)::int AS "position",

@@ -81,12 +81,12 @@ class LoanBook:
         return {**versions, "penalties": asdict(self.settings.trust)}
 
     def first_rows(self, where: Column | None = None) -> DataFrame:
-        """One record per loan-month. `where`, a condition on the key, applies before the shuffle."""
+        """One record per loan-month. `where`, a condition on the key, is applied first."""
         panel = self.panel if where is None else self.panel.where(where)
         return records.first_rows(panel, self.hot)
 
     def first_rows_of(self, monthly: DataFrame, months: Months = ALL_MONTHS) -> DataFrame:
-        """The loan-months of `monthly` that the panel has in `months`, beside their first record."""
+        """The rows of `monthly` that the panel knows in `months`, beside their first record."""
         panel = self.panel.where(months.condition)
         matched = records.join_loan_months(panel, monthly, "inner", self.hot)
         return records.first_rows(matched, self.hot)
@@ -137,7 +137,7 @@ class LoanBook:
         else:
             compared = self.reconciliation(months)
             rows = trust.score_first_rows(self._histories(months), compared, self.settings.trust)
-        rows = features.with_rate_features(rows, features.monthly_rates(self.first_rows()))
+        rows = features.with_rate_features(rows, features.monthly_rates(self.panel))
         return features.with_snapshot_features(rows).selectExpr(*_FEATURE_TABLE_COLUMNS)
 
     def features_of_few(self, cases: DataFrame, output: OutputFolder | None = None) -> DataFrame:

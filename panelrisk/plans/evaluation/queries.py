@@ -27,7 +27,8 @@ def threshold_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each logged model's AUC month by month, from sketches."""
-    return metrics.approximate_auc(_scored(LoanBook(spark, input_dir)), [*_MODEL, "reporting_month"])
+    scored = _scored(LoanBook(spark, input_dir))
+    return metrics.approximate_auc(scored, [*_MODEL, "reporting_month"])
 
 
 def model_metrics_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def next_state_model_comparison(spark: SparkSession, input_dir: str) -> DataFram
     matrix = projection.transition_matrix(book.first_rows(splits.in_train_split(book.calendar)))
     live = book.logged().where(splits.in_val_split(book.calendar)).where(projection.IS_TRANSITION)
     complete = live.where(" AND ".join(f"{chance} IS NOT NULL" for chance in CHANCES))
-    return metrics.next_state_metrics(projection.beside_matrix(complete, "logged", matrix), ["model"])
+    rivals = projection.beside_matrix(complete, "logged", matrix)
+    return metrics.next_state_metrics(rivals, ["model"])
 
 
 def error_cases(spark: SparkSession, input_dir: str) -> DataFrame:

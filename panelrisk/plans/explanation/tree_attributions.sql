@@ -22,7 +22,7 @@ WITH RECURSIVE nodes AS (
     WINDOW path AS (PARTITION BY tree_no, leaf)
 ), worths AS (
     SELECT tree_no, leaf, followed, known,
-           any_value(leaf_value) * product(if(known & bit = 0, share, sign(followed & bit))) AS worth
+           max(leaf_value) * product(if(known & bit = 0, share, sign(followed & bit))) AS worth
     FROM players, range(1 << size) a(followed), range(1 << size) b(known)
     GROUP BY ALL
 ), shapley AS (

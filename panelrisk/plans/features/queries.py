@@ -25,8 +25,8 @@ def history_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rate_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each loan's rate against its month's average, and against the rate on new loans."""
-    rows = LoanBook(spark, input_dir).first_rows()
-    rated = features.with_rate_features(rows, features.monthly_rates(rows))
+    book = LoanBook(spark, input_dir)
+    rated = features.with_rate_features(book.first_rows(), features.monthly_rates(book.panel))
     return rated.select(*KEY, "market_rate", *features.RATE_FEATURES)
 
 

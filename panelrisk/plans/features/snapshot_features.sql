@@ -7,8 +7,8 @@ WITH bounded AS (
 SELECT loan_id, reporting_month, interest_rate,
        ln(if(original_balance < 1, 1, original_balance)) AS log_original_balance,
        age AS loan_age_months,
-       if(remaining_term_months IS NULL, NULL, age / greatest(age::bigint + remaining_term_months, 1))
-           AS pct_term_elapsed,
+       if(remaining_term_months IS NULL, NULL,
+          age / greatest(age::bigint + remaining_term_months, 1)) AS pct_term_elapsed,
        if(ratio < 0, 0, if(ratio > 2, 2, ratio)) AS balance_ratio,
        if(days_past_due < 0, 0, if(days_past_due > 360, 360, days_past_due)) AS days_past_due,
        modification_flag,

@@ -9,7 +9,6 @@ from panelrisk.plans.book import LoanBook
 from panelrisk.runtime import concurrently, materialize
 from panelrisk.sources import documents, manifest, tapes
 from panelrisk.sources.outputs import OutputFolder
-from panelrisk.sources.partitioned import PartitionedTable
 
 _STANDING = ["current_balance", "current_status", "days_past_due", "servicer_name"]
 
@@ -21,8 +20,8 @@ def tape_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """
     output = OutputFolder(spark, output_dir)
     lines = materialize(tapes.classify_lines(LoanBook(spark, input_dir).table("tape_lines")))
-    loaded = PartitionedTable(spark, output.table_path("tape_records"), "reporting_month")
-    quarantine = PartitionedTable(spark, output.table_path("tape_quarantine"), "reason")
+    loaded = output.partitioned_table("tape_records", "reporting_month")
+    quarantine = output.partitioned_table("tape_quarantine", "reason")
     concurrently(
         lambda: tapes.load_lines(loaded, tapes.accepted(lines)),
         lambda: tapes.load_lines(quarantine, tapes.rejected(lines)),
@@ -46,8 +45,7 @@ def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Returns every stored loan-month as INSERTED, UPDATED or KEPT since that start.
     """
     book = LoanBook(spark, input_dir)
-    path = OutputFolder(spark, output_dir).table_path("panel")
-    panel = PartitionedTable(spark, path, "reporting_month")
+    panel = OutputFolder(spark, output_dir).partitioned_table("panel", "reporting_month")
 
     def store_start() -> None:
         if not panel.exists:

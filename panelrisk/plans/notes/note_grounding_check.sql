@@ -15,9 +15,10 @@ WITH notes AS (
                 bundle.anomaly_score], [d.shap FOR d IN bundle.top_drivers])) AS fact
     FROM notes
 ), roundings AS (
-    SELECT note_id, unnest([floor(fact * scale + 0.5 + 1e-9), ceil(fact * scale - 0.5 - 1e-9)]) / scale
+    SELECT note_id,
+           unnest([floor(fact * scale + 0.5 + 1e-9), ceil(fact * scale - 0.5 - 1e-9)]) / scale
                AS value
-    FROM (SELECT *, unnest([1, 10, 100, 1000, 10 ^ (5 - floor(log10(abs(nullif(fact, 0)))))]) AS scale
+    FROM (SELECT *, 10 ^ unnest([0, 1, 2, 3, 5 - floor(log10(abs(nullif(fact, 0))))]) AS scale
           FROM facts)
 ), unsupported AS (
     SELECT note_id, array_to_string(list(claim ORDER BY place)[:10], ',') AS numbers

@@ -3,7 +3,7 @@ WITH numbers AS (
     SELECT record_id, columns('index$|_months$|balance$|rate$|due$|flag$|required$')::double
     FROM loan_months
 ), texts AS (
-    SELECT record_id, columns('^loan_id$|_month$|band$|state$|purpose$|type$|name$|status$|_at$|system$')
+    SELECT record_id, loan_id, columns('(?:_month|band|state|purpose|type|name|status|_at|system)$')
     FROM loan_months
 ), cells AS (
     SELECT record_id, column_name, true AS is_numeric, number, NULL AS text

@@ -52,7 +52,7 @@ def loan_state_projection(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scenario_segment_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Twelve-month default and prepayment per scenario, by credit band, state, servicer, vintage."""
+    """Twelve-month outcomes per scenario, by credit band, state, servicer and vintage."""
     final = at_horizon(Cohort(LoanBook(spark, input_dir)).stressed_paths(SEGMENTS))
     return projection.segment_outcomes(final, SEGMENTS)
 

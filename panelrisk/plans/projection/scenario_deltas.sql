@@ -8,8 +8,8 @@ WITH deltas AS (
     WHERE a.scenario = 'base' AND b.scenario = 'adverse_credit'
 )
 SELECT segment, segment_value,
-       row_number() OVER (PARTITION BY segment
-                          ORDER BY round(adverse_delta_pp, 9) DESC, segment_value)::int AS "position",
+       row_number() OVER (PARTITION BY segment ORDER BY round(adverse_delta_pp, 9) DESC,
+                                                        segment_value)::int AS "position",
        n_loans, base_default, adverse_default, adverse_delta_pp
 FROM deltas
 QUALIFY segment = 'credit_score_band' OR (segment = 'state' AND "position" <= 8)

@@ -2,7 +2,7 @@
 WITH months AS (
     SELECT max(exception_required) AS label, unnest(['any', 'strong']) AS signal_set,
            unnest([bool_or(n_conflicts > 0 OR n_rules_fired > 0),
-                   bool_or(n_conflicts > 0 OR regexp_matches(rules_fired, 'R00[12348]'))]) AS flagged
+                   bool_or(n_conflicts > 0 OR rules_fired ~ '.*R00[12348].*')]) AS flagged
     FROM record_trust_scores JOIN loan_months USING (record_id, loan_id, reporting_month)
     GROUP BY loan_id, reporting_month
 )

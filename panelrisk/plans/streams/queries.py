@@ -35,7 +35,7 @@ def stream_update_reconciliation(
     """Reconcile arriving servicer updates with the panel, ignoring those that are sent again."""
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
     arriving, loans = book.inputs.stream("servicer_updates"), book.table("loans")
-    updates.reconcile_updates(arriving, book.first_rows(), loans, output).awaitTermination()
+    updates.reconcile_updates(arriving, book.panel, loans, output).awaitTermination()
     return updates.reconciliation_table(output).read().drop(BATCH)
 
 

@@ -16,7 +16,7 @@ from panelrisk.models.linear import LINEAR_INPUTS, fit_logistic
 from panelrisk.operators import splits
 from panelrisk.plans.book import LoanBook
 from panelrisk.plans.training.data import TrainingData
-from panelrisk.runtime import map_concurrently
+from panelrisk.runtime import map_concurrently, small_table
 from panelrisk.sources.outputs import OutputFolder
 
 
@@ -42,7 +42,8 @@ def next_state_model(
     data = TrainingData.of(LoanBook(spark, input_dir))
     model = fit_next_state(data.train_split, data.encoder, data.settings.training)
     model.save(spark, OutputFolder(spark, output_dir).model_path("next_state"))
-    return model.state_chances(data.val_split).select(*KEY, "next_state", *CHANCES, "next_state_pred")
+    scored = model.state_chances(data.val_split)
+    return scored.select(*KEY, "next_state", *CHANCES, "next_state_pred")
 
 
 def label_permutation_test(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,11 +59,11 @@ def prepayment_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
     counts, rows = ClassCounts.of(train), []
     if counts.has_both:
         model, scaler = fit_logistic(train, counts)
-        rows = [
-            (term.feature, scaler.means[term.feature], scaler.deviations[term.feature], term.weight, at)
-            for at, term in enumerate(model.by_size(), 1)
-        ]
-    return spark.createDataFrame(
+        for position, term in enumerate(model.by_size(), 1):
+            name = term.feature
+            rows.append((name, scaler.means[name], scaler.deviations[name], term.weight, position))
+    return small_table(
+        spark,
         rows,
         "feature string, train_mean double, train_std double, std_coefficient double, position int",
     )

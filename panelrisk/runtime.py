@@ -3,22 +3,27 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelrisk.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
+HASH_TABLE_BYTES = 64 * 2**20  # the most that one task of a hash join is asked to hold
 
-_SESSION_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(HASH_TABLE_BYTES),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,7 +34,7 @@ _checkpoint_lock = threading.Lock()
 
 def build_session(app_name: str = "panelrisk") -> SparkSession:
     """A session for the command line. Master and sizing are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=_SESSION_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,24 +42,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are turned off."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+def join_strategy(spark: SparkSession, n_bytes: int) -> str:
+    """The cheapest safe join hint for a side of the measured size whose keys are not skewed."""
+    if n_bytes <= spark._jconf.autoBroadcastJoinThreshold():
+        return "broadcast"
+    return "shuffle_hash" if n_bytes <= HASH_TABLE_BYTES * shuffle_partitions(spark) else "merge"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
+    """The folder that `spark.checkpoint.dir` names, which all executors can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
+            if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="panelrisk-"))
-        return context.getCheckpointDir()
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="panelrisk-"))
+        return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -78,6 +84,13 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame. By way of Arrow, reading it starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def concurrently(*actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, and return their results in order.
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from panelrisk.runtime import map_concurrently, scratch_folder
 from panelrisk.sources import files
+from panelrisk.sources.partitioned import PartitionedTable
 
 _CSV_OPTIONS = {
     "header": True,
@@ -54,6 +55,10 @@ class OutputFolder:
         """The stored table `name`."""
         return self.spark.read.parquet(self.table_path(name))
 
+    def partitioned_table(self, name: str, partition: str) -> PartitionedTable:
+        """Open the table `name` for appends and upserts. It need not exist yet."""
+        return PartitionedTable(self.spark, self.table_path(name), partition)
+
     def has_table(self, name: str, source: dict) -> bool:
         """Whether the table `name` is complete and was made from `source`."""
         return files.read_json(self.spark, f"{self.table_path(name)}/_source.json") == source

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelrisk.functions.dates import MAX_MONTHS
 from panelrisk.runtime import collect_bounded
 from panelrisk.sources import files
 
-MAX_PARTITIONS = 120_000  # every month that YYYY-MM can name
+MAX_PARTITIONS = MAX_MONTHS
 
 
 class PartitionedTable:

@@ -1,4 +1,4 @@
-"""Servicer tapes: monthly CSV deliveries, taken line by line so that every line is accounted for."""
+"""Servicer tapes: monthly CSV deliveries, taken line by line so that each is accounted for."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

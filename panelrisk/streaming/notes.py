@@ -8,7 +8,7 @@ from panelrisk.operators import grounding
 from panelrisk.runtime import concurrently, materialize
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
-from panelrisk.streaming.sinks import accumulate, start
+from panelrisk.streaming.sinks import accumulate, once_each, start
 
 AUDIT_LOG = "arriving_note_audit"
 DECISION_LOG = "arriving_note_decisions"
@@ -16,7 +16,7 @@ DECISION_LOG = "arriving_note_decisions"
 
 def acceptance_table(output: OutputFolder) -> PartitionedTable:
     """The counts per month and writer that `audit_notes` keeps."""
-    return PartitionedTable(output.spark, output.table_path("note_acceptance"), "written_year")
+    return output.partitioned_table("note_acceptance", "written_year")
 
 
 def audit_notes(notes: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
@@ -40,4 +40,4 @@ def audit_notes(notes: DataFrame, output: OutputFolder, every: str | None = None
             lambda: accumulate(acceptance_table(output), counts, keys, batch_id),
         )
 
-    return start(notes.dropDuplicates(["note_id"]), on_batch, output, "note_audit", every)
+    return start(once_each(notes, ["note_id"]), on_batch, output, "note_audit", every)

@@ -9,7 +9,7 @@ from panelrisk.operators import rules
 from panelrisk.operators.features import with_history_features
 from panelrisk.operators.records import first_rows, latest_months
 from panelrisk.operators.skew import NO_HOT_LOANS
-from panelrisk.runtime import concurrently, materialize
+from panelrisk.runtime import materialize
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
 from panelrisk.streaming.sinks import accumulate, start
@@ -19,7 +19,7 @@ _STANDING = ["record_id", "current_status", "days_past_due", "current_balance"]
 
 def rule_counts_table(output: OutputFolder) -> PartitionedTable:
     """The violations per month and rule that `monitor_rules` keeps."""
-    return PartitionedTable(output.spark, output.table_path("rule_counts"), "rule_id")
+    return output.partitioned_table("rule_counts", "rule_id")
 
 
 def monitor_rules(
@@ -32,7 +32,7 @@ def monitor_rules(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies = PartitionedTable(output.spark, output.table_path("rule_tallies"), "reporting_month")
+        tallies = output.partitioned_table("rule_tallies", "reporting_month")
         arrived = accumulate(tallies, rules.tally_loan_months(batch), KEY, batch_id)
         counts = rules.violation_counts(tallies.touched_by(arrived), ["reporting_month"])
         rule_counts_table(output).upsert(materialize(counts), ["reporting_month", "rule_id"])
@@ -42,7 +42,7 @@ def monitor_rules(
 
 def loan_status_table(output: OutputFolder) -> PartitionedTable:
     """The one row per loan that `track_loans` keeps."""
-    return PartitionedTable(output.spark, output.table_path("loan_status"), "shard")
+    return output.partitioned_table("loan_status", "shard")
 
 
 def track_loans(
@@ -53,20 +53,22 @@ def track_loans(
     A late or earlier-numbered row can change any month of a loan, so the first row of each month
     is kept. Loans are stored in `n_shards` parts, a number that must stay the same for a folder.
     """
-    shard = F.expr(f"int(pmod(xxhash64(loan_id), {n_shards})) AS shard")
+    shard = F.expr(f"int(pmod(xxhash64(loan_id), {n_shards}))")
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        history = PartitionedTable(output.spark, output.table_path("loan_history"), "shard")
-        months = materialize(first_rows(batch).drop("n_copies"))
+        history = output.partitioned_table("loan_history", "reporting_month")
+        arrived = materialize(first_rows(batch).drop("n_copies"))
         if history.exists:
-            both = history.touched_by(months).unionByName(months)
-            months = materialize(first_rows(both, NO_HOT_LOANS).drop("n_copies"))
-        concurrently(
-            lambda: history.replace_partitions(months),
-            lambda: loan_status_table(output).replace_partitions(_latest_standing(months)),
-        )
+            both = history.touched_by(arrived).unionByName(arrived)
+            history.replace_partitions(first_rows(both, NO_HOT_LOANS).drop("n_copies"))
+            months = history.read().join(arrived, "loan_id", "left_semi")
+        else:
+            history.create(arrived)
+            months = arrived
+        standing = materialize(_latest_standing(months).withColumn("shard", shard))
+        loan_status_table(output).upsert(standing, ["loan_id"])
 
-    return start(records.select(*KEY, *_STANDING, shard), on_batch, output, "loan_status", every)
+    return start(records.select(*KEY, *_STANDING), on_batch, output, "loan_status", every)
 
 
 def _latest_standing(months: DataFrame) -> DataFrame:
@@ -74,5 +76,5 @@ def _latest_standing(months: DataFrame) -> DataFrame:
         "*", "count(*) OVER (PARTITION BY loan_id) AS n_months"
     )
     return latest_months(counted).select(
-        *KEY, *_STANDING, "n_months", "n_delinq_last_12m", "ever_delinquent", "shard"
+        *KEY, *_STANDING, "n_months", "n_delinq_last_12m", "ever_delinquent"
     )

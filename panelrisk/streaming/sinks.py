@@ -1,4 +1,4 @@
-"""Starting a stream, and adding its batches into stored totals exactly once."""
+"""Starting a stream, dropping its repeats, and adding its batches to stored totals exactly once."""
 
 from collections.abc import Callable
 
@@ -30,6 +30,16 @@ def start(
     return writer.option("checkpointLocation", f"{output.path}/streams/{name}").start()
 
 
+def once_each(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first arrival of each key, however late its copies come.
+
+    Spark does not combine a stream's duplicates before it shuffles them. Thinning them per input
+    split first keeps a row that is sent millions of times from landing on one task.
+    """
+    by_split = stream.withColumn("_split", F.spark_partition_id())
+    return by_split.dropDuplicates([*keys, "_split"]).drop("_split").dropDuplicates(keys)
+
+
 def accumulate(
     table: PartitionedTable, increments: DataFrame, keys: list[str], batch_id: int
 ) -> DataFrame:

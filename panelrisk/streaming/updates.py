@@ -5,33 +5,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.domain import KEY
 from panelrisk.operators.reconciliation import SecondSource
-from panelrisk.operators.skew import NO_HOT_LOANS
-from panelrisk.runtime import materialize
+from panelrisk.operators.records import first_rows, records_of
+from panelrisk.operators.skew import NO_HOT_LOANS, hot_loans
+from panelrisk.runtime import concurrently, materialize
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
-from panelrisk.streaming.sinks import accumulate, start
+from panelrisk.streaming.sinks import accumulate, once_each, start
 
 
 def reconciliation_table(output: OutputFolder) -> PartitionedTable:
     """The one row per loan-month that `reconcile_updates` keeps."""
-    path = output.table_path("update_reconciliation")
-    return PartitionedTable(output.spark, path, "reporting_month")
+    return output.partitioned_table("update_reconciliation", "reporting_month")
 
 
 def reconcile_updates(
     updates: DataFrame,
-    first_rows: DataFrame,
+    panel: DataFrame,
     loans: DataFrame,
     output: OutputFolder,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Compare each new update with the panel's `first_rows`, and keep totals per loan-month.
+    """Compare each new update with its loan-month's first record, and keep the totals current.
 
     Spark's state store remembers every update, so one that is sent again counts once.
     """
+    hot = hot_loans(panel)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        compared = SecondSource.prepare(materialize(batch), loans).reconcile(first_rows, NO_HOT_LOANS)
-        accumulate(reconciliation_table(output), compared.drop("max_balance_rel_diff"), KEY, batch_id)
-
-    return start(updates.dropDuplicates(), on_batch, output, "update_reconciliation", every)
+        batch = materialize(batch)
+        keys = batch.selectExpr("loan_id", "update_month AS reporting_month").distinct()
+        source, records = concurrently(
+            lambda: SecondSource.prepare(batch, loans), lambda: records_of(panel, keys, hot)
+        )
+        compared = source.reconcile(first_rows(records, hot), NO_HOT_LOANS)
+        table = reconciliation_table(output)
+        accumulate(table, compared.drop("max_balance_rel_diff"), KEY, batch_id)
+
+    distinct = once_each(updates, updates.columns)
+    return start(distinct, on_batch, output, "update_reconciliation", every)

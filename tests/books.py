@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.runtime import small_table
 from panelrisk.sources.schemas import TABLES, ddl
 
 _NEVER_NULL = {
@@ -56,13 +57,8 @@ def update(loan_id: str = "LN1", month: str = "2024-03", **values) -> dict:
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """`rows` as the input table `name`. Missing values are null, and records arrive in order."""
     numbered = ({"record_id": number} | row for number, row in enumerate(rows))
-    return frame(spark, [[row.get(c) for c in TABLES[name]] for row in numbered], ddl(TABLES[name]))
-
-
-def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A small table, converted once so that later actions need no Python workers."""
-    made = spark.createDataFrame(rows, schema)
-    return spark.createDataFrame(made.toArrow(), made.schema)
+    values = [[row.get(column) for column in TABLES[name]] for row in numbered]
+    return small_table(spark, values, ddl(TABLES[name]))
 
 
 def rows_of(book: str | Path, name: str) -> list[dict]:
@@ -93,7 +89,8 @@ def rough_book(book: str, folder: Path) -> str:
         row | {"record_id": first_free + number, "loan_id": loan, "reporting_month": month}
         for number, row in enumerate(draw.choices(panel, k=12_000))
     ]
-    updates += [row | {"loan_id": loan, "update_month": month} for row in draw.choices(updates, k=300)]
+    flood = {"loan_id": loan, "update_month": month}
+    updates += [row | flood for row in draw.choices(updates, k=300)]
     for name, rows in tables.items():
         for row in rows:
             for column in row:

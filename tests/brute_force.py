@@ -16,7 +16,7 @@ def isotonic(scores, labels, at) -> np.ndarray:
     rows = np.r_[0, np.bincount(which).cumsum()]
     hits = np.r_[0, np.bincount(which, labels).cumsum()]
     rates = [
-        max(((hits[k + 1 :] - hits[start]) / (rows[k + 1 :] - rows[start])).min() for start in range(k + 1))
+        max(min((hits[k + 1 :] - hits[i]) / (rows[k + 1 :] - rows[i])) for i in range(k + 1))
         for k in range(len(knots))
     ]
     return np.interp(at, knots, rates)

@@ -10,7 +10,7 @@ from panelrisk.models.linear import LinearModel, Term
 from panelrisk.models.shapley import Split
 from panelrisk.models.trees import Branch, Leaf, TreeEnsemble
 from panelrisk.operators import attribution
-from tests.books import frame
+from panelrisk.runtime import small_table
 
 VALUES = {
     "days_past_due": [0, 1, 2, None],
@@ -46,7 +46,8 @@ def worth(node, known: dict) -> float:
 def test_tree_contributions_are_the_mean_gain_over_all_orders(spark, n_rows):
     draw = random.Random(5)
     model = TreeEnsemble((Leaf(9, 0.25), *(random_tree(draw, 6) for _ in range(3))))
-    rows = frame(spark, draw.sample(list(itertools.product(*VALUES.values())), n_rows), SCHEMA)
+    all_records = list(itertools.product(*VALUES.values()))
+    rows = small_table(spark, draw.sample(all_records, n_rows), SCHEMA)
 
     for row in model.explain(model.score(rows.coalesce(1), "p")).collect():
         worths = {
@@ -67,7 +68,7 @@ def test_tree_contributions_are_the_mean_gain_over_all_orders(spark, n_rows):
 def test_hundreds_of_trees_can_be_scored_and_explained(spark):
     draw = random.Random(1)
     model = TreeEnsemble(tuple(random_tree(draw, 3) for _ in range(800)))
-    rows = frame(spark, [(1, None, "unseen", 2.0)], SCHEMA)
+    rows = small_table(spark, [(1, None, "unseen", 2.0)], SCHEMA)
     row = model.explain(rows).selectExpr("*", f"{model.margin()} AS margin").first()
     assert row.base_margin + sum(row.contributions) == pytest.approx(row.margin)
 
@@ -87,7 +88,7 @@ def test_top_features_go_by_size_whatever_the_sign_and_ties_by_name(spark):
         Term("days_past_due", 9.0),
     )
     model = LinearModel(0.0, terms)
-    explained = model.explain(frame(spark, [(None, 2.0, "it's", 1.0)], SCHEMA))
+    explained = model.explain(small_table(spark, [(None, 2.0, "it's", 1.0)], SCHEMA))
     ranked = attribution.with_top_drivers(explained, model.features, k=4)
     assert attribution.with_driver_details(ranked, model.features).first().top_drivers == (
         "state=it's (-2.000); interest_rate=2.0 (-0.500); trust_score=1.0 (+0.500); "

@@ -7,10 +7,11 @@ from panelrisk.functions.dates import Months
 from panelrisk.operators import features, splits
 from panelrisk.plans.book import FEATURE_TABLE, LoanBook
 from panelrisk.plans.features.queries import validation_sample
+from panelrisk.runtime import small_table
 from panelrisk.settings import Calendar
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.schemas import LABELS
-from tests.books import copy_book, frame, record, rows_of, table
+from tests.books import copy_book, record, rows_of, table
 from tests.compare import assert_same_rows
 
 
@@ -43,7 +44,7 @@ def test_bounds_never_replace_a_null(spark):
     cases = [(None, None, None, None), (0.0, -3, -5, 999), (1.0, 2**31 - 1, 2**31 - 1, -1)]
     rows = table(spark, "loan_months", [record(**dict(zip(names, case))) for case in cases])
     found = features.with_snapshot_features(rows).orderBy("record_id")
-    found = found.select("log_original_balance", "pct_term_elapsed", "balance_ratio", "days_past_due")
+    found = found["log_original_balance", "pct_term_elapsed", "balance_ratio", "days_past_due"]
     assert found.collect() == [(None,) * 4, (0, 0, None, 360), (0, 0.5, 2, 0)]
 
 
@@ -59,11 +60,13 @@ def test_a_month_without_new_loans_borrows_the_nearest_market_rate(spark):
 
 def test_a_loans_bucket_is_a_known_function_of_its_id(spark):
     rows = table(spark, "loan_months", [record("LN100000"), record("LNT00000")])
-    assert [r.bucket for r in splits.with_split(rows, Calendar()).orderBy("loan_id").collect()] == [5, 50]
+    buckets = splits.with_split(rows, Calendar()).select("loan_id", "bucket")
+    assert dict(buckets.collect()) == {"LN100000": 5, "LNT00000": 50}
 
 
 def test_a_loan_in_both_splits_stops_the_job(spark):
-    rows = frame(spark, [("A", "train"), ("A", "val"), ("B", "val")], "loan_id string, split string")
+    rows = [("A", "train"), ("A", "val"), ("B", "val")]
+    rows = small_table(spark, rows, "loan_id string, split string")
     with pytest.raises(splits.LeakageError):
         splits.require_disjoint(rows)
 

@@ -9,6 +9,7 @@ import pytest
 from panelrisk import cli, runtime
 from panelrisk.domain import DEFAULT_12M, KEY, TARGETS
 from panelrisk.operators.features import FEATURES
+from panelrisk.plans import definitions
 from panelrisk.plans.portfolio.full_run import STAGES, StageFailed, full_run, full_run_with_restart
 from panelrisk.plans.portfolio.job import ScoringModels, portfolio_scoring_job
 from panelrisk.sources.outputs import OutputFolder
@@ -35,7 +36,7 @@ class TestFullRun:
         assert list(progress.finished_in_attempt) == [1, 1, 1, 2, 2, 2, 2, 2]
         assert list(progress.times_started) == [1, 1, 1, 2, 1, 1, 1, 1]
         assert list(progress.n_rows) == [output.read_result(stage).count() for stage in STAGES]
-        assert output.read_log("note_audit").count() == output.read_log("note_decisions").count() == 8
+        assert [output.read_log(log).count() for log in ("note_audit", "note_decisions")] == [8, 8]
 
     def test_a_finished_run_is_left_untouched(self, spark, medium_book, output):
         def files():
@@ -49,10 +50,7 @@ class TestFullRun:
         with pytest.raises(ValueError, match="other input"):
             full_run(spark, small_book, output.path)
 
-    @pytest.mark.parametrize(
-        "name",
-        ["data_quality_job", "transition_backtest_job", "stress_scenario_job", "explainability_job"],
-    )
+    @pytest.mark.parametrize("name", [stage for stage in STAGES if stage in definitions.FILES])
     def test_results_built_on_stored_tables_are_exact(self, medium_book, output, name):
         assert_same_rows(output.read_result(name), defined(name, medium_book))
 
@@ -91,7 +89,8 @@ class TestFullRun:
             linear, trees = own.sort_values("model").itertuples()
             sizes = [folds[target, fold] for fold in ("train", "calibrate", "holdout")]
             assert [linear.n_train, linear.n_calibrate, linear.n_holdout] == sizes
-            assert linear.is_champion == (linear.roc_auc - trees.roc_auc > 0.02) != trees.is_champion
+            assert linear.is_champion == (linear.roc_auc - trees.roc_auc > 0.02)
+            assert linear.is_champion != trees.is_champion
             assert linear.brier_calibrated < linear.brier_raw
             saved = json.loads(Path(output.model_path(target), "model.json").read_text())
             assert saved["family"] == ("linear" if linear.is_champion else "trees")
@@ -100,7 +99,8 @@ class TestFullRun:
         scores = output.read_table("anomaly_scores").toPandas()
         assert not scores.isna().any(axis=None)
         hits = np.minimum((scores.n_rules_fired + scores.n_conflicts) / 5, 1)
-        blend = 0.45 * hits + 0.15 * scores.outlier_percentile + 0.4 * scores.exception_required_prob
+        blend = 0.45 * hits + 0.15 * scores.outlier_percentile
+        blend += 0.4 * scores.exception_required_prob
         assert list(scores.anomaly_score) == pytest.approx(list(blend))
         splits = defined("loan_time_split", medium_book).to_pandas()
         assert len(scores) == len(splits)
@@ -120,7 +120,8 @@ class TestFullRun:
         risk = rows.groupby("current_status").prob_delinq_3m.mean()
         assert risk["DPD30"] > risk["CURRENT"]
         review = (rows.anomaly_score > 0.4) | (rows.trust_score < 0.5)
-        actions = np.select([rows.anomaly_score > 0.7, review], ["ESCALATE", "REVIEW"], "AUTO_ACCEPT")
+        escalate = rows.anomaly_score > 0.7
+        actions = np.select([escalate, review], ["ESCALATE", "REVIEW"], "AUTO_ACCEPT")
         assert list(rows.recommended_action) == list(actions)
         for row in rows.itertuples():
             names, _, fired = row.top_drivers.partition(" | rules: ")
@@ -154,7 +155,8 @@ def test_a_run_stops_at_the_first_failure_and_names_it(spark, small_book, tmp_pa
     stages = {"fine": lambda *_: spark.range(2), "broken": lambda *_: 1 / 0, "never": None}
     with pytest.raises(StageFailed, match="broken"):
         full_run(spark, small_book, tmp_path, stages=stages)
-    assert list(json.loads((tmp_path / "progress.json").read_text())["stages"]) == ["fine", "broken"]
+    progress = json.loads((tmp_path / "progress.json").read_text())
+    assert list(progress["stages"]) == ["fine", "broken"]
 
 
 def test_the_command_line_runs_a_query_with_its_options(spark, small_book, tmp_path, monkeypatch):

@@ -7,8 +7,8 @@ from panelrisk.models.calibration import Calibrator
 from panelrisk.operators import metrics
 from panelrisk.operators.conformal import TrustScaledMargin
 from panelrisk.plans.evaluation import queries
+from panelrisk.runtime import small_table
 from tests import brute_force
-from tests.books import frame
 from tests.compare import defined
 
 
@@ -18,7 +18,8 @@ def scored_table(spark, **groups):
         for name, (scores, labels) in groups.items()
         for number, (score, label) in enumerate(zip(scores, labels))
     ]
-    return frame(spark, rows, "g string, loan_id string, reporting_month string, score double, label int")
+    schema = "g string, loan_id string, reporting_month string, score double, label int"
+    return small_table(spark, rows, schema)
 
 
 def test_known_figures_ties_and_one_class(spark):
@@ -75,7 +76,7 @@ def test_calibrated_metrics_are_those_of_the_calibrated_holdout(spark, small_boo
 
 def test_calibration_interpolates_inside_and_is_level_outside(spark):
     calibrator = Calibrator.fit(scored_table(spark, g=([0.1, 0.4, 0.35, 0.8], [0, 0, 1, 1])))
-    new = frame(spark, [(-1.0,), (0.6,), (2.0,)], "score double")
+    new = small_table(spark, [(-1.0,), (0.6,), (2.0,)], "score double")
     found = calibrator.apply(new, "p").orderBy("score").collect()
     assert [row.p for row in found] == pytest.approx([0, 0.75, 1])
 
@@ -90,14 +91,15 @@ def test_calibration_is_the_least_squares_monotone_fit(spark):
 
 
 def test_the_trees_are_champion_unless_clearly_beaten(spark):
-    aucs = [("a", "linear", 0.75), ("a", "trees", 0.72), ("b", "linear", 0.73), ("b", "trees", 0.72)]
-    aucs = frame(spark, [*aucs, ("c", "linear", 0.9)], "target string, model string, roc_auc double")
+    linear = [("a", "linear", 0.75), ("b", "linear", 0.73), ("c", "linear", 0.9)]
+    trees = [("a", "trees", 0.72), ("b", "trees", 0.72)]
+    aucs = small_table(spark, linear + trees, "target string, model string, roc_auc double")
     chosen = dict(metrics.choose_champions(aucs).select("target", "champion").collect())
     assert chosen == {"a": "linear", "b": "trees", "c": "trees"}
 
 
 def test_low_trust_widens_the_interval_within_zero_and_one(spark):
-    rows = frame(spark, [(0.95, 0.1), (0.3, 0.9)], "trust_score double, p double")
+    rows = small_table(spark, [(0.95, 0.1), (0.3, 0.9)], "trust_score double, p double")
     found = TrustScaledMargin(0.15, 100).with_interval(rows, "p").orderBy("p")
     sure, unsure = found.select("half_width", "lower_bound", "upper_bound", "confidence").collect()
     assert sure == pytest.approx((0.1545, 0, 0.2545, 0.8455))

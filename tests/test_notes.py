@@ -22,15 +22,15 @@ FACTS = {
     "trust_score": 0.85,
     "anomaly_score": 0.91234567,
     "rules_fired": ["R001", "R004"],
-    "top_drivers": [{"feature": "balance_ratio=2", "shap": -0.4216}, {"feature": None, "shap": None}],
+    "top_drivers": [{"feature": "balance_ratio=2", "shap": -0.4216}, {}],
 }
 
 # A note, its unsupported numbers, and the rules that it cites wrongly.
 CLAIMS = [
     ("Trust 0.85, anomaly 0.9, 0.912 or 0.912346; R001 and R004 fired.", "", ""),
     ("LN77 was DPD30 in 2025-01; n_delinq_last_12m over 12m, 6-month or 3 mo.", "", ""),
-    ("At a half both 0.14 and 0.15 will do, 1,200 days late.", "", ""),
-    ("A negative effect: -0.422, ‑0.42 or –0.4.", "", ""),
+    ("At a half both 0.14 and 0.15 will do, 1,200\u202fdays late.", "", ""),
+    ("A negative effect: -0.422, \u20110.42 or \u20130.4.", "", ""),
     ("The sign matters: 0.422 and -0.85.", "0.422,-0.85", ""),
     ("A range has no sign: 0.1-0.85.", "", ""),
     ("Invented 0.73, again 0.73, and 0.9123.", "0.73,0.73,0.9123", ""),
@@ -38,7 +38,7 @@ CLAIMS = [
     ("é7m is a horizon, x8m and 9 miles are not.", "8,9", ""),
     (" ".join(map(str, range(20, 40))), ",".join(map(str, range(20, 30))), ""),
     ("x" * 300_000 + " 0.85" * 20_000 + " then 42", "42", ""),
-    *((blank, grounding.BLANK_NOTE, "") for blank in (None, "", " \n\t", " ")),
+    *((blank, grounding.BLANK_NOTE, "") for blank in (None, "", " \n\t", "\u00a0")),
 ]
 
 
@@ -113,8 +113,8 @@ def test_each_run_logs_its_notes_once_and_a_retry_adds_none(spark, small_book, t
     output = OutputFolder(spark, tmp_path)
     audit, decisions = output.read_log(job.AUDIT_LOG), output.read_log(job.DECISION_LOG)
     assert audit.count() == decisions.count() == audit.join(decisions, "note_id").count() == 6
-    needed = {"logged_at", "mode", "prompt", "artifact_ids", "retrieved_ids", "note_text", "verdict"}
-    assert needed <= set(audit.columns)
+    assert {"logged_at", "mode", "prompt", "note_text", "verdict"} <= set(audit.columns)
+    assert {"artifact_ids", "retrieved_ids"} <= set(audit.columns)
 
 
 def test_drafts_that_invent_a_number_are_rejected(spark, small_book):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.operators import drift, profiling
 from panelrisk.plans.profiling import queries
-from tests.books import frame
+from panelrisk.runtime import small_table
 
 
 def assert_near_quantile(values, estimate, fraction, slack):
@@ -48,14 +48,16 @@ def test_sketched_histograms_count_exactly_between_their_own_edges(spark, medium
             assert_near_quantile(expected, edge, number / 10, 0.001)
         for values, counts in ((expected, bins.n_expected), (actual, bins.n_actual)):
             inside = values[values.between(expected.min(), expected.max())]
-            assert list(np.bincount(np.searchsorted(bins.upper_edge, inside), minlength=10)) == list(counts)
+            numbers = np.searchsorted(bins.upper_edge, inside)
+            assert list(np.bincount(numbers, minlength=10)) == list(counts)
         e, a = (np.maximum(n / n.sum(), 1e-6) for n in (bins.n_expected, bins.n_actual))
         assert list(bins.psi_term) == pytest.approx(list((a - e) * np.log(a / e)))
 
 
 def test_profiles_of_constant_single_and_empty_columns(spark):
     rows = [("g", 0.1, 7, None, ""), ("g", 0.1, None, None, None), ("g", 0.1, None, None, "")]
-    rows = frame(spark, rows, "g string, constant double, single int, empty double, text string")
+    schema = "g string, constant double, single int, empty double, text string"
+    rows = small_table(spark, rows, schema)
     found = {row.column_name: row for row in profiling.profile(rows, "g").collect()}
     assert found["constant"].std_value == pytest.approx(0) and found["constant"].p99 == 0.1
     assert (found["single"].p01, found["single"].std_value) == (7, None)
@@ -65,7 +67,7 @@ def test_profiles_of_constant_single_and_empty_columns(spark):
 
 def test_correlations_are_pairwise_and_keep_their_precision_far_from_zero(spark):
     rows = [(1e9 + n, (-2.0 * n if n < 4 else None), 0.1 if n < 4 else 0.3, 0.7) for n in range(6)]
-    rows = frame(spark, rows, "big double, half double, step double, constant double")
+    rows = small_table(spark, rows, "big double, half double, step double, constant double")
     found = {row[:2]: row[2:] for row in profiling.top_correlations(rows).collect()}
     assert set(found) == {("big", "half"), ("big", "step")}
     assert found["big", "half"] == pytest.approx((4, 1.0), abs=1e-12)
@@ -79,7 +81,8 @@ def test_drift_is_zero_for_the_same_values_and_unknown_without_any(spark):
         "IF(id < 200, id, NULL) AS vanished",
         "IF(id < 300, 'old', 'new') AS renamed",
     )
-    found = {r.feature: r for r in drift.stability_index(rows, F.col("early"), rows.columns[1:]).collect()}
+    indices = drift.stability_index(rows, F.col("early"), rows.columns[1:])
+    found = {row.feature: row for row in indices.collect()}
     assert (found["same"].psi, found["same"].assessment) == (0, "stable")
     assert (found["shifted"].outside_share, found["shifted"].assessment) == (0.25, "SIGNIFICANT")
     assert found["vanished"][1:] == (200, 0, None, None, None)

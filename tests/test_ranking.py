@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.operators import quantiles, ranking
-from tests.books import frame
+from panelrisk.runtime import small_table
 
 
 @pytest.fixture(scope="module")
@@ -15,12 +15,13 @@ def data():
     random = np.random.default_rng(0)
     values = np.where(random.random(900) < 1 / 3, 0.5, random.normal(size=900).round(1))
     groups = random.choice(["big", "small", None, "tiny"], 900, p=[0.8, 0.1, 0.097, 0.003])
-    return pd.DataFrame({"id": range(900), "g": groups, "x": values, "w": random.integers(9, size=900)})
+    weights = random.integers(9, size=900)
+    return pd.DataFrame({"id": range(900), "g": groups, "x": values, "w": weights})
 
 
 @pytest.fixture(scope="module")
 def rows(spark, data):
-    return frame(spark, data.values.tolist(), "id long, g string, x double, w long")
+    return small_table(spark, data.values.tolist(), "id long, g string, x double, w long")
 
 
 def test_running_totals_equal_a_cumulative_sum(rows, data):
@@ -46,7 +47,8 @@ def test_a_value_that_all_rows_share_is_still_spread_over_tasks(spark):
 def test_quantiles_interpolate_linearly(rows, data):
     percents = [0, 1, 25, 50, 90, 99, 100]
     wanted = F.array(*(F.expr(quantiles.quantile(percent)) for percent in percents))
-    for group, found in quantiles.ranked_values(rows, "x", ["g"]).groupBy("g").agg(wanted).collect():
+    ranked = quantiles.ranked_values(rows, "x", ["g"])
+    for group, found in ranked.groupBy("g").agg(wanted).collect():
         own = data.x[data.g.isna() if group is None else data.g == group]
         assert found == pytest.approx(np.percentile(own, percents))
 
@@ -54,14 +56,14 @@ def test_quantiles_interpolate_linearly(rows, data):
 def test_equal_decile_edges_merge_and_outside_values_get_no_bin(spark):
     counts = [("a", 0.0, 90), *(("a", float(v), 1) for v in range(1, 12))]
     counts += [("a", -1.0, 0), ("a", 12.0, 0), ("a", None, 0)]
-    counts = frame(spark, counts, "g string, value double, n long")
+    counts = small_table(spark, counts, "g string, value double, n long")
     bins = dict(quantiles.with_decile_bins(counts, ["g"], "n").select("value", "bin_no").collect())
     assert [bins[value] for value in (-1, 0, 1, 2, 11, 12, None)] == [None, 1, 1, 2, 2, None, None]
 
 
 def test_top_loans_lists_a_loan_once_and_breaks_ties_by_key(spark):
     scores = [("B", "2024-02", 9), ("B", "2024-01", 9), ("A", "2024-03", 9), ("C", "2024-01", 1)]
-    rows = frame(spark, scores, "loan_id string, reporting_month string, score int")
+    rows = small_table(spark, scores, "loan_id string, reporting_month string, score int")
     top = ranking.top_loans(rows, F.desc("score"), 2).orderBy("position").collect()
     assert top == [("A", "2024-03", 9, 1), ("B", "2024-01", 9, 2)]
 

@@ -42,15 +42,16 @@ def test_results_do_not_depend_on_which_loans_count_as_hot(flooded, operator):
 
 def test_a_shuffled_join_spreads_the_copies_of_a_hot_loan_month(spark, flooded):
     with configured(spark, BROADCAST_LIMIT, "-1"):
-        tasks = with_copies(flooded).groupBy(F.spark_partition_id()).agg(F.count("n_copies"), F.max("n_copies"))
-        assert max(n_rows for _, n_rows, _ in tasks.collect()) < 35_000
+        joined = with_copies(flooded).withColumn("task", F.spark_partition_id()).toPandas()
+    assert joined.task.value_counts().max() < 35_000
 
 
 def test_features_are_the_same_when_nothing_that_grows_may_be_broadcast(spark, small_book):
     with configured(spark, BROADCAST_LIMIT, "-1"):
         features = LoanBook(spark, small_book).features()
         joined_on = re.findall(r"BroadcastHashJoin \[(\w+)#\d+\]", plan_of(features))
-        assert joined_on == ["reporting_month"] and plan_of(features).count("BroadcastExchange") == 1
+        assert joined_on == ["reporting_month"]
+        assert plan_of(features).count("BroadcastExchange") == 1
         expected = defined("feature_matrix", small_book)
         assert_same_rows(features.select(expected.column_names), expected)
 

@@ -11,13 +11,14 @@ import pytest
 
 from panelrisk.plans.book import LoanBook
 from panelrisk.plans.ingest import queries as ingest
+from panelrisk.runtime import small_table
 from panelrisk.settings import Settings
 from panelrisk.sources import documents, manifest, tapes
 from panelrisk.sources.inputs import InputFolder, SchemaError, require_layout
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
 from panelrisk.sources.schemas import PANEL
-from tests.books import configured, frame, record, rows_of, table
+from tests.books import configured, record, rows_of, table
 from tests.compare import assert_same_rows, defined
 
 LINES = "file_name string, line_no long, line_text string"
@@ -30,7 +31,7 @@ def tape_line(**values) -> str:
 
 
 def classify(spark, lines):
-    numbered = frame(spark, [("t.csv", n, line) for n, line in enumerate(lines, 1)], LINES)
+    numbered = small_table(spark, [("t.csv", n, line) for n, line in enumerate(lines, 1)], LINES)
     return tapes.classify_lines(numbered).orderBy("line_no").collect()
 
 
@@ -65,7 +66,7 @@ def test_any_text_survives_a_tape(spark):
     texts = ["".join(draw.choices('",\\ #\té\'x', k=draw.randint(1, 7))) for _ in range(500)]
     texts.append('long, "quoted" ' * 20_000)
     lines = [tape_line(loan_id=text, servicer_name=text, document_status=text) for text in texts]
-    found = [(row.loan_id, row.servicer_name, row.document_status) for row in classify(spark, lines)]
+    found = [(r.loan_id, r.servicer_name, r.document_status) for r in classify(spark, lines)]
     assert found == [(text,) * 3 for text in texts]
 
 
@@ -96,10 +97,10 @@ def test_merging_again_changes_no_value_and_leaves_other_months_alone(spark, sma
     assert {file.parent.name for file in rewritten} == months and rewritten < before
 
 
-def test_an_upsert_that_stops_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
+def test_an_upsert_stopped_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
     schema, path = "id int, value string, part string", str(tmp_path / "t")
     stored = PartitionedTable(spark, path, "part")
-    stored.create(frame(spark, [(1, "old", "a"), (2, "old", "a"), (3, "old", "b")], schema))
+    stored.create(small_table(spark, [(1, "old", "a"), (2, "old", "a"), (3, "old", "b")], schema))
 
     def stop_with_the_partition_emptied():
         for file in data_files(tmp_path / "t/part=a"):
@@ -108,14 +109,14 @@ def test_an_upsert_that_stops_while_replacing_a_partition_loses_nothing(spark, t
 
     monkeypatch.setattr(stored, "_publish", stop_with_the_partition_emptied)
     with pytest.raises(InterruptedError):
-        stored.upsert(frame(spark, [(1, "new", "a"), (4, "new", "c")], schema), ["id"])
+        stored.upsert(small_table(spark, [(1, "new", "a"), (4, "new", "c")], schema), ["id"])
     reopened = sorted(PartitionedTable(spark, path, "part").read().collect())
     assert reopened == [(1, "new", "a"), (2, "old", "a"), (3, "old", "b"), (4, "new", "c")]
 
 
 def test_a_report_reads_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " x ", "NA", 'a,"b"', "back\\slash\\", "café", "two\nlines", "#", '"']
-    rows = frame(spark, [(text, n / 3) for n, text in enumerate(texts)], "text string, x double")
+    rows = small_table(spark, [(t, n / 3) for n, t in enumerate(texts)], "text string, x double")
     output = OutputFolder(spark, tmp_path)
     output.write_report("r", rows)
     assert_same_rows(output.read_report("r", rows.schema), rows)
@@ -181,6 +182,6 @@ def test_the_manifest_matches_the_delivered_files_and_omits_itself(spark, tmp_pa
 
 
 def test_the_last_well_formed_definition_of_a_field_wins(spark):
-    text = "| a | first |\n|---|---|\n | b | indented |\n| C | capital |\n| d | open\n|a|  last  |x|"
+    text = "| a | first |\n|---|---|\n | b | indented |\n| C | upper |\n| d | open\n|a|  last  |x|"
     pack = table(spark, "pack_documents", [{"file_name": documents.GLOSSARY, "file_text": text}])
     assert documents.glossary(pack).collect() == [("a", "last", 6)]

@@ -34,10 +34,9 @@ RULE_CASES = [
     ({"last_updated_at": "2023-11-30 00:00:01"}, ""),
     ({"last_updated_at": "2024-04-30T00:00:00"}, ""),
     ({"last_updated_at": "2024-04-30T00:00:01"}, "R006"),
-    *(
-        ({"last_updated_at": unreadable}, "R006")
-        for unreadable in (None, "", "2024-02-30", "2024-3-5", "2024-03-05\n", "2024-03-05 24:00:00")
-    ),
+    *(({"last_updated_at": time}, "R006") for time in (None, "", "2024-02-30", "2024-3-5")),
+    ({"last_updated_at": "2024-03-05\n"}, "R006"),
+    ({"last_updated_at": "2024-03-05 24:00:00"}, "R006"),
     ({"document_status": "PENDING_REVIEW"}, "R007"),
     ({"document_status": "MISSING_NOTE", "current_balance": -1.0}, "R001,R007"),
 ]
@@ -55,7 +54,8 @@ def score(spark, records, updates):
 
 
 def test_each_rule_fires_exactly_at_its_boundary(spark):
-    panel = table(spark, "loan_months", [record(f"LN{n}", **c) for n, (c, _) in enumerate(RULE_CASES)])
+    records = [record(f"LN{n}", **values) for n, (values, _) in enumerate(RULE_CASES)]
+    panel = table(spark, "loan_months", records)
     checked = rules.check_rules(with_copies(panel)).orderBy("record_id").collect()
     assert [row.rules_fired for row in checked] == [fired for _, fired in RULE_CASES]
 
@@ -81,7 +81,8 @@ def test_a_trust_of_exactly_one_half_is_low(spark):
 
 
 def test_a_scripted_year_of_fifty_loans(spark):
-    slide = [("DPD30", 42)] * 3 + [("DPD60", 72)] * 2 + [("DPD90", 120)] * 2 + [("DEFAULT", 180)] * 5
+    slide = [("DPD30", 42)] * 3 + [("DPD60", 72)] * 2 + [("DPD90", 120)] * 2
+    slide += [("DEFAULT", 180)] * 5
     faults = {
         (10, 5): {"current_balance": -5000.0},
         (11, 6): {"origination_month": "2025-12"},
@@ -149,9 +150,8 @@ def test_reconciliation_equals_comparing_every_pair_down_to_the_last_bit(spark,
                 if loan in ("LN1", "LN2"):
                     rate = other["reported_interest_rate"] or 5.0
                 gaps.append(gap)
-                conflicts.append(
-                    (gap > 0.02, not status or status != other["reported_status"], abs(rate - 5) > 0.1)
-                )
+                on_status = not status or status != other["reported_status"]
+                conflicts.append((gap > 0.02, on_status, abs(rate - 5) > 0.1))
         kinds = map(any, zip(*conflicts))
         return loan, "2024-03", len(conflicts), sum(map(any, conflicts)), *kinds, max(gaps)
 
@@ -161,7 +161,7 @@ def test_reconciliation_equals_comparing_every_pair_down_to_the_last_bit(spark,
 
 
 def test_ten_billion_pairs_are_counted_without_being_formed(spark):
-    numbers = spark.range(100_000).selectExpr("id", "'LN1' AS loan_id", "id % 2 * 9 + id / 1e7 AS x")
+    numbers = spark.range(10**5).selectExpr("id", "'LN1' AS loan_id", "id % 2 * 9 + id / 1e7 AS x")
     panel = numbers.selectExpr(
         "id AS record_id",
         "loan_id",
