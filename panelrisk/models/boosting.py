@@ -43,7 +43,8 @@ class BoostedClassifier:
             maxBins=encoder.max_bins,
             **parameters,
         )
-        fitted = estimator.fit(training_set(train, n_rows, encoder.vector(), label, weight))
+        prepared = training_set(train, n_rows, encoder.vector(), label, weight, small_tasks=2)
+        fitted = estimator.fit(prepared)
         return cls(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_chances"))
 
     @property

@@ -19,7 +19,7 @@ VECTOR = "_vector"
 
 # With fewer codes than this, a multiclass tree tries every subset of them on every row.
 _MIN_DECLARED_CODES = 8
-_SMALL_PARTITION_ROWS = 25_000
+_SMALL_PARTITION_ROWS = 20_000
 _LARGE_PARTITION_ROWS = 500_000
 
 
@@ -111,16 +111,19 @@ def as_vector(slots: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(slots)})"))
 
 
-def training_set(rows: DataFrame, n_rows: int, *columns: Column | str) -> DataFrame:
+def training_set(
+    rows: DataFrame, n_rows: int, *columns: Column | str, small_tasks: int = 8
+) -> DataFrame:
     """`columns` of the `n_rows` loan-months in `rows`, stored for an iterative fit.
 
     Spark ML draws its samples by partition and position. The layout here depends on the keys
     alone, so a rerun fits the same model however the input happened to be split or ordered.
+    A large set gets a partition per half million rows, and a small one up to `small_tasks`;
+    fits that run many at a time do better with fewer.
     """
     partitions = max(
-        min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), 8),
+        min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), small_tasks),
         math.ceil(n_rows / _LARGE_PARTITION_ROWS),
-        1,
     )
     laid_out = rows.repartition(partitions, *KEY).sortWithinPartitions(KEY)
     return materialize(laid_out.select(*columns))

@@ -160,6 +160,7 @@ def fit_logistic(train: DataFrame, counts: ClassCounts) -> tuple[LinearModel, Sc
         as_vector(z_scores).alias(VECTOR),
         "label",
         F.expr(f"{n}D / 2 / IF(label = 1, {counts.positives}L, {counts.negatives}L) AS weight"),
+        small_tasks=2,
     )
     fitted = LogisticRegression(
         featuresCol=VECTOR,

@@ -17,6 +17,9 @@ from panelrisk.operators.ranking import running_totals
 from panelrisk.operators.splits import observed_by
 from panelrisk.settings import Calendar
 
+# The group columns that name one model.
+MODEL = ["target", "model"]
+
 TARGET_PRECISION = 0.9
 CHAMPION_MARGIN = 0.02  # the trees are shipped unless the baseline's AUC is higher by more
 MIN_CHANCE = 1e-6  # keeps the log loss of a confident miss finite

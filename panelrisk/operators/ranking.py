@@ -72,8 +72,8 @@ class _Ranges:
         # Spark picks the cuts from a sample. Storing the rows pins them for all who read them.
         tagged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
         self._stored = materialize(tagged)
-        n_ranges = max(self._stored.rdd.getNumPartitions(), 1)
-        self.rows = self._stored.repartitionById(n_ranges, "_range")
+        self._count = self._stored.rdd.getNumPartitions()
+        self.rows = self._stored.repartitionById(max(self._count, 1), "_range")
 
     def accumulate(
         self, rows: DataFrame, groups: Sequence[str], order: Order, amounts: dict[str, str]
@@ -86,6 +86,8 @@ class _Ranges:
         for name, amount in amounts.items():
             local[f"{name}_upto"] = F.expr(f"sum({amount})").over(upto)
             local[f"{name}_total"] = F.expr(f"sum({amount})").over(whole)
+        if self._count <= 1:
+            return rows.withColumns(local)
         return (
             rows.withColumns({**local, "_part": F.struct("_range", *groups)})
             .join(F.broadcast(self._elsewhere(groups, amounts)), "_part", "left")

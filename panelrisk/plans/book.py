@@ -14,7 +14,6 @@ from panelrisk.operators import features, records, trust
 from panelrisk.operators.reconciliation import SecondSource
 from panelrisk.operators.skew import HotKeys, hot_loans
 from panelrisk.runtime import collect_bounded, map_concurrently, materialize
-from panelrisk.sources import files
 from panelrisk.sources.inputs import InputFolder
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.schemas import LABELS
@@ -152,7 +151,7 @@ class LoanBook:
         rows = self.features(output=output)
         if output.has_table(FEATURE_TABLE, self.source):
             return rows
-        files.write_json(self.spark, output.model_path("feature_names.json"), features.FEATURES)
+        output.write_parameters("feature_names", features.FEATURES)
         return output.write_table(FEATURE_TABLE, rows, self.source)
 
     def _histories(self, months: Months) -> DataFrame:

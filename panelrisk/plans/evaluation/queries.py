@@ -7,28 +7,27 @@ from panelrisk.domain import CHANCES, DEFAULT_12M, KEY
 from panelrisk.functions.numeric import without_noise
 from panelrisk.models.calibration import calibrate_each
 from panelrisk.operators import attribution, metrics, projection, splits
+from panelrisk.operators.metrics import MODEL
 from panelrisk.plans.book import LoanBook
 from panelrisk.runtime import concurrently, materialize
 
 METRIC_SEGMENTS = ["servicer_name", "credit_score_band", "trust_band"]
 
-_MODEL = ["target", "model"]
-
 
 def binary_model_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact ranking, precision and calibration figures for every logged model and target."""
-    return metrics.binary_metrics(_scored(LoanBook(spark, input_dir)), _MODEL).drop("mean_score")
+    return metrics.binary_metrics(_scored(LoanBook(spark, input_dir)), MODEL).drop("mean_score")
 
 
 def threshold_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """The full ROC and precision-recall curve of every logged model, for choosing cut-offs."""
-    return metrics.threshold_curve(_scored(LoanBook(spark, input_dir)), _MODEL)
+    return metrics.threshold_curve(_scored(LoanBook(spark, input_dir)), MODEL)
 
 
 def roc_auc_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each logged model's AUC month by month, from sketches."""
     scored = _scored(LoanBook(spark, input_dir))
-    return metrics.approximate_auc(scored, [*_MODEL, "reporting_month"])
+    return metrics.approximate_auc(scored, [*MODEL, "reporting_month"])
 
 
 def model_metrics_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -45,15 +44,15 @@ def model_metrics_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
 def isotonic_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Logged scores as calibrated probabilities, fitted on each model's early months only."""
     calibrated = _calibrated(materialize(_scored(LoanBook(spark, input_dir))))
-    return calibrated.select(*_MODEL, *KEY, "fold", "label", "score", "calibrated")
+    return calibrated.select(*MODEL, *KEY, "fold", "label", "score", "calibrated")
 
 
 def champion_selection(spark: SparkSession, input_dir: str) -> DataFrame:
     """The logged model to ship for each target, and what calibration gains for it."""
     scored = materialize(_scored(LoanBook(spark, input_dir)))
     champions, gains = concurrently(
-        lambda: metrics.choose_champions(metrics.ranking_metrics(scored, _MODEL)),
-        lambda: metrics.calibration_gain(_calibrated(scored), _MODEL),
+        lambda: metrics.choose_champions(metrics.ranking_metrics(scored, MODEL)),
+        lambda: metrics.calibration_gain(_calibrated(scored), MODEL),
     )
     gains = gains.withColumnRenamed("model", "champion")
     return (
@@ -65,14 +64,14 @@ def champion_selection(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def reliability_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Calibrated probabilities against observed rates, by decile, on the held-out months."""
-    return metrics.reliability_curve(_holdout(LoanBook(spark, input_dir)), "calibrated", _MODEL)
+    return metrics.reliability_curve(_holdout(LoanBook(spark, input_dir)), "calibrated", MODEL)
 
 
 def calibrated_model_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """The figures of `binary_model_metrics` for the calibrated scores, on the held-out months."""
     holdout = _holdout(LoanBook(spark, input_dir))
     calibrated = holdout.withColumn("score", without_noise(F.col("calibrated")))
-    return metrics.binary_metrics(calibrated, _MODEL)
+    return metrics.binary_metrics(calibrated, MODEL)
 
 
 def next_state_model_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def _scored(book: LoanBook) -> DataFrame:
 
 
 def _calibrated(scored: DataFrame) -> DataFrame:
-    return calibrate_each(splits.with_calibration_folds(scored, _MODEL), _MODEL)
+    return calibrate_each(splits.with_calibration_folds(scored, MODEL), MODEL)
 
 
 def _holdout(book: LoanBook) -> DataFrame:

@@ -1,7 +1,5 @@
 """Queries that score and explain with saved models, and put intervals around logged scores."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.domain import DEFAULT_12M, DELINQ_3M, DELINQ_6M, KEY, PREPAY_12M, TARGETS
@@ -9,7 +7,6 @@ from panelrisk.operators import attribution, conformal, metrics, splits
 from panelrisk.operators.records import latest_months
 from panelrisk.plans.book import LoanBook
 from panelrisk.runtime import materialize
-from panelrisk.sources import files
 from panelrisk.sources.outputs import OutputFolder
 
 
@@ -73,8 +70,7 @@ def conformal_trust_scaled(
     book = LoanBook(spark, input_dir)
     scored = _with_folds(book, _logged_defaults(book))
     margin = conformal.TrustScaledMargin.fit(scored)
-    path = OutputFolder(spark, output_dir).model_path("logged_interval.json")
-    files.write_json(spark, path, asdict(margin))
+    OutputFolder(spark, output_dir).write_parameters("logged_interval", vars(margin))
     return margin.coverage(scored)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrisk.domain import DEFAULT_12M, KEY, TARGETS
 from panelrisk.models.encoding import Scaler
 from panelrisk.models.linear import LINEAR_INPUTS
-from panelrisk.operators import audit, features, splits
+from panelrisk.operators import audit, features, lifecycle, splits
 from panelrisk.plans.book import LoanBook
 from panelrisk.runtime import materialize
 from panelrisk.sources.outputs import OutputFolder
@@ -42,6 +42,12 @@ def forward_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return labelled.select(*KEY, *(target.name for target in TARGETS), "following_state")
 
 
+def label_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How well the labels that models train on agree with the panel's own later months."""
+    book = LoanBook(spark, input_dir)
+    return lifecycle.label_agreement(book.first_rows(), book.calendar)
+
+
 def exception_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """An exception label for every record, from the auditors' findings."""
     book = LoanBook(spark, input_dir)

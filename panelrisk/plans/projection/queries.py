@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.domain import CHANCES
 from panelrisk.models.forest import fit_next_state
-from panelrisk.operators import projection, splits
+from panelrisk.operators import lifecycle, projection, splits
 from panelrisk.plans.book import LoanBook
 from panelrisk.plans.projection.cohort import (
     SEGMENTS,
@@ -41,6 +41,12 @@ def observed_incidence(spark: SparkSession, input_dir: str) -> DataFrame:
     return observed(LoanBook(spark, input_dir))
 
 
+def vintage_incidence_curves(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each year's loans have defaulted and prepaid as they aged, over the whole book."""
+    book = LoanBook(spark, input_dir)
+    return lifecycle.vintage_curves(book.first_rows(), book.table("loans"))
+
+
 def what_if_hazards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each cohort loan's next-state chances, from every live state in each of twelve months."""
     return Cohort(LoanBook(spark, input_dir)).hazards().drop("start_state")

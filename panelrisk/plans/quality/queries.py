@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.domain import KEY
-from panelrisk.operators import audit, rules, trust
+from panelrisk.operators import audit, lifecycle, rules, trust
 from panelrisk.operators.records import latest_months, with_copies
 from panelrisk.plans.book import LoanBook
 from panelrisk.sources.documents import rule_catalogue
@@ -28,6 +28,12 @@ def relationship_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     return rules.check_implications(LoanBook(spark, input_dir).panel)
 
 
+def reporting_continuity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which servicers skip months, drop open loans, or keep reporting closed ones."""
+    book = LoanBook(spark, input_dir)
+    return lifecycle.continuity(book.first_rows(), book.calendar)
+
+
 def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where servicers' updates contradict the panel or the origination record, by loan-month."""
     return LoanBook(spark, input_dir).reconciliation()

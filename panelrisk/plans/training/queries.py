@@ -10,12 +10,12 @@ from panelrisk.domain import CHANCES, DEFAULT_12M, KEY, PREPAY_12M, TARGETS, Tar
 from panelrisk.models.base import RiskModel
 from panelrisk.models.boosting import fit_risk_trees
 from panelrisk.models.encoding import ClassCounts
-from panelrisk.models.forest import fit_next_state
 from panelrisk.models.leakage import permutation_test
 from panelrisk.models.linear import LINEAR_INPUTS, fit_logistic
 from panelrisk.operators import splits
 from panelrisk.plans.book import LoanBook
 from panelrisk.plans.training.data import TrainingData
+from panelrisk.plans.training.job import train_next_state
 from panelrisk.runtime import map_concurrently, small_table
 from panelrisk.sources.outputs import OutputFolder
 
@@ -40,8 +40,7 @@ def next_state_model(
 ) -> DataFrame:
     """Learn and save the chances of next month's state, and score the val split."""
     data = TrainingData.of(LoanBook(spark, input_dir))
-    model = fit_next_state(data.train_split, data.encoder, data.settings.training)
-    model.save(spark, OutputFolder(spark, output_dir).model_path("next_state"))
+    model = train_next_state(data, OutputFolder(spark, output_dir))
     scored = model.state_chances(data.val_split)
     return scored.select(*KEY, "next_state", *CHANCES, "next_state_pred")
 

@@ -7,7 +7,7 @@
     logs/NAME      JSON lines, only ever added to
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +39,14 @@ class OutputFolder:
         """Where the model `name` lies."""
         return f"{self.path}/models/{name}"
 
+    def write_parameters(self, name: str, values: dict | Sequence) -> None:
+        """Store a few values beside the models, as `NAME.json`."""
+        files.write_json(self.spark, self.model_path(f"{name}.json"), values)
+
+    def read_parameters(self, name: str) -> dict | list | None:
+        """The values stored as `name`, or None."""
+        return files.read_json(self.spark, self.model_path(f"{name}.json"))
+
     def write_table(self, name: str, rows: DataFrame, source: dict | None = None) -> DataFrame:
         """Replace the table `name`, and return it as stored.
 
