@@ -1,16 +1,16 @@
 """Isotonic calibration: the non-decreasing map from raw score to observed rate."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.literals import text
 from panelrisk.runtime import collect_bounded, map_concurrently, materialize
 
-MAX_MODELS = 1000
+MAX_MODELS = 100
 
 
 @dataclass(frozen=True)
@@ -21,14 +21,8 @@ class Calibrator:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Calibrator":
-        """The least-squares map from `score` to `label`.
-
-        Equal scores are pooled first. Spark ML sends them all to one task, and a tree model can
-        give a large part of the book the same score.
-        """
-        pooled = rows.groupBy("score").agg(F.avg("label").alias("label"), F.count("*").alias("n"))
-        estimator = IsotonicRegression(featuresCol="score", weightCol="n", predictionCol="_rate")
-        return cls(estimator.fit(pooled))
+        """The least-squares map from `score` to `label`."""
+        return _fit_pooled(_pool(rows))
 
     def apply(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the calibrated `score` as the column `output`."""
@@ -40,14 +34,30 @@ def calibrate_each(scored: DataFrame, models: list[str]) -> DataFrame:
     """Add `calibrated` to the rows of every model, fitted on that model's calibrate `fold` alone.
 
     The text columns `models` name the model of a row. One without calibrate rows is left out.
+    `scored` is read twice, however many models there are.
+    """
+    pooled = materialize(_pool(scored.where("fold = 'calibrate'"), models))
+    names = collect_bounded(pooled.select(models).distinct(), MAX_MODELS, "the list of models")
+    owners = [" AND ".join(f"{c} = {text(name[c])}" for c in models) for name in sorted(names)]
+    calibrators = map_concurrently(lambda own: _fit_pooled(pooled.where(own)), owners)
+
+    rows, choice = scored, "double(NULL)"
+    for number, (own, calibrator) in enumerate(zip(owners, calibrators)):
+        rows = calibrator.apply(rows, f"_rate_{number}")
+        choice = f"IF({own}, _rate_{number}, {choice})"
+    fitted_rows = rows.where(" OR ".join(owners) or "false")
+    return fitted_rows.selectExpr(*scored.columns, f"{choice} AS calibrated")
+
+
+def _pool(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """One weighted row per score.
+
+    Spark ML sends equal scores to one task, and a tree can give much of the book the same score.
     """
-    scored = materialize(scored)
-    fitting = scored.where("fold = 'calibrate'")
-    names = collect_bounded(fitting.select(models).distinct(), MAX_MODELS, "the list of models")
+    by_score = rows.groupBy(*groups, "score")
+    return by_score.agg(F.expr("avg(label) AS label"), F.expr("count(*) AS n"))
 
-    def calibrated(name: Row) -> DataFrame:
-        own = " AND ".join(f"{column} = {text(name[column])}" for column in models)
-        return Calibrator.fit(fitting.where(own)).apply(scored.where(own), "calibrated")
 
-    nothing = scored.limit(0).withColumn("calibrated", F.lit(0.0))
-    return reduce(DataFrame.unionByName, map_concurrently(calibrated, names), nothing)
+def _fit_pooled(pooled: DataFrame) -> Calibrator:
+    estimator = IsotonicRegression(featuresCol="score", weightCol="n", predictionCol="_rate")
+    return Calibrator(estimator.fit(pooled))

@@ -14,6 +14,7 @@ from panelrisk.operators.features import FEATURES, TEXT_FEATURES
 from panelrisk.runtime import collect_bounded
 
 MAX_NODES = 500_000
+_GENERATED_TREES = 64
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,14 @@ class TreeEnsemble:
     def margin(self) -> str:
         """SQL for the log-odds.
 
-        Generated as one Java method, the trees would soon pass the size that the JVM compiles.
-        Inside `aggregate` Spark walks them instead, at a cost that depends only on their depth.
+        Fused with the rest of a stage, the trees would make one Java method too long for the JVM
+        to compile. A projection that holds an `aggregate` is not fused, and its code is cut into
+        short methods. The `aggregate` also walks those trees that are too many to generate.
         """
-        trees = ", ".join(map(_tree_sql, self.trees))
-        return f"aggregate(array({trees}), 0D, (total, leaf) -> total + leaf)"
+        trees = list(map(_tree_sql, self.trees))
+        generated, walked = trees[:_GENERATED_TREES], ["0D", *trees[_GENERATED_TREES:]]
+        rest = f"aggregate(array({', '.join(walked)}), 0D, (total, leaf) -> total + leaf)"
+        return " + ".join([*generated, rest])
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability as the column `output`."""

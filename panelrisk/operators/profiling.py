@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from panelrisk.functions.dates import month_number, month_text
+from panelrisk.functions.evaluation import computed_once
 from panelrisk.functions.literals import texts
 from panelrisk.functions.numeric import percent, without_noise
 from panelrisk.operators.quantiles import quantile
 from panelrisk.operators.ranking import running_totals, top_k
 
 PERCENTILES = (1, 25, 50, 75, 99)
-SKETCH_ACCURACY = 1000  # an approximate quantile is off by at most 1/1000 of the rows
+QUANTILE_SKETCH_SIZE = 2000  # an approximate quantile is off by about 0.1% of the rows at most
 DISTINCT_SKETCH_BITS = 14  # an approximate distinct count has a standard error under 1%
 
 
@@ -80,20 +81,21 @@ def profile_approximately(rows: DataFrame, group: str) -> DataFrame:
     fractions = ", ".join(f"{p / 100}D" for p in PERCENTILES)
 
     def figures(name: str) -> str:
-        value = f"double({name})"
-        spread = (
-            f"""min({value}) AS min_value, max({value}) AS max_value,
-                percentile_approx({value}, array({fractions}), {SKETCH_ACCURACY}) AS quantiles"""
-            if name in numbers
-            else "NULL AS min_value, NULL AS max_value, CAST(NULL AS array<double>) AS quantiles"
-        )
-        hashed = f"IF({name} IS NULL, NULL, xxhash64({name}))"
+        spread = "NULL AS min_value, NULL AS max_value, CAST(NULL AS array<double>) AS quantiles"
+        if name in numbers:
+            sketch = f"kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE})"
+            spread = f"""double(min({name})) AS min_value, double(max({name})) AS max_value,
+                IF(count({name}) > 0, kll_sketch_get_quantile_double({sketch}, array({fractions})),
+                   NULL) AS quantiles"""
         return f"""struct(
             '{name}' AS column_name, count(*) - count({name}) AS n_missing,
-            hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})) AS n_unique,
+            hll_sketch_estimate(hll_sketch_agg(_hashes.{name}, {DISTINCT_SKETCH_BITS})) AS n_unique,
             {spread})"""
 
-    sketched = rows.groupBy(group).agg(
+    # Hashing ahead of the aggregate runs as generated code, and inside it would be interpreted.
+    hashes = ", ".join(f"IF({c} IS NULL, NULL, xxhash64({c})) AS {c}" for c in rows.columns)
+    hashed = rows.withColumn("_hashes", computed_once(F.expr(f"struct({hashes})")))
+    sketched = hashed.groupBy(group).agg(
         F.count("*").alias("n"),
         F.expr(f"array({', '.join(map(figures, rows.columns))}) AS columns"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelrisk.domain import KEY
 from panelrisk.operators.records import latest_months
 from panelrisk.plans.book import LoanBook
-from panelrisk.runtime import concurrently, materialize
+from panelrisk.runtime import concurrently, materialize, spread
 from panelrisk.sources import documents, manifest, tapes
 from panelrisk.sources.outputs import OutputFolder
 
@@ -19,7 +19,7 @@ def tape_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = No
     Returns the loaded table. Lines that it already holds are not loaded again.
     """
     output = OutputFolder(spark, output_dir)
-    lines = materialize(tapes.classify_lines(LoanBook(spark, input_dir).table("tape_lines")))
+    lines = materialize(_classified(LoanBook(spark, input_dir)))
     loaded = output.partitioned_table("tape_records", "reporting_month")
     quarantine = output.partitioned_table("tape_quarantine", "reason")
     concurrently(
@@ -31,12 +31,12 @@ def tape_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 def tape_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every line of every tape: skipped, accepted, superseded, or rejected and why."""
-    return tapes.load_report(tapes.classify_lines(LoanBook(spark, input_dir).table("tape_lines")))
+    return tapes.load_report(_classified(LoanBook(spark, input_dir)))
 
 
 def tape_rejections(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tape lines that cannot be loaded, with the reason, to send back to the servicer."""
-    return tapes.rejected(tapes.classify_lines(LoanBook(spark, input_dir).table("tape_lines")))
+    return tapes.rejected(_classified(LoanBook(spark, input_dir)))
 
 
 def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,8 +53,7 @@ def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
             panel.create(rows.withColumn("source_file", F.expr("string(NULL)")))
 
     def read_delivery() -> DataFrame:
-        accepted = tapes.accepted(tapes.classify_lines(book.table("tape_lines")))
-        return materialize(tapes.last_lines(accepted))
+        return materialize(tapes.last_lines(tapes.accepted(_classified(book))))
 
     _, changes = concurrently(store_start, read_delivery)
     tapes.merge_delivery(panel, changes)
@@ -96,3 +95,7 @@ def pack_manifest(spark: SparkSession, input_dir: str, output_dir: str | None =
 def glossary_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """The Markdown data dictionary as a table of field definitions."""
     return documents.glossary(LoanBook(spark, input_dir).table("pack_documents"))
+
+
+def _classified(book: LoanBook) -> DataFrame:
+    return tapes.classify_lines(spread(book.table("tape_lines")))

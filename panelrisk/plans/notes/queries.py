@@ -8,6 +8,7 @@ from panelrisk.operators import anomaly, attribution, grounding, notes
 from panelrisk.operators.records import attach_by_loan
 from panelrisk.plans.anomaly.queries import fuse_logged
 from panelrisk.plans.book import LoanBook
+from panelrisk.runtime import spread
 from panelrisk.sources.outputs import OutputFolder
 
 
@@ -52,7 +53,7 @@ def note_prompts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def note_grounding_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fact-check every note: its numbers and rule ids must be among the facts its writer had."""
-    checked = grounding.check_notes(LoanBook(spark, input_dir).table("reviewer_notes"))
+    checked = grounding.check_notes(spread(LoanBook(spark, input_dir).table("reviewer_notes")))
     # Copies of a note get equal verdicts, so it is the verdicts that are shuffled, not the texts.
     return checked.select("note_id", *grounding.VERDICT).distinct()
 

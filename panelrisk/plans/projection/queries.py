@@ -54,7 +54,8 @@ def what_if_hazards(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def loan_state_projection(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each cohort loan's chance of every state after twelve months, under every scenario."""
-    return at_horizon(Cohort(LoanBook(spark, input_dir)).stressed_paths())
+    final = at_horizon(Cohort(LoanBook(spark, input_dir)).stressed_paths())
+    return final.select("scenario", "loan_id", "start_state", *CHANCES)
 
 
 def scenario_segment_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -78,6 +78,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores ahead of heavy per-row work, if it has only a few splits."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table of parameters, and fail rather than fetch more than `limit` rows."""
     collected = rows.limit(limit + 1).collect()

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # SQL for the name of the file that a row was read from. Spark gives it percent-encoded.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+# SQL for a sort key that puts the rows of one file in order, even if it was read in splits.
+PLACE_IN_FILE = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
 
 
 def _hadoop(spark: SparkSession, name: str):

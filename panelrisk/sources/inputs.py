@@ -3,12 +3,15 @@
 Tapes and documents may instead lie as they were delivered, in `tapes/` and `documents/`.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.operators.ranking import with_position
 from panelrisk.settings import Settings
 from panelrisk.sources import files
 from panelrisk.sources.documents import read_document_files
-from panelrisk.sources.schemas import TABLES, Schema
+from panelrisk.sources.schemas import LABELS, PANEL, TABLES, Schema
 from panelrisk.sources.tapes import read_tape_files
 
 _READ_OPTIONS = {
@@ -25,8 +28,8 @@ class SchemaError(ValueError):
     """A table does not have the columns declared for it."""
 
 
-def conform(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
-    """The declared columns of `rows`, in order and type. NaN, which pandas writes, becomes null."""
+def conform(rows: DataFrame, schema: Schema, what: str, *extra: str) -> DataFrame:
+    """The declared columns of `rows` in order and type, then `extra`. NaN becomes null."""
     found = dict(rows.dtypes)
     if missing := [name for name in schema if name not in found]:
         raise SchemaError(f"{what} lacks the columns {missing}")
@@ -35,7 +38,7 @@ def conform(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
         value = name if found[name] == kind else f"CAST({name} AS {kind})"
         return f"nanvl({value}, NULL) AS {name}" if kind == "double" else f"{value} AS {name}"
 
-    return rows.selectExpr(*(declared(name, kind) for name, kind in schema.items()))
+    return rows.selectExpr(*(declared(name, kind) for name, kind in schema.items()), *extra)
 
 
 def require_layout(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
@@ -45,6 +48,23 @@ def require_layout(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
     return rows
 
 
+def number_records(spark: SparkSession, *paths: str) -> DataFrame:
+    """Make `loan_months` from panel CSV files that have no `record_id`, and perhaps no labels.
+
+    Records count as having arrived in the order of `paths`, file names and lines. Store the
+    result, so that the numbers stay the same from then on.
+    """
+    parts = []
+    for number, path in enumerate(paths):
+        rows = spark.read.load(path, "csv", **_READ_OPTIONS["csv"])
+        unlabelled = [f"NULL AS {name}" for name in LABELS if name not in rows.columns]
+        rows = rows.selectExpr("*", *unlabelled, files.FILE_NAME, files.PLACE_IN_FILE)
+        arrival = f"struct({number} AS path_no, file_name, place) AS arrival"
+        parts.append(conform(rows, PANEL | LABELS, path, arrival))
+    numbered = with_position(reduce(DataFrame.unionByName, parts), ["arrival"])
+    return numbered.selectExpr("position AS record_id", *PANEL, *LABELS)
+
+
 class InputFolder:
     """The tables of one loan book, read with their declared schemas."""
 

@@ -23,14 +23,14 @@ class PartitionedTable:
         self.spark = spark
         self.path = path
         self.partition = partition
-        self._state = files.read_json(spark, f"{path}.json")
-        if self._state and self._state["staged"]:
+        self._state = files.read_json(spark, f"{path}.json") or {"status": "absent"}
+        if self._state["status"] == "staged":
             self._publish()
 
     @property
     def exists(self) -> bool:
         """Whether the table was ever written in full."""
-        return self._state is not None
+        return self._state["status"] in ("ready", "staged")
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -46,11 +46,12 @@ class PartitionedTable:
         return self.read().where(F.col(self.partition).isin([value for (value,) in values]))
 
     def create(self, rows: DataFrame) -> None:
-        """Write the first version of the table."""
-        if self.exists:
+        """Write the first version. Nothing may lie at the path but an unfinished earlier try."""
+        if self._state["status"] != "creating" and files.exists(self.spark, self.path):
             raise FileExistsError(self.path)
+        self._record(rows.schema, "creating")
         self._write(self._balanced(rows), self.path, "overwrite")
-        self._record(rows.schema, staged=False)
+        self._record(rows.schema, "ready")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored files as they are."""
@@ -65,7 +66,7 @@ class PartitionedTable:
             self.create(rows)
             return
         self._write(self._balanced(rows), f"{self.path}.staged", "overwrite")
-        self._record(self._schema, staged=True)
+        self._record(self._schema, "staged")
         self._publish()
 
     def upsert(self, changes: DataFrame, keys: list[str]) -> None:
@@ -92,8 +93,8 @@ class PartitionedTable:
 
     def _publish(self) -> None:
         self._write(self._load(f"{self.path}.staged"), self.path, "overwrite", scope="dynamic")
-        self._record(self._schema, staged=False)
+        self._record(self._schema, "ready")
 
-    def _record(self, schema: StructType, staged: bool) -> None:
-        self._state = {"staged": staged, "schema": schema.jsonValue()}
+    def _record(self, schema: StructType, status: str) -> None:
+        self._state = {"status": status, "schema": schema.jsonValue()}
         files.write_json(self.spark, f"{self.path}.json", self._state)

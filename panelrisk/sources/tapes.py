@@ -8,7 +8,8 @@ from panelrisk.functions.dates import MONTH_PATTERN
 from panelrisk.functions.evaluation import computed_once
 from panelrisk.functions.literals import text
 from panelrisk.operators.ranking import with_position
-from panelrisk.sources.files import FILE_NAME
+from panelrisk.runtime import materialize
+from panelrisk.sources.files import FILE_NAME, PLACE_IN_FILE
 from panelrisk.sources.partitioned import PartitionedTable
 from panelrisk.sources.schemas import LABELS, PANEL, ddl
 
@@ -23,13 +24,8 @@ _NUMBER_PATTERNS = {"int": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 def read_tape_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under `path` as (file_name, line_no, line_text). Large files are read in splits."""
-    lines = spark.read.text(path).selectExpr(
-        FILE_NAME,
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place_in_split",
-        "value AS line_text",
-    )
-    numbered = with_position(lines, ["split_start", "place_in_split"], groups=["file_name"])
+    lines = spark.read.text(path).selectExpr(FILE_NAME, PLACE_IN_FILE, "value AS line_text")
+    numbered = with_position(lines, ["place"], groups=["file_name"])
     return numbered.selectExpr("file_name", "position AS line_no", "line_text")
 
 
@@ -81,8 +77,9 @@ def rejected(classified: DataFrame) -> DataFrame:
 
 def load_report(classified: DataFrame) -> DataFrame:
     """Per file: its lines by outcome, how many a later line restates, and its range of months."""
-    last_lines = (
-        accepted(classified)
+    classified = materialize(classified.select("file_name", "outcome", *KEY))
+    winners = (
+        classified.where("outcome = 'ACCEPTED'")
         .groupBy(KEY)
         .agg(F.max("file_name").alias("file_name"))
         .groupBy("file_name")
@@ -96,7 +93,7 @@ def load_report(classified: DataFrame) -> DataFrame:
         F.expr(f"min({accepted_month}) AS first_month"),
         F.expr(f"max({accepted_month}) AS last_month"),
     )
-    return per_file.join(last_lines, "file_name", "left").selectExpr(
+    return per_file.join(winners, "file_name", "left").selectExpr(
         "file_name",
         "n_lines",
         *counts,

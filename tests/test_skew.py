@@ -79,7 +79,7 @@ def test_month_filters_and_column_lists_reach_the_scan(spark, small_book):
         "portfolio_default_band",
         "note_grounding_check",
         "note_prompts",
-        "tape_load_report",
+        "tape_rejections",
     ],
 )
 def test_plans_stay_in_the_jvm_and_have_no_cross_join(spark, small_book, name):

@@ -14,10 +14,10 @@ from panelrisk.plans.ingest import queries as ingest
 from panelrisk.runtime import small_table
 from panelrisk.settings import Settings
 from panelrisk.sources import documents, manifest, tapes
-from panelrisk.sources.inputs import InputFolder, SchemaError, require_layout
+from panelrisk.sources.inputs import InputFolder, SchemaError, number_records, require_layout
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
-from panelrisk.sources.schemas import PANEL
+from panelrisk.sources.schemas import PANEL, TABLES
 from tests.books import configured, record, rows_of, table
 from tests.compare import assert_same_rows, defined
 
@@ -114,6 +114,26 @@ def test_an_upsert_stopped_while_replacing_a_partition_loses_nothing(spark, tmp_
     assert reopened == [(1, "new", "a"), (2, "old", "a"), (3, "old", "b"), (4, "new", "c")]
 
 
+def test_a_table_is_never_created_over_somebody_elses_files(spark, tmp_path):
+    (tmp_path / "keep.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        PartitionedTable(spark, str(tmp_path), "part").create(spark.sql("SELECT 1 id, 2 part"))
+    assert (tmp_path / "keep.txt").exists()
+
+
+def test_panel_files_are_numbered_in_their_order_of_arrival(spark, tmp_path):
+    header = ",".join(PANEL)
+    labelled = [f"{header},next_state", *(f"{tape_line(days_past_due=n)},DPD30" for n in (1, 2))]
+    recent = [header, *(tape_line(days_past_due=n) for n in range(3, 200))]
+    (tmp_path / "z.csv").write_text("\n".join(labelled))
+    (tmp_path / "a.csv").write_text("\n".join(recent))
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        panel = number_records(spark, f"{tmp_path}/z.csv", f"{tmp_path}/a.csv")
+    assert panel.dtypes == list(TABLES["loan_months"].items())
+    found = sorted(panel.select("record_id", "days_past_due", "next_state").collect())
+    assert found == [(n, n, "DPD30" if n < 3 else None) for n in range(1, 200)]
+
+
 def test_a_report_reads_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " x ", "NA", 'a,"b"', "back\\slash\\", "café", "two\nlines", "#", '"']
     rows = small_table(spark, [(t, n / 3) for n, t in enumerate(texts)], "text string, x double")
