@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from panelrisk.plans.catalog import catalog
@@ -35,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen function, store its result under `results/NAME`, and show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     function, input_dir, as_csv = (options.pop(name) for name in ("function", "input", "csv"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"panelrisk {function.__name__}")
     output = OutputFolder(spark, options.pop("output"))
     if "output_dir" in inspect.signature(function).parameters:

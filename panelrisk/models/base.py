@@ -1,4 +1,4 @@
-"""What the risk models have in common, and how models are stored."""
+"""What models have in common, and how models are stored."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -23,6 +23,13 @@ class RiskModel(Protocol):
         """Add `base_margin` and the array `contributions`, which sum to the row's log-odds."""
 
 
+class HazardModel(Protocol):
+    """A model of the state that a loan will be in next month."""
+
+    def state_chances(self, rows: DataFrame) -> DataFrame:
+        """Add the chance of each state, as the columns `domain.CHANCES`."""
+
+
 def save_model(spark: SparkSession, path: str, write_parts: Callable[[str], dict]) -> None:
     """Store a new version of a model.
 

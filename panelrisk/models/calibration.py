@@ -24,10 +24,11 @@ class Calibrator:
         """The least-squares map from `score` to `label`."""
         return _fit_pooled(_pool(rows))
 
-    def apply(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the calibrated `score` as the column `output`."""
+    def apply(self, rows: DataFrame, output: str, score: str = "score") -> DataFrame:
+        """Add the calibrated value of the column `score` as `output`, which may replace it."""
+        mapped = self.fitted.transform(rows.withColumn("_raw", F.expr(score)))
         rate = F.expr("least(greatest(_rate, 0D), 1D)")
-        return self.fitted.transform(rows).withColumn(output, rate).drop("_rate")
+        return mapped.withColumn(output, rate).drop("_raw", "_rate")
 
 
 def calibrate_each(scored: DataFrame, models: list[str]) -> DataFrame:
@@ -54,10 +55,10 @@ def _pool(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     Spark ML sends equal scores to one task, and a tree can give much of the book the same score.
     """
-    by_score = rows.groupBy(*groups, "score")
+    by_score = rows.groupBy(*groups, F.expr("score AS _raw"))
     return by_score.agg(F.expr("avg(label) AS label"), F.expr("count(*) AS n"))
 
 
 def _fit_pooled(pooled: DataFrame) -> Calibrator:
-    estimator = IsotonicRegression(featuresCol="score", weightCol="n", predictionCol="_rate")
+    estimator = IsotonicRegression(featuresCol="_raw", weightCol="n", predictionCol="_rate")
     return Calibrator(estimator.fit(pooled))

@@ -126,7 +126,7 @@ class SoftmaxHazards:
     outcomes: tuple[LinearModel, ...]
 
     @classmethod
-    def from_table(cls, weights: DataFrame, name: str = "next_state") -> "SoftmaxHazards":
+    def from_table(cls, weights: DataFrame, name: str) -> "SoftmaxHazards":
         """The six-outcome model `name` of a `model_weights` table."""
         rows = _saved_terms(weights, name)
         by_state = ([row for row in rows if row.outcome == state] for state in STATES)

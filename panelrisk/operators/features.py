@@ -69,12 +69,13 @@ def with_snapshot_features(rows: DataFrame) -> DataFrame:
     """Add the features of the record's own month, bounded so that a typo cannot dominate a model.
 
     `loan_age_months` and `days_past_due` are replaced by their bounded values, so run the
-    validation rules first.
+    validation rules first. The latter is kept as `days_as_reported`, for quoting to people.
     """
     return rows.withColumns(
         {
             "loan_age_months": clip(F.col("loan_age_months"), 0),
             "days_past_due": clip(F.col("days_past_due"), 0, 360),
+            "days_as_reported": F.col("days_past_due"),
         }
     ).withColumns(
         {

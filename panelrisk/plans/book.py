@@ -6,16 +6,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.domain import KEY, Target
+from panelrisk.domain import KEY
 from panelrisk.functions.dates import ALL_MONTHS, Months, month_number, month_text
-from panelrisk.models.linear import LinearModel
-from panelrisk.models.trees import TreeEnsemble
 from panelrisk.operators import features, records, trust
 from panelrisk.operators.reconciliation import SecondSource
 from panelrisk.operators.skew import HotKeys, hot_loans
 from panelrisk.runtime import collect_bounded, map_concurrently, materialize
 from panelrisk.sources.inputs import InputFolder
 from panelrisk.sources.outputs import OutputFolder
+from panelrisk.sources.partitioned import PartitionedTable
 from panelrisk.sources.schemas import LABELS
 
 TRUST_TABLE = "record_trust_scores"
@@ -23,7 +22,12 @@ FEATURE_TABLE = "feature_matrix"
 MAX_LISTED_CASES = 100_000
 
 # The feature table also carries what is needed to train on a row and to report on it.
-_FEATURE_TABLE_COLUMNS = (*KEY, *features.FEATURES, *LABELS, "rules_fired", "origination_month")
+_CONTEXT = (*LABELS, "rules_fired", "origination_month", "days_as_reported")
+
+
+def trust_table(output: OutputFolder) -> PartitionedTable:
+    """The stored trust score of every record, by month."""
+    return output.partitioned_table(TRUST_TABLE, "reporting_month")
 
 
 class LoanBook:
@@ -42,14 +46,6 @@ class LoanBook:
             self._tables[name] = self.inputs.table(name)
         return self._tables[name]
 
-    def saved_trees(self, target: Target) -> TreeEnsemble:
-        """The tree model of `target` that came with the book."""
-        return TreeEnsemble.from_table(self.table("model_trees"), target.name)
-
-    def saved_linear(self, target: Target) -> LinearModel:
-        """The linear model of `target` that came with the book."""
-        return LinearModel.from_table(self.table("model_weights"), target.name)
-
     @property
     def panel(self) -> DataFrame:
         """The monthly records as servicers sent them, repeats included."""
@@ -129,7 +125,7 @@ class LoanBook:
         if output and output.has_table(FEATURE_TABLE, self.source):
             return output.read_table(FEATURE_TABLE).where(months.condition)
         if output and output.has_table(TRUST_TABLE, self.source):
-            scores = output.read_table(TRUST_TABLE).where(months.condition)
+            scores = trust_table(output).read().where(months.condition)
             scores = records.first_rows(scores, self.hot)
             scores = scores.select(*KEY, *features.TRUST_FEATURES, "rules_fired")
             rows = records.attach_by_loan(self._histories(months), scores)
@@ -137,7 +133,8 @@ class LoanBook:
             compared = self.reconciliation(months)
             rows = trust.score_first_rows(self._histories(months), compared, self.settings.trust)
         rows = features.with_rate_features(rows, features.monthly_rates(self.panel))
-        return features.with_snapshot_features(rows).selectExpr(*_FEATURE_TABLE_COLUMNS)
+        rows = features.with_snapshot_features(rows)
+        return rows.selectExpr(*KEY, *features.FEATURES, *_CONTEXT)
 
     def features_of_few(self, cases: DataFrame, output: OutputFolder | None = None) -> DataFrame:
         """Add their features to a short list of loan-months, building only those loans' history."""
@@ -152,7 +149,9 @@ class LoanBook:
         if output.has_table(FEATURE_TABLE, self.source):
             return rows
         output.write_parameters("feature_names", features.FEATURES)
-        return output.write_table(FEATURE_TABLE, rows, self.source)
+        stored = output.write_table(FEATURE_TABLE, rows)
+        output.record_source(FEATURE_TABLE, self.source)
+        return stored
 
     def _histories(self, months: Months) -> DataFrame:
         so_far = self.first_rows(Months(last=months.last).condition)

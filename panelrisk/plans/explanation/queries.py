@@ -2,34 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.domain import DEFAULT_12M, DELINQ_3M, DELINQ_6M, KEY, PREPAY_12M, TARGETS
+from panelrisk.domain import DEFAULT_12M, KEY, PREPAY_12M, TARGETS
+from panelrisk.models.linear import LinearModel
 from panelrisk.operators import attribution, conformal, metrics, splits
 from panelrisk.operators.records import latest_months
 from panelrisk.plans.book import LoanBook
-from panelrisk.runtime import materialize
+from panelrisk.plans.saved_models import risk_model
+from panelrisk.runtime import concurrently, map_concurrently, materialize
 from panelrisk.sources.outputs import OutputFolder
 
 
 def stored_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every loan-month with the saved tree and linear models, without any training."""
     book = LoanBook(spark, input_dir)
-    rows = book.saved_linear(PREPAY_12M).score(book.features(), PREPAY_12M.probability)
-    for target in (DELINQ_3M, DELINQ_6M, DEFAULT_12M):
-        rows = book.saved_trees(target).score(rows, target.probability)
+    rows, models = concurrently(
+        book.features, lambda: map_concurrently(lambda target: risk_model(book, target), TARGETS)
+    )
+    for target, model in zip(TARGETS, models):
+        rows = model.score(rows, target.probability)
     return rows.select(*KEY, *(target.probability for target in TARGETS))
 
 
 def tree_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The saved default model's score of every loan-month, split into exact Shapley values."""
     book = LoanBook(spark, input_dir)
-    model = book.saved_trees(DEFAULT_12M)
+    model = risk_model(book, DEFAULT_12M)
     return attribution.per_feature(model.explain(book.features()), model.features)
 
 
 def linear_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The saved prepayment model's score of every loan-month, split against the average record."""
     book = LoanBook(spark, input_dir)
-    model = book.saved_linear(PREPAY_12M)
+    model = LinearModel.from_table(book.table("model_weights"), PREPAY_12M.name)
     rows = materialize(book.features().select(*KEY, *model.features))
     return attribution.per_feature(model.explain(rows, background=rows), model.features)
 
@@ -37,7 +41,7 @@ def linear_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
 def global_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The features ranked by how much they move the saved default model on validation rows."""
     book = LoanBook(spark, input_dir)
-    model = book.saved_trees(DEFAULT_12M)
+    model = risk_model(book, DEFAULT_12M)
     features = book.features(book.calendar.validation_months)
     validation = splits.validation_rows(features, DEFAULT_12M, book.calendar)
     return attribution.global_importance(model.explain(validation), model.features)
@@ -46,7 +50,7 @@ def global_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
 def loan_top_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The three features behind each loan's latest default score, and the rules it broke."""
     book = LoanBook(spark, input_dir)
-    model = book.saved_trees(DEFAULT_12M)
+    model = risk_model(book, DEFAULT_12M)
     latest = latest_months(book.features(book.calendar.scoring_months))
     explained = model.explain(model.score(latest, DEFAULT_12M.probability))
     rows = attribution.with_top_drivers(explained, model.features).selectExpr(

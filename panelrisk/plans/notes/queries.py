@@ -4,25 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import DEFAULT_12M, KEY
+from panelrisk.models.base import RiskModel
 from panelrisk.operators import anomaly, attribution, grounding, notes
 from panelrisk.operators.records import attach_by_loan
 from panelrisk.plans.anomaly.queries import fuse_logged
 from panelrisk.plans.book import LoanBook
+from panelrisk.plans.saved_models import risk_model
 from panelrisk.runtime import spread
 from panelrisk.sources.outputs import OutputFolder
 
+# The part of a bundle that does not come from the feature rows.
+ANOMALY_FACTS = [*KEY, "anomaly_score", "exception_type_pred"]
+
 
 def evidence_bundles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Gather and store the facts that a note may cite, for every record routed to a person."""
-    book = LoanBook(spark, input_dir)
-    routed = anomaly.route(fuse_logged(book, ["days_past_due"]), book.settings.routing)
-    flagged = logged_facts(routed.where("recommended_action != 'AUTO_ACCEPT'"))
-    features = book.features(book.logged_months)
-    bundles = with_evidence(book, attach_by_loan(features, flagged, "inner"))
-    stored = OutputFolder(spark, output_dir).write_table("evidence_bundles", bundles[["bundle"]])
-    return notes.flat_bundles(stored)
+    book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
+    routed = anomaly.route(fuse_logged(book), book.settings.routing)
+    flagged = routed.where("recommended_action != 'AUTO_ACCEPT'").select(ANOMALY_FACTS)
+    rows = attach_by_loan(book.features(book.logged_months, output), flagged, "inner")
+    bundles = with_evidence(rows, risk_model(book, DEFAULT_12M, output)).select("bundle")
+    return notes.flat_bundles(output.write_table("evidence_bundles", bundles))
 
 
 def note_context_retrieval(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,16 +67,8 @@ def distinct_bundles(book: LoanBook) -> DataFrame:
     return book.table("reviewer_notes").select("note_id", "bundle").dropDuplicates(["note_id"])
 
 
-def logged_facts(fused: DataFrame, *keep: str) -> DataFrame:
-    """The part of a bundle that the feature rows lack. Their `days_past_due` is a bounded one."""
-    return fused.selectExpr(
-        *KEY, "anomaly_score", "exception_type_pred", "days_past_due AS days_as_reported", *keep
-    )
-
-
-def with_evidence(book: LoanBook, rows: DataFrame) -> DataFrame:
-    """Add `bundle` to feature rows joined to `logged_facts`, using the saved default model."""
-    model = book.saved_trees(DEFAULT_12M)
+def with_evidence(rows: DataFrame, model: RiskModel) -> DataFrame:
+    """Add `bundle` to feature rows that have their ANOMALY_FACTS, using a model of default."""
     explained = model.explain(model.score(rows, DEFAULT_12M.probability))
     facts = attribution.with_top_drivers(explained, model.features)
     return notes.with_bundle(facts.withColumn("days_past_due", F.col("days_as_reported")))

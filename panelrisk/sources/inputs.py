@@ -72,6 +72,10 @@ class InputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the table `name` is there, as Parquet or CSV."""
+        return any(files.exists(self.spark, f"{self.path}/{name}.{kind}") for kind in _READ_OPTIONS)
+
     def table(self, name: str) -> DataFrame:
         """The table `name`. A missing column is an error, never a column of nulls."""
         if name in _DELIVERED_FILES:

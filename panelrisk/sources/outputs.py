@@ -47,17 +47,10 @@ class OutputFolder:
         """The values stored as `name`, or None."""
         return files.read_json(self.spark, self.model_path(f"{name}.json"))
 
-    def write_table(self, name: str, rows: DataFrame, source: dict | None = None) -> DataFrame:
-        """Replace the table `name`, and return it as stored.
-
-        `source` says what the table was made from. It is recorded after the last row, so it
-        also marks the table as complete.
-        """
-        path = self.table_path(name)
-        rows.write.parquet(path, mode="overwrite")
-        if source is not None:
-            files.write_json(self.spark, f"{path}/_source.json", source)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the table `name`, and return it as stored."""
+        rows.write.parquet(self.table_path(name), mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
     def read_table(self, name: str) -> DataFrame:
         """The stored table `name`."""
@@ -67,6 +60,10 @@ class OutputFolder:
         """Open the table `name` for appends and upserts. It need not exist yet."""
         return PartitionedTable(self.spark, self.table_path(name), partition)
 
+    def record_source(self, name: str, source: dict) -> None:
+        """Mark the table `name` as complete for `source`. Replacing the table removes the mark."""
+        files.write_json(self.spark, f"{self.table_path(name)}/_source.json", source)
+
     def has_table(self, name: str, source: dict) -> bool:
         """Whether the table `name` is complete and was made from `source`."""
         return files.read_json(self.spark, f"{self.table_path(name)}/_source.json") == source

@@ -46,8 +46,8 @@ class PartitionedTable:
         return self.read().where(F.col(self.partition).isin([value for (value,) in values]))
 
     def create(self, rows: DataFrame) -> None:
-        """Write the first version. Nothing may lie at the path but an unfinished earlier try."""
-        if self._state["status"] != "creating" and files.exists(self.spark, self.path):
+        """Write the whole table anew. It never replaces files that are not this table's own."""
+        if self._state["status"] == "absent" and files.exists(self.spark, self.path):
             raise FileExistsError(self.path)
         self._record(rows.schema, "creating")
         self._write(self._balanced(rows), self.path, "overwrite")

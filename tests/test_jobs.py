@@ -1,6 +1,7 @@
 """One full run, stopped and resumed, and what each of its stages leaves behind."""
 
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,13 @@ from panelrisk.plans import definitions
 from panelrisk.plans.portfolio.full_run import STAGES, StageFailed, full_run, full_run_with_restart
 from panelrisk.plans.portfolio.job import ScoringModels, portfolio_scoring_job
 from panelrisk.sources.outputs import OutputFolder
-from panelrisk.sources.schemas import SCORED_PORTFOLIO, ddl
+from panelrisk.sources.schemas import SCORED_PORTFOLIO, TABLES, ddl
 from tests import brute_force
 from tests.books import copy_book, rows_of
 from tests.compare import assert_same_rows, defined
 
+FEW_TREES = '{"training": {"risk_trees": 2, "exception_trees": 2, "permutation_trees": 1}}'
+
 
 @pytest.fixture(scope="module")
 def output(spark, tmp_path_factory):
@@ -144,13 +147,29 @@ def test_scoring_trains_what_is_missing_even_without_a_default_to_learn_from(
 ):
     panel = [row | {DEFAULT_12M.label: 0} for row in rows_of(small_book, "loan_months")]
     book = copy_book(small_book, tmp_path, loan_months=panel)
-    (tmp_path / "settings.json").write_text('{"training": {"risk_trees": 2, "exception_trees": 2}}')
+    (tmp_path / "settings.json").write_text(FEW_TREES)
     scored = portfolio_scoring_job(spark, book).toPandas()
     assert len(scored) == defined("latest_loan_records", book).num_rows
     assert not scored.isna().any(axis=None)
     assert (scored.prob_default_12m < 0.01).all() and (scored.confidence == 0).all()
 
 
+def test_a_book_without_saved_models_or_scores_runs_on_its_own(spark, small_book, tmp_path):
+    for name in set(TABLES) - {"model_trees", "model_weights", "score_log"}:
+        shutil.copyfile(Path(small_book, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    (tmp_path / "settings.json").write_text(FEW_TREES)
+    output = OutputFolder(spark, tmp_path / "out")
+    assert full_run(spark, tmp_path, output.path).where("n_rows > 0").count() == len(STAGES)
+
+    notes = output.read_result("reviewer_notes_job").toPandas()
+    worst = output.read_table("anomaly_scores").toPandas().anomaly_score.max()
+    assert notes.anomaly_score.max() == worst and notes.grounded.all()
+    champion = ScoringModels.load(output).champions[DEFAULT_12M]
+    scored = champion.score(output.read_table("feature_matrix"), "p").select(*KEY, "p")
+    explained = output.read_result("explainability_job").join(scored, KEY).toPandas()
+    assert list(explained.prob_default_12m) == list(explained.p)
+
+
 def test_a_run_stops_at_the_first_failure_and_names_it(spark, small_book, tmp_path):
     stages = {"fine": lambda *_: spark.range(2), "broken": lambda *_: 1 / 0, "never": None}
     with pytest.raises(StageFailed, match="broken"):

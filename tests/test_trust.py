@@ -8,8 +8,9 @@ import pytest
 from panelrisk.operators import rules, trust
 from panelrisk.operators.reconciliation import MAX_JOINED_UPDATES, SecondSource
 from panelrisk.operators.records import first_rows, with_copies
-from panelrisk.plans.quality.job import trust_incremental_refresh
-from panelrisk.sources.partitioned import PartitionedTable
+from panelrisk.plans.book import TRUST_TABLE, LoanBook, trust_table
+from panelrisk.plans.quality.refresh import trust_incremental_refresh
+from panelrisk.sources.outputs import OutputFolder
 from tests.books import record, table, update
 from tests.compare import assert_same_rows, defined
 
@@ -185,5 +186,6 @@ def test_a_refreshed_trust_table_is_complete_and_a_second_refresh_changes_nothin
 ):
     assert trust_incremental_refresh(spark, small_book, tmp_path).count() > 0
     assert trust_incremental_refresh(spark, small_book, tmp_path).count() == 0
-    stored = PartitionedTable(spark, f"{tmp_path}/tables/trust_by_month", "reporting_month")
-    assert_same_rows(stored.read(), defined("record_trust_scores", small_book))
+    output = OutputFolder(spark, tmp_path)
+    assert_same_rows(trust_table(output).read(), defined("record_trust_scores", small_book))
+    assert output.has_table(TRUST_TABLE, LoanBook(spark, small_book).source)
