@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.literals import text
 
-DAYS_PER_MONTH = 30.44
+DAYS_PER_MONTH = 30.44  # the mean length of a month
 MAX_MONTHS = 120_000  # all that YYYY-MM can name
 MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"

@@ -168,7 +168,6 @@ def fit_logistic(train: DataFrame, counts: ClassCounts) -> tuple[LinearModel, Sc
         regParam=1 / n,
         standardization=False,
         maxIter=200,
-        tol=1e-7,
     ).fit(prepared)
     terms = (
         Term(name, float(weight), scaler.means[name] or 0.0, scaler.deviations[name] or 1.0)

@@ -15,6 +15,9 @@ from panelrisk.runtime import materialize
 
 Order = Sequence[Column | str]
 
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def running_totals(
     rows: DataFrame, order: Order, amounts: dict[str, str], groups: Sequence[str] = ()
@@ -25,7 +28,17 @@ def running_totals(
     sum over the whole group. `order` should have no ties within a group.
     """
     ranges = _Ranges(rows, [*groups, *order])
-    return ranges.accumulate(ranges.rows, groups, order, amounts).drop("_range")
+    part = Window.partitionBy("_range", *groups).orderBy(*order)
+    upto = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for name, amount in amounts.items():
+        sums[f"{name}_upto"] = F.expr(f"sum({amount})").over(upto)
+        sums[f"{name}_total"] = F.expr(f"sum({amount})").over(whole)
+    local = ranges.with_others(ranges.rows.withColumns(sums), groups, amounts, "_others")
+    return local.selectExpr(
+        *rows.columns, *(f"{name} + coalesce(_others.{name}, 0) AS {name}" for name in sums)
+    )
 
 
 def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataFrame:
@@ -40,10 +53,18 @@ def with_percentile(rows: DataFrame, value: str, key: Sequence[str], output: str
     `key` identifies a row. It lets the rows that share a very common value span many ranges.
     """
     ranges = _Ranges(rows, [value, *key])
-    ranked = ranges.accumulate(ranges.rows, [], [value, *key], {"_all": "1"})
-    ranked = ranges.accumulate(ranked, [value], key, {"_tied": "1"})
-    percentile = "(_all_upto - _tied_upto + (_tied_total + 1) / 2) / _all_total"
-    return ranked.selectExpr(*rows.columns, f"{percentile} AS {output}")
+    upwards = f"PARTITION BY _range ORDER BY {value}"
+    local = ranges.rows.selectExpr(
+        "*",
+        f"(rank() OVER ({upwards}) + count(*) OVER ({upwards})) / 2 AS _rank",
+        f"count(*) OVER ({upwards} {_WHOLE}) AS _n",
+    )
+    local = ranges.with_others(local, [], {"n": "1"}, "_all")
+    local = ranges.with_others(local, [value], {"n": "1"}, "_tied")
+    # A tie in a later range raises the average rank by a half; one in an earlier range lowers it.
+    rank = "_rank + coalesce(_all.n_upto, 0) + coalesce(_tied.n_total / 2 - _tied.n_upto, 0)"
+    percentile = f"({rank}) / (_n + coalesce(_all.n_total, 0))"
+    return local.selectExpr(*rows.columns, f"{percentile} AS {output}")
 
 
 def top_k(rows: DataFrame, order: Order, k: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -75,47 +96,30 @@ class _Ranges:
         self._count = self._stored.rdd.getNumPartitions()
         self.rows = self._stored.repartitionById(max(self._count, 1), "_range")
 
-    def accumulate(
-        self, rows: DataFrame, groups: Sequence[str], order: Order, amounts: dict[str, str]
+    def with_others(
+        self, rows: DataFrame, groups: Sequence[str], amounts: dict[str, str], output: str
     ) -> DataFrame:
-        """Add running and whole totals to `rows`, which are `self.rows` with any added columns."""
-        part = Window.partitionBy("_range", *groups).orderBy(*order)
-        upto = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = {}
-        for name, amount in amounts.items():
-            local[f"{name}_upto"] = F.expr(f"sum({amount})").over(upto)
-            local[f"{name}_total"] = F.expr(f"sum({amount})").over(whole)
-        if self._count <= 1:
-            return rows.withColumns(local)
-        return (
-            rows.withColumns({**local, "_part": F.struct("_range", *groups)})
-            .join(F.broadcast(self._elsewhere(groups, amounts)), "_part", "left")
-            .selectExpr(
-                *rows.columns,
-                *(f"{name} + coalesce(_elsewhere.{name}, 0) AS {name}" for name in local),
-            )
-        )
+        """Add to `rows`, which derive from `self.rows`, what their group has in other ranges.
 
-    def _elsewhere(self, groups: Sequence[str], amounts: dict[str, str]) -> DataFrame:
-        """For each part of a group that spans ranges: the sums before it, and outside it."""
+        The struct `output` has `NAME_upto` for the earlier ranges and `NAME_total` for all the
+        others. It is null for a group that lies within one range.
+        """
         parts = self._stored.groupBy("_range", *groups).agg(
             *(F.expr(f"sum({amount}) AS {name}_own") for name, amount in amounts.items())
         )
         group = (f"PARTITION BY {', '.join(groups)}" if groups else "") + " ORDER BY _range"
-        before = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        whole = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         sums = ", ".join(
-            f"sum({name}_own) {before} AS {name}_upto,"
-            f" sum({name}_own) {whole} - {name}_own AS {name}_total"
+            f"""coalesce(sum({name}_own) OVER ({group} {_BEFORE}), 0) AS {name}_upto,
+                sum({name}_own) OVER ({group} {_WHOLE}) - {name}_own AS {name}_total"""
             for name in amounts
         )
-        return (
-            parts.select(
-                F.struct("_range", *groups).alias("_part"),
-                F.expr(f"struct({sums}) AS _elsewhere"),
-                F.expr(f"count(*) {whole} AS n_parts"),
-            )
-            .where("n_parts > 1")
-            .drop("n_parts")
+        part = F.struct("_range", *groups).alias("_part")
+        others = parts.select(
+            part,
+            F.expr(f"struct({sums}) AS {output}"),
+            F.expr(f"count(*) OVER ({group} {_WHOLE}) AS _n_parts"),
         )
+        # With a single range nothing can span two, and saying so lets Spark drop the join.
+        spanning = others.where("_n_parts > 1" if self._count > 1 else "false")
+        joined = rows.select("*", part).join(F.broadcast(spanning), "_part", "left")
+        return joined.drop("_part", "_n_parts")

@@ -11,6 +11,7 @@ from panelrisk.functions.dates import stale_months
 from panelrisk.functions.literals import text
 from panelrisk.functions.numeric import percent
 
+# What a violation of each severity adds to a record's violation score.
 SEVERITY_POINTS = {"high": 3, "medium": 2, "low": 1}
 
 

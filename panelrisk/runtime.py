@@ -19,9 +19,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 HASH_TABLE_BYTES = 64 * 2**20  # the most that one task of a hash join is asked to hold
 
+# Settings that make the jobs cheaper. No result depends on any of them.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -37,16 +37,16 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def describe(spark: SparkSession, path: str) -> list:
+def describe(spark: SparkSession, path: str) -> dict:
     """Full name, bytes, file count and modification time: enough to notice a new delivery."""
     system, location = _locate(spark, path)
     status, content = system.getFileStatus(location), system.getContentSummary(location)
-    return [
-        status.getPath().toString(),
-        content.getLength(),
-        content.getFileCount(),
-        status.getModificationTime(),
-    ]
+    return {
+        "path": status.getPath().toString(),
+        "n_bytes": content.getLength(),
+        "n_files": content.getFileCount(),
+        "modified": status.getModificationTime(),
+    }
 
 
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:

@@ -11,7 +11,7 @@ from panelrisk.operators.ranking import with_position
 from panelrisk.settings import Settings
 from panelrisk.sources import files
 from panelrisk.sources.documents import read_document_files
-from panelrisk.sources.schemas import LABELS, PANEL, TABLES, Schema
+from panelrisk.sources.schemas import LABELS, PANEL, TABLES, Schema, ddl
 from panelrisk.sources.tapes import read_tape_files
 
 _READ_OPTIONS = {
@@ -85,10 +85,14 @@ class InputFolder:
         return conform(self._as_stored(name), TABLES[name], name)
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """The files of the table `name` as a stream, in their order of arrival."""
+        """The files of the table `name` as a stream. Its folder may still be empty."""
         kind = self._format(name)
-        reader = self.spark.readStream.format(kind).schema(self._as_stored(name).schema)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS[kind])
+        if self.version(name)["n_files"]:
+            conform(self._as_stored(name), TABLES[name], name)
+        reader = self.spark.readStream.format(kind).schema(ddl(TABLES[name]))
+        reader = reader.options(
+            maxFilesPerTrigger=files_per_batch, enforceSchema=False, **_READ_OPTIONS[kind]
+        )
         # As a pattern the name matches a single file too; a plain path would have to be a folder.
         return conform(reader.load(f"{self.path}/{{{name}.{kind}}}"), TABLES[name], name)
 
@@ -96,7 +100,7 @@ class InputFolder:
         """The default settings, with the overrides in the folder's `settings.json`."""
         return Settings.from_dict(files.read_json(self.spark, f"{self.path}/settings.json") or {})
 
-    def version(self, name: str) -> list:
+    def version(self, name: str) -> dict:
         """A description of the files of the table `name` that changes when they do."""
         return files.describe(self.spark, f"{self.path}/{name}.{self._format(name)}")
 

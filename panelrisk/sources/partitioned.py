@@ -1,6 +1,6 @@
 """Upserts into a plain partitioned Parquet table that survive being stopped halfway."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,8 +15,9 @@ class PartitionedTable:
     """A Parquet table divided by one non-null column, with one writer at a time.
 
     Overwriting a partition deletes it before its replacement is in place, so a stop in between
-    would lose rows. New partitions are therefore first written in full to `PATH.staged`. If the
-    copy from there is cut short, whoever opens the table next finishes it.
+    would lose rows. New partitions are therefore first written in full to `PATH.staged`, and
+    `PATH.json` notes that. If the copy from there is cut short, readers take those partitions
+    from the staged files, and the next writer finishes it.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: str):
@@ -24,26 +25,26 @@ class PartitionedTable:
         self.path = path
         self.partition = partition
         self._state = files.read_json(spark, f"{path}.json") or {"status": "absent"}
-        if self._state["status"] == "staged":
-            self._publish()
 
     @property
     def exists(self) -> bool:
-        """Whether the table was ever written in full."""
+        """Whether the table has been written in full."""
         return self._state["status"] in ("ready", "staged")
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """All rows. Reading changes nothing on disk."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._load(self.path)
+        stored = self._load(self.path)
+        if self._state["status"] == "ready":
+            return stored
+        staged = self._load(f"{self.path}.staged")
+        return stored.where(~self._in_partitions_of(staged)).unionByName(staged)
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
-        """The rows of those partitions in which `changes` has a row. No others are scanned."""
-        values = collect_bounded(
-            changes.select(self.partition).distinct(), MAX_PARTITIONS, "the list of partitions"
-        )
-        return self.read().where(F.col(self.partition).isin([value for (value,) in values]))
+        """For the writer: the rows of the partitions in which `changes` has a row."""
+        self._publish()
+        return self.read().where(self._in_partitions_of(changes))
 
     def create(self, rows: DataFrame) -> None:
         """Write the whole table anew. It never replaces files that are not this table's own."""
@@ -55,16 +56,18 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored files as they are."""
-        if self.exists:
-            self._write(self._balanced(rows), self.path, "append")
-        else:
+        if not self.exists:
             self.create(rows)
+            return
+        self._publish()
+        self._write(self._balanced(rows), self.path, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of their partitions. They may be read from this table."""
+        """Make `rows`, which may build on `touched_by`, the whole content of their partitions."""
         if not self.exists:
             self.create(rows)
             return
+        self._publish()
         self._write(self._balanced(rows), f"{self.path}.staged", "overwrite")
         self._record(self._schema, "staged")
         self._publish()
@@ -83,6 +86,11 @@ class PartitionedTable:
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(path).select(self._schema.names)
 
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        distinct = rows.select(self.partition).distinct()
+        values = collect_bounded(distinct, MAX_PARTITIONS, "the list of partitions")
+        return F.col(self.partition).isin([value for (value,) in values])
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Few files for a small partition, and many tasks for a large one."""
         return rows.hint("rebalance", self.partition)
@@ -92,8 +100,10 @@ class PartitionedTable:
         writer.parquet(path, mode=mode, partitionBy=self.partition)
 
     def _publish(self) -> None:
-        self._write(self._load(f"{self.path}.staged"), self.path, "overwrite", scope="dynamic")
-        self._record(self._schema, "ready")
+        """Copy the staged partitions, if there are any, into the table."""
+        if self._state["status"] == "staged":
+            self._write(self._load(f"{self.path}.staged"), self.path, "overwrite", "dynamic")
+            self._record(self._schema, "ready")
 
     def _record(self, schema: StructType, status: str) -> None:
         self._state = {"status": status, "schema": schema.jsonValue()}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.operators import quantiles, ranking
 from panelrisk.runtime import small_table
+from tests.books import configured
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,14 @@ def test_percentiles_average_ties_even_across_ranges(rows, data):
     assert found.p.tolist() == data.x.rank(pct=True).tolist()
 
 
+def test_a_table_that_fits_one_range_gets_the_same_ranks(spark, rows, data):
+    with configured(spark, "spark.sql.shuffle.partitions", "1"):
+        ranked = ranking.with_percentile(ranking.with_position(rows, ["id"]), "x", ["id"], "p")
+        found = ranked.toPandas().sort_values("id")
+    assert found.p.tolist() == data.x.rank(pct=True).tolist()
+    assert (found.position == found.id + 1).all()
+
+
 def test_a_value_that_all_rows_share_is_still_spread_over_tasks(spark):
     ranked = ranking.with_percentile(spark.range(4000).withColumn("x", F.lit(1)), "x", ["id"], "p")
     tasks = ranked.groupBy(F.spark_partition_id(), "p").count().collect()

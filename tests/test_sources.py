@@ -102,16 +102,23 @@ def test_an_upsert_stopped_while_replacing_a_partition_loses_nothing(spark, tmp_
     stored = PartitionedTable(spark, path, "part")
     stored.create(small_table(spark, [(1, "old", "a"), (2, "old", "a"), (3, "old", "b")], schema))
 
-    def stop_with_the_partition_emptied():
-        for file in data_files(tmp_path / "t/part=a"):
-            file.unlink()
-        raise InterruptedError
-
-    monkeypatch.setattr(stored, "_publish", stop_with_the_partition_emptied)
+    def stop_with_the_partition_emptied(rows, destination, *options):
+        if destination == path:
+            for file in data_files(tmp_path / "t/part=a"):
+                file.unlink()
+            raise InterruptedError
+        PartitionedTable._write(stored, rows, destination, *options)
+
+    monkeypatch.setattr(stored, "_write", stop_with_the_partition_emptied)
     with pytest.raises(InterruptedError):
         stored.upsert(small_table(spark, [(1, "new", "a"), (4, "new", "c")], schema), ["id"])
-    reopened = sorted(PartitionedTable(spark, path, "part").read().collect())
-    assert reopened == [(1, "new", "a"), (2, "old", "a"), (3, "old", "b"), (4, "new", "c")]
+    expected = [(1, "new", "a"), (2, "old", "a"), (3, "old", "b"), (4, "new", "c")]
+    reopened = PartitionedTable(spark, path, "part")
+    assert sorted(reopened.read().collect()) == expected
+    assert not data_files(tmp_path / "t/part=a")
+
+    reopened.upsert(small_table(spark, [(5, "new", "b")], schema), ["id"])
+    assert sorted(spark.read.parquet(path).collect()) == [*expected, (5, "new", "b")]
 
 
 def test_a_table_is_never_created_over_somebody_elses_files(spark, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelrisk.plans.streams import queries
+from panelrisk.sources.inputs import InputFolder
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.streaming import notes, panel, sinks, updates
 from tests.books import rows_of
@@ -58,3 +59,18 @@ def test_deliveries_in_any_order_with_a_stop_give_the_batch_answer(
         for log in (notes.AUDIT_LOG, notes.DECISION_LOG):
             entries = OutputFolder(spark, output).read_log(log).collect()
             assert sorted(entry.note_id for entry in entries) == note_ids
+
+
+def test_a_running_stream_picks_up_files_in_a_folder_that_began_empty(spark, small_book, tmp_path):
+    inbox, output = tmp_path / "loan_months.parquet", OutputFolder(spark, tmp_path / "out")
+    inbox.mkdir()
+    arriving = InputFolder(spark, tmp_path).stream("loan_months")
+    running = panel.monitor_rules(arriving, output, every="1 second")
+    try:
+        shutil.copyfile(Path(small_book, inbox.name), inbox / "_arriving")
+        (inbox / "_arriving").rename(inbox / "first.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    counts = panel.rule_counts_table(output).read()
+    assert_same_rows(counts, defined("stream_rule_monitor", small_book))
