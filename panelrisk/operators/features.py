@@ -119,11 +119,12 @@ def with_history_features(rows: DataFrame, calendar_months: bool = False) -> Dat
     ).drop("_ordinal", "_late", "_month_no")
 
 
-def monthly_rates(panel: DataFrame) -> DataFrame:
+def monthly_rates(panel: DataFrame, look_ahead: bool = True) -> DataFrame:
     """Per month of the raw panel: its `mean_rate`, and the `market_rate` that new loans got.
 
     Only the first record of a loan-month counts. A month without new loans takes the market rate
-    of the nearest earlier month that had some; only those before the very first one look ahead.
+    of the nearest earlier month that had some. The months before the very first one take that
+    one's, or stay null without `look_ahead`.
     """
     # Two numbers per loan-month fit a hash aggregate, which spares the sort in `first_rows`.
     first = panel.groupBy(KEY).agg(
@@ -137,10 +138,9 @@ def monthly_rates(panel: DataFrame) -> DataFrame:
     calendar = Window.orderBy("reporting_month")
     so_far = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    market_rate = F.coalesce(
-        F.last("new_rate", ignorenulls=True).over(so_far),
-        F.first("new_rate", ignorenulls=True).over(ever),
-    )
+    market_rate = F.last("new_rate", ignorenulls=True).over(so_far)
+    if look_ahead:
+        market_rate = F.coalesce(market_rate, F.first("new_rate", ignorenulls=True).over(ever))
     return months.select("reporting_month", "mean_rate", market_rate.alias("market_rate"))
 
 

@@ -54,8 +54,9 @@ def test_a_month_without_new_loans_borrows_the_nearest_market_rate(spark):
         record(month=f"2024-0{n}", loan_age_months=age, interest_rate=float(n))
         for n, age in enumerate(ages, 1)
     ]
-    rates = features.monthly_rates(table(spark, "loan_months", rows)).orderBy("reporting_month")
-    assert [month.market_rate for month in rates.collect()] == [2, 2, 2, 4, 4]
+    for look_ahead, first in ((True, 2), (False, None)):
+        rates = features.monthly_rates(table(spark, "loan_months", rows), look_ahead)
+        assert [month.market_rate for month in sorted(rates.collect())] == [first, 2, 2, 4, 4]
 
 
 def test_a_loans_bucket_is_a_known_function_of_its_id(spark):
