@@ -90,7 +90,8 @@ class NoiseContrastiveTrainer:
     def _step(self, rows: np.ndarray) -> None:
         """`rows` is (role, group, token). A group shares its noise, so that it takes products."""
         vectors, log_ratio = self.model.vectors, np.float32(np.log(self.n_noise))
-        noise_rows = self.noise_edges.searchsorted(self.random.random((rows.shape[1], self.n_noise)))
+        draws = self.random.random((rows.shape[1], self.n_noise))
+        noise_rows = self.noise_edges.searchsorted(draws)
         (target, near, far), noise = vectors.take(rows, axis=0), vectors.take(noise_rows, axis=0)
         context = near + far
 

@@ -21,7 +21,8 @@ FROM squeezed
 
 LINE_DEDUP = rf"""
 WITH split AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents),
 lines AS (
     SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
@@ -71,7 +72,8 @@ WITH split AS MATERIALIZED (
            -- CRC-32, a bit at a time: each digit is fed in, followed by seven empty steps.
            coalesce(xor(4294967295, list_reduce(
                list_prepend(4294967295, flatten(list_transform(
-                   string_split(doc_id::VARCHAR, ''), d -> [ascii(d)::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
+                   string_split(doc_id::VARCHAR, ''),
+                   d -> [ascii(d)::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
                (crc, fed) -> xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384))) % 7 = 2,
                false) AS held_out,
            list_append(regexp_extract_all({_LOWERED.format("coalesce(text, '')")},

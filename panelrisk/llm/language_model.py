@@ -70,7 +70,8 @@ class Vocabulary:
                 yield pa.record_batch({"token": tokens, "n": counts})
                 yield pa.record_batch({"token": [END], "n": [batch.num_rows]})
 
-        partial = docs.select(whole_text().alias("text")).mapInArrow(tallies, "token string, n long")
+        texts = docs.select(whole_text().alias("text"))
+        partial = texts.mapInArrow(tallies, "token string, n long")
         counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
         n_tokens, n_distinct, n_texts = counts.selectExpr(
             "coalesce(sum(n), 0)", "count(*)", f"coalesce(sum(n) FILTER (WHERE token = '{END}'), 0)"
@@ -82,7 +83,8 @@ class Vocabulary:
         ).toArrow()
         common = common.sort_by([("n", "descending"), ("token", "ascending")])
         tokens, n = common["token"].combine_chunks(), common["n"].to_numpy()
-        return cls(counts, n_tokens, n_distinct, CommonTokens(tokens, n, n_texts, training.n_classes))
+        in_memory = CommonTokens(tokens, n, n_texts, training.n_classes)
+        return cls(counts, n_tokens, n_distinct, in_memory)
 
     @property
     def total(self) -> int:
@@ -139,8 +141,9 @@ class LanguageModel:
         do not. Without any document, every token is the unknown one and has probability 1.
         """
         vocabulary = Vocabulary.count(docs, training)
+        unigram = vocabulary.class_frequencies()
         network = LogBilinear.untrained(
-            vocabulary.class_frequencies(), training.n_far_classes, training.dimension, training.seed
+            unigram, training.n_far_classes, training.dimension, training.seed
         )
         common, part = vocabulary.common.with_own_class(), F.xxhash64("doc_id")
         for sync in range(training.n_epochs * training.n_syncs):

@@ -11,7 +11,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def platt_scaling(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    scores: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept that best turn `scores` into the log-odds of `labels`."""
     design, line = np.c_[scores, np.ones(len(scores))], np.zeros(2)
     for _ in range(_NEWTON_STEPS):

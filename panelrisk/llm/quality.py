@@ -47,13 +47,27 @@ _AS_WEIGHTED_ROWS = "stack(2, 1D, good + 1e-4, 0D, 1 - good + 1e-4) AS (label, w
 
 
 @dataclass(frozen=True)
-class QualityClassifier:
-    """The fitted label model, and the hashed linear scorer that its posteriors taught."""
+class HashedScorer:
+    """A logistic model with one weight for each bucket of hashed features."""
 
-    label_model: LabelModel
     weights: np.ndarray
     intercept: float
 
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        """Each text's chance of being good."""
+        traits = WordTraits(texts)
+        owners, buckets, values = traits.features(len(self.weights))
+        margins = np.bincount(owners, self.weights[buckets] * values, len(texts))
+        return np.where(traits.counts > 0, sigmoid(margins + self.intercept), 0.0)
+
+
+@dataclass(frozen=True)
+class QualityClassifier:
+    """The fitted label model, and the scorer that its posteriors taught."""
+
+    label_model: LabelModel
+    scorer: HashedScorer
+
     @classmethod
     def fit(
         cls,
@@ -85,11 +99,11 @@ class QualityClassifier:
         examples = map_texts(sample, [], describe, schema).where("n_words > 0")
         labelled = materialize(examples.select("features", label_model.posterior().alias("good")))
         if labelled.isEmpty():
-            return cls(label_model, np.zeros(n_buckets), 0.0)
-        scorer = LogisticRegression(
+            return cls(label_model, HashedScorer(np.zeros(n_buckets), 0.0))
+        fitted = LogisticRegression(
             weightCol="weight", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
         ).fit(labelled.selectExpr("features", _AS_WEIGHTED_ROWS))
-        return cls(label_model, scorer.coefficients.toArray(), scorer.intercept)
+        return cls(label_model, HashedScorer(fitted.coefficients.toArray(), fitted.intercept))
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Each row's `doc_id`, its `score` from 0 to 1, and `keep`: whether it reaches `threshold`.
@@ -97,21 +111,17 @@ class QualityClassifier:
         A null, empty or blank text scores 0. A score depends on the text alone, so null ids and
         repeated rows come back as they are. Other columns are ignored, and no rows give no rows.
         """
-        scored = map_texts(docs, ["doc_id"], lambda texts: [self._scores(texts)], "score double")
+        scorer = self.scorer
+        scored = map_texts(docs, ["doc_id"], lambda texts: [scorer(texts)], "score double")
         return scored.withColumn("keep", F.col("score") >= threshold)
 
     def keep(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that `classify` keeps, with all their columns. Nothing is shuffled."""
+        scorer = self.scorer
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             pieces = slices([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([[], *(self._scores(p["text"]) for p in pieces)]))
+            return pa.array(np.concatenate([[], *(scorer(piece["text"]) for piece in pieces)]))
 
         return docs.where(quality(whole_text()) >= threshold)
-
-    def _scores(self, texts: pa.Array) -> np.ndarray:
-        traits = WordTraits(texts)
-        owners, buckets, values = traits.features(len(self.weights))
-        margins = np.bincount(owners, self.weights[buckets] * values, len(texts))
-        return np.where(traits.counts > 0, sigmoid(margins + self.intercept), 0.0)

@@ -71,7 +71,8 @@ def toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say of each document which benchmark items it holds, and where."""
-    return contamination(*(read_table(spark, input_dir, name) for name in ("documents", "benchmark")))
+    docs = read_table(spark, input_dir, "documents")
+    return contamination(docs, read_table(spark, input_dir, "benchmark"))
 
 
 def quality_classifier(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def telling_terms(
     partial = examples.select("toxic", "text").mapInArrow(
         tallies, "term string, toxic long, clean long"
     )
-    counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = partial.groupBy("term").sum("toxic", "clean").toDF(*partial.columns)
     toxic, clean = F.col("toxic"), F.col("clean")
     odds_ratio = (toxic + 0.5) / (n_toxic - toxic + 0.5) * (n_clean - clean + 0.5) / (clean + 0.5)
     significance = 2 * (
@@ -54,7 +54,7 @@ def telling_terms(
 
 
 def term_counts(docs: DataFrame, keep: list[str], vocabulary: list[str]) -> DataFrame:
-    """The columns `keep`, and each text's `terms`, as places in `vocabulary`, and their `counts`."""
+    """The columns `keep`, each text's `terms` as places in `vocabulary`, and their `counts`."""
     known = pa.array(vocabulary, pa.string())
 
     def count(texts: pa.Array) -> list[pa.Array]:

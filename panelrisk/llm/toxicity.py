@@ -117,7 +117,8 @@ def toxicity_scores(
     )
     counted = materialize(term_counts(docs, ["doc_id"], vocabulary))
     idf = _inverse_frequencies(counted, len(vocabulary))
-    examples = _index(term_counts(sample, ["doc_id", "toxic"], vocabulary), vocabulary, idf, settings)
+    counted_sample = term_counts(sample, ["doc_id", "toxic"], vocabulary)
+    examples = _index(counted_sample, vocabulary, idf, settings)
 
     @F.arrow_udf(StructType.fromDDL(_VERDICT))
     def verdict(terms: pa.Array, counts: pa.Array) -> pa.Array:
@@ -188,7 +189,8 @@ def _calibrated(examples: Examples, vectors: pa.Table) -> Examples:
         itself, n_toxic = nearest == number, examples.n_toxic[number]
         for label, n in ((0, examples.sizes[number] - n_toxic), (1, n_toxic)):
             if n:
-                others = examples.sizes[nearest] - itself, examples.n_toxic[nearest] - label * itself
-                trials.append((examples.vote(cosines, *others), label, n))
+                toxic_others = examples.n_toxic[nearest] - label * itself
+                vote = examples.vote(cosines, examples.sizes[nearest] - itself, toxic_others)
+                trials.append((vote, label, n))
     slope, intercept = platt_scaling(*np.array(trials).T)
     return replace(examples, slope=slope, intercept=intercept)
