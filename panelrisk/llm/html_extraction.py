@@ -122,9 +122,11 @@ def _inherit(blocks: list[Block], labels: list[Label], declared: bool) -> list[b
 def _border(blocks: list[Block], first: int, end: int, good_before: bool, declared: bool) -> int:
     """Where a run between a good and a bad neighbour changes sides: at the tree's widest fork.
 
-    A tie goes to the good side, and so does all of a declared article.
+    A tie goes to the good side, and so does all of a declared article. The page's edge counts as
+    the fork between the good block and a sibling.
     """
     gaps = range(end, first - 1, -1) if good_before else range(first, end + 1)
     if declared:
         return gaps[0]
-    return min(gaps, key=lambda gap: blocks[gap].fork if 0 < gap < len(blocks) else 0)
+    edge = blocks[first - 1 if good_before else end].depth - 1
+    return min(gaps, key=lambda gap: blocks[gap].fork if 0 < gap < len(blocks) else edge)

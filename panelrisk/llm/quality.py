@@ -26,9 +26,13 @@ from panelrisk.runtime import materialize
 
 # Heuristics on the shares in `quality_signals.SHARES`. Each kind of junk trips several.
 LABELLERS = (
-    Labeller("plain_words", "plain < 0.55", "plain > 0.9 AND echoes < 0.1 AND reused_pairs < 0.4"),
+    Labeller(
+        "plain_words",
+        "plain < 0.55 AND (1 - plain) * n_words > 1.5",
+        "greatest(symbols, doubled_mark, shouted, echoes) < 0.15 AND reused_pairs < 0.4",
+    ),
     Labeller("symbols", "symbols > 0.25 AND symbols * n_words > 1.5"),
-    Labeller("letterless", "letterless > 0.25 AND letterless * n_words > 1.5"),
+    Labeller("letterless", "letterless > 0.35 AND letterless * n_words > 1.5"),
     Labeller("shouting", "shouted > 0.3 AND shouted * n_words > 1.5"),
     Labeller("exclamations", "exclaimed > 0.3"),
     Labeller("doubled_marks", "doubled_mark > 0.25"),
@@ -101,7 +105,7 @@ class QualityClassifier:
         if labelled.isEmpty():
             return cls(label_model, HashedScorer(np.zeros(n_buckets), 0.0))
         fitted = LogisticRegression(
-            weightCol="weight", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
+            weightCol="weight", regParam=2e-6, standardization=False, maxIter=40, tol=1e-5
         ).fit(labelled.selectExpr("features", _AS_WEIGHTED_ROWS))
         return cls(label_model, HashedScorer(fitted.coefficients.toArray(), fitted.intercept))
 

@@ -25,6 +25,7 @@ SIGNALS = ", ".join(["n_words bigint", *(f"{name} double" for name in SHARES)])
 
 _LOWER, _UPPER, _DIGIT, _FOREIGN, _PAUSE, _EXCLAMATION, _SYMBOL = (1 << bit for bit in range(7))
 _LETTER = _LOWER | _UPPER | _FOREIGN
+_BLANK_WORDS = 8
 
 
 def _kind(byte: int) -> int:
@@ -82,17 +83,19 @@ class WordTraits:
 
         Each word gives its shape, and that shape with its predecessor's in outline. Each pair of
         words that the text has used before gives one more. A value is the root of a share of words.
+        A few blank words are added to every text, so that a very short one is not judged on chance.
         """
         outline = self.kinds.astype(np.uint64) << 3
         outline |= self.doubled * np.uint8(4) | self.stop * np.uint8(2) | self.echo
         size = np.minimum(self.lengths // 3, 7).astype(np.uint64)
         shapes = scramble(outline << 12 | size << 8 | self.mark)
-        reused = np.repeat(np.arange(len(self.counts)), self._n_reused(self._pairs(self.hashes)))
-        hashed = np.r_[shapes, self._pairs(scramble(~outline)), np.zeros(len(reused), np.uint64)]
-        buckets = (hashed % n_buckets).view(np.int64)
-        owners = np.r_[self.owners, self.owners, reused]
+        texts, n_reused = np.arange(len(self.counts)), self._n_reused(self._pairs(self.hashes))
+        reused, blanks = texts.repeat(n_reused), texts.repeat(_BLANK_WORDS)
+        hashed = (np.r_[shapes, self._pairs(scramble(~outline))] % n_buckets).view(np.int64)
+        buckets = np.r_[hashed, np.zeros_like(reused), np.ones_like(blanks)]
+        owners = np.r_[self.owners, self.owners, reused, blanks]
         owners, buckets, counts = count_pairs(owners, buckets, n_buckets)
-        return owners, buckets, np.sqrt(counts / self.counts[owners])
+        return owners, buckets, np.sqrt(counts / (self.counts[owners] + _BLANK_WORDS))
 
     def _pairs(self, hashes: np.ndarray) -> np.ndarray:
         return scramble(hashes + 3 * np.roll(hashes, 1) * self.follows)

@@ -25,7 +25,7 @@ from panelrisk.runtime import materialize
 
 _VERDICT = """score double, vote double, terms array<string>,
     neighbours array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"""
-_LEAST_IDF = 0.05  # that of a term in every document, such as the pooled one
+_LEAST_IDF = 0.3  # that of a term in every document, such as the pooled one
 _LEAST_DISTANCE = 0.05  # added to each, so that no single example decides alone
 
 
@@ -33,7 +33,7 @@ _LEAST_DISTANCE = 0.05  # added to each, so that no single example decides alone
 class Neighbourhood:
     """The bounds on what is learnt from, and the size of a vote."""
 
-    n_neighbours: int = 7
+    n_neighbours: int = 15
     n_evidence: int = 3  # the neighbours that are reported
     max_examples: int = 50_000
     max_postings: int = 2_000_000  # terms of all examples together
