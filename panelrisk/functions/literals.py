@@ -1,7 +1,11 @@
 """Python values as Spark SQL literals, for expressions that are generated from parameters."""
 
+import json
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A dollar sign could otherwise start one of Spark's ${variable} substitutions.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
@@ -19,3 +23,8 @@ def texts(values: Iterable[str]) -> str:
 def double(value: float) -> str:
     """A double literal with every bit of `value`. Without the suffix it would be a decimal."""
     return f"({float(value)!r}D)"
+
+
+def constant(value: dict | list, kind: str) -> Column:
+    """A nested value of the type `kind`, which the optimiser folds into one literal."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -1,27 +1,29 @@
-"""Boosted trees on all features, fitted by Spark ML."""
+"""Boosted trees on all features, fitted by Spark ML and stopped on some of the training loans."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions.literals import double
 from panelrisk.models.encoding import VECTOR, ClassCounts, TreeEncoder, training_set
+from panelrisk.models.rates import loan_fold
 from panelrisk.models.shapley import Split
 from panelrisk.models.trees import MAX_NODES, Branch, Leaf, TreeEnsemble
-from panelrisk.runtime import collect_bounded, scratch_folder
+from panelrisk.runtime import collect_bounded, concurrently, scratch_folder
 from panelrisk.settings import Training
 
 
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """Boosted trees whose sum is the log-odds of an outcome."""
+    """Boosted trees whose sum is the log-odds of an outcome, and where they are saved, if so."""
 
     encoder: TreeEncoder
     fitted: GBTClassificationModel
+    saved_at: str | None = None
 
     @classmethod
     def fit(
@@ -29,22 +31,24 @@ class BoostedClassifier:
         train: DataFrame,
         n_rows: int,
         encoder: TreeEncoder,
+        training: Training,
         positive_weight: float = 1.0,
+        stop_early: bool = True,
         **parameters,
     ) -> "BoostedClassifier":
         """Fit trees of up to 32 leaves to `label`. `parameters` are those of `GBTClassifier`."""
+        encoder = encoder.for_event(train, "label = 1")
         weight = F.expr(f"IF(label = 1, {double(positive_weight)}, 1D) AS weight")
         label = F.col("label").alias("label", metadata=class_metadata(2))
         estimator = GBTClassifier(
-            featuresCol=VECTOR,
-            weightCol="weight",
-            predictionCol="",
-            maxDepth=5,
-            maxBins=encoder.max_bins,
-            **parameters,
+            featuresCol=VECTOR, weightCol="weight", predictionCol="", maxDepth=5, **parameters
         )
-        prepared = training_set(train, n_rows, encoder.vector(), label, weight, small_tasks=2)
-        fitted = estimator.fit(prepared)
+        encoded = encoder.encode(train, fitting=True)
+        prepared = training_set(encoded, n_rows, training, VECTOR, label, weight, _set_aside())
+        if stop_early:
+            fitted = _fit_until_flat(estimator, prepared, training)
+        else:
+            fitted = estimator.fit(prepared)
         return cls(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_chances"))
 
     @property
@@ -52,22 +56,31 @@ class BoostedClassifier:
         """All inputs, whether or not a tree splits on them."""
         return self.encoder.features
 
+    @property
+    def n_trees(self) -> int:
+        """The size at which boosting stopped."""
+        return self.fitted.getNumTrees
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the uncalibrated probability as the column `output`."""
-        scored = self.fitted.transform(rows.select("*", self.encoder.vector()))
+        scored = self.fitted.transform(self.encoder.encode(rows))
         return scored.withColumn(output, vector_to_array("_chances")[1]).drop(VECTOR, "_chances")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add `base_margin` and the Shapley `contributions` of all features."""
-        return self.as_ensemble(rows.sparkSession).explain(rows, self.features)
+        ensemble, rated = self.as_ensemble(rows.sparkSession), self.encoder.rates.attach(rows)
+        explained = ensemble.explain(rated, self.encoder.columns)
+        return explained.select(*rows.columns, "base_margin", "contributions")
 
     def as_ensemble(self, spark: SparkSession) -> TreeEnsemble:
-        """The same model as plain nodes that split on the features before encoding.
+        """The same model as plain nodes that split on the encoder's `columns`.
 
         Spark shows the nodes of a fitted tree only in its saved form.
         """
-        path = f"{scratch_folder(spark)}/model"
-        self.fitted.save(path)
+        path = self.saved_at
+        if path is None:
+            path = f"{scratch_folder(spark)}/model"
+            self.fitted.save(path)
         stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
         nodes = {(row.treeID, row.id): row for row in collect_bounded(stored, MAX_NODES, "model")}
 
@@ -85,17 +98,18 @@ class BoostedClassifier:
         return TreeEnsemble(tuple(build(tree, 2 * weight, 0) for tree, weight in weights))
 
     def _decode(self, stored: Row) -> tuple[Split, bool]:
-        """A split on the raw feature, and whether its sides had to be exchanged."""
-        feature = self.features[stored.featureIndex]
-        if feature in self.encoder.fills:
+        """A split on the feature's column, and whether its sides had to be exchanged."""
+        column = self.encoder.columns[stored.featureIndex]
+        if column not in self.encoder.categories:
             threshold = stored.leftCategoriesOrThreshold[0]
-            return Split(feature, threshold, None, self.encoder.fills[feature] <= threshold), False
+            null_left = self.encoder.fills.get(column, 0.0) <= threshold
+            return Split(column, threshold, None, null_left), False
         # Unlisted values always go right, so the side with the catch-all code 0 must be the right.
         left_codes = set(stored.leftCategoriesOrThreshold)
         mirrored = 0 in left_codes
-        values = enumerate(self.encoder.categories[feature], 1)
+        values = enumerate(self.encoder.categories[column], 1)
         listed = tuple(value for code, value in values if (code in left_codes) != mirrored)
-        return Split(feature, 0.0, listed, False), mirrored
+        return Split(column, 0.0, listed, False), mirrored
 
 
 @dataclass(frozen=True)
@@ -115,25 +129,28 @@ class BoostedChance:
     ) -> "BoostedChance":
         """Fit trees of up to 64 leaves to the non-null values of `label`, without reweighting."""
         labelled = train.where(f"{label} IS NOT NULL")
-        n_rows = labelled.count()
+        n_rows, encoder = concurrently(
+            labelled.count, lambda: encoder.for_event(labelled, f"{label} = 1")
+        )
         if not n_rows:
             raise ValueError(f"no training row has a value for {label}")
         estimator = GBTRegressor(
             featuresCol=VECTOR,
             labelCol=label,
             predictionCol="_sum",
-            maxIter=training.exception_trees,
+            maxIter=training.max_exception_trees,
             maxDepth=6,
-            maxBins=encoder.max_bins,
             minInstancesPerNode=100,
             stepSize=0.05,
             seed=training.seed,
         )
-        return cls(encoder, estimator.fit(training_set(labelled, n_rows, encoder.vector(), label)))
+        encoded = encoder.encode(labelled, fitting=True)
+        prepared = training_set(encoded, n_rows, training, VECTOR, label, _set_aside())
+        return cls(encoder, _fit_until_flat(estimator, prepared, training))
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the chance as the column `output`."""
-        scored = self.fitted.transform(rows.select("*", self.encoder.vector()))
+        scored = self.fitted.transform(self.encoder.encode(rows))
         chance = F.expr("least(greatest(_sum, 0D), 1D)")
         return scored.withColumn(output, chance).drop(VECTOR, "_sum")
 
@@ -146,8 +163,9 @@ def fit_risk_trees(
         train,
         counts.total,
         encoder,
+        training,
         positive_weight=counts.negatives / counts.positives,
-        maxIter=training.risk_trees,
+        maxIter=training.max_risk_trees,
         stepSize=0.04,
         minInstancesPerNode=150,
         subsamplingRate=0.8,
@@ -159,3 +177,23 @@ def fit_risk_trees(
 def class_metadata(n_classes: int) -> dict:
     """Label metadata that spares Spark ML a pass over the rows to count the classes."""
     return {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+
+
+def _set_aside() -> Column:
+    return (loan_fold() == 0).alias("set_aside")
+
+
+def _fit_until_flat(
+    estimator: GBTClassifier | GBTRegressor, prepared: DataFrame, training: Training
+) -> GBTClassificationModel | GBTRegressionModel:
+    """Add trees while they lower the loss of the loans set aside, a fifth of the training loans.
+
+    A book too small to have loans on both sides has nothing to justify a second tree with.
+    """
+    if not prepared.selectExpr("bool_or(set_aside) AND bool_or(NOT set_aside)").first()[0]:
+        return estimator.setMaxIter(1).fit(prepared)
+    stopping = {
+        estimator.validationIndicatorCol: "set_aside",
+        estimator.validationTol: training.boosting_tolerance,
+    }
+    return estimator.fit(prepared, stopping)

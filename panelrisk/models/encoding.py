@@ -2,25 +2,27 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY
 from panelrisk.functions.literals import double, texts
+from panelrisk.models.rates import ALL_FOLDS, EventRates, loan_fold
 from panelrisk.operators.features import FEATURES, TEXT_FEATURES
 from panelrisk.operators.profiling import melt
 from panelrisk.operators.ranking import top_k
 from panelrisk.runtime import concurrently, materialize
+from panelrisk.settings import Training
 
 VECTOR = "_vector"
 
 # With fewer codes than this, a multiclass tree tries every subset of them on every row.
 _MIN_DECLARED_CODES = 8
-_SMALL_PARTITION_ROWS = 20_000
-_LARGE_PARTITION_ROWS = 500_000
+# A tree picks the best subset of a feature's codes. Among many more, it would find one by chance.
+MAX_CODES = 15
 
 
 @dataclass(frozen=True)
@@ -52,58 +54,77 @@ class Scaler:
 
 @dataclass(frozen=True)
 class TreeEncoder:
-    """All FEATURES as numbers without nulls, which is what Spark's trees need.
+    """All FEATURES as numbers without nulls, which is what Spark's trees need. No value is pooled.
 
-    A null number becomes its training mean. A text becomes its place, from 1, among the feature's
-    commonest values; nulls, rare values and values never seen share the code 0.
+    A null number becomes its training mean. A text feature with up to MAX_CODES values gives each
+    its own code from 1, and 0 to nulls and values never seen. Any other text feature is replaced
+    by its `EventRates`, which `for_event` measures for each model.
     """
 
     fills: dict[str, float]
     categories: dict[str, list[str]]
+    rates: EventRates | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame, max_categories: int) -> "TreeEncoder":
-        """Learn the means and the common values. No label is read."""
+    def fit(cls, train: DataFrame) -> "TreeEncoder":
+        """Learn the means and the codes, which all models share. No label is read."""
         numbers = [name for name in FEATURES if name not in TEXT_FEATURES]
-        values = melt(train, [], TEXT_FEATURES, "string").where("value IS NOT NULL")
-        counts = values.groupBy("column_name", "value").count()
-        commonest = top_k(counts, [F.desc("count"), "value"], max_categories, ["column_name"])
-        means, common = concurrently(
+        values = melt(train, [], TEXT_FEATURES, "string").where("value IS NOT NULL").distinct()
+        means, listed = concurrently(
             train.selectExpr(*(f"coalesce(avg({name}), 0D) AS {name}" for name in numbers)).first,
-            commonest.collect,
+            top_k(values, ["value"], MAX_CODES + 1, ["column_name"]).collect,
         )
-        categories = {
-            name: sorted(row["value"] for row in common if row["column_name"] == name)
+        seen = {
+            name: sorted(row["value"] for row in listed if row["column_name"] == name)
             for name in TEXT_FEATURES
         }
-        return cls(means.asDict(), categories)
+        return cls(means.asDict(), {name: v for name, v in seen.items() if len(v) <= MAX_CODES})
+
+    def for_event(self, train: DataFrame, event: str) -> "TreeEncoder":
+        """The encoder of a model that is fitted on `train` to predict the SQL condition `event`."""
+        return replace(self, rates=EventRates.fit(train, self._rated, event))
 
     @property
     def features(self) -> list[str]:
         """The features, in the order of the vector."""
-        return [*self.fills, *self.categories]
+        return [*self.fills, *self._rated, *self.categories]
 
     @property
-    def max_bins(self) -> int:
-        """A value for Spark's `maxBins` that leaves room for every code."""
-        return max(32, *(len(values) + 1 for values in self.categories.values()))
+    def columns(self) -> list[str]:
+        """For each feature, the column that trees split on, once `rates` are attached."""
+        return [f"_rate_of_{name}" if name in self._rated else name for name in self.features]
 
-    def vector(self) -> Column:
-        """The column VECTOR, with metadata that tells Spark which slots are categories."""
+    def encode(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
+        """Add the column VECTOR. For `fitting`, no rate has seen a label of the row's own loan."""
         slots = [f"coalesce({name}, {double(fill)})" for name, fill in self.fills.items()]
+        slots += [f"_rate_of_{name}" for name in self._rated]
         slots += [
             f"coalesce(array_position(array({texts(values)}), {name}), 0)" if values else "0"
             for name, values in self.categories.items()
         ]
         attributes = {"numeric": [], "nominal": []}
         for index, name in enumerate(self.features):
-            if name in self.fills:
-                attributes["numeric"].append({"idx": index, "name": name})
-            else:
+            if name in self.categories:
                 n_codes = max(len(self.categories[name]) + 1, _MIN_DECLARED_CODES)
                 attributes["nominal"].append({"idx": index, "name": name, "num_vals": n_codes})
+            else:
+                attributes["numeric"].append({"idx": index, "name": name})
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        return as_vector(slots).alias(VECTOR, metadata=metadata)
+        rated = self.rates.attach(rows, loan_fold() if fitting else ALL_FOLDS)
+        return rated.select(*rows.columns, as_vector(slots).alias(VECTOR, metadata=metadata))
+
+    def save(self, folder: str) -> dict:
+        """A description to store with a model whose parts lie in `folder`."""
+        return vars(self) | {"rates": self.rates.save(folder)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, saved: dict, folder: str) -> "TreeEncoder":
+        """The encoder that `save` described."""
+        return cls(**saved | {"rates": EventRates.load(spark, saved["rates"], folder)})
+
+    @property
+    def _rated(self) -> list[str]:
+        return [name for name in TEXT_FEATURES if name not in self.categories]
 
 
 def as_vector(slots: Sequence[str]) -> Column:
@@ -112,19 +133,14 @@ def as_vector(slots: Sequence[str]) -> Column:
 
 
 def training_set(
-    rows: DataFrame, n_rows: int, *columns: Column | str, small_tasks: int = 8
+    rows: DataFrame, n_rows: int, training: Training, *columns: Column | str
 ) -> DataFrame:
     """`columns` of the `n_rows` loan-months in `rows`, stored for an iterative fit.
 
     Spark ML draws its samples by partition and position. The layout here depends on the keys
     alone, so a rerun fits the same model however the input happened to be split or ordered.
-    A large set gets a partition per half million rows, and a small one up to `small_tasks`;
-    fits that run many at a time do better with fewer.
     """
-    partitions = max(
-        min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), small_tasks),
-        math.ceil(n_rows / _LARGE_PARTITION_ROWS),
-    )
+    partitions = math.ceil(n_rows / training.rows_per_partition)
     laid_out = rows.repartition(partitions, *KEY).sortWithinPartitions(KEY)
     return materialize(laid_out.select(*columns))
 

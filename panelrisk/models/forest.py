@@ -1,6 +1,7 @@
 """Classifiers with more than two classes. Spark's boosting is binary, so these are forests."""
 
-from dataclasses import asdict, dataclass
+import math
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import CHANCES, STATES
-from panelrisk.functions.literals import texts
+from panelrisk.functions.literals import text, texts
 from panelrisk.models.base import open_model, save_model
 from panelrisk.models.boosting import class_metadata
 from panelrisk.models.encoding import VECTOR, TreeEncoder, training_set
@@ -16,6 +17,7 @@ from panelrisk.runtime import collect_bounded
 from panelrisk.settings import Training
 
 MAX_CLASSES = 1000
+_FIRST_TREES = 8
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,16 @@ class ForestClassifier:
     def fit(
         cls, train: DataFrame, label: str, encoder: TreeEncoder, training: Training
     ) -> "ForestClassifier":
-        """Fit to the non-null values of the text column `label`."""
+        """Fit to the non-null values of the text column `label`, with as many trees as it takes.
+
+        A first, small forest shows how much its trees disagree, and so how many are needed.
+        """
         labelled = train.where(f"{label} IS NOT NULL")
         sizes = dict(collect_bounded(labelled.groupBy(label).count(), MAX_CLASSES, label))
         if not sizes:
             raise ValueError(f"no training row has a value for {label}")
         classes = sorted(sizes)
+        encoder = encoder.for_event(labelled, f"{label} != {text(max(classes, key=sizes.get))}")
         code = F.expr(f"double(array_position(array({texts(classes)}), {label}) - 1)")
         code = code.alias("label", metadata=class_metadata(max(len(classes), 2)))
         estimator = RandomForestClassifier(
@@ -43,20 +49,25 @@ class ForestClassifier:
             predictionCol="",
             rawPredictionCol="",
             probabilityCol="_chances",
-            numTrees=training.forest_trees,
+            numTrees=min(_FIRST_TREES, training.max_forest_trees),
             maxDepth=8,
-            maxBins=encoder.max_bins,
             minInstancesPerNode=20,
             featureSubsetStrategy="0.6",
             impurity="entropy",
             seed=training.seed,
         )
-        prepared = training_set(labelled, sum(sizes.values()), encoder.vector(), code)
-        return cls(encoder, classes, estimator.fit(prepared))
+        encoded = encoder.encode(labelled, fitting=True)
+        prepared = training_set(encoded, sum(sizes.values()), training, VECTOR, code)
+        fitted = estimator.fit(prepared)
+        if training.max_forest_trees > _FIRST_TREES:
+            needed = math.ceil(_relative_spread(fitted, prepared) / training.forest_tolerance)
+            if needed > _FIRST_TREES:
+                fitted = estimator.setNumTrees(min(needed, training.max_forest_trees)).fit(prepared)
+        return cls(encoder, classes, fitted)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the likeliest class as `output`, and the map `chances` from class to chance."""
-        scored = self.fitted.transform(rows.select("*", self.encoder.vector()))
+        scored = self.fitted.transform(self.encoder.encode(rows))
         classes = f"array({texts(self.classes)})"
         best = f"element_at({classes}, int(array_position(_chances, array_max(_chances))))"
         by_class = f"map_from_arrays({classes}, slice(_chances, 1, {len(self.classes)}))"
@@ -79,7 +90,8 @@ class ForestClassifier:
             return {
                 "features": self.encoder.features,
                 "classes": self.classes,
-                "encoder": asdict(self.encoder),
+                "n_trees": self.fitted.getNumTrees,
+                "encoder": self.encoder.save(folder),
             }
 
         save_model(spark, path, write_parts)
@@ -89,10 +101,31 @@ class ForestClassifier:
         """The model stored at `path`."""
         saved, folder = open_model(spark, path)
         fitted = RandomForestClassificationModel.load(f"{folder}/forest")
-        return cls(TreeEncoder(**saved["encoder"]), saved["classes"], fitted)
+        return cls(TreeEncoder.load(spark, saved["encoder"], folder), saved["classes"], fitted)
 
 
 def fit_next_state(train: DataFrame, encoder: TreeEncoder, training: Training) -> ForestClassifier:
     """Fit the hazard model: the chance of each state next month."""
     known = train.where(f"next_state IN ({texts(STATES)})")
     return ForestClassifier.fit(known, "next_state", encoder, training)
+
+
+def _relative_spread(forest: RandomForestClassificationModel, rows: DataFrame) -> float:
+    """The variance of one tree's chances, over the Brier loss that endless trees would have.
+
+    A forest of n trees exceeds that loss by just this share divided by n. Four of its trees stand
+    in for all of them.
+    """
+    trees, n_trees = forest.trees[:4], forest.getNumTrees
+    scored = forest.transform(rows).withColumn("mean", vector_to_array("_chances"))
+    for number, tree in enumerate(trees):
+        tree = tree.setFeaturesCol(VECTOR).setPredictionCol("").setRawPredictionCol("")
+        scored = tree.setProbabilityCol("_own").transform(scored)
+        scored = scored.withColumn(f"by_{number}", vector_to_array("_own")).drop("_own")
+    squares = " + ".join(f"pow(by_{number}[class] - chance, 2)" for number in range(len(trees)))
+    cells = scored.selectExpr("*", "posexplode(mean) AS (class, chance)")
+    spread, loss = cells.selectExpr(
+        f"sum({squares})", "sum(pow(chance - int(class = label), 2))"
+    ).first()
+    variance = spread / len(trees) * n_trees / (n_trees - 1)
+    return variance / max(loss - variance / n_trees, 1e-9)

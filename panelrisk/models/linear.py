@@ -14,6 +14,7 @@ from panelrisk.functions.numeric import sigmoid
 from panelrisk.models.encoding import VECTOR, ClassCounts, Scaler, as_vector, training_set
 from panelrisk.operators.features import FEATURES
 from panelrisk.runtime import collect_bounded
+from panelrisk.settings import Training
 
 MAX_TERMS = 100_000
 
@@ -145,7 +146,9 @@ class SoftmaxHazards:
         )
 
 
-def fit_logistic(train: DataFrame, counts: ClassCounts) -> tuple[LinearModel, Scaler]:
+def fit_logistic(
+    train: DataFrame, counts: ClassCounts, training: Training = Training()
+) -> tuple[LinearModel, Scaler]:
     """Fit the class-balanced baseline to `label`, which must have both classes.
 
     It minimises the weighted sum of log losses plus half the sum of squared coefficients, on
@@ -157,10 +160,10 @@ def fit_logistic(train: DataFrame, counts: ClassCounts) -> tuple[LinearModel, Sc
     prepared = training_set(
         train,
         n,
+        training,
         as_vector(z_scores).alias(VECTOR),
         "label",
         F.expr(f"{n}D / 2 / IF(label = 1, {counts.positives}L, {counts.negatives}L) AS weight"),
-        small_tasks=2,
     )
     fitted = LogisticRegression(
         featuresCol=VECTOR,

@@ -1,0 +1,95 @@
+"""Standing in for the values of a text feature, however many, by the rate of an event among them.
+
+A training row gets a rate that was measured on other loans alone. Otherwise a rare value would
+carry the row's own label, and a tree would learn it by heart.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelrisk.functions.literals import constant, double
+from panelrisk.operators.profiling import melt
+from panelrisk.operators.skew import HotKeys
+from panelrisk.runtime import materialize
+
+N_FOLDS = 5
+ALL_FOLDS = N_FOLDS  # the place, after each fold's rate, of the rate over all training rows
+PRIOR_ROWS = 200  # every value starts with this many rows at the overall rate, a few loans' worth
+MAX_INLINE_VALUES = 2000
+
+
+def loan_fold() -> Column:
+    """The fold of the row's loan."""
+    return F.expr(f"int(pmod(xxhash64(loan_id, 'fold'), {N_FOLDS}))")
+
+
+@dataclass(frozen=True)
+class EventRates:
+    """For every value of `features`: its rate without each fold in turn, and then with all.
+
+    Up to MAX_INLINE_VALUES values are held as constants. More stay in a table and are joined.
+    """
+
+    features: list[str]
+    overall: float
+    rates: dict[str, dict[str, list[float]]] | DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str], event: str) -> "EventRates":
+        """Measure how often the SQL condition `event` holds."""
+        if not features:
+            return cls([], 0.0, {})
+        marked = train.withColumns({"_fold": loan_fold(), "_event": F.expr(event)})
+        tallies = [
+            f"struct(count_if(_fold != {fold} AND _event) AS hits, count_if(_fold != {fold}) AS n)"
+            for fold in range(N_FOLDS + 1)
+        ]
+        values = melt(marked, ["_fold", "_event"], features, "string")
+        counted = values.groupBy("column_name", "value")
+        counted = materialize(counted.agg(F.expr(f"array({', '.join(tallies)}) AS folds")))
+        whole = f"folds[{ALL_FOLDS}]"
+        n_values, overall = counted.selectExpr(
+            "count(value)", f"coalesce(sum({whole}.hits) / sum({whole}.n), 0D)"
+        ).first()
+
+        smoothed = f"(f.hits + {double(PRIOR_ROWS * overall)}) / (f.n + {PRIOR_ROWS})"
+        table = counted.where("value IS NOT NULL").selectExpr(
+            "column_name", "value", f"transform(folds, f -> {smoothed}) AS rates"
+        )
+        if n_values > MAX_INLINE_VALUES:
+            return cls(list(features), overall, table)
+        inline = {name: {} for name in features}
+        for name, value, rates in sorted(table.collect()):
+            inline[name][value] = rates
+        return cls(list(features), overall, inline)
+
+    def attach(self, rows: DataFrame, fold: Column | int = ALL_FOLDS) -> DataFrame:
+        """Add `_rate_of_FEATURE` for each feature. A null or unseen value has the overall rate."""
+        for name in self.features:
+            if isinstance(self.rates, dict):
+                rates = constant(self.rates[name], "map<string, array<double>>")[F.col(name)]
+            else:
+                own = self.rates.where(F.col("column_name") == name)
+                own = own.selectExpr(f"value AS {name}", "rates AS _rates")
+                rows = HotKeys.find(rows, [name]).join(rows, own, [name], "left", ["loan_id"])
+                rates = F.col("_rates")
+            rate = F.coalesce(rates[fold], F.lit(self.overall))
+            rows = rows.withColumn(f"_rate_of_{name}", rate).drop("_rates")
+        return rows
+
+    def save(self, folder: str) -> dict:
+        """A description to store. A table of rates is written to `folder`."""
+        if isinstance(self.rates, dict):
+            return vars(self)
+        self.rates.write.parquet(f"{folder}/rates")
+        return vars(self) | {"rates": None}
+
+    @classmethod
+    def load(cls, spark: SparkSession, saved: dict, folder: str) -> "EventRates":
+        """The rates that `save` stored."""
+        if saved["rates"] is None:
+            saved = saved | {"rates": spark.read.parquet(f"{folder}/rates")}
+        return cls(**saved)

@@ -10,12 +10,12 @@ from panelrisk.domain import CHANCES, DEFAULT_12M, KEY, PREPAY_12M, TARGETS, Tar
 from panelrisk.models.base import RiskModel
 from panelrisk.models.boosting import fit_risk_trees
 from panelrisk.models.encoding import ClassCounts
-from panelrisk.models.leakage import permutation_test
 from panelrisk.models.linear import LINEAR_INPUTS, fit_logistic
 from panelrisk.operators import splits
 from panelrisk.plans.book import LoanBook
+from panelrisk.plans.training.contest import fit_model
 from panelrisk.plans.training.data import TrainingData
-from panelrisk.plans.training.job import train_next_state
+from panelrisk.plans.training.job import leakage_test, train_next_state
 from panelrisk.runtime import map_concurrently, small_table
 from panelrisk.sources.outputs import OutputFolder
 
@@ -23,7 +23,8 @@ from panelrisk.sources.outputs import OutputFolder
 def baseline_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit a class-balanced logistic baseline for each target, and score its validation rows."""
     data = TrainingData.of(LoanBook(spark, input_dir), LINEAR_INPUTS)
-    return _validation_scores(data, lambda train, counts: fit_logistic(train, counts)[0])
+    training = data.settings.training
+    return _validation_scores(data, lambda train, counts: fit_logistic(train, counts, training)[0])
 
 
 def boosted_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,16 +49,16 @@ def next_state_model(
 def label_permutation_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test for leakage: default models trained on shuffled labels should have an AUC near 0.5."""
     data = TrainingData.of(LoanBook(spark, input_dir))
-    train, validation = data.train_fold(DEFAULT_12M), data.validation(DEFAULT_12M)
-    return permutation_test(train, validation, data.encoder, data.settings.training)
+    return leakage_test(data, fit_model(data, DEFAULT_12M, "trees"))
 
 
 def prepayment_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit the linear prepayment model, and rank its inputs by standardised coefficient."""
-    train = TrainingData.of(LoanBook(spark, input_dir), LINEAR_INPUTS).train_fold(PREPAY_12M)
+    data = TrainingData.of(LoanBook(spark, input_dir), LINEAR_INPUTS)
+    train = data.train_fold(PREPAY_12M)
     counts, rows = ClassCounts.of(train), []
     if counts.has_both:
-        model, scaler = fit_logistic(train, counts)
+        model, scaler = fit_logistic(train, counts, data.settings.training)
         for position, term in enumerate(model.by_size(), 1):
             name = term.feature
             rows.append((name, scaler.means[name], scaler.deviations[name], term.weight, position))

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -115,3 +116,14 @@ def concurrently(*actions: Callable[[], Any]) -> list:
 def map_concurrently(action: Callable[[Any], Any], items: Iterable) -> list:
     """`action` applied to every item, as `concurrently` does."""
     return concurrently(*(lambda item=item: action(item) for item in items))
+
+
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """`action`, run for the first thread that asks; the others wait and get the same result."""
+    remembered, lock = cache(action), threading.Lock()
+
+    def shared():
+        with lock:
+            return remembered()
+
+    return shared

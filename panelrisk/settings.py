@@ -81,13 +81,17 @@ class Routing:
 
 @dataclass(frozen=True)
 class Training:
-    """The sizes of the fitted ensembles. Every boosted tree costs several passes over the rows."""
-
-    risk_trees: int = 10
-    exception_trees: int = 8
-    permutation_trees: int = 6
-    forest_trees: int = 8
-    max_categories: int = 8  # rarer values of a text feature are pooled, or trees memorise them
+    """When ensembles stop growing, and how their rows are laid out. The data decide their size."""
+
+    max_risk_trees: int = 800
+    max_exception_trees: int = 500
+    max_permutation_trees: int = 150
+    max_forest_trees: int = 512
+    # Boosting stops at the first tree that takes less than this share off the loss of the training
+    # loans set aside for that. A forest grows until endless trees would gain less than its share.
+    boosting_tolerance: float = 0.0005
+    forest_tolerance: float = 0.005
+    rows_per_partition: int = 50_000
     seed: int = 42
 
 
@@ -97,6 +101,9 @@ class Drafting:
 
     url: str = ""
     model: str = ""
+    max_tokens: int | None = None  # by default the model's own limit; a cut draft is rejected
+    n_tasks: int = 8  # tasks that send requests at the same time
+    notes_per_task: int = 250  # at most about this many requests are repeated when a task is lost
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in which small tables still span several partitions, in an awkward zone."""
     settings = {
         "spark.driver.memory": "6g",
@@ -18,6 +18,7 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,10 +35,22 @@ def spark():
 @pytest.fixture(scope="session")
 def small_book() -> str:
     """About 120 loans."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_book("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_book() -> str:
     """About 1,200 loans: enough for models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_book("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_book() -> str:
+    """About 12,000 loans: enough for the weakest signal, that of prepayment."""
+    return _sample_book("sf0.1")
+
+
+def _sample_book(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
