@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.domain import CLOSED_STATES, DELINQUENT_STATES, KEY, STATES, TARGETS
-from panelrisk.functions.dates import month_number
+from panelrisk.functions.dates import ALL_MONTHS, MAX_MONTHS, Months, month_number
 from panelrisk.functions.literals import texts
 from panelrisk.functions.numeric import clip
+from panelrisk.operators.records import months_of
+from panelrisk.runtime import collect_bounded, small_table
 
 SNAPSHOT_FEATURES = (
     "interest_rate",
@@ -126,14 +128,21 @@ def monthly_rates(panel: DataFrame, look_ahead: bool = True) -> DataFrame:
     of the nearest earlier month that had some. The months before the very first one take that
     one's, or stay null without `look_ahead`.
     """
+    return _with_market_rate(_own_rates(panel), look_ahead)
+
+
+def _own_rates(panel: DataFrame) -> DataFrame:
     # Two numbers per loan-month fit a hash aggregate, which spares the sort in `first_rows`.
     first = panel.groupBy(KEY).agg(
         F.expr("min_by(interest_rate, record_id) AS rate"),
         F.expr("min_by(loan_age_months = 0, record_id) AS is_new"),
     )
-    months = first.groupBy("reporting_month").agg(
+    return first.groupBy("reporting_month").agg(
         F.expr("avg(rate) AS mean_rate"), F.expr("avg(IF(is_new, rate, NULL)) AS new_rate")
     )
+
+
+def _with_market_rate(months: DataFrame, look_ahead: bool) -> DataFrame:
     # This window has no partitions, and needs none: it holds one row per calendar month.
     calendar = Window.orderBy("reporting_month")
     so_far = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -144,6 +153,29 @@ def monthly_rates(panel: DataFrame, look_ahead: bool = True) -> DataFrame:
     return months.select("reporting_month", "mean_rate", market_rate.alias("market_rate"))
 
 
+def monthly_rates_in(panel: DataFrame, months: Months) -> DataFrame:
+    """`monthly_rates` for `months`, from those months and as few others as can lend a market rate.
+
+    Only a month with an age-0 record can lend one. It may turn out not to, if none of those is a
+    first record with a rate, and then twice as many of the nearest such months are tried.
+    """
+    if months == ALL_MONTHS:
+        return monthly_rates(panel)
+    lending = sorted(months_of(panel.where("loan_age_months = 0").where(~months.condition)))
+    earlier = [month for month in lending if month < (months.first or "")]
+    nearest_first, n_tried = [*reversed(earlier), *lending[len(earlier) :]], 1
+    while True:
+        is_read = months.condition | F.col("reporting_month").isin(nearest_first[:n_tried])
+        rates = collect_bounded(_own_rates(panel.where(is_read)), MAX_MONTHS, "the calendar")
+        lent = {month for month, _, new_rate in rates if new_rate is not None}
+        settled = lent & set(earlier) if n_tried < len(earlier) else lent
+        if settled or n_tried >= len(nearest_first):
+            schema = "reporting_month string, mean_rate double, new_rate double"
+            own = small_table(panel.sparkSession, rates, schema)
+            return _with_market_rate(own, look_ahead=True).where(months.condition)
+        n_tried *= 2
+
+
 def with_rate_features(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the incentive to refinance, from `monthly_rates`, which has a row per calendar month."""
     incentive = F.expr("interest_rate - market_rate")

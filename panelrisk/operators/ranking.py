@@ -6,15 +6,20 @@ first and the last group of a range can reach beyond it, so that correction has
 per shuffle partition, and it is safe to broadcast.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.runtime import materialize
+from panelrisk.functions.literals import constant
+from panelrisk.runtime import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+MAX_ROWS_IN_ONE_TASK = 10_000
+_SPANS_PER_PARTITION = 4
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -48,23 +53,41 @@ def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) ->
 
 
 def with_percentile(rows: DataFrame, value: str, key: Sequence[str], output: str) -> DataFrame:
-    """Add the ascending rank of `value`, ties averaged, divided by the number of rows.
+    """Add the ascending rank of the number `value`, ties averaged, divided by the number of rows.
 
-    `key` identifies a row. It lets the rows that share a very common value span many ranges.
+    Sketched quantiles cut the values into spans, and a window ranks the rows within each. A value
+    that is a cut, as every very common one is, is ranked by counts alone, and its rows are spread
+    by `key`. So the rows move once. `value` is read twice before that, and may not be null.
     """
-    ranges = _Ranges(rows, [value, *key])
-    upwards = f"PARTITION BY _range ORDER BY {value}"
-    local = ranges.rows.selectExpr(
+    n_parts = shuffle_partitions(rows.sparkSession)
+    n_spans = _SPANS_PER_PARTITION * n_parts
+    numbers = rows.withColumn("_value", F.expr(f"double({value}) + 0D"))
+    quantiles = numbers.approxQuantile("_value", [k / n_spans for k in range(n_spans)], 1 / n_spans)
+    cuts = sorted({-math.inf, 0.0, math.inf, *quantiles})
+    spans = Bucketizer(splits=cuts, inputCol="_value", outputCol="_span").transform(numbers)
+    spans = spans.withColumn("_span", F.expr("int(_span)"))
+    cut = constant(cuts, "array<double>")[F.col("_span")]
+    spans = spans.withColumn("_above_cut", F.col("_value") != cut)
+
+    # Two rows for each cut at most, so this window and the broadcast are bounded.
+    ascending = "ORDER BY _span, _above_cut"
+    sizes = spans.groupBy("_span", "_above_cut").agg(F.count("*").alias("_size")).selectExpr(
         "*",
-        f"(rank() OVER ({upwards}) + count(*) OVER ({upwards})) / 2 AS _rank",
-        f"count(*) OVER ({upwards} {_WHOLE}) AS _n",
+        f"coalesce(sum(_size) OVER ({ascending} {_BEFORE}), 0) AS _below",
+        f"sum(_size) OVER ({ascending} {_WHOLE}) AS _n",
+    )
+    by_key = f"pmod(xxhash64({', '.join(key)}), {n_parts})"
+    placed = spans.withColumn("_part", F.expr(f"int(IF(_above_cut, _span, {by_key}))"))
+    upwards = "PARTITION BY _part, _span, _above_cut ORDER BY _value"
+    within = f"(rank() OVER ({upwards}) + count(*) OVER ({upwards})) / 2"
+    return (
+        placed.repartitionById(n_parts, "_part")
+        .withColumn("_rank", F.expr(within))
+        .join(F.broadcast(sizes), ["_span", "_above_cut"])
+        .selectExpr(
+            *rows.columns, f"(_below + IF(_above_cut, _rank, (_size + 1) / 2)) / _n AS {output}"
+        )
     )
-    local = ranges.with_others(local, [], {"n": "1"}, "_all")
-    local = ranges.with_others(local, [value], {"n": "1"}, "_tied")
-    # A tie in a later range raises the average rank by a half; one in an earlier range lowers it.
-    rank = "_rank + coalesce(_all.n_upto, 0) + coalesce(_tied.n_total / 2 - _tied.n_upto, 0)"
-    percentile = f"({rank}) / (_n + coalesce(_all.n_total, 0))"
-    return local.selectExpr(*rows.columns, f"{percentile} AS {output}")
 
 
 def top_k(rows: DataFrame, order: Order, k: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +95,11 @@ def top_k(rows: DataFrame, order: Order, k: int, groups: Sequence[str] = ()) ->
 
     Every task cuts its own rows down to `k` per group before anything is shuffled. With groups,
     Spark does so for `k` up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1000 by default.
+    A list too long for one task is numbered range by range instead.
     """
+    if k > MAX_ROWS_IN_ONE_TASK:
+        numbered = with_position(rows, order, groups).where(f"position <= {k}")
+        return numbered.withColumn("position", F.expr("int(position)"))
     if not groups:
         rows = rows.orderBy(*order).limit(k)
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))

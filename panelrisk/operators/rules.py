@@ -1,6 +1,6 @@
 """Validation rules and cross-column implications. Both are data: SQL conditions on one record."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,12 @@ class Rule:
     severity: str
     violated_when: str
 
+    def __post_init__(self) -> None:
+        if self.severity not in SEVERITY_POINTS:
+            raise ValueError(f"rule {self.id} has the unknown severity {self.severity!r}")
+        if not self.id or "," in self.id:
+            raise ValueError(f"{self.id!r} cannot stand in a comma-separated list of rule ids")
+
 
 # The rules that a record breaks by itself, whatever else the panel holds.
 RECORD_RULES = (
@@ -50,6 +56,20 @@ REPEAT_RULE = Rule("R008", "high", "n_copies > 1")
 RULES = (*RECORD_RULES, REPEAT_RULE)
 
 
+def catalogued_rules(entries: Iterable[Sequence]) -> tuple[Rule, ...]:
+    """The rules for a catalogue's entries of id, severity and condition.
+
+    An entry without a condition takes that of the built-in rule with its id, and is only
+    documentation if there is none.
+    """
+    built_in, rules = {rule.id: rule.violated_when for rule in RULES}, {}
+    for rule_id, severity, condition in entries:
+        if rule_id in rules:
+            raise ValueError(f"the catalogue lists {rule_id} twice")
+        rules[rule_id] = Rule(rule_id, severity, condition or built_in.get(rule_id, "false"))
+    return tuple(rules[rule_id] for rule_id in sorted(rules))
+
+
 @dataclass(frozen=True)
 class Implication:
     """The expectation that a record that meets `given` also meets `then`."""
@@ -87,9 +107,9 @@ def check_rules(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     points = [f"{SEVERITY_POINTS[rule.severity]} * {hit}" for rule, hit in zip(rules, hits)]
     return with_staleness(records).selectExpr(
         "*",
-        f"concat_ws(',', {ids}) AS rules_fired",
-        f"{' + '.join(hits)} AS n_rules_fired",
-        f"{' + '.join(points)} AS rule_violation_score",
+        f"concat_ws(',', {ids or 'NULL'}) AS rules_fired",
+        f"{' + '.join(hits) or 0} AS n_rules_fired",
+        f"{' + '.join(points) or 0} AS rule_violation_score",
     )
 
 
@@ -102,36 +122,43 @@ def tally_loan_months(panel: DataFrame) -> DataFrame:
     return with_staleness(panel).groupBy(KEY).agg(F.count("*").alias("n_copies"), *hits)
 
 
-def violation_counts(tallies: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """From `tally_loan_months`, the violations of every rule in each group, zeros included."""
+def added_violations(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """What a delivery's tallies add to `n_records` and to every rule's `violations`, by group.
+
+    `n_earlier` counts a loan-month's copies before it. A lone one becomes a repeat with the next.
+    """
     hits = {rule.id: rule.id for rule in RECORD_RULES}
-    hits[REPEAT_RULE.id] = f"IF({REPEAT_RULE.violated_when}, n_copies, 0)"
+    hits[REPEAT_RULE.id] = "IF(n_earlier + n_copies > 1, n_copies + int(n_earlier = 1), 0)"
     totals = tallies.groupBy(*groups).agg(
-        F.expr("coalesce(sum(n_copies), 0) AS n_records"),
-        *(F.expr(f"coalesce(sum({count}), 0) AS {rule}") for rule, count in hits.items()),
+        F.expr("sum(n_copies) AS n_records"),
+        *(F.expr(f"sum({count}) AS {rule}") for rule, count in hits.items()),
     )
     by_rule = totals.unpivot([*groups, "n_records"], list(hits), "rule_id", "violations")
-    return by_rule.select(
-        *groups,
-        "rule_id",
-        "n_records",
-        "violations",
-        percent("violations", "n_records").alias("violation_pct"),
+    return by_rule.select(*groups, "rule_id", "n_records", "violations")
+
+
+def fired_counts(checked: DataFrame) -> DataFrame:
+    """From checked records, the `violations` of each `rule_id` that fired, beside `n_records`."""
+    patterns = checked.groupBy("rules_fired").count()
+    # One row for each combination of rules, so the window is bounded.
+    fired = patterns.withColumn("n_records", F.expr("sum(count) OVER ()")).selectExpr(
+        "n_records", "count", "explode(split(rules_fired, ',')) AS rule_id"
     )
+    return fired.groupBy("rule_id", "n_records").agg(F.sum("count").alias("violations"))
 
 
-def violation_summary(panel: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every entry of the rule catalogue, with the number and percent of records that break it."""
+def violation_summary(checked: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every catalogue entry, with the number and percent of the checked records that break it."""
     entries = catalogue.selectExpr(
         "id AS rule_id",
         "name AS rule_name",
         "severity",
         "array_join(fields, ',') AS checked_fields",
+        "true AS _listed",
     )
-    counts = violation_counts(tally_loan_months(panel))
-    listed = entries.join(counts, "rule_id", "left").fillna(0, ["violations"])
+    both = entries.join(fired_counts(checked), "rule_id", "full").fillna(0, ["violations"])
     share = percent("violations", "max(n_records) OVER ()").alias("violation_pct")
-    return listed.select(*entries.columns, "violations", share)
+    return both.select(*entries.columns, "violations", share).where("_listed").drop("_listed")
 
 
 def check_implications(

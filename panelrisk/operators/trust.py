@@ -52,7 +52,7 @@ def score_records(
     """Add TRUST_COLUMNS to every raw panel record, copies included."""
     findings = repeated_loan_months(panel).join(_conflicts(reconciliation), KEY, "full")
     records = join_loan_months(panel, findings, "left", hot)
-    return _score(records.withColumn("n_copies", F.expr("coalesce(n_copies, 1)")), penalties, rules)
+    return score_compared(records.fillna(1, ["n_copies"]), penalties, rules)
 
 
 def score_first_rows(
@@ -62,7 +62,7 @@ def score_first_rows(
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """Add TRUST_COLUMNS to the output of `first_rows`. The dropped copies still count."""
-    return _score(attach_by_loan(rows, _conflicts(reconciliation)), penalties, rules)
+    return score_compared(attach_by_loan(rows, _conflicts(reconciliation)), penalties, rules)
 
 
 def quality_by(scored: DataFrame, segment: str) -> DataFrame:
@@ -110,7 +110,10 @@ def _conflicts(reconciliation: DataFrame) -> DataFrame:
     return reconciliation.where("n_conflicts > 0").select(*KEY, "n_conflicts", *CONFLICTS)
 
 
-def _score(records: DataFrame, penalties: TrustPenalties, rules: Sequence[Rule]) -> DataFrame:
+def score_compared(
+    records: DataFrame, penalties: TrustPenalties, rules: Sequence[Rule]
+) -> DataFrame:
+    """Add TRUST_COLUMNS to records that carry their `n_copies` and their conflicts, if any."""
     no_conflict = {"n_conflicts": "0", **dict.fromkeys(CONFLICTS, "false")}
     records = records.withColumns(
         {name: F.expr(f"coalesce({name}, {value})") for name, value in no_conflict.items()}

@@ -12,7 +12,7 @@ from panelrisk.models.isolation import OUTLIER_INPUTS, IsolationForest
 from panelrisk.operators import anomaly, splits
 from panelrisk.operators.features import TRUST_FEATURES
 from panelrisk.operators.ranking import with_percentile
-from panelrisk.plans.book import LoanBook
+from panelrisk.plans.book import FEATURE_TABLE, LoanBook
 from panelrisk.plans.training.data import TrainingData
 from panelrisk.runtime import materialize
 from panelrisk.sources.outputs import OutputFolder
@@ -79,8 +79,17 @@ def review_routing(spark: SparkSession, input_dir: str, output_dir: str | None =
     return routed
 
 
-def fuse_logged(book: LoanBook, keep: Sequence[str] = ()) -> DataFrame:
-    """Fuse the signals in the score log, carrying along the first record's columns `keep`."""
-    logged = book.logged_with_trust().dropna(subset=["outlier_raw", "exception_prob"])
-    rows = logged.select(*KEY, *TRUST_FEATURES, *SIGNALS, *keep)
+def fuse_logged(
+    book: LoanBook, keep: Sequence[str] = (), output: OutputFolder | None = None
+) -> DataFrame:
+    """Fuse the signals in the score log, carrying along the first record's columns `keep`.
+
+    Without such columns, trust comes from the feature table in `output` if that is current.
+    """
+    if output and not keep and output.has_table(FEATURE_TABLE, book.source):
+        logged = book.features(book.logged_months, output).join(book.table("score_log"), KEY)
+    else:
+        logged = book.logged_with_trust()
+    rows = logged.dropna(subset=["outlier_raw", "exception_prob"])
+    rows = rows.select(*KEY, *TRUST_FEATURES, *SIGNALS, *keep)
     return anomaly.fuse(materialize(rows), book.settings.fusion)

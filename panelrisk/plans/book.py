@@ -10,8 +10,10 @@ from panelrisk.domain import KEY
 from panelrisk.functions.dates import ALL_MONTHS, Months, month_number, month_text
 from panelrisk.operators import features, records, trust
 from panelrisk.operators.reconciliation import SecondSource
+from panelrisk.operators.rules import RULES, Rule, catalogued_rules
 from panelrisk.operators.skew import HotKeys, hot_loans
-from panelrisk.runtime import collect_bounded, map_concurrently, materialize
+from panelrisk.runtime import collect_bounded, concurrently, map_concurrently, small_table
+from panelrisk.sources.documents import RULE_CATALOGUE, rule_terms
 from panelrisk.sources.inputs import InputFolder
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
@@ -20,6 +22,7 @@ from panelrisk.sources.schemas import LABELS
 TRUST_TABLE = "record_trust_scores"
 FEATURE_TABLE = "feature_matrix"
 MAX_LISTED_CASES = 100_000
+MAX_RULES = 1000
 
 # The feature table also carries what is needed to train on a row and to report on it.
 _CONTEXT = (*LABELS, "rules_fired", "origination_month", "days_as_reported")
@@ -30,15 +33,23 @@ def trust_table(output: OutputFolder) -> PartitionedTable:
     return output.partitioned_table(TRUST_TABLE, "reporting_month")
 
 
+def read_rules(catalogues: DataFrame) -> tuple[Rule, ...]:
+    """The rules of the JSON catalogue in the column `file_text`."""
+    return catalogued_rules(collect_bounded(rule_terms(catalogues), MAX_RULES, "the catalogue"))
+
+
 class LoanBook:
-    """The book in one input folder. Derived tables are plans, computed when they are used."""
+    """The book in one input folder. Derived tables are plans, computed when they are used.
 
-    def __init__(self, spark: SparkSession, input_dir: str):
+    A table passed by name stands in for the folder's own.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str, **tables: DataFrame):
         self.spark = spark
         self.inputs = InputFolder(spark, input_dir)
         self.settings = self.inputs.settings()
         self.calendar = self.settings.calendar
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = tables
 
     def table(self, name: str) -> DataFrame:
         """The input table `name`."""
@@ -51,6 +62,14 @@ class LoanBook:
         """The monthly records as servicers sent them, repeats included."""
         return self.table("loan_months")
 
+    @cached_property
+    def rules(self) -> tuple[Rule, ...]:
+        """The rules of the book's catalogue, at its severities; without one, the built-in rules."""
+        if not self.inputs.has("pack_documents"):
+            return RULES
+        catalogue = self.table("pack_documents").where(F.col("file_name") == RULE_CATALOGUE)
+        return read_rules(catalogue) or RULES
+
     @cached_property
     def hot(self) -> HotKeys:
         """The loans that have very many panel records."""
@@ -73,7 +92,8 @@ class LoanBook:
         """What trust and features depend on. A stored table is reused only while this holds."""
         tables = ("loan_months", "servicer_updates", "loans")
         versions = {name: self.inputs.version(name) for name in tables}
-        return {**versions, "penalties": asdict(self.settings.trust)}
+        rules = list(map(asdict, self.rules))
+        return {**versions, "penalties": asdict(self.settings.trust), "rules": rules}
 
     def first_rows(self, where: Column | None = None) -> DataFrame:
         """One record per loan-month. `where`, a condition on the key, is applied first."""
@@ -93,14 +113,17 @@ class LoanBook:
 
     def scored_records(self) -> DataFrame:
         """Every panel record, with its rule hits, conflicts and trust."""
-        reconciliation = self.reconciliation()
-        return trust.score_records(self.panel, reconciliation, self.settings.trust, hot=self.hot)
+        self._measure("rules", "hot", "second_source")
+        return self.score(self.panel, self.reconciliation())
+
+    def score(self, panel: DataFrame, reconciliation: DataFrame) -> DataFrame:
+        """Add the trust columns to some of the panel's loan-months, with all their records."""
+        return trust.score_records(panel, reconciliation, self.settings.trust, self.rules, self.hot)
 
     def scored_first_rows(self, months: Months) -> DataFrame:
         """One record per loan-month of `months`, with its rule hits, conflicts and trust."""
-        reconciliation = self.reconciliation(months)
-        rows = self.first_rows(months.condition)
-        return trust.score_first_rows(rows, reconciliation, self.settings.trust)
+        self._measure("rules", "hot", "second_source")
+        return self._with_trust(self.first_rows(months.condition), months)
 
     def logged(self) -> DataFrame:
         """The score log, each row beside the first record of its loan-month."""
@@ -109,9 +132,8 @@ class LoanBook:
 
     def logged_with_trust(self) -> DataFrame:
         """`logged`, with that record's rule hits, conflicts and trust."""
-        self._measure("hot", "logged_months", "second_source")
-        reconciliation = self.reconciliation(self.logged_months)
-        return trust.score_first_rows(self.logged(), reconciliation, self.settings.trust)
+        self._measure("rules", "hot", "logged_months", "second_source")
+        return self._with_trust(self.logged(), self.logged_months)
 
     def features(
         self, months: Months = ALL_MONTHS, output: OutputFolder | None = None
@@ -124,24 +146,20 @@ class LoanBook:
         """
         if output and output.has_table(FEATURE_TABLE, self.source):
             return output.read_table(FEATURE_TABLE).where(months.condition)
-        if output and output.has_table(TRUST_TABLE, self.source):
-            scores = trust_table(output).read().where(months.condition)
-            scores = records.first_rows(scores, self.hot)
-            scores = scores.select(*KEY, *features.TRUST_FEATURES, "rules_fired")
-            rows = records.attach_by_loan(self._histories(months), scores)
-        else:
-            compared = self.reconciliation(months)
-            rows = trust.score_first_rows(self._histories(months), compared, self.settings.trust)
-        rows = features.with_rate_features(rows, features.monthly_rates(self.panel))
-        rows = features.with_snapshot_features(rows)
+        rows, rates = concurrently(
+            lambda: self._trusted_histories(months, output),
+            lambda: features.monthly_rates_in(self.panel, months),
+        )
+        rows = features.with_snapshot_features(features.with_rate_features(rows, rates))
         return rows.selectExpr(*KEY, *features.FEATURES, *_CONTEXT)
 
     def features_of_few(self, cases: DataFrame, output: OutputFolder | None = None) -> DataFrame:
         """Add their features to a short list of loan-months, building only those loans' history."""
-        cases = materialize(cases)
-        loans = collect_bounded(cases.select("loan_id"), MAX_LISTED_CASES, "the list of cases")
-        is_listed = F.col("loan_id").isin([loan for (loan,) in loans])
-        return self.features(output=output).where(is_listed).join(F.broadcast(cases), KEY)
+        listed = collect_bounded(cases, MAX_LISTED_CASES, "the list of cases")
+        months = [case.reporting_month for case in listed] or [self.calendar.cohort_month]
+        is_listed = F.col("loan_id").isin([case.loan_id for case in listed])
+        rows = self.features(Months(min(months), max(months)), output).where(is_listed)
+        return rows.join(F.broadcast(small_table(self.spark, listed, cases.schema.toDDL())), KEY)
 
     def stored_features(self, output: OutputFolder) -> DataFrame:
         """The feature table in `output`. It is written if it is absent or the input has changed."""
@@ -153,6 +171,19 @@ class LoanBook:
         output.record_source(FEATURE_TABLE, self.source)
         return stored
 
+    def _with_trust(self, first_rows: DataFrame, months: Months) -> DataFrame:
+        compared = self.reconciliation(months)
+        return trust.score_first_rows(first_rows, compared, self.settings.trust, self.rules)
+
+    def _trusted_histories(self, months: Months, output: OutputFolder | None) -> DataFrame:
+        if output and output.has_table(TRUST_TABLE, self.source):
+            scores = trust_table(output).read().where(months.condition)
+            scores = records.first_rows(scores, self.hot)
+            scores = scores.select(*KEY, *features.TRUST_FEATURES, "rules_fired")
+            return records.attach_by_loan(self._histories(months), scores)
+        self._measure("rules", "hot", "second_source")
+        return self._with_trust(self._histories(months), months)
+
     def _histories(self, months: Months) -> DataFrame:
         so_far = self.first_rows(Months(last=months.last).condition)
         return features.with_history_features(so_far).where(months.condition)

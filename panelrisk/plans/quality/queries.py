@@ -10,8 +10,9 @@ from panelrisk.sources.documents import rule_catalogue
 
 
 def record_rule_checks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every record against the eight rules, and weigh its violations by severity."""
-    checked = rules.check_rules(with_copies(LoanBook(spark, input_dir).panel))
+    """Check every record against the book's rules, and weigh its violations by severity."""
+    book = LoanBook(spark, input_dir)
+    checked = rules.check_rules(with_copies(book.panel), book.rules)
     return checked.select(
         "record_id", *KEY, "stale_months", "rules_fired", "n_rules_fired", "rule_violation_score"
     )
@@ -19,8 +20,8 @@ def record_rule_checks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rule_violation_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many records break each rule of the JSON catalogue."""
-    book = LoanBook(spark, input_dir)
-    return rules.violation_summary(book.panel, rule_catalogue(book.table("pack_documents")))
+    catalogue = rule_catalogue(LoanBook(spark, input_dir).table("pack_documents"))
+    return rules.violation_summary(record_rule_checks(spark, input_dir), catalogue)
 
 
 def relationship_checks(spark: SparkSession, input_dir: str) -> DataFrame:

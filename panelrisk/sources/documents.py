@@ -25,6 +25,15 @@ def rule_catalogue(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("file_name") == RULE_CATALOGUE).select(F.inline(parsed["rules"]))
 
 
+def rule_terms(catalogues: DataFrame) -> DataFrame:
+    """The `id`, `severity` and `condition` of each entry in the JSON column `file_text`.
+
+    `condition` is optional: SQL that holds for a record that breaks a rule of the user's own.
+    """
+    layout = "rules array<struct<id:string,severity:string,condition:string>>"
+    return catalogues.select(F.inline(F.from_json("file_text", layout, {"mode": "FAILFAST"}).rules))
+
+
 def glossary(documents: DataFrame) -> DataFrame:
     """One row per defined field: its definition and line number. The last definition wins."""
     lines = documents.where(F.col("file_name") == GLOSSARY).select(

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at `path` is a single file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that goes away with the application. It must not exist yet."""
     system, location = _locate(spark, path)

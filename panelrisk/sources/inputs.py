@@ -73,28 +73,43 @@ class InputFolder:
         self.path = str(path).rstrip("/")
 
     def has(self, name: str) -> bool:
-        """Whether the table `name` is there, as Parquet or CSV."""
-        return any(files.exists(self.spark, f"{self.path}/{name}.{kind}") for kind in _READ_OPTIONS)
+        """Whether the table `name` is there, as Parquet, CSV or delivered files."""
+        stored = (files.exists(self.spark, f"{self.path}/{name}.{kind}") for kind in _READ_OPTIONS)
+        return any(stored) or self.delivered_files(name) is not None
+
+    def delivered_files(self, name: str) -> str | None:
+        """The folder in which the table `name` lies as it was delivered, if it does."""
+        if name in _DELIVERED_FILES:
+            folder = f"{self.path}/{_DELIVERED_FILES[name][0]}"
+            if files.exists(self.spark, folder):
+                return folder
+        return None
 
     def table(self, name: str) -> DataFrame:
         """The table `name`. A missing column is an error, never a column of nulls."""
-        if name in _DELIVERED_FILES:
-            folder, read = _DELIVERED_FILES[name]
-            if files.exists(self.spark, f"{self.path}/{folder}"):
-                return read(self.spark, f"{self.path}/{folder}")
+        if folder := self.delivered_files(name):
+            return _DELIVERED_FILES[name][1](self.spark, folder)
         return conform(self._as_stored(name), TABLES[name], name)
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The files of the table `name` as a stream. Its folder may still be empty."""
-        kind = self._format(name)
+        kind, schema = self._format(name), TABLES[name]
+        # A stream's schema must have the columns of partition folders last, as a batch scan does.
         if self.version(name)["n_files"]:
-            conform(self._as_stored(name), TABLES[name], name)
-        reader = self.spark.readStream.format(kind).schema(ddl(TABLES[name]))
+            stored = self._as_stored(name)
+            conform(stored, schema, name)
+            schema = {column: schema.get(column, found) for column, found in stored.dtypes}
+        elif kind == "parquet":
+            schema = dict(sorted(schema.items(), key=lambda column: column[0] == "reporting_month"))
+        reader = self.spark.readStream.format(kind).schema(ddl(schema))
         reader = reader.options(
             maxFilesPerTrigger=files_per_batch, enforceSchema=False, **_READ_OPTIONS[kind]
         )
-        # As a pattern the name matches a single file too; a plain path would have to be a folder.
-        return conform(reader.load(f"{self.path}/{{{name}.{kind}}}"), TABLES[name], name)
+        # A stream takes a single file only as a pattern, which would hide a folder's partitions.
+        path = f"{self.path}/{name}.{kind}"
+        if files.is_file(self.spark, path):
+            path = f"{self.path}/{{{name}.{kind}}}"
+        return conform(reader.load(path), TABLES[name], name)
 
     def settings(self) -> Settings:
         """The default settings, with the overrides in the folder's `settings.json`."""

@@ -110,3 +110,10 @@ def configured(spark: SparkSession, name: str, value: str):
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def write_book(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:
+    """A book of just these tables, with no updates and no loans unless they are among them."""
+    for name, rows in ({"servicer_updates": [], "loans": []} | tables).items():
+        pq.write_table(table(spark, name, rows).toArrow(), folder / f"{name}.parquet")
+    return str(folder)

@@ -18,7 +18,7 @@ def defined(name: str, input_dir: str | Path) -> pa.Table:
         for table in TABLES:
             path = Path(input_dir, f"{table}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
+                files = path / "**/*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         return pa.table(database.sql(definitions.statement(name)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelrisk.operators import quantiles, ranking
 from panelrisk.runtime import small_table
 from tests.books import configured
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,10 @@ def test_top_loans_lists_a_loan_once_and_breaks_ties_by_key(spark):
 
 def test_an_empty_table_has_no_ranks(rows):
     assert ranking.with_position(rows.where("id < 0"), ["x", "id"], ["g"]).count() == 0
+    assert ranking.with_percentile(rows.where("id < 0"), "x", ["id"], "p").count() == 0
+
+
+def test_a_list_too_long_for_one_task_is_the_same_list(rows, monkeypatch):
+    short = ranking.top_k(rows, ["x", "id"], 50)
+    monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", 10)
+    assert_same_rows(ranking.top_k(rows, ["x", "id"], 50), short)

@@ -1,5 +1,6 @@
 """Rules, reconciliation and trust scores, on records whose answers are known."""
 
+import json
 import math
 import random
 
@@ -9,9 +10,12 @@ from panelrisk.operators import rules, trust
 from panelrisk.operators.reconciliation import MAX_JOINED_UPDATES, SecondSource
 from panelrisk.operators.records import first_rows, with_copies
 from panelrisk.plans.book import TRUST_TABLE, LoanBook, trust_table
+from panelrisk.plans.quality.queries import record_trust_scores, rule_violation_summary
 from panelrisk.plans.quality.refresh import trust_incremental_refresh
+from panelrisk.plans.quality.revision import rule_revision_job
+from panelrisk.sources.documents import RULE_CATALOGUE
 from panelrisk.sources.outputs import OutputFolder
-from tests.books import record, table, update
+from tests.books import copy_book, record, rows_of, table, update, write_book
 from tests.compare import assert_same_rows, defined
 
 RULE_CASES = [
@@ -189,3 +193,56 @@ def test_a_refreshed_trust_table_is_complete_and_a_second_refresh_changes_nothin
     output = OutputFolder(spark, tmp_path)
     assert_same_rows(trust_table(output).read(), defined("record_trust_scores", small_book))
     assert output.has_table(TRUST_TABLE, LoanBook(spark, small_book).source)
+
+
+def test_a_late_delivery_is_applied_and_only_its_month_is_rewritten(spark, small_book, tmp_path):
+    panel, updates = rows_of(small_book, "loan_months"), rows_of(small_book, "servicer_updates")
+    output, next_id = OutputFolder(spark, tmp_path / "out"), max(r["record_id"] for r in panel) + 1
+    trust_incremental_refresh(spark, copy_book(small_book, tmp_path), output.path)
+
+    old = {row["reporting_month"]: row for row in panel}
+    late_row = record("LN0", "2025-03", record_id=next_id)
+    late_copy = old["2023-05"] | {"record_id": next_id + 1}
+    backdated = update(old["2022-08"]["loan_id"], "2022-08", reported_status="?")
+    deliveries = {
+        "2025-03": (panel, late_row),
+        "2023-05": (panel, late_copy),
+        "2022-08": (updates, backdated | {"update_timestamp": "2022-09-01"}),
+    }
+    for month, (rows, row) in deliveries.items():
+        rows.append(row)
+        book = copy_book(small_book, tmp_path, loan_months=panel, servicer_updates=updates)
+        before = set(trust_table(output).read().inputFiles())
+        changes = trust_incremental_refresh(spark, book, output.path).collect()
+        stored = trust_table(output).read()
+        assert {change.reporting_month for change in changes} == {month}
+        assert all(month in file for file in set(stored.inputFiles()) ^ before)
+        assert_same_rows(stored, defined("record_trust_scores", book))
+
+
+def test_the_catalogue_sets_severities_adds_rules_and_can_be_revised(spark, tmp_path):
+    def catalogue(severity: str) -> str:
+        own = {"id": "X1", "severity": "medium", "condition": "interest_rate > 20"}
+        return json.dumps({"rules": [{"id": "R001", "severity": severity}, own]})
+
+    panel = [record(current_balance=-1.0), record("LN2", interest_rate=25.0), record("LN3")]
+    pack = [{"file_name": RULE_CATALOGUE, "file_text": catalogue("low")}]
+    book = write_book(spark, tmp_path, loan_months=panel, pack_documents=pack)
+    scores = record_trust_scores(spark, book).sort("record_id").select("rules_fired", "trust_score")
+    assert scores.collect() == [("R001", 0.88), ("X1", 0.76), ("", 1.0)]
+    summary = rule_violation_summary(spark, book).select("rule_id", "violations")
+    assert sorted(summary.collect()) == [("R001", 1), ("X1", 1)]
+
+    revised, output = tmp_path / "revised.json", OutputFolder(spark, tmp_path / "out")
+    revised.write_text(catalogue("high"))
+    added = [rules.Rule("X2", "low", "loan_id = 'LN3'"), rules.Rule("X3", "low", "false")]
+    rows = rule_revision_job(spark, book, output.path, catalogue=str(revised), added_rules=added)
+    compared = rows.sort("record_id").select("rules_fired", "old_trust_score", "trust_score")
+    assert compared.collect() == [("R001", 0.88, 0.64), ("X1", 0.76, 0.76), ("X2", 1.0, 0.88)]
+    report = output.read_report("revised_rule_violations", "rule_id string, s string, n long")
+    expected = [("R001", "high", 1), ("X1", "medium", 1), ("X2", "low", 1), ("X3", "low", 0)]
+    assert sorted(report.collect()) == expected
+
+    revised.write_text(catalogue("dire"))
+    with pytest.raises(ValueError, match="unknown severity 'dire'"):
+        rule_revision_job(spark, book, catalogue=str(revised))
