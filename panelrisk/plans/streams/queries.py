@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrisk.plans.book import LoanBook
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.streaming import notes, panel, updates
-from panelrisk.streaming.sinks import BATCH
 
 
 def stream_rule_monitor(
@@ -17,7 +16,7 @@ def stream_rule_monitor(
     """Validate arriving panel records, and keep running violation counts per month and rule."""
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
     panel.monitor_rules(book.inputs.stream("loan_months"), output).awaitTermination()
-    return panel.rule_counts_table(output).read()
+    return panel.rule_counts(output)
 
 
 def stream_loan_status(
@@ -26,7 +25,7 @@ def stream_loan_status(
     """Keep each loan's standing and history current as records arrive late and repeated."""
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
     panel.track_loans(book.inputs.stream("loan_months"), output).awaitTermination()
-    return panel.loan_status_table(output).read().drop("shard")
+    return panel.loan_status_table(output).read()
 
 
 def stream_update_reconciliation(
@@ -36,7 +35,7 @@ def stream_update_reconciliation(
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
     arriving, loans = book.inputs.stream("servicer_updates"), book.table("loans")
     updates.reconcile_updates(arriving, book.panel, loans, output).awaitTermination()
-    return updates.reconciliation_table(output).read().drop(BATCH)
+    return updates.reconciliation_table(output).read()
 
 
 def stream_note_audit(
@@ -45,4 +44,4 @@ def stream_note_audit(
     """Fact-check arriving notes, log each exactly once, and count them per writer and month."""
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
     notes.audit_notes(book.inputs.stream("reviewer_notes"), output).awaitTermination()
-    return notes.acceptance_table(output).read().drop("written_year", BATCH)
+    return notes.acceptance_table(output).read()

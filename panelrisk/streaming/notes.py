@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from panelrisk.operators import grounding
 from panelrisk.runtime import concurrently, materialize
 from panelrisk.sources.outputs import OutputFolder
-from panelrisk.sources.partitioned import PartitionedTable
-from panelrisk.streaming.sinks import accumulate, once_each, start
+from panelrisk.streaming.sinks import once_each, start
+from panelrisk.streaming.tables import StreamTable, total
 
 AUDIT_LOG = "arriving_note_audit"
 DECISION_LOG = "arriving_note_decisions"
 
 
-def acceptance_table(output: OutputFolder) -> PartitionedTable:
+def acceptance_table(output: OutputFolder) -> StreamTable:
     """The counts per month and writer that `audit_notes` keeps."""
-    return output.partitioned_table("note_acceptance", "written_year")
+    path = output.table_path("note_acceptance")
+    return StreamTable(output.spark, path, ["written_month", "writer"], total)
 
 
 def audit_notes(notes: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
@@ -31,13 +32,10 @@ def audit_notes(notes: DataFrame, output: OutputFolder, every: str | None = None
         audit = checked.select(
             "note_id", "written_at", "writer", "note_text", "bundle.artifact_ids", verdict
         )
-        counts = grounding.acceptance_counts(checked)
-        counts = counts.withColumn("written_year", F.substring("written_month", 1, 4))
-        keys = ["written_year", "written_month", "writer"]
         concurrently(
             lambda: output.append_log(AUDIT_LOG, audit, batch_id),
             lambda: output.append_log(DECISION_LOG, grounding.decisions(checked), batch_id),
-            lambda: accumulate(acceptance_table(output), counts, keys, batch_id),
+            lambda: acceptance_table(output).add(grounding.acceptance_counts(checked), batch_id),
         )
 
     return start(once_each(notes, ["note_id"]), on_batch, output, "note_audit", every)

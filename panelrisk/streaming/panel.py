@@ -1,25 +1,36 @@
 """Streams over arriving panel records: running rule counts, and each loan's current standing."""
 
+import json
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from panelrisk.domain import KEY
+from panelrisk.domain import DELINQUENT_STATES, KEY
+from panelrisk.functions.numeric import percent
 from panelrisk.operators import rules
-from panelrisk.operators.features import with_history_features
-from panelrisk.operators.records import first_rows, latest_months
-from panelrisk.operators.skew import NO_HOT_LOANS
+from panelrisk.operators.records import months_of
 from panelrisk.runtime import materialize
 from panelrisk.sources.outputs import OutputFolder
-from panelrisk.sources.partitioned import PartitionedTable
-from panelrisk.streaming.sinks import accumulate, start
+from panelrisk.sources.schemas import TABLES, ddl
+from panelrisk.streaming.sinks import start, thinned
+from panelrisk.streaming.tables import StreamTable, latest, total
 
-_STANDING = ["record_id", "current_status", "days_past_due", "current_balance"]
+_STANDING = ["reporting_month", "record_id", "current_status", "days_past_due", "current_balance"]
+_STATUS = {name: TABLES["loan_months"][name] for name in _STANDING} | {
+    "n_months": "bigint",
+    "n_delinq_last_12m": "int",
+    "ever_delinquent": "int",
+}
 
 
-def rule_counts_table(output: OutputFolder) -> PartitionedTable:
-    """The violations per month and rule that `monitor_rules` keeps."""
-    return output.partitioned_table("rule_counts", "rule_id")
+def rule_counts(output: OutputFolder) -> DataFrame:
+    """The violations per month and rule that `monitor_rules` has counted so far."""
+    counts = _counts_table(output).read()
+    return counts.withColumn("violation_pct", percent("violations", "n_records"))
 
 
 def monitor_rules(
@@ -27,54 +38,79 @@ def monitor_rules(
 ) -> StreamingQuery:
     """Validate records as they arrive, and keep the counts per month and rule current.
 
-    A second copy makes the first one a violation too, however long ago that came. So tallies are
-    kept per loan-month, and the months that a batch touches are counted again from them.
+    A second copy makes the first one a violation too, however long ago that came. So the copies of
+    each loan-month are counted as well, and a batch looks up those of the months that it touches.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies = output.partitioned_table("rule_tallies", "reporting_month")
-        arrived = accumulate(tallies, rules.tally_loan_months(batch), KEY, batch_id)
-        counts = rules.violation_counts(tallies.touched_by(arrived), ["reporting_month"])
-        rule_counts_table(output).upsert(materialize(counts), ["reporting_month", "rule_id"])
+        path = output.table_path("loan_month_copies")
+        copies = StreamTable(output.spark, path, ["reporting_month", "loan_id"], total)
+        if copies.has(batch_id):
+            return
+        tallies = materialize(rules.tally_loan_months(batch))
+        arrived = tallies.withColumn("n_earlier", F.lit(0))
+        if copies.has(0):
+            earlier = copies.read().where(F.col("reporting_month").isin(months_of(tallies)))
+            earlier = earlier.join(tallies, KEY, "left_semi")
+            earlier = earlier.withColumnRenamed("n_copies", "n_earlier")
+            arrived = tallies.join(earlier, KEY, "left").fillna(0, ["n_earlier"])
+        _counts_table(output).add(rules.added_violations(arrived, ["reporting_month"]), batch_id)
+        copies.add(tallies.select(*KEY, "n_copies"), batch_id)
 
     return start(records, on_batch, output, "rule_monitor", every)
 
 
-def loan_status_table(output: OutputFolder) -> PartitionedTable:
+def loan_status_table(output: OutputFolder) -> StreamTable:
     """The one row per loan that `track_loans` keeps."""
-    return output.partitioned_table("loan_status", "shard")
+    return StreamTable(output.spark, output.table_path("loan_status"), ["loan_id"], latest)
 
 
 def track_loans(
-    records: DataFrame, output: OutputFolder, every: str | None = None, n_shards: int = 16
+    records: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep each loan's latest standing and recent delinquency current, in whatever order rows come.
 
-    A late or earlier-numbered row can change any month of a loan, so the first row of each month
-    is kept. Loans are stored in `n_shards` parts, a number that must stay the same for a folder.
+    A late or earlier-numbered row can change any month of a loan, so the loan's state holds an
+    entry for each, which the calendar bounds. A batch reads and writes only the loans that it has.
     """
-    shard = F.expr(f"int(pmod(xxhash64(loan_id), {n_shards}))")
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        history = output.partitioned_table("loan_history", "reporting_month")
-        arrived = materialize(first_rows(batch).drop("n_copies"))
-        if history.exists:
-            both = history.touched_by(arrived).unionByName(arrived)
-            history.replace_partitions(first_rows(both, NO_HOT_LOANS).drop("n_copies"))
-            months = history.read().join(arrived, "loan_id", "left_semi")
-        else:
-            history.create(arrived)
-            months = arrived
-        standing = materialize(_latest_standing(months).withColumn("shard", shard))
-        loan_status_table(output).upsert(standing, ["loan_id"])
-
-    return start(records.select(*KEY, *_STANDING), on_batch, output, "loan_status", every)
-
-
-def _latest_standing(months: DataFrame) -> DataFrame:
-    counted = with_history_features(months).selectExpr(
-        "*", "count(*) OVER (PARTITION BY loan_id) AS n_months"
-    )
-    return latest_months(counted).select(
-        *KEY, *_STANDING, "n_months", "n_delinq_last_12m", "ever_delinquent"
+    thin = thinned(records.select("loan_id", *_STANDING), KEY, least="record_id")
+    # As JSON a record passes through pandas without its null integers turning into floats.
+    packed = thin.select("loan_id", F.to_json(F.struct(*_STANDING)).alias("record"))
+    changed = packed.groupBy("loan_id").applyInPandasWithState(
+        _advance,
+        outputStructType="loan_id string, status string",
+        stateStructType="loan string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    statuses = changed.withColumn("status", F.from_json("status", ddl(_STATUS)))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is computed even if the table has it, since that is what advances the state.
+        loan_status_table(output).add(materialize(batch), batch_id)
+
+    return start(statuses.select("loan_id", "status.*"), on_batch, output, "loan_status", every)
+
+
+def _counts_table(output: OutputFolder) -> StreamTable:
+    path = output.table_path("rule_counts")
+    return StreamTable(output.spark, path, ["reporting_month", "rule_id"], total)
+
+
+def _advance(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+    """Fold a loan's new records into its months, each of which is an id and a delinquency flag."""
+    months, standing = json.loads(state.get[0]) if state.exists else ({}, {"reporting_month": ""})
+    for record in (json.loads(text) for frame in arrivals for text in frame["record"]):
+        month, record_id = record["reporting_month"], record["record_id"]
+        if month not in months or record_id < months[month][0]:
+            months[month] = record_id, record.get("current_status") in DELINQUENT_STATES
+            if month >= standing["reporting_month"]:
+                standing = record
+    state.update((json.dumps([months, standing]),))
+    before = [months[month][1] for month in sorted(months)[:-1]]
+    history = {
+        "n_months": len(months),
+        "n_delinq_last_12m": sum(before[-12:]),
+        "ever_delinquent": int(any(before)),
+    }
+    yield pd.DataFrame({"loan_id": key, "status": [json.dumps(standing | history)]})

@@ -1,16 +1,16 @@
-"""Starting a stream, dropping its repeats, and adding its batches to stored totals exactly once."""
+"""Starting a stream, and dropping its repeats without a hot key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelrisk.runtime import materialize
+from panelrisk.runtime import SESSION_SETTINGS
 from panelrisk.sources.outputs import OutputFolder
-from panelrisk.sources.partitioned import PartitionedTable
 
-BATCH = "last_batch"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def start(
@@ -23,42 +23,39 @@ def start(
     """Start or resume the stream `name`, whose offsets and state lie beside its tables.
 
     It looks for new files at the interval `every`, such as "5 minutes". Without one it takes what
-    has arrived and ends.
+    has arrived and ends. State grows with the book, so it goes to RocksDB rather than the heap,
+    unless the session names a store of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output.path}/streams/{name}").start()
-
-
-def once_each(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first arrival of each key, however late its copies come.
-
-    Spark does not combine a stream's duplicates before it shuffles them. Thinning them per input
-    split first keeps a row that is sent millions of times from landing on one task.
+    writer = writer.option("checkpointLocation", f"{output.path}/streams/{name}")
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE, None):
+        return writer.start()
+    settings.set(_STATE_STORE, SESSION_SETTINGS[_STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE)
+
+
+def thinned(stream: DataFrame, keys: list[str], least: str | None = None) -> DataFrame:
+    """Of each key, one row in every few thousand that a task reads: that with the `least` value.
+
+    Spark does not combine a stream's rows before it shuffles them to their state. This keeps a row
+    that is sent millions of times from landing on one task, and needs no state of its own.
     """
-    by_split = stream.withColumn("_split", F.spark_partition_id())
-    return by_split.dropDuplicates([*keys, "_split"]).drop("_split").dropDuplicates(keys)
 
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by(least) if least else batch
+            places = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
 
-def accumulate(
-    table: PartitionedTable, increments: DataFrame, keys: list[str], batch_id: int
-) -> DataFrame:
-    """Add a batch's counts to the stored ones, and raise the stored flags that it raises.
+    return stream.mapInArrow(thin, stream.schema)
 
-    `increments` has one row per key; it is returned as computed. Each stored row remembers the
-    last batch that it includes, so a batch that comes again is ignored.
-    """
-    increments = materialize(increments)
-    totals = increments.withColumn(BATCH, F.expr(f"{batch_id}L"))
-    if table.exists:
-        stored = table.touched_by(increments)
-        if not stored.where(f"{BATCH} >= {batch_id}").isEmpty():
-            return increments
-        sums = [
-            F.expr(f"{'bool_or' if kind == 'boolean' else 'sum'}({name}) AS {name}")
-            for name, kind in increments.dtypes
-            if name not in keys
-        ]
-        totals = stored.unionByName(totals).groupBy(keys).agg(*sums, F.max(BATCH).alias(BATCH))
-    table.replace_partitions(totals)
-    return increments
+
+def once_each(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first arrival of each key, however late its copies come."""
+    return thinned(stream, keys).dropDuplicates(keys)

@@ -9,13 +9,14 @@ from panelrisk.operators.records import first_rows, records_of
 from panelrisk.operators.skew import NO_HOT_LOANS, hot_loans
 from panelrisk.runtime import concurrently, materialize
 from panelrisk.sources.outputs import OutputFolder
-from panelrisk.sources.partitioned import PartitionedTable
-from panelrisk.streaming.sinks import accumulate, once_each, start
+from panelrisk.streaming.sinks import once_each, start
+from panelrisk.streaming.tables import StreamTable, total
 
 
-def reconciliation_table(output: OutputFolder) -> PartitionedTable:
+def reconciliation_table(output: OutputFolder) -> StreamTable:
     """The one row per loan-month that `reconcile_updates` keeps."""
-    return output.partitioned_table("update_reconciliation", "reporting_month")
+    path = output.table_path("update_reconciliation")
+    return StreamTable(output.spark, path, ["reporting_month", "loan_id"], total)
 
 
 def reconcile_updates(
@@ -38,8 +39,7 @@ def reconcile_updates(
             lambda: SecondSource.prepare(batch, loans), lambda: records_of(panel, keys, hot)
         )
         compared = source.reconcile(first_rows(records, hot), NO_HOT_LOANS)
-        table = reconciliation_table(output)
-        accumulate(table, compared.drop("max_balance_rel_diff"), KEY, batch_id)
+        reconciliation_table(output).add(compared.drop("max_balance_rel_diff"), batch_id)
 
     distinct = once_each(updates, updates.columns)
     return start(distinct, on_batch, output, "update_reconciliation", every)

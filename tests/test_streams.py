@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelrisk.plans.streams import queries
+from panelrisk.runtime import small_table
 from panelrisk.sources.inputs import InputFolder
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.streaming import notes, panel, sinks, updates
+from panelrisk.streaming.tables import StreamTable, latest, total
 from tests.books import rows_of
 from tests.compare import assert_same_rows, defined
 
@@ -45,7 +47,8 @@ def test_deliveries_in_any_order_with_a_stop_give_the_batch_answer(
     deliveries = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3)
 
     for number, delivery in enumerate(deliveries):
-        pq.write_table(rows.take(delivery), inbox / f"delivery-{number}.parquet")
+        by_month = ["reporting_month"] if module is panel else None
+        pq.write_to_dataset(rows.take(delivery), inbox, by_month)
         if number == 1:
             with monkeypatch.context() as patch:
                 patch.setattr(module, "start", start_and_stop_before_the_commit)
@@ -72,5 +75,45 @@ def test_a_running_stream_picks_up_files_in_a_folder_that_began_empty(spark, sma
         running.processAllAvailable()
     finally:
         running.stop()
-    counts = panel.rule_counts_table(output).read()
+    counts = panel.rule_counts(output)
     assert_same_rows(counts, defined("stream_rule_monitor", small_book))
+
+
+def test_a_small_batch_touches_only_its_own_loans(spark, small_book, tmp_path):
+    inbox, output = tmp_path / "loan_months.parquet", OutputFolder(spark, tmp_path / "out")
+    inbox.mkdir()
+    rows, stored = pq.read_table(Path(small_book, inbox.name)), Path(output.path, "tables")
+
+    def deliver(name: str, delivery) -> dict:
+        pq.write_table(delivery, inbox / name)
+        running = panel.track_loans(InputFolder(spark, tmp_path).stream("loan_months"), output)
+        running.awaitTermination()
+        return running.lastProgress
+
+    deliver("most.parquet", rows[5:])
+    before = {file: file.stat().st_mtime_ns for file in stored.rglob("*.parquet")}
+    progress, n_loans = deliver("few.parquet", rows[:5]), len(rows[:5]["loan_id"].unique())
+    (state,) = progress["stateOperators"]
+    assert progress["numInputRows"] == 5 and state["numRowsUpdated"] == n_loans
+    assert state["customMetrics"]["rocksdbGetCount"] <= 3 * n_loans
+    assert all(file.stat().st_mtime_ns == time for file, time in before.items())
+    written = set(stored.rglob("*.parquet")) - set(before)
+    assert sum(pq.read_metadata(file).num_rows for file in written) == n_loans
+    statuses = panel.loan_status_table(output).read()
+    assert_same_rows(statuses, defined("stream_loan_status", small_book))
+
+
+@pytest.mark.parametrize("merge, expected", [(latest, [8, 7]), (total, [20, 16])])
+def test_a_stream_table_compacts_and_ignores_repeated_batches(spark, tmp_path, merge, expected):
+    for batch_id in [*range(9), 8, 3]:
+        rows = small_table(spark, [(batch_id % 2, batch_id)], "key int, value long")
+        StreamTable(spark, str(tmp_path), ["key"], merge).add(rows, batch_id)
+    stored = StreamTable(spark, str(tmp_path), ["key"], merge).read()
+    assert sorted(stored.collect()) == list(enumerate(expected))
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 2
+
+
+def test_thinning_leaves_few_copies_of_a_flooding_row_and_keeps_the_earliest(spark):
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("-id AS record_id", "IF(id = 7, 'a', NULL) AS k")
+    thin = sinks.thinned(rows, ["k"], least="record_id").collect()
+    assert len(thin) < 10 and {(-7, "a"), (-49_999, None)} <= set(thin)
