@@ -1,5 +1,7 @@
 """Queries that load deliveries and reduce the raw panel."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,24 +21,23 @@ def tape_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = No
     Returns the loaded table. Lines that it already holds are not loaded again.
     """
     output = OutputFolder(spark, output_dir)
-    lines = materialize(_classified(LoanBook(spark, input_dir)))
+    lines = materialize(classified_lines(LoanBook(spark, input_dir)))
     loaded = output.partitioned_table("tape_records", "reporting_month")
-    quarantine = output.partitioned_table("tape_quarantine", "reason")
     concurrently(
         lambda: tapes.load_lines(loaded, tapes.accepted(lines)),
-        lambda: tapes.load_lines(quarantine, tapes.rejected(lines)),
+        lambda: quarantine(lines, output),
     )
     return loaded.read()
 
 
 def tape_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every line of every tape: skipped, accepted, superseded, or rejected and why."""
-    return tapes.load_report(_classified(LoanBook(spark, input_dir)))
+    return tapes.load_report(classified_lines(LoanBook(spark, input_dir)))
 
 
 def tape_rejections(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tape lines that cannot be loaded, with the reason, to send back to the servicer."""
-    return tapes.rejected(_classified(LoanBook(spark, input_dir)))
+    return tapes.rejected(classified_lines(LoanBook(spark, input_dir)))
 
 
 def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
             panel.create(rows.withColumn("source_file", F.expr("string(NULL)")))
 
     def read_delivery() -> DataFrame:
-        return materialize(tapes.last_lines(tapes.accepted(_classified(book))))
+        return materialize(tapes.last_lines(tapes.accepted(classified_lines(book))))
 
     _, changes = concurrently(store_start, read_delivery)
     tapes.merge_delivery(panel, changes)
@@ -69,7 +70,7 @@ def panel_first_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the first record that arrived for each loan-month, and export them all as CSV."""
-    rows = LoanBook(spark, input_dir).first_rows()
+    rows = materialize(LoanBook(spark, input_dir).first_rows())
     OutputFolder(spark, output_dir).write_report("panel_first_rows", rows.drop("n_copies"))
     return rows.select(*KEY, "record_id", "n_copies", *_STANDING, "document_status")
 
@@ -85,8 +86,14 @@ def latest_loan_records(spark: SparkSession, input_dir: str) -> DataFrame:
 def pack_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fingerprint every delivered tape and document, and write the digests as `manifest.json`."""
     book = LoanBook(spark, input_dir)
-    of_tapes = manifest.fingerprint_lines(book.table("tape_lines"))
-    of_documents = manifest.fingerprint_documents(book.table("pack_documents"))
+
+    def fingerprint(name: str, from_table: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if folder := book.inputs.delivered_files(name):
+            return manifest.fingerprint_folder(spark, folder)
+        return from_table(book.table(name))
+
+    of_tapes = fingerprint("tape_lines", manifest.fingerprint_lines)
+    of_documents = fingerprint("pack_documents", manifest.fingerprint_documents)
     fingerprints = materialize(of_tapes.unionByName(of_documents))
     manifest.write_manifest(fingerprints, OutputFolder(spark, output_dir).path)
     return fingerprints
@@ -97,5 +104,11 @@ def glossary_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.glossary(LoanBook(spark, input_dir).table("pack_documents"))
 
 
-def _classified(book: LoanBook) -> DataFrame:
+def quarantine(lines: DataFrame, output: OutputFolder) -> None:
+    """Keep the rejected ones of the classified `lines`, each once, with its text and reason."""
+    tapes.load_lines(output.partitioned_table("tape_quarantine", "reason"), tapes.rejected(lines))
+
+
+def classified_lines(book: LoanBook) -> DataFrame:
+    """Every delivered line, with its typed values and its outcome."""
     return tapes.classify_lines(spread(book.table("tape_lines")))

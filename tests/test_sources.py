@@ -7,10 +7,12 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from panelrisk.plans.book import LoanBook
 from panelrisk.plans.ingest import queries as ingest
+from panelrisk.plans.ingest.job import SCORE_TABLE, delivery_scoring_job
 from panelrisk.runtime import small_table
 from panelrisk.settings import Settings
 from panelrisk.sources import documents, manifest, tapes
@@ -18,7 +20,7 @@ from panelrisk.sources.inputs import InputFolder, SchemaError, number_records, r
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.partitioned import PartitionedTable
 from panelrisk.sources.schemas import PANEL, TABLES
-from tests.books import configured, record, rows_of, table
+from tests.books import configured, copy_book, record, rows_of, table
 from tests.compare import assert_same_rows, defined
 
 LINES = "file_name string, line_no long, line_text string"
@@ -208,6 +210,54 @@ def test_the_manifest_matches_the_delivered_files_and_omits_itself(spark, tmp_pa
     assert_same_rows(on_disk, found.where("file_name LIKE '%.csv'"))
 
 
+def test_the_manifest_digests_the_very_bytes_that_were_delivered(spark, tmp_path):
+    # These tapes are made up, and some are not valid text on purpose.
+    contents = {
+        "tapes/lf.csv": b"a,b\n1,2\n",
+        "tapes/crlf.csv": b"a,b\r\n1,2\r\n",
+        "tapes/unterminated.csv": b"a,b\n1,2",
+        "tapes/marked.csv": b"\xef\xbb\xbfa,b\n1,2\n",
+        "tapes/latin.csv": b"caf\xe9\n",
+        "tapes/empty.csv": b"",
+        "tapes/packed.csv.gz": random.Random(0).randbytes(9_000_000),
+        "documents/latin.md": b"\xff\xfe",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    assert sorted(ingest.pack_manifest(spark, tmp_path).collect()) == sorted(
+        (Path(name).name, len(content), hashlib.sha256(content).hexdigest())
+        for name, content in contents.items()
+    )
+
+
+def test_a_delivery_is_scored_as_if_merged_and_a_rerun_changes_nothing(spark, small_book, tmp_path):
+    def key(row: dict) -> tuple:
+        return row["loan_id"], row["reporting_month"]
+
+    lines = defined("tape_ingest", small_book).sort_by([(c, "ascending") for c in tapes.LINE])
+    delivered = [row | {"record_id": -n} for n, row in enumerate(lines.to_pylist(), 1)]
+    last, stored = {key(row): row for row in delivered}, rows_of(small_book, "loan_months")
+    panel = [row for row in stored if key(row) not in last] + delivered
+    merged, known = copy_book(small_book, tmp_path, loan_months=panel), set(map(key, stored))
+    trust = {row["record_id"]: row for row in defined("record_trust_scores", merged).to_pylist()}
+    risks = {key(row): row for row in defined("stored_model_scores", merged).to_pylist()}
+    expected = [
+        trust[row["record_id"]]
+        | risks[own]
+        | {"source_file": row["file_name"], "change_type": ("INSERTED", "UPDATED")[own in known]}
+        for own, row in last.items()
+    ]
+    assert len(last) < len(delivered) and set() < known & set(last) < set(last)
+
+    output = OutputFolder(spark, tmp_path / "out")
+    for _ in range(2):
+        found = delivery_scoring_job(spark, small_book, output.path).toArrow()
+    assert_same_rows(found, pa.Table.from_pylist(expected, found.schema))
+    assert_same_rows(output.read_table(SCORE_TABLE).select(found.column_names), found)
+    assert_same_rows(output.read_table("tape_quarantine"), defined("tape_rejections", small_book))
+
+
 def test_the_last_well_formed_definition_of_a_field_wins(spark):
     text = "| a | first |\n|---|---|\n | b | indented |\n| C | upper |\n| d | open\n|a|  last  |x|"
     pack = table(spark, "pack_documents", [{"file_name": documents.GLOSSARY, "file_text": text}])
