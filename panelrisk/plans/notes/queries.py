@@ -22,7 +22,7 @@ def evidence_bundles(
 ) -> DataFrame:
     """Gather and store the facts that a note may cite, for every record routed to a person."""
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
-    routed = anomaly.route(fuse_logged(book), book.settings.routing)
+    routed = anomaly.route(fuse_logged(book, output=output), book.settings.routing)
     flagged = routed.where("recommended_action != 'AUTO_ACCEPT'").select(ANOMALY_FACTS)
     rows = attach_by_loan(book.features(book.logged_months, output), flagged, "inner")
     bundles = with_evidence(rows, risk_model(book, DEFAULT_12M, output)).select("bundle")

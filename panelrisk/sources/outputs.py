@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelrisk.runtime import map_concurrently, scratch_folder
+from panelrisk.runtime import map_concurrently, scratch_folder, small_table
 from panelrisk.sources import files
 from panelrisk.sources.partitioned import PartitionedTable
 
+_LOGGED_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -94,8 +95,18 @@ class OutputFolder:
 
     def append_log(self, name: str, entries: DataFrame, batch: str | int) -> None:
         """Add a batch of entries to the log `name`. Repeating a batch does not double it."""
-        entries.write.json(f"{self.path}/logs/{name}/batch={batch}", mode="overwrite")
-
-    def read_log(self, name: str) -> DataFrame:
-        """All entries of the log `name`, each with its `batch`."""
-        return self.spark.read.json(f"{self.path}/logs/{name}")
+        path = f"{self.path}/logs/{name}/batch={batch}"
+        entries.write.json(path, mode="overwrite", timestampFormat=_LOGGED_TIME)
+
+    def read_log(self, name: str, schema: str | None = None) -> DataFrame:
+        """All entries of the log `name`, with their `batch`; or with just the columns `schema`.
+
+        Given a schema, a log that does not exist yet is empty. Later entries do not show up.
+        """
+        path = f"{self.path}/logs/{name}"
+        if schema is None:
+            return self.spark.read.json(path)
+        nothing = small_table(self.spark, [], schema)
+        if not files.exists(self.spark, path):
+            return nothing
+        return self.spark.read.json(path, schema).select(nothing.columns)

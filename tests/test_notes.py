@@ -3,15 +3,18 @@
 import io
 import json
 import urllib.error
+import uuid
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from panelrisk.operators import grounding, notes
-from panelrisk.operators.drafting import API_KEY_VARIABLE, ChatEndpoint
-from panelrisk.plans.notes import job, queries
+from panelrisk.operators.drafting import API_KEY_VARIABLE, ChatEndpoint, CutDraft
+from panelrisk.plans.notes import job, queries, reviews
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.schemas import BUNDLE, struct
-from tests.books import rows_of, table
+from tests.books import copy_book, rows_of, table, write_book
 from tests.compare import defined
 
 FACTS = {
@@ -153,3 +156,73 @@ def test_the_endpoint_retries_overload_but_not_refusal(monkeypatch, status, n_re
     assert len(requests) == n_requests
     assert requests[0].get_header("Authorization") == "Bearer made-up-key"
     assert [m["content"] for m in json.loads(requests[0].data)["messages"]] == ["rules", "facts"]
+
+
+def test_a_draft_that_was_cut_short_is_not_taken_for_whole():
+    def answer(request, timeout):
+        assert json.loads(request.data)["max_tokens"] == 2
+        choice = {"message": {"content": "A"}, "finish_reason": "length"}
+        return io.StringIO(json.dumps({"choices": [choice]}))
+
+    endpoint = ChatEndpoint("https://example.invalid", "m", open_url=answer, max_tokens=2)
+    with pytest.raises(CutDraft, match="length"):
+        endpoint("rules", "facts")
+
+
+def test_failed_drafts_are_logged_and_a_rerun_asks_only_for_them(spark, small_book, tmp_path):
+    class Unreliable:
+        model = "stand-in"
+
+        def __init__(self, requests: Path, fails: bool):
+            self.requests, self.fails = requests, fails
+            requests.mkdir()
+
+        def __call__(self, system_text, prompt):
+            (self.requests / f"{uuid.uuid4().hex}.{TaskContext.get().partitionId()}").touch()
+            if self.fails and len(prompt) % 3:
+                raise CutDraft("cut") if len(prompt) % 3 == 1 else OSError("down")
+            return "Nothing to add."
+
+    book, output = copy_book(small_book, tmp_path), OutputFolder(spark, tmp_path / "out")
+    (tmp_path / "settings.json").write_text('{"drafting": {"n_tasks": 3, "notes_per_task": 12}}')
+    note_ids = sorted({note["note_id"] for note in rows_of(book, "reviewer_notes")})
+    drafter = Unreliable(tmp_path / "first", fails=True)
+    first = job.drafted_notes(spark, book, output.path, drafter=drafter).toPandas()
+    failed = first[first.failure.notna()]
+    assert set(failed.failure) == {"CutDraft: cut", "OSError: down"} and len(failed) < len(first)
+    assert set(failed.decision) == {"REJECT"}
+    assert {file.suffix for file in drafter.requests.iterdir()} == {".0", ".1", ".2"}
+    for log in (job.AUDIT_LOG, job.DECISION_LOG):
+        entries = output.read_log(log).toPandas()
+        assert sorted(entries.note_id) == note_ids and entries.batch.nunique() > 1
+
+    drafter = Unreliable(tmp_path / "second", fails=False)
+    second = job.drafted_notes(spark, book, output.path, drafter=drafter).toPandas()
+    assert len(list(drafter.requests.iterdir())) == len(failed)
+    assert sorted(second.note_id) == note_ids and second.grounded.all()
+
+
+def test_the_last_human_decision_stands_and_the_log_only_grows(spark, tmp_path):
+    texts = ["Trust 0.85.", "Trust 0.11.", "Trust 0.85."]
+    written = [{"note_id": n, "bundle": FACTS, "note_text": text} for n, text in enumerate(texts)]
+    book, output = write_book(spark, tmp_path, reviewer_notes=written * 2), tmp_path / "out"
+
+    def hand_in(name: str, *lines: str) -> list:
+        (tmp_path / name).write_text("\n".join(["note_id,decided_at,decision,reason", *lines]))
+        path = str(tmp_path / name)
+        return sorted(reviews.log_review_decisions(spark, book, output, decisions=path).collect())
+
+    later = '0,2025-01-02T00:00:00.000001Z,CORRECT,"wrong ""month"", fixed"'
+    hand_in("first.csv", later)
+    before = {file: file.read_bytes() for file in output.rglob("*.json")}
+    earlier = "0,2025-01-01T00:00:00Z,ACCEPT,fine"
+    assert hand_in("all.csv", later, earlier, earlier, "1,2025-01-01T00:00:00Z,REJECT,") == [
+        (0, "ACCEPT", 2, "CORRECT", 'wrong "month", fixed', True),
+        (1, "REJECT", 1, "REJECT", None, False),
+        (2, "ACCEPT", 0, "ACCEPT", None, False),
+    ]
+    for number, wrong in enumerate(["2,2025-01-01,MAYBE,", "9,2025-01-01,ACCEPT,", "2,,ACCEPT,"]):
+        with pytest.raises(ValueError, match="cannot be logged"):
+            hand_in(f"wrong-{number}.csv", wrong)
+    assert all(file.read_bytes() == content for file, content in before.items())
+    assert OutputFolder(spark, output).read_log(reviews.REVIEW_LOG).count() == 3 + 3
