@@ -5,13 +5,17 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelrisk import cli, runtime
 from panelrisk.domain import DEFAULT_12M, KEY, TARGETS
 from panelrisk.operators.features import FEATURES
 from panelrisk.plans import definitions
+from panelrisk.plans.anomaly.queries import review_routing
+from panelrisk.plans.explanation.queries import conformal_trust_scaled
 from panelrisk.plans.portfolio.full_run import STAGES, StageFailed, full_run, full_run_with_restart
+from panelrisk.plans.portfolio.intervals import BOUNDS_TABLE, champion_interval_job
 from panelrisk.plans.portfolio.job import ScoringModels, portfolio_scoring_job
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.sources.schemas import SCORED_PORTFOLIO, TABLES, ddl
@@ -19,7 +23,13 @@ from tests import brute_force
 from tests.books import copy_book, rows_of
 from tests.compare import assert_same_rows, defined
 
-FEW_TREES = '{"training": {"risk_trees": 2, "exception_trees": 2, "permutation_trees": 1}}'
+FEW_TREES = '{"training": {"max_risk_trees": 2, "max_exception_trees": 2, "max_forest_trees": 8}}'
+
+
+def report(output: OutputFolder, name: str) -> pd.DataFrame:
+    """A report, as another tool would read it."""
+    parts = sorted(Path(output.path, "reports", name).glob("*.csv"))
+    return pd.concat([rows for rows in map(pd.read_csv, parts) if len(rows)], ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +50,7 @@ class TestFullRun:
         assert list(progress.times_started) == [1, 1, 1, 2, 1, 1, 1, 1]
         assert list(progress.n_rows) == [output.read_result(stage).count() for stage in STAGES]
         assert [output.read_log(log).count() for log in ("note_audit", "note_decisions")] == [8, 8]
+        assert len(list(Path(output.model_path("anomaly_detector")).glob("version-*"))) == 2
 
     def test_a_finished_run_is_left_untouched(self, spark, medium_book, output):
         def files():
@@ -111,6 +122,82 @@ class TestFullRun:
         held_out = scores.merge(splits[splits.split == "val"]).merge(labels.dropna())
         assert brute_force.auc(held_out.exception_required, held_out.anomaly_score) > 0.9
 
+        (figures,) = report(output, "anomaly_metrics").itertuples()
+        signals = held_out.exception_required_prob, held_out.anomaly_score
+        aucs = [brute_force.auc(held_out.exception_required, signal) for signal in signals]
+        assert [figures.exception_auc, figures.fused_auc] == pytest.approx(aucs)
+        assert figures.n == len(held_out)
+        worst = scores.merge(splits[splits.split == "val"]).groupby("loan_id").anomaly_score.max()
+        queue = report(output, "review_queue")
+        assert list(queue.loan_id) == list(worst.nlargest(24).index)
+        assert list(queue.recommended_action == "ESCALATE") == list(queue.anomaly_score > 0.7)
+        assert queue.reasons.str.endswith("MODEL").all() and "current_balance" in queue
+
+    def test_the_backtest_reports_its_bands_and_its_rival(self, medium_book, output):
+        bands = defined("credit_band_backtest", medium_book).to_pandas().query("month_ahead == 12")
+        found = report(output, "incidence_by_credit_band").sort_values("credit_score_band")
+        expected = bands.sort_values("credit_score_band")[found.columns]
+        assert list(found.credit_score_band) == list(expected.credit_score_band)
+        assert found.iloc[:, 1:].to_numpy() == pytest.approx(expected.iloc[:, 1:].to_numpy())
+
+        splits = defined("loan_time_split", medium_book).to_pandas().query("split == 'val'")
+        moves = defined("first_rows", medium_book).to_pandas().merge(splits)
+        matrix = defined("transition_matrix", medium_book).to_pandas()
+        names = {"from_state": "current_status", "to_state": "next_state"}
+        chances = moves.merge(matrix.rename(columns=names)).probability.clip(lower=1e-6)
+        rivals = report(output, "transition_model_comparison").set_index("model")
+        assert dict(rivals.n) == {"saved": len(chances), "matrix": len(chances)}
+        assert rivals.log_loss["matrix"] == pytest.approx(-np.log(chances).mean())
+
+    def test_the_explanations_are_reported(self, medium_book, output):
+        parts = output.read_result("explainability_job").toPandas().query("position == 1")
+        local = report(output, "local_explanations")
+        assert len(local) == len(parts)
+        for row in local.merge(parts, on=KEY).itertuples():
+            assert row.top_drivers.startswith(row.feature)
+
+        weights = report(output, "prepayment_weights").weight
+        saved = pd.DataFrame(rows_of(medium_book, "model_weights"))
+        saved = saved.query("model_name == 'prepay_12m' and feature != 'intercept'").weight
+        assert weights.abs().is_monotonic_decreasing
+        assert sorted(weights) == pytest.approx(sorted(saved))
+
+        folds = defined("target_folds", medium_book).to_pandas().query("target == 'default_12m'")
+        rows = folds.merge(defined("stored_model_scores", medium_book).to_pandas())
+        rows = rows.merge(output.read_table("feature_matrix")[[*KEY, "trust_score"]].toPandas())
+        scaled = (rows.label - rows.prob_default_12m).abs() / (1 + 0.6 * (1 - rows.trust_score))
+        q = np.quantile(scaled[rows.fold == "calibrate"], 0.9)
+        trusted = scaled[(rows.fold == "holdout") & (rows.trust_score > 0.8)]
+        high = report(output, "interval_coverage").set_index("trust_band").loc["HIGH"]
+        assert [high.q, high.coverage] == pytest.approx([q, (trusted <= q + 1e-9).mean()])
+
+    def test_the_feature_names_and_the_leakage_test_are_recorded(self, output):
+        assert output.read_parameters("feature_names") == list(FEATURES)
+        runs = report(output, "label_permutation_test")
+        assert len(runs) == 3 and 0.35 < runs.mean_auc[0] < 0.65
+
+    def test_champion_intervals_agree_with_scoring(self, spark, medium_book, output, tmp_path):
+        own = OutputFolder(spark, shutil.copytree(output.path, tmp_path / "run"))
+        rows = champion_interval_job(spark, medium_book, own.path).toPandas()
+        folds = defined("target_folds", medium_book).to_pandas()
+        folds = folds.query("target == 'default_12m' and fold != 'train'")
+        latest = output.read_result("portfolio_scoring_job").toPandas()
+        assert len(rows.merge(folds)) == len(folds) == len(rows) - len(latest)
+        portfolio = rows[rows.fold == "portfolio"].merge(latest)
+        assert list(portfolio.probability) == list(portfolio.prob_default_12m)
+        assert list(rows.q.unique()) == pytest.approx([ScoringModels.load(output).margin.q])
+        assert_same_rows(own.read_table(BOUNDS_TABLE), output.read_table(BOUNDS_TABLE))
+
+        half_width = rows.q * (1 + 0.6 * (1 - rows.trust_score))
+        assert np.allclose(rows.lower_bound, (rows.probability - half_width).clip(0, 1))
+        assert np.allclose(rows.upper_bound, (rows.probability + half_width).clip(0, 1))
+        fitting, holdout = rows[rows.fold == "calibrate"], rows[rows.fold == "holdout"]
+        assert fitting.probability.mean() == pytest.approx(fitting.label.mean(), abs=0.005)
+        covered = holdout.label.between(holdout.lower_bound - 1e-9, holdout.upper_bound + 1e-9)
+        by_band = report(own, "champion_interval_coverage").set_index("trust_band").coverage
+        assert covered.mean() > 0.85
+        assert by_band["HIGH"] == pytest.approx(covered[holdout.trust_score > 0.8].mean())
+
     def test_the_portfolio_has_one_complete_row_per_loan(self, medium_book, output):
         scored = output.read_result("portfolio_scoring_job")
         assert_same_rows(output.read_report("scored_portfolio", ddl(SCORED_PORTFOLIO)), scored)
@@ -152,6 +239,17 @@ def test_scoring_trains_what_is_missing_even_without_a_default_to_learn_from(
     assert len(scored) == defined("latest_loan_records", book).num_rows
     assert not scored.isna().any(axis=None)
     assert (scored.prob_default_12m < 0.01).all() and (scored.confidence == 0).all()
+    assert champion_interval_job(spark, book).isEmpty()
+
+
+def test_routing_counts_and_the_logged_margin_are_written(spark, medium_book, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    routed = review_routing(spark, medium_book, tmp_path).toPandas()
+    counts = report(output, "routing_counts").set_index("recommended_action").n_records
+    assert dict(counts) == dict(routed.recommended_action.value_counts())
+    band = conformal_trust_scaled(spark, medium_book, tmp_path).first()
+    saved = output.read_parameters("logged_interval")
+    assert saved == {"q": band.q, "n_calibrate": band.n_calibrate, "widening": 0.6}
 
 
 def test_a_book_without_saved_models_or_scores_runs_on_its_own(spark, small_book, tmp_path):
