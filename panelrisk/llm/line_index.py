@@ -48,7 +48,8 @@ class LineIndex:
                 self.batches[batch] = self._write_run(fresh)
             self.levels[0].append(self.batches[batch])
             self._save()
-        return self.spark.read.parquet(self._path(self.batches[batch]))
+        reader = self.spark.read.schema(lines.select("line_hash", "doc_id").schema)
+        return reader.parquet(self._path(self.batches[batch]))
 
     def _compact(self) -> None:
         for level, runs in enumerate(self.levels):
