@@ -4,6 +4,7 @@ Each function scans its input a fixed number of times, however many columns ther
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,11 +19,14 @@ from panelrisk.functions.literals import texts
 from panelrisk.functions.numeric import percent, without_noise
 from panelrisk.operators.quantiles import quantile
 from panelrisk.operators.ranking import running_totals, top_k
+from panelrisk.runtime import concurrently, materialize
 
 PERCENTILES = (1, 25, 50, 75, 99)
 QUANTILE_SKETCH_SIZE = 2000  # an approximate quantile is off by about 0.1% of the rows at most
 DISTINCT_SKETCH_BITS = 14  # an approximate distinct count has a standard error under 1%
 
+_RUNNING_AMOUNTS = {"n": "IF(value IS NULL, 0, count)", "mass": "coalesce(value * count, 0D)"}
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the numeric columns, in table order."""
@@ -35,27 +39,55 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], kind: str
     return rows.unpivot(list(keep), values, "column_name", "value")
 
 
+@dataclass(frozen=True)
+class ValueCounts:
+    """The `count` of each `value` of each `column_name` per `group`, nulls included.
+
+    Those of the `numbers` are ranked, with running totals. A kind that no column has is None.
+    """
+
+    group: str
+    numbers: DataFrame | None
+    others: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: str, stored: bool = False) -> "ValueCounts":
+        """Count every column other than `group`. Counts that are `stored` are cheap to reuse."""
+        numbers = [name for name in numeric_columns(rows) if name != group]
+        others = [name for name in rows.columns if name not in (group, *numbers)]
+        keys = [group, "column_name"]
+
+        def counts(columns: list[str], kind: str) -> DataFrame | None:
+            if not columns:
+                return None
+            counted = melt(rows, [group], columns, kind).groupBy(*keys, "value").count()
+            if kind == "double":
+                counted = running_totals(counted, ["value"], _RUNNING_AMOUNTS, keys)
+            return materialize(counted) if stored else counted
+
+        both = concurrently(lambda: counts(numbers, "double"), lambda: counts(others, "string"))
+        return cls(group, *both)
+
+
 def profile(rows: DataFrame, group: str) -> DataFrame:
     """Exact nulls, distinct values, quantiles and moments of every other column, per `group`."""
-    numbers = [name for name in numeric_columns(rows) if name != group]
-    others = [name for name in rows.columns if name not in (group, *numbers)]
-    keys = [group, "column_name"]
+    return profile_of_counts(ValueCounts.of(rows, group))
+
+
+def profile_of_counts(counts: ValueCounts) -> DataFrame:
+    """`profile`, from values that are already counted."""
+    keys = [counts.group, "column_name"]
     common = [
         F.expr("sum(count) AS n"),
         percent("sum(IF(value IS NULL, count, 0))", "sum(count)").alias("missing_pct"),
         F.expr("count(value) AS n_unique"),
     ]
 
-    def counts(columns: list[str], kind: str) -> DataFrame:
-        return melt(rows, [group], columns, kind).groupBy(*keys, "value").count()
-
     parts = []
-    if numbers:
-        amounts = {"n": "IF(value IS NULL, 0, count)", "mass": "coalesce(value * count, 0D)"}
-        ranked = running_totals(counts(numbers, "double"), ["value"], amounts, keys)
+    if counts.numbers is not None:
         squares = "sum(count * pow(value - try_divide(mass_total, n_total), 2))"
         parts.append(
-            ranked.groupBy(keys).agg(
+            counts.numbers.groupBy(keys).agg(
                 F.lit(True).alias("is_numeric"),
                 *common,
                 F.expr("min(value) AS min_value"),
@@ -66,8 +98,8 @@ def profile(rows: DataFrame, group: str) -> DataFrame:
                 percent("sum(IF(value < 0, count, 0))", "sum(count)").alias("pct_negative"),
             )
         )
-    if others:
-        by_column = counts(others, "string").groupBy(keys)
+    if counts.others is not None:
+        by_column = counts.others.groupBy(keys)
         parts.append(by_column.agg(F.lit(False).alias("is_numeric"), *common))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 

@@ -9,6 +9,8 @@ from panelrisk.operators.splits import period
 from panelrisk.plans.book import LoanBook
 from panelrisk.sources.schemas import PANEL
 
+MISSINGNESS_SEGMENTS = ["servicer_name", "source_system"]
+
 # The columns that are watched for drift.
 NUMERIC_DRIFT_FEATURES = (
     "interest_rate",
@@ -33,7 +35,7 @@ DRIFT_FEATURES = (
 
 def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """An exact profile of every column, for the labelled and the unlabelled period."""
-    return profiling.profile(_by_period(LoanBook(spark, input_dir)), "period")
+    return profiling.profile(by_period(LoanBook(spark, input_dir)), "period")
 
 
 def column_profile_approx(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,13 +46,13 @@ def column_profile_approx(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def column_top_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five commonest values of every text column in each period."""
-    return profiling.top_values(_by_period(LoanBook(spark, input_dir)), "period")
+    return profiling.top_values(by_period(LoanBook(spark, input_dir)), "period")
 
 
 def missingness_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether missing values cluster in certain servicers or source systems."""
     panel = LoanBook(spark, input_dir).panel
-    return profiling.missingness(panel, ["servicer_name", "source_system"], list(PANEL))
+    return profiling.missingness(panel, MISSINGNESS_SEGMENTS, list(PANEL))
 
 
 def top_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def panel_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size, range of months, status mix, label rates and exception mix of each period."""
     labels = [target.label for target in TARGETS]
     fields = ["current_status", *labels, "exception_required", "exception_type"]
-    return profiling.value_mix(_by_period(LoanBook(spark, input_dir)), "period", fields)
+    return profiling.value_mix(by_period(LoanBook(spark, input_dir)), "period", fields)
 
 
 def drift_psi(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,5 +94,6 @@ def drift_bins_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     return drift.approximate_histograms(book.panel, labelled, NUMERIC_DRIFT_FEATURES)
 
 
-def _by_period(book: LoanBook) -> DataFrame:
+def by_period(book: LoanBook) -> DataFrame:
+    """The panel without its ids, and with each row's `period`."""
     return book.panel.drop("record_id").select("*", period(book.calendar))
