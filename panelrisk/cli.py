@@ -1,10 +1,12 @@
-"""Run one query or job on a loan book."""
+"""Run one query or job on the tables of an input folder."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
+from panelrisk import plans
 from panelrisk.plans.catalog import catalog
 from panelrisk.runtime import build_session
 from panelrisk.sources.outputs import OutputFolder
@@ -12,16 +14,16 @@ from panelrisk.sources.outputs import OutputFolder
 ROWS_SHOWN = 24
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType = plans) -> argparse.ArgumentParser:
     """One sub-command per query or job. Its simple keyword parameters become options."""
     parser = argparse.ArgumentParser(prog="panelrisk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in catalog().items():
+    for name, function in catalog(package).items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(function=function)
-        command.add_argument("--input", required=True, help="the folder that holds the book")
+        command.add_argument("--input", required=True, help="the folder that holds the tables")
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--csv", action="store_true", help="also write the result as CSV")
         for parameter in inspect.signature(function).parameters.values():
@@ -32,9 +34,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, package: ModuleType = plans) -> None:
     """Run the chosen function, store its result under `results/NAME`, and show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(package).parse_args(arguments))
     function, input_dir, as_csv = (options.pop(name) for name in ("function", "input", "csv"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

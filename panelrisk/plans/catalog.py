@@ -4,16 +4,17 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from panelrisk import plans
 
 
-def catalog() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function under `plans` whose first parameters are `(spark, input_dir)`."""
+def catalog(package: ModuleType = plans) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function under `package` whose first parameters are `(spark, input_dir)`."""
     found = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         for name, function in vars(importlib.import_module(module.name)).items():
             if (
                 inspect.isfunction(function)
