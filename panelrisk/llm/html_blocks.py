@@ -26,17 +26,20 @@ _BLOCKS = _HEADINGS | _FURNITURE | _tags(
 )
 # Words that a class, id or role uses for the parts of a page around the article.
 _FURNITURE_NAMES = _tags(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
-    " social sponsor sponsored subscribe"
+    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr"
+    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
+    " related replies reply share side sidebar signup social sponsor sponsored subscribe toolbar"
+    " topbar"
 )
+# And those that it uses for the article itself.
+_ARTICLE_NAMES = _tags("article content entry main post story")
 _DESCRIBES_STATE = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # How plainly the markup says that a place holds the main text.
-UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+UNMARKED, NAMED, IN_MAIN, IN_ARTICLE = range(4)
 
 
 @dataclass(frozen=True, slots=True)
@@ -134,11 +137,12 @@ def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
     names, hidden, region = {tag} & _FURNITURE, tag in _UNSEEN, parent.region
     if attrs and tag not in ("html", "body", "main"):
         naming = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        words = _NAME_WORD.findall(_DESCRIBES_STATE.sub("", naming))
-        names |= _FURNITURE_NAMES.intersection(map(str.lower, words))
+        words = set(map(str.lower, _NAME_WORD.findall(_DESCRIBES_STATE.sub("", naming))))
+        names |= words & _FURNITURE_NAMES
+        region = max(region, NAMED) if words & _ARTICLE_NAMES else region
         hidden |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
 
-    lead = names == {"header"} and region != UNMARKED
+    lead = names == {"header"} and parent.region != UNMARKED
     furniture = parent.furniture or (bool(names) and not lead)
     if tag == "main" or attrs.get("role") == "main":
         region, furniture = max(region, IN_MAIN), False
