@@ -73,9 +73,9 @@ WITH split AS MATERIALIZED (
            coalesce(xor(4294967295, list_reduce(
                list_prepend(4294967295, flatten(list_transform(
                    string_split(doc_id::VARCHAR, ''),
-                   d -> [ascii(d)::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
-               (crc, fed) -> xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384))) % 7 = 2,
-               false) AS held_out,
+                   lambda d: [ascii(d)::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
+               lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384)))
+               % 7 = 2, false) AS held_out,
            list_append(regexp_extract_all({_LOWERED.format("coalesce(text, '')")},
                                           '[^\x20\x09-\x0D]+'), '') AS parts
     FROM documents),

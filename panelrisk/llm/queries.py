@@ -23,9 +23,9 @@ TOXIC_SCORE = 0.7
 LANGUAGE_MIX = Mixture({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2})
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of an input folder."""
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def language_labels(docs: DataFrame) -> DataFrame:
