@@ -16,7 +16,7 @@ from panelrisk.operators.skew import HotKeys
 from panelrisk.runtime import materialize
 
 N_FOLDS = 5
-ALL_FOLDS = N_FOLDS  # the place, after each fold's rate, of the rate over all training rows
+ALL_FOLDS = N_FOLDS  # the place, after the folds' tallies, of the tally over all training rows
 PRIOR_ROWS = 200  # every value starts with this many rows at the overall rate, a few loans' worth
 MAX_INLINE_VALUES = 2000
 
@@ -28,68 +28,65 @@ def loan_fold() -> Column:
 
 @dataclass(frozen=True)
 class EventRates:
-    """For every value of `features`: its rate without each fold in turn, and then with all.
+    """For every value of `features`: its events and rows without each fold in turn, then in all.
 
     Up to MAX_INLINE_VALUES values are held as constants. More stay in a table and are joined.
     """
 
     features: list[str]
     overall: float
-    rates: dict[str, dict[str, list[float]]] | DataFrame
+    tallies: dict[str, dict[str, list[list[int]]]] | DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], event: str) -> "EventRates":
-        """Measure how often the SQL condition `event` holds."""
+        """Count how often the SQL condition `event` holds."""
         if not features:
             return cls([], 0.0, {})
         marked = train.withColumns({"_fold": loan_fold(), "_event": F.expr(event)})
-        tallies = [
-            f"struct(count_if(_fold != {fold} AND _event) AS hits, count_if(_fold != {fold}) AS n)"
+        by_fold = ", ".join(
+            f"array(count_if(_fold != {fold} AND _event), count_if(_fold != {fold}))"
             for fold in range(N_FOLDS + 1)
-        ]
-        values = melt(marked, ["_fold", "_event"], features, "string")
-        counted = values.groupBy("column_name", "value")
-        counted = materialize(counted.agg(F.expr(f"array({', '.join(tallies)}) AS folds")))
-        whole = f"folds[{ALL_FOLDS}]"
-        n_values, overall = counted.selectExpr(
-            "count(value)", f"coalesce(sum({whole}.hits) / sum({whole}.n), 0D)"
-        ).first()
-
-        smoothed = f"(f.hits + {double(PRIOR_ROWS * overall)}) / (f.n + {PRIOR_ROWS})"
-        table = counted.where("value IS NOT NULL").selectExpr(
-            "column_name", "value", f"transform(folds, f -> {smoothed}) AS rates"
         )
-        if n_values > MAX_INLINE_VALUES:
-            return cls(list(features), overall, table)
-        inline = {name: {} for name in features}
-        for name, value, rates in sorted(table.collect()):
-            inline[name][value] = rates
-        return cls(list(features), overall, inline)
+        values = melt(marked, ["_fold", "_event"], features, "string")
+        table = values.groupBy("column_name", "value").agg(F.expr(f"array({by_fold}) AS _tallies"))
+
+        listed = table.limit(MAX_INLINE_VALUES + 1).collect()
+        if len(listed) > MAX_INLINE_VALUES:
+            tallies = materialize(table)
+            sums = (f"sum(_tallies[{ALL_FOLDS}][{part}])" for part in (0, 1))
+            n_events, n_rows = tallies.selectExpr(*sums).first()
+        else:
+            tallies = {name: {} for name in features}
+            for name, value, own in sorted(row for row in listed if row.value is not None):
+                tallies[name][value] = own
+            n_events, n_rows = (sum(row[-1][ALL_FOLDS][part] for row in listed) for part in (0, 1))
+        return cls(list(features), n_events / max(n_rows, 1), tallies)
 
     def attach(self, rows: DataFrame, fold: Column | int = ALL_FOLDS) -> DataFrame:
         """Add `_rate_of_FEATURE` for each feature. A null or unseen value has the overall rate."""
+        prior = double(PRIOR_ROWS * self.overall)
+        rate = f"(coalesce(_tally[0], 0) + {prior}) / (coalesce(_tally[1], 0) + {PRIOR_ROWS})"
         for name in self.features:
-            if isinstance(self.rates, dict):
-                rates = constant(self.rates[name], "map<string, array<double>>")[F.col(name)]
+            if isinstance(self.tallies, dict):
+                own = constant(self.tallies[name], "map<string, array<array<bigint>>>")[F.col(name)]
             else:
-                own = self.rates.where(F.col("column_name") == name)
-                own = own.selectExpr(f"value AS {name}", "rates AS _rates")
-                rows = HotKeys.find(rows, [name]).join(rows, own, [name], "left", ["loan_id"])
-                rates = F.col("_rates")
-            rate = F.coalesce(rates[fold], F.lit(self.overall))
-            rows = rows.withColumn(f"_rate_of_{name}", rate).drop("_rates")
+                table = self.tallies.where(F.col("column_name") == name)
+                table, own = table.selectExpr(f"value AS {name}", "_tallies"), F.col("_tallies")
+                rows = HotKeys.find(rows, [name]).join(rows, table, [name], "left", ["loan_id"])
+            rows = rows.withColumn("_tally", own[fold]).withColumn(f"_rate_of_{name}", F.expr(rate))
+            rows = rows.drop("_tallies", "_tally")
         return rows
 
     def save(self, folder: str) -> dict:
-        """A description to store. A table of rates is written to `folder`."""
-        if isinstance(self.rates, dict):
+        """A description to store. A table of tallies is written to `folder`."""
+        if isinstance(self.tallies, dict):
             return vars(self)
-        self.rates.write.parquet(f"{folder}/rates")
-        return vars(self) | {"rates": None}
+        self.tallies.write.parquet(f"{folder}/tallies")
+        return vars(self) | {"tallies": None}
 
     @classmethod
     def load(cls, spark: SparkSession, saved: dict, folder: str) -> "EventRates":
         """The rates that `save` stored."""
-        if saved["rates"] is None:
-            saved = saved | {"rates": spark.read.parquet(f"{folder}/rates")}
+        if saved["tallies"] is None:
+            saved = saved | {"tallies": spark.read.parquet(f"{folder}/tallies")}
         return cls(**saved)
