@@ -1,5 +1,7 @@
 """The Spark session, shared scratch space, and concurrent actions."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -64,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="panelrisk-"))
+            context.setCheckpointDir(named or _own_temporary_folder())
         return named or context.getCheckpointDir()
 
 
@@ -127,3 +129,9 @@ def once(action: Callable[[], Any]) -> Callable[[], Any]:
             return remembered()
 
     return shared
+
+
+def _own_temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="panelrisk-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelrisk.domain import KEY
 from panelrisk.operators.reconciliation import SecondSource
 from panelrisk.operators.records import first_rows, records_of
 from panelrisk.operators.skew import NO_HOT_LOANS, hot_loans
