@@ -11,6 +11,7 @@ import pytest
 from panelrisk import cli, runtime
 from panelrisk.domain import DEFAULT_12M, KEY, TARGETS
 from panelrisk.operators.features import FEATURES
+from panelrisk.operators.metrics import MODEL
 from panelrisk.plans import definitions
 from panelrisk.plans.anomaly.queries import review_routing
 from panelrisk.plans.explanation.queries import conformal_trust_scaled
@@ -109,6 +110,20 @@ class TestFullRun:
             saved = json.loads(Path(output.model_path(target), "model.json").read_text())
             assert saved["family"] == ("linear" if linear.is_champion else "trees")
 
+    def test_every_candidates_metrics_and_reliability_are_reported(self, output):
+        summary = output.read_result("risk_model_training_job").toPandas().set_index(MODEL)
+        summary, figures = summary.sort_index(), report(output, "model_metrics").set_index(MODEL)
+        raw = figures[figures.scores.str.startswith("raw")].sort_index()
+        calibrated = figures[figures.scores.str.startswith("calibrated")].sort_index()
+        assert list(raw.roc_auc) == pytest.approx(list(summary.roc_auc))
+        assert list(calibrated.brier) == pytest.approx(list(summary.brier_calibrated))
+
+        bins = report(output, "reliability_curves").sort_values([*MODEL, "bin_no"])
+        curves = bins.assign(positives=bins.n * bins.obs_rate).groupby(MODEL)
+        assert list(curves.n.sum()) == list(summary.n_holdout)
+        assert np.allclose(curves.positives.sum() / curves.n.sum(), calibrated.base_rate)
+        assert curves.mean_pred.is_monotonic_increasing.all()
+
     def test_anomaly_scores_blend_their_parts_and_find_exceptions(self, medium_book, output):
         scores = output.read_table("anomaly_scores").toPandas()
         assert not scores.isna().any(axis=None)
