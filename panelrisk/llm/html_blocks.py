@@ -48,12 +48,17 @@ class Block:
 
     text: str
     link_density: float
-    heading: bool
+    tag: str
     furniture: bool
     region: int
     depth: int  # of its element in the tree
     fork: int  # the depth of the deepest element that also holds the block before
 
+    @property
+    def heading(self) -> bool:
+        """Whether it is a heading of any level."""
+        return self.tag in _HEADINGS
+
 
 class _Element(NamedTuple):
     tag: str = ""
@@ -61,7 +66,7 @@ class _Element(NamedTuple):
     furniture: bool = False
     lead: bool = False  # an article's own header, of which only the headings are main text
     link: bool = False
-    heading: bool = False
+    block_tag: str = ""
     region: int = UNMARKED
 
 
@@ -118,8 +123,8 @@ class _BlockReader(HTMLParser):
             element, depth, fork = self.origin
             text = " ".join("".join(self.pieces).split())
             links = min(self.n_link_chars / len(text), 1.0)
-            furniture = element.furniture or (element.lead and not element.heading)
-            block = Block(text, links, element.heading, furniture, element.region, depth, fork)
+            furniture = element.furniture or (element.lead and element.block_tag not in _HEADINGS)
+            block = Block(text, links, element.block_tag, furniture, element.region, depth, fork)
             self.blocks.append(block)
         self.pieces, self.n_link_chars, self.after_break, self.origin = [], 0, False, None
 
@@ -155,6 +160,6 @@ def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
         furniture,
         parent.lead or lead,
         parent.link or (tag == "a" and "href" in attrs),
-        tag in _HEADINGS or (parent.heading and tag not in _BLOCKS),
+        tag if tag in _BLOCKS else parent.block_tag,
         region,
     )

@@ -44,7 +44,8 @@ class BlockRules:
         """The block's label, without a look at its neighbours."""
         declared = block.region != UNMARKED
         most_links = self.max_article_link_density if declared else self.max_link_density
-        if block.link_density > most_links and not (declared and block.heading):
+        running_text = declared and (block.heading or block.tag == "p")
+        if block.link_density > most_links and not running_text:
             return Label.BAD
         if "©" in block.text and len(block.text) < self.long_chars and not declared:
             return Label.BAD

@@ -39,7 +39,7 @@ PAGES = {
     ),
     "keywords have no stop words": (f"<div>{'cheap watches ' * 30}</div><p>{ONE}</p>", [ONE]),
     "an article need not be prose": (
-        f"<p>{ASIDE}</p><article><p>{'a1 | ' * 50}z</p><p>Hi.</p></article>",
+        f"<p>{ASIDE}</p><article><p>{'a1 | ' * 50}z</p><p><a href=/>Hi.</a></p></article>",
         [f"{'a1 | ' * 50}z", "Hi."],
     ),
     "a list of links in an article": (
