@@ -29,6 +29,7 @@ class Mixture:
 
     weights: Mapping[str, float]
     size: float = 1.0  # tokens of the mix, as a multiple of the tokens of the corpus
+    max_rate: float = math.inf  # how often a document may be repeated, even if a target is missed
     seed: int = 0
     max_examples: int = 20_000  # labelled rows that the classifier learns from
     n_buckets: int = 2**16
@@ -81,9 +82,9 @@ def fit_rates(members: DataFrame, shares: Sequence[float], mixture: Mixture) ->
     """Add a `rate` to stored rows with a `mass` of tokens and one of `chances` for each share.
 
     Accelerated projected gradient descent minimises the sum over domains of (expected - wanted
-    tokens)^2 / present tokens, over rates of 0 or more. That scaling bounds the curvature by 1, so
-    the step needs no tuning. It starts from equal rates and moves them no more than it must. Each
-    step is one aggregation.
+    tokens)^2 / present tokens, over rates from 0 to `max_rate`. That scaling bounds the curvature
+    by 1, so the step needs no tuning. It starts from equal rates, and so ends near them. Each step
+    is one aggregation.
     """
     chances = [F.col("chances")[number] for number in range(len(shares))]
 
@@ -105,7 +106,8 @@ def fit_rates(members: DataFrame, shares: Sequence[float], mixture: Mixture) ->
         loss = math.sumprod(gaps, slopes)
         run, last_loss = (run + 1 if loss < last_loss else 1), loss
         gradient = sum(chance * slope for chance, slope in zip(chances, slopes))
-        projected = F.when(F.col("mass") > 0, F.greatest(F.col("ahead") - gradient, F.lit(0.0)))
+        descended = F.greatest(F.col("ahead") - gradient, F.lit(0.0))
+        projected = F.when(F.col("mass") > 0, F.least(descended, F.lit(float(mixture.max_rate))))
         rows = rows.withColumns({"before": F.col("rate"), "rate": projected.otherwise(0.0)})
         momentum = (F.col("rate") - F.col("before")) * ((run - 1) / (run + 2))
         rows = rows.withColumn("ahead", F.col("rate") + momentum).drop("before")

@@ -12,10 +12,11 @@ from tests.llm.corpora import ODD_ROWS, documents, ids, prose
 LABELLED = "doc_id long, text string, domain string"
 
 
-def fitted(spark, masses, chances, shares) -> np.ndarray:
+def fitted(spark, masses, chances, shares, **options) -> np.ndarray:
     rows = list(zip(range(len(masses)), masses.tolist(), chances.tolist()))
     members = small_table(spark, rows, "id long, mass long, chances array<double>").coalesce(1)
-    rated = fit_rates(members, shares, Mixture({"any": 1}, tolerance=1e-4)).orderBy("id")
+    mixture = Mixture({"any": 1}, tolerance=1e-4, **options)
+    rated = fit_rates(members, shares, mixture).orderBy("id")
     return np.array([row.rate for row in rated.collect()])
 
 
@@ -45,6 +46,7 @@ def test_soft_memberships_reach_a_target_without_negative_rates(spark):
 def test_a_target_out_of_reach_gets_the_least_squares_rates(spark):
     masses, chances = np.array([1000, 1000]), np.array([[0.9, 0.1], [0.1, 0.9]])
     assert fitted(spark, masses, chances, [1.0, 0.0]) == pytest.approx([1.8 / 0.82, 0], abs=0.01)
+    assert list(fitted(spark, masses, chances, [1.0, 0.0], max_rate=1.5)) == [1.5, 0]
 
 
 def test_odd_rows_and_domains_without_examples_get_defined_rates(spark):
