@@ -64,6 +64,12 @@ def test_odd_rows_each_get_a_finite_score(spark, model):
     assert {row[1:3] for row in rows if row.doc_id in (9001, 9002, 9003)} == {(1, 1)}
 
 
+def test_a_model_that_has_seen_nothing_knows_only_the_unknown_token(spark):
+    docs = documents(spark, ODD_ROWS)
+    scored = LanguageModel.fit(docs.limit(0), SMALL).score(docs)
+    assert scored.select("n_known", "base_score", "score").distinct().collect() == [(0, 0, 0)]
+
+
 def test_the_network_beats_the_unigram_model_on_held_out_documents(spark, medium_book):
     rows = queries.lm_scoring(spark, medium_book).where("held_out").toPandas()
     assert (rows.score > rows.base_score).mean() > 0.9

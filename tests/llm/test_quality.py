@@ -52,6 +52,11 @@ def test_new_junk_goes_and_odd_rows_get_defined_scores(spark, classifier):
     assert filtered.columns == docs.columns and ids(filtered.collect()) == kept
 
 
+def test_a_corpus_without_junk_loses_nothing(spark):
+    docs = documents(spark, [(n, prose(1 + n * n % 300, n)) for n in range(400)])
+    assert QualityClassifier.fit(docs).keep(docs).count() == 400
+
+
 def test_a_sample_is_bounded_and_ignores_layout_and_repeats(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, 7, id) AS doc_id", "'x' AS text")
     one, other = (ids(bounded_sample(rows.repartition(n), 50).collect()) for n in (2, 5))

@@ -78,6 +78,14 @@ def test_empty_tables_give_empty_results(spark, small_book, tmp_path):
     assert not any(map_concurrently(lambda query: query(spark, folder).collect(), everything))
 
 
+@pytest.mark.parametrize("texts", [[None, " "], ["one"]], ids=["no words", "one word"])
+def test_corpora_with_next_to_nothing_in_them_give_a_row_each(spark, small_book, tmp_path, texts):
+    folder = write_corpus(tmp_path, small_book, list(enumerate(texts, 1)))
+    on_documents = [query for query in (*DEFINED, *OTHERS) if query is not queries.html_extraction]
+    results = map_concurrently(lambda query: query(spark, folder).collect(), on_documents)
+    assert list(map(len, results)) == [len(texts)] * len(on_documents)
+
+
 def test_the_command_line_offers_every_query(spark, small_book, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["html_extraction", "--input", small_book, "--output", str(tmp_path)], llm)
@@ -86,25 +94,26 @@ def test_the_command_line_offers_every_query(spark, small_book, tmp_path, monkey
     assert set(catalog(llm).values()) == {*DEFINED, *OTHERS}
 
 
-class TestPipeline:
-    @pytest.fixture(scope="class")
-    def stages(self, spark, small_book, tmp_path_factory):
-        """What each stage wrote for a sample corpus with odd rows and planted cases."""
-        notice, item = "Every page ends with this line.", stored_rows(small_book, "benchmark")[0][1]
-        planted = [
-            (7000, prose(300, 1)),
-            (7001, " ".join(f"{word}###" for word in prose(200, 2).split())),
-            (7002, f"{prose(100, 3)}\n{notice}"),
-            (7003, f"{prose(100, 4)}\n{notice}"),
-            (7004, f"{prose(300, 1)} more"),
-            (7005, f"{prose(100, 5)} {' '.join(item.split())} {prose(100, 6)}"),
-        ]
-        rows = [*stored_rows(small_book), *ODD_ROWS, *planted]
-        folder = write_corpus(tmp_path_factory.mktemp("raw"), small_book, rows)
-        output = tmp_path_factory.mktemp("stages")
-        corpus_pipeline.run(spark, folder, str(output))
-        return [spark.read.parquet(str(path)) for path in sorted(output.iterdir())]
+@pytest.fixture(scope="module")
+def stages(spark, small_book, tmp_path_factory):
+    """What each stage wrote for a sample corpus with odd rows and planted cases."""
+    notice, item = "Every page ends with this line.", stored_rows(small_book, "benchmark")[0][1]
+    planted = [
+        (7000, prose(300, 1)),
+        (7001, " ".join(f"{word}###" for word in prose(200, 2).split())),
+        (7002, f"{prose(100, 3)}\n{notice}"),
+        (7003, f"{prose(100, 4)}\n{notice}"),
+        (7004, f"{prose(300, 1)} more"),
+        (7005, f"{prose(100, 5)} {' '.join(item.split())} {prose(100, 6)}"),
+    ]
+    rows = [*stored_rows(small_book), *ODD_ROWS, *planted]
+    folder = write_corpus(tmp_path_factory.mktemp("raw"), small_book, rows)
+    output = tmp_path_factory.mktemp("stages")
+    corpus_pipeline.run(spark, folder, str(output))
+    return [spark.read.parquet(str(path)) for path in sorted(output.iterdir())]
+
 
+class TestPipeline:
     def test_each_stage_removes_its_own_cases(self, stages):
         kept = [
             {row.doc_id for row in rows.where("doc_id BETWEEN 7000 AND 7999").collect()}
