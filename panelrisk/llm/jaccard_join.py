@@ -2,48 +2,29 @@
 
 1. Documents with the same n-gram set become one node, so copies cost nothing further.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Neighbouring candidates are packed into blocks of bounded size. Two blocks that meet in a bucket
-   form a tile, so each candidate pair lies in exactly one tile and a hot bucket in many.
-4. A task verifies a tile's candidates on their full n-gram sets. For the classes it hands on only
-   link counts and a spanning forest, so that pairs never become rows.
+3. Candidates are verified on their full n-gram sets, in the tiles of `candidates.py`. For the
+   classes a tile hands on only link counts and a spanning forest, so pairs never become rows.
 
-No bucket is capped. The work on a group of different texts that all resemble each other grows with
+No bucket is capped. The work on a group of texts that all loosely resemble each other grows with
 the square of its size, as its links do; it is done as matrix products, spread over the tiles.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.batches import map_texts
+from panelrisk.llm.candidates import Candidates, verified_links
 from panelrisk.llm.components import connected_components
-from panelrisk.llm.joins import lookup, one_row_each, with_group_totals, with_verdicts
-from panelrisk.llm.minhash import Banding, gram_sets, overlaps, set_key
-from panelrisk.llm.text import row_key, whole_text
+from panelrisk.llm.joins import lookup, one_row_each, with_group_totals
+from panelrisk.llm.minhash import Similarity, gram_sets, set_key
+from panelrisk.llm.text import row_key
 from panelrisk.runtime import materialize
 
 _FIRST_ROW = "min(struct(row_key.doc_id IS NULL, row_key)).row_key"
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how much one task compares at a time."""
-
-    gram_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999  # for a pair right at the threshold; closer pairs are found more surely
-    max_hashes: int = 128
-    block_texts: int = 1024
-    block_grams: int = 500_000
-
-    def banding(self) -> Banding:
-        """The bands and rows that reach the recall."""
-        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
-
-
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each document's class of near duplicates, and its number of links.
 
@@ -84,12 +65,12 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
 
     def pairs(tile: pa.Table) -> pa.Table:
-        left, right, jaccard = _verified_links(tile, similarity)
+        left, right, jaccard = verified_links(tile, similarity)
         ids = tile["doc_id"]
         return pa.table({"one": ids.take(left), "other": ids.take(right), "jaccard": jaccard})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    tiles = _tiles(docs, _nodes(_signatures(docs, similarity)), similarity)
+    tiles = Candidates.among(_nodes(_signatures(docs, similarity)), docs, similarity).tiles()
     links = tiles.applyInArrow(pairs, f"one {kind}, other {kind}, jaccard double")
     ordered = links.withColumn("ids", F.array_sort(F.array("one", "other")))
     return ordered.selectExpr("ids[0] AS left_id", "ids[1] AS right_id", "jaccard")
@@ -114,71 +95,12 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `block` of each node that has a candidate, and the `buckets` that it shares.
-
-    Nodes with the same least candidate go together, split by hash if they are too many or too long.
-    """
-    shared = with_group_totals(
-        nodes.select("node", "n_grams", F.explode("bands").alias("bucket")),
-        "bucket",
-        "node",
-        F.min("node").alias("leader"),
-        F.count("*").alias("n_nodes"),
-        having="n_nodes > 1",
-    )
-    candidates = shared.groupBy("node", "n_grams").agg(
-        F.min("leader").alias("leader"), F.collect_set("bucket").alias("buckets")
-    )
-    load = F.greatest(
-        F.count("*") / similarity.block_texts, F.sum("n_grams") / similarity.block_grams
-    )
-    led = with_group_totals(materialize(candidates), "leader", "node", F.ceil(load).alias("n"))
-    block = F.xxhash64("leader", F.pmod(F.hash("node"), F.col("n")))
-    return materialize(led.select("node", "buckets", block.alias("block")))
-
-
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
-    """The candidates' texts, grouped by the pairs of blocks in which they have a candidate."""
-    members = _blocks(nodes, similarity).selectExpr("node", "block", "explode(buckets) AS bucket")
-    met = with_group_totals(members, "bucket", "node", F.collect_set("block").alias("blocks"))
-    routes = met.groupBy("node", "block").agg(
-        F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"),
-        F.collect_set("bucket").alias("buckets"),
-    )
-    fetched, route = with_verdicts(
-        docs.select("doc_id", whole_text().alias("text")),
-        routes.join(nodes.select("node", "row_key", "n_rows"), "node"),
-        "inner",
-        extra_bytes=8 * (F.size("partners") + F.size("buckets")),
-    )
-    fields = ("node", "n_rows", "block", "buckets", "partners")
-    texts = fetched.select("doc_id", "text", *(route[name].alias(name) for name in fields))
-    placed = texts.distinct().withColumn("partner", F.explode("partners"))
-    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return placed.withColumns(ends).drop("partners", "partner").groupBy("low", "high")
-
-
-def _verified_links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """The row numbers of a tile's candidate pairs that reach the threshold, and their Jaccard."""
-    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    is_candidate = overlaps(list(tile["buckets"].to_numpy()), left, right) > 0
-    if low[0] == high[0]:
-        is_candidate = np.triu(is_candidate, 1)
-    sets = gram_sets(tile["text"].combine_chunks(), similarity.gram_words)
-    sizes, shared = np.array([len(grams) for grams in sets]), overlaps(sets, left, right)
-    jaccard = shared / (sizes[left, None] + sizes[right] - shared)
-    one, other = np.nonzero(is_candidate & (jaccard >= similarity.threshold))
-    return left[one], right[other], jaccard[one, other]
-
-
 def _classified_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """`nodes` with their `n_links` to other nodes' rows, and their class's size and `keeper`."""
 
     def summary(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        left, right, _ = _verified_links(tile, similarity)
+        left, right, _ = verified_links(tile, similarity)
         node, n_rows = tile["node"].to_numpy(), tile["n_rows"].to_numpy()
         n_links = np.zeros(len(node), np.int64)
         np.add.at(n_links, left, n_rows[right])
@@ -186,8 +108,9 @@ def _classified_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity)
         root, linked = node[_roots(len(node), left, right)], n_links > 0
         return pa.table({"node": node[linked], "root": root[linked], "n_links": n_links[linked]})
 
-    tiles = _tiles(docs, nodes, similarity)
-    forests = materialize(tiles.applyInArrow(summary, "node bigint, root bigint, n_links bigint"))
+    candidates = Candidates.among(nodes, docs, similarity).with_cores()
+    verified = candidates.tiles().applyInArrow(summary, "node long, root long, n_links long")
+    forests = materialize(verified.union(candidates.core_links()))
     roots = connected_components(forests.where("root < node"))
     degrees = forests.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.join(degrees, "node", "left").join(roots, "node", "left")

@@ -97,6 +97,17 @@ def test_one_whole_row_of_each_class_stays(spark, classes, similarity):
     assert ids(kept.collect()) == ids([least_id(one)] for one in set(map(frozenset, classes)))
 
 
+def test_a_flood_of_slight_variations_is_counted_without_comparing_its_pairs(spark):
+    n, base = 60_000, prose(120, 1)
+    flood = spark.range(n).selectExpr("id AS doc_id", f"concat('{base} visit', id) AS text")
+    fringe = [(-1, edited(base, 2, 1)), (-2, edited(base, 6, 2))]
+    found = jaccard_classes(flood.union(small_table(spark, fringe, "doc_id long, text string")))
+    assert sorted(found.groupBy("class_id", "n_links").count().collect()) == [
+        (-2, 0, 1),
+        (-1, n, n + 1),
+    ]
+
+
 def test_a_long_chain_and_a_hub_are_each_one_component(spark):
     order = random.Random(0).sample(range(60), 60)
     edges = [(max(pair), min(pair)) for pair in zip(order, order[1:])]
