@@ -5,6 +5,8 @@ move it. So the vocabulary holds the terms that the labels show to matter, and o
 all other words, which keeps one rude word in a long text apart from the same word in a short one.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,9 +22,12 @@ COUNTS = "terms array<int>, counts array<int>"
 
 
 def telling_terms(
-    examples: DataFrame, max_terms: int, min_significance: float, min_odds_ratio: float
+    examples: DataFrame, max_terms: int, penalty: float, min_odds_ratio: float
 ) -> list[str]:
-    """`OTHER`, then the terms that go most surely with `toxic` = 1 in `examples`, by the G-test."""
+    """`OTHER`, then the terms that go most surely with `toxic` = 1 in `examples`, by the G-test.
+
+    More examples bring more terms that could pass by chance, so the bar rises with their log.
+    """
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     if not (n_toxic and n_clean):
         return [OTHER]
@@ -48,7 +53,8 @@ def telling_terms(
         + _log_likelihood(n_toxic - toxic, n_clean - clean)
         - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
-    telling = counts.where((significance >= min_significance) & (odds_ratio >= min_odds_ratio))
+    bar = penalty * math.log(n_toxic + n_clean)
+    telling = counts.where((significance >= bar) & (odds_ratio >= min_odds_ratio))
     best = telling.orderBy(significance.desc(), "term").limit(max_terms)
     return [OTHER, *(row.term for row in best.collect())]
 
@@ -62,6 +68,7 @@ def term_counts(docs: DataFrame, keep: list[str], vocabulary: list[str]) -> Data
         places = pc.index_in(terms, known).fill_null(0).to_numpy()
         counted = (places > 0) | (np.arange(len(places)) < n_words)
         owners, places, counts = count_pairs(owners[counted], places[counted], len(known))
+        counts[np.bincount(owners)[owners] == 1] = 1  # a lone term's count changes no cosine
         return [as_lists(one.astype(np.int32), owners, len(texts)) for one in (places, counts)]
 
     return map_texts(docs, keep, count, COUNTS)

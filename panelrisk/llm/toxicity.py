@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from panelrisk.llm.minhash import gram_sets
 from panelrisk.llm.sampling import bounded_sample
 from panelrisk.llm.text import whole_text
 from panelrisk.llm.toxic_terms import telling_terms, term_counts
+from panelrisk.operators.ranking import running_totals
 from panelrisk.runtime import materialize
 
 _VERDICT = """score double, vote double, terms array<string>,
@@ -38,7 +39,7 @@ class Neighbourhood:
     max_examples: int = 50_000
     max_postings: int = 2_000_000  # terms of all examples together
     max_terms: int = 2048
-    min_significance: float = 15.0  # the G statistic of a term; chance reaches 15 once in 10,000
+    term_penalty: float = 1.4  # a term's G statistic must reach this times log(examples)
     min_odds_ratio: float = 6.0
 
 
@@ -113,7 +114,7 @@ def toxicity_scores(
     """
     sample = _sample(docs, labels, settings.max_examples)
     vocabulary = telling_terms(
-        sample, settings.max_terms, settings.min_significance, settings.min_odds_ratio
+        sample, settings.max_terms, settings.term_penalty, settings.min_odds_ratio
     )
     counted = materialize(term_counts(docs, ["doc_id"], vocabulary))
     idf = _inverse_frequencies(counted, len(vocabulary))
@@ -158,13 +159,12 @@ def _index(
 ) -> Examples:
     """Collect the examples in random order, as far as the bounds allow, and index them."""
     sample = materialize(sample.where("size(terms) > 0"))
-    so_far = Window.orderBy(F.xxhash64("doc_id"))
-    sizes = sample.select("doc_id", F.size("terms").alias("n")).select(
-        "doc_id", F.count("n").over(so_far).alias("rank"), F.sum("n").over(so_far).alias("n")
+    drawn = sample.withColumn("draw", F.xxhash64("doc_id", "terms", "counts"))
+    so_far = running_totals(drawn, ["draw"], {"examples": "1", "postings": "size(terms)"})
+    fitting = so_far.where(
+        f"examples_upto <= {settings.max_examples} AND postings_upto <= {settings.max_postings}"
     )
-    fitting = sizes.where(f"rank <= {settings.max_examples} AND n <= {settings.max_postings}")
-    vectors = sample.join(fitting, "doc_id", "left_semi").groupBy("terms", "counts")
-    vectors = vectors.agg(
+    vectors = fitting.groupBy("terms", "counts").agg(
         F.min("doc_id").cast("long").alias("doc_id"),
         F.count("*").alias("size"),
         F.sum("toxic").alias("n_toxic"),
