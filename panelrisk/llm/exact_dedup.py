@@ -3,7 +3,7 @@
 A text is cut where its own bytes say so. Each distinct chunk gets an identifier that is verified
 against its bytes, and two texts are equal exactly if their ordered identifiers, their recipes, are.
 No document is shuffled. A chunk travels once from each task that holds it, for the verification;
-after that only recipes move, at about a hundredth of the size.
+after that only recipes move.
 """
 
 import hashlib
