@@ -7,7 +7,6 @@ positions, and its key phrases are verified. The index is as small as the templa
 the plan, so that pass shuffles nothing.
 """
 
-import json
 import math
 import re
 from collections import defaultdict
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.evaluation import computed_once
+from panelrisk.functions.literals import constant
 from panelrisk.llm.license_templates import TEMPLATES, Template
 from panelrisk.llm.text import ascii_lower, whole_text
 
@@ -45,11 +45,12 @@ def scan_licenses(
         raise ValueError("min_score must lie in (0, 1]")
     words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
     split = docs.select("doc_id", computed_once(words).alias("words"))
-    idf = _inverse_frequencies(split, {word for one in templates for word in _words(one.text)})
+    vocabulary = {word for template in templates for word in _words(template.text)}
+    idf = _inverse_frequencies(split, docs.count(), vocabulary)
     weighted = [_weighted(template, idf) for template in templates]
 
     alignments = _alignments(_postings(weighted, min_score), len(templates))
-    table = _constant(weighted, _TEMPLATES)
+    table = constant(weighted, _TEMPLATES)
     compared = F.transform(alignments, lambda place: _compare(place, table[place["template"]]))
     matches = F.filter(compared, lambda match: match["score"] >= min_score)
     found = split.withColumn("matches", computed_once(F.sort_array(matches)))
@@ -64,11 +65,11 @@ def _words(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
 
-def _inverse_frequencies(split: DataFrame, vocabulary: set[str]) -> dict[str, float]:
+def _inverse_frequencies(split: DataFrame, n_docs: int, vocabulary: set[str]) -> dict[str, float]:
     """The smoothed IDF of each word of `vocabulary`, over all documents."""
     present = F.array_distinct(F.filter("words", lambda word: word.isin(*sorted(vocabulary))))
     counts = split.select(F.explode(present).alias("word")).groupBy("word").count()
-    found, n_docs = dict(counts.collect()), split.select("doc_id").count()
+    found = dict(counts.collect())
     return {word: 1 + math.log((1 + n_docs) / (1 + found.get(word, 0))) for word in vocabulary}
 
 
@@ -104,7 +105,7 @@ def _postings(templates: list[dict], min_score: float) -> dict[str, list[dict]]:
 
 def _alignments(postings: dict[str, list[dict]], n_templates: int) -> Column:
     """The distinct pairs of a `template` and the `start` that an indexed word implies for it."""
-    words, index = F.col("words"), _constant(postings, _POSTINGS)
+    words, index = F.col("words"), constant(postings, _POSTINGS)
     hits = F.transform(words, lambda word, position: F.when(word.isin(*postings), position))
 
     # Each pair is packed into one number, since arrays of numbers are made distinct by hashing.
@@ -166,8 +167,3 @@ def _distinct_places(matches: Column) -> Column:
         return F.struct(first_word, *fields)
 
     return F.sort_array(F.transform(F.filter(matches, is_best), reported))
-
-
-def _constant(value: dict | list, schema: str) -> Column:
-    """A nested value that the optimiser folds into one literal."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
