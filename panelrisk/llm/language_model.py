@@ -31,6 +31,7 @@ END_CLASS, RARE_CLASS = 0, 1
 _SLICE_BYTES = 2**22
 _MAX_COMMON_BYTES = 32
 _NUMBERS_PER_BLOCK = 2048
+_COPIES_PER_MEAN = 1024  # in two steps, a million tasks' copies meet a thousand at a time
 _CONTEXTS_PER_PRODUCT = 512
 _TOKENS_PER_PRODUCT = 8192
 
@@ -233,13 +234,18 @@ def _train_side_by_side(
 
     texts = docs.select(whole_text().alias("text"))
     copies = texts.mapInArrow(train, "block long, numbers array<float>, weight double")
-    mean = vector_to_array(Summarizer.mean(array_to_vector("numbers"), F.col("weight")), "float32")
-    blocks = copies.groupBy("block").agg(mean.alias("numbers")).toArrow()
+    team = F.floor(F.spark_partition_id() / _COPIES_PER_MEAN)
+    blocks = _mean(_mean(copies.withColumn("team", team), "block", "team"), "block").toArrow()
     if not blocks.num_rows:
         return network
     return LogBilinear(network.unigram, _in_order(blocks).reshape(network.vectors.shape))
 
 
+def _mean(copies: DataFrame, *keys: str) -> DataFrame:
+    mean = vector_to_array(Summarizer.mean(array_to_vector("numbers"), F.col("weight")), "float32")
+    return copies.groupBy(*keys).agg(mean.alias("numbers"), F.sum("weight").alias("weight"))
+
+
 def _all_log_normalisers(spark: SparkSession, network: LogBilinear) -> np.ndarray:
     size = len(network.unigram)
 
