@@ -34,9 +34,13 @@ _FURNITURE_NAMES = _tags(
 )
 # And those that it uses for the article itself.
 _ARTICLE_NAMES = _tags("article content entry main post story")
-_DESCRIBES_STATE = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+_DESCRIBES_STATE = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|\S*[-_](?:closed|enabled|free|open)(?!\S))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits, and eight already name no character.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # How plainly the markup says that a place holds the main text.
 UNMARKED, NAMED, IN_MAIN, IN_ARTICLE = range(4)
@@ -71,10 +75,14 @@ class _Element(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The visible blocks of `html`, in page order."""
+    """The visible blocks of `html`, in page order.
+
+    As in a browser, a marked section is a comment, and a tag or comment that never ends hides the
+    rest. Closing the parser would instead retry that rest from every `<`, in quadratic time.
+    """
     reader = _BlockReader()
-    reader.feed(html.replace("<![", "<!"))  # a browser takes marked sections for comments
-    reader.close()
+    tamed = _OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!"))
+    reader.feed(f"{tamed} ")  # the space ends a last character reference
     reader.end_block()
     return reader.blocks
 

@@ -60,6 +60,10 @@ PAGES = {
         f"</div></p><![junk]><article><p><b>{ONE}<br><p>1 < 2 &am<p>{TWO}",
         [ONE, "1 < 2 &am", TWO],
     ),
+    "a tag that never ends": (f"<p>{ONE}</p>" + '<a b="' * 100_000, [ONE]),
+    "a comment that never ends": (f"<p>{ONE}</p>" + "<!--" * 100_000, [ONE]),
+    "a reference at the very end": ("<article class=comments-open>R &amp", ["R &"]),
+    "overlong references": (f"<main>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     "only furniture": ("<title>Title</title>" + "".join(FURNITURE), []),
 }
 
