@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from panelrisk.llm import queries
+from panelrisk.llm import queries, toxicity
 from panelrisk.llm.block_max import DECIMALS, BlockMaxIndex
 from panelrisk.llm.toxicity import Neighbourhood, toxicity_scores
 from panelrisk.runtime import small_table
@@ -63,9 +63,10 @@ def test_a_score_depends_on_the_text_alone_and_comes_with_evidence(spark):
 
 
 @pytest.mark.parametrize("settings", [Neighbourhood(max_examples=5), Neighbourhood(max_postings=5)])
-def test_the_examples_stay_within_their_bounds(spark, settings):
+def test_the_examples_stay_within_their_bounds(spark, monkeypatch, settings):
+    index, built = toxicity._index, []
+    monkeypatch.setattr(toxicity, "_index", lambda *given: built.append(index(*given)) or built[0])
     docs = documents(spark, [(n, prose(10 + n, n)) for n in range(60)])
-    roomy = Neighbourhood(**vars(settings) | {"n_evidence": 15})
-    rows = toxicity_scores(docs, labels(spark, [(n, 0) for n in range(60)]), roomy).collect()
-    assert len({one.doc_id for row in rows for one in row.neighbours}) == 5
+    rows = toxicity_scores(docs, labels(spark, [(n, 0) for n in range(60)]), settings).collect()
+    assert built[0].sizes.sum() == 5
     assert len(rows) == 60 and all(row.score < 0.1 for row in rows)
