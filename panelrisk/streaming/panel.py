@@ -36,7 +36,7 @@ def rule_counts(output: OutputFolder) -> DataFrame:
 def monitor_rules(
     records: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Validate records as they arrive, and keep the counts per month and rule current.
+    """Check records against the built-in rules as they arrive, and keep counts per month and rule.
 
     A second copy makes the first one a violation too, however long ago that came. So the copies of
     each loan-month are counted as well, and a batch looks up those of the months that it touches.
