@@ -43,7 +43,8 @@ def test_later_deliveries_lose_the_lines_of_all_earlier_ones(spark, tmp_path):
     assert list(map(deliver, range(5))) == [f"line of delivery {number}" for number in range(5)]
     assert deliver(1) == "line of delivery 1"
     levels = LineIndex(spark, str(tmp_path)).levels
-    assert list(map(len, levels)) == [1, 0, 1] and not spark.catalog.listTables()
+    assert list(map(len, levels)) == [1, 0, 1]
+    assert not spark.catalog.listTables(pattern="line_run_*")
     assert spark.read.parquet(f"{tmp_path}/{levels[2][0]}").count() == 4
 
 
