@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -25,15 +26,17 @@ _BLOCKS = _HEADINGS | _FURNITURE | _tags(
     " hr html li main ol p pre section summary table td th tr ul"
 )
 # Words that a class, id or role uses for the parts of a page around the article.
-_FURNITURE_NAMES = _tags(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr"
-    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies reply share side sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar"
+_COMMENT_NAMES = _tags("comment commentlist comments disqus replies reply respond")
+_FURNITURE_NAMES = _COMMENT_NAMES | _tags(
+    "ad adbox ads adslot advert adverts advertisement advertising aside banner breadcrumb"
+    " breadcrumbs complementary consent contentinfo cookie cookiebar cookies copyright dialog foot"
+    " footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination"
+    " popup promo recommended related share sharing side sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar"
 )
-# And those that it uses for the article itself.
+# Those that it uses for the article itself, and for whatever may hold the article.
 _ARTICLE_NAMES = _tags("article content entry main post story")
+_FRAME_NAMES = _ARTICLE_NAMES | _tags("container form layout page wrap wrapper")
 _DESCRIBES_STATE = re.compile(
     r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|\S*[-_](?:closed|enabled|free|open)(?!\S))"
 )
@@ -55,6 +58,7 @@ class Block:
     tag: str
     furniture: bool
     region: int
+    article: int  # tells the page's `article` elements apart; 0 outside them
     depth: int  # of its element in the tree
     fork: int  # the depth of the deepest element that also holds the block before
 
@@ -70,8 +74,19 @@ class _Element(NamedTuple):
     furniture: bool = False
     lead: bool = False  # an article's own header, of which only the headings are main text
     link: bool = False
+    depth: int = 1
     block_tag: str = ""
+    block_depth: int = 1
     region: int = UNMARKED
+    article: int = 0
+    marked: bool = False  # by its own tag or names, as furniture other than comments
+    doubtful: bool = False  # they would also suit an element around the article
+
+
+class _Progress(NamedTuple):
+    n_elements: int
+    n_chars: int  # outside links
+    n_openings: int  # `article` and `h1` elements
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -79,21 +94,40 @@ def page_blocks(html: str) -> list[Block]:
 
     As in a browser, a marked section is a comment, and a tag or comment that never ends hides the
     rest. Closing the parser would instead retry that rest from every `<`, in quadratic time.
+
+    Some pages lie wholly in a form, a `content-sidebar-wrap` or a menu that was never closed. Such
+    an element is a frame, and no furniture, if it holds a headline or an article and most of the
+    text, and no article is declared elsewhere.
     """
-    reader = _BlockReader()
     tamed = _OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!"))
-    reader.feed(f"{tamed} ")  # the space ends a last character reference
-    reader.end_block()
-    return reader.blocks
+    reader = _BlockReader()
+    blocks = reader.read(tamed)
+    if any(block.region >= IN_MAIN and not block.furniture for block in blocks):
+        return blocks
+    frames = {number for number, size in reader.holders.items() if 2 * size > reader.n_chars}
+    return _BlockReader(frames).read(tamed) if frames else blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    """Elements are numbered as they open. Those in `frames` are never furniture of themselves."""
+
+    def __init__(self, frames: Container[int] = ()):
         super().__init__()
+        self.frames = frames
         self.blocks: list[Block] = []
+        self.holders: dict[int, int] = {}  # the characters in each element that could be a frame
+        self.marks: list[_Progress] = []  # at the start of each open, marked element
         self.open, self.n_open = [_Element()], Counter()
         self.pieces, self.n_link_chars, self.after_break = [], 0, False
         self.origin, self.shallowest = None, 0
+        self.n_elements = self.n_chars = self.n_openings = 0
+
+    def read(self, html: str) -> list[Block]:
+        self.feed(f"{html} ")  # the space ends a last character reference
+        self.end_block()
+        while self.marks:
+            self._pop(cut_short=True)
+        return self.blocks
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -108,8 +142,7 @@ class _BlockReader(HTMLParser):
         if tag in _CLOSED_BY_NEXT and self.open[-1].tag == tag:
             self._close(tag)
         if tag not in _VOID:
-            self.open.append(_child(self.open[-1], tag, dict(attrs)))
-            self.n_open[tag] += 1
+            self._push(tag, dict(attrs))
 
     def handle_endtag(self, tag):
         self._close(tag)
@@ -122,32 +155,52 @@ class _BlockReader(HTMLParser):
             return
         self.pieces.append(data)
         if visible := data.strip():
-            self.origin = self.origin or (element, len(self.open), self.shallowest)
+            self.origin = self.origin or (element, self.shallowest)
             self.n_link_chars += len(visible) * element.link
+            self.n_chars += len(visible) * (not element.link)
             self.after_break, self.shallowest = False, len(self.open)
 
     def end_block(self):
         if self.origin:
-            element, depth, fork = self.origin
+            element, fork = self.origin
             text = " ".join("".join(self.pieces).split())
             links = min(self.n_link_chars / len(text), 1.0)
             furniture = element.furniture or (element.lead and element.block_tag not in _HEADINGS)
-            block = Block(text, links, element.block_tag, furniture, element.region, depth, fork)
-            self.blocks.append(block)
+            place = element.region, element.article, element.block_depth, fork
+            self.blocks.append(Block(text, links, element.block_tag, furniture, *place))
         self.pieces, self.n_link_chars, self.after_break, self.origin = [], 0, False, None
 
     def _close(self, tag: str) -> None:
         """Close the innermost `tag` and whatever was left open inside it."""
         while self.n_open.get(tag):
-            closed = self.open.pop().tag
-            self.n_open[closed] -= 1
-            if closed == tag:
+            inner = self.open[-1].tag != tag
+            self._pop(cut_short=inner)
+            if not inner:
                 self.shallowest = min(self.shallowest, len(self.open))
                 break
 
-
-def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
-    names, hidden, region = {tag} & _FURNITURE, tag in _UNSEEN, parent.region
+    def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
+        self.n_elements += 1
+        element = _child(self.open[-1], tag, attrs, self.n_elements, self.n_elements in self.frames)
+        self.open.append(element)
+        self.n_open[tag] += 1
+        if element.marked:
+            self.marks.append(_Progress(self.n_elements, self.n_chars, self.n_openings))
+        self.n_openings += tag in ("article", "h1")
+
+    def _pop(self, cut_short: bool) -> None:
+        element = self.open.pop()
+        self.n_open[element.tag] -= 1
+        if element.marked:
+            start = self.marks.pop()
+            if (element.doubtful or cut_short) and self.n_openings > start.n_openings:
+                self.holders[start.n_elements] = self.n_chars - start.n_chars
+
+
+def _child(
+    parent: _Element, tag: str, attrs: dict[str, str | None], number: int, frame: bool
+) -> _Element:
+    names, hidden, region, words = {tag} & _FURNITURE, tag in _UNSEEN, parent.region, ()
     if attrs and tag not in ("html", "body", "main"):
         naming = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         words = set(map(str.lower, _NAME_WORD.findall(_DESCRIBES_STATE.sub("", naming))))
@@ -155,6 +208,8 @@ def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
         region = max(region, NAMED) if words & _ARTICLE_NAMES else region
         hidden |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
 
+    if frame:
+        names = set()
     lead = names == {"header"} and parent.region != UNMARKED
     furniture = parent.furniture or (bool(names) and not lead)
     if tag == "main" or attrs.get("role") == "main":
@@ -168,6 +223,11 @@ def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
         furniture,
         parent.lead or lead,
         parent.link or (tag == "a" and "href" in attrs),
+        parent.depth + 1,
         tag if tag in _BLOCKS else parent.block_tag,
+        parent.depth + 1 if tag in _BLOCKS else parent.block_depth,
         region,
+        number if tag == "article" else parent.article,
+        bool(names) and names.isdisjoint(_COMMENT_NAMES),
+        tag in _FRAME_NAMES or not _FRAME_NAMES.isdisjoint(words),
     )

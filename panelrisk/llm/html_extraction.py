@@ -6,9 +6,11 @@ neighbours. Markup is believed where a page has it: menus, adverts, forms and co
 whatever they say, and the edges of a declared article count as good neighbours.
 """
 
-from dataclasses import dataclass
+import re
+from collections import Counter
+from dataclasses import dataclass, replace
 from enum import Enum, auto
-from itertools import groupby
+from itertools import groupby, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,13 @@ from panelrisk.llm.batches import map_texts
 from panelrisk.llm.html_blocks import UNMARKED, Block, page_blocks
 from panelrisk.llm.stop_words import STOP_WORDS
 
+# What stands over readers' comments in English, German, French and Spanish, perhaps with a count.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|\d+ (?:comment|replies|reply|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 
 class Label(Enum):
     """What the first pass makes of a block. The last two are left to the second."""
@@ -76,7 +85,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
+    blocks = _mark_teasers(_mark_comments(page_blocks(html)))
     labels = [Label.BAD if block.furniture else rules.label(block) for block in blocks]
     region = _main_region(blocks, labels)
     if region != UNMARKED:
@@ -86,6 +95,32 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(block.text for block, kept in zip(blocks, keep, strict=True) if kept)
 
 
+def _mark_comments(blocks: list[Block]) -> list[Block]:
+    """Make furniture of each element that opens with a heading such as "3 comments"."""
+    marked, outside = [], None
+    for block, following in zip_longest(blocks, blocks[1:]):
+        if outside is not None and block.fork <= outside:
+            outside = None
+        opens = marked and following and following.fork > block.fork and block.tag != "h1"
+        if outside is None and opens and block.heading and _COMMENTS_HEADING.fullmatch(block.text):
+            outside = block.fork
+        marked.append(block if outside is None else replace(block, furniture=True))
+    return marked
+
+
+def _mark_teasers(blocks: list[Block]) -> list[Block]:
+    """Make furniture of the articles that open with a linked heading, beside a far longer one."""
+    sizes, openers = Counter(), {}
+    for block in blocks:
+        if block.article and not block.furniture:
+            sizes[block.article] += len(block.text)
+            openers.setdefault(block.article, block)
+    longest = max(sizes.values(), default=0)
+    linked = (one for one in openers.values() if one.heading and one.link_density > 0.5)
+    teasers = {one.article for one in linked if 2 * sizes[one.article] < longest}
+    return [replace(one, furniture=True) if one.article in teasers else one for one in blocks]
+
+
 def _main_region(blocks: list[Block], labels: list[Label]) -> int:
     """The plainest declaration that covers a fair part of the text, and not just a teaser."""
     sizes = [(b.region, len(b.text)) for b, label in zip(blocks, labels) if label is not Label.BAD]
@@ -123,11 +158,13 @@ def _inherit(blocks: list[Block], labels: list[Label], declared: bool) -> list[b
 def _border(blocks: list[Block], first: int, end: int, good_before: bool, declared: bool) -> int:
     """Where a run between a good and a bad neighbour changes sides: at the tree's widest fork.
 
-    A tie goes to the good side, and so does all of a declared article. The page's edge counts as
+    Blocks between equal forks go to the good side if they are the good block's siblings, and to the
+    bad side otherwise. All of a declared article goes to the good side. The page's edge counts as
     the fork between the good block and a sibling.
     """
     gaps = range(end, first - 1, -1) if good_before else range(first, end + 1)
     if declared:
         return gaps[0]
     edge = blocks[first - 1 if good_before else end].depth - 1
-    return min(gaps, key=lambda gap: blocks[gap].fork if 0 < gap < len(blocks) else edge)
+    forks = {gap: blocks[gap].fork if 0 < gap < len(blocks) else edge for gap in gaps}
+    return min(gaps if min(forks.values()) >= edge else reversed(gaps), key=forks.get)

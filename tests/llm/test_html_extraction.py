@@ -20,7 +20,50 @@ FURNITURE = [
     f"<script>let p = '</p>{ASIDE}'</script><style>p {{}}</style><!-- <p>{ASIDE} -->",
     f"<footer>{ASIDE}</footer>",
 ]
+STORY, STORY_BLOCKS = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", ["Title", ONE, TWO]
+# Each has the story in the place of the braces.
+LAYOUTS = {
+    "a form around the page": "<form id=all><nav>Home</nav><article>{}</article></form>",
+    "a form around a bare page": f"<form><div>{LINKS}</div><div>{{}}</div></form>",
+    "a wrapper named after its sidebar": (
+        f"<div class=content-sidebar-wrap><article>{{}}</article><div class=sidebar>{ASIDE}</div>"
+        "</div>"
+    ),
+    "frames within frames": (
+        f"<form><div class='layout sidebar-left'><div class=post>{{}}</div><aside>{ASIDE}</aside>"
+        "</div></form>"
+    ),
+    "a sponsored article": "<article class=sponsored>{}</article>",
+    "a menu that is never closed": f"<nav>{LINKS}<article>{{}}</article>",
+    "a header that is never closed": f"<body><div id=header>{LINKS}<div id=post>{{}}</div></body>",
+    "comments known only by their heading": (
+        f"<article>{{}}<section><h2>3 Comments</h2><div><p>{ASIDE}</p></div></section></article>"
+    ),
+    "comments longer than the article, in a page that is cut off": (
+        f"<div>{{}}</div><div class=post-comments>{f'<article>{ASIDE}</article>' * 5}"
+    ),
+    "a long form beside the article": (
+        f"<article>{{}}</article><form><h1>Sign up</h1>{f'<p>{ASIDE}</p>' * 5}</form>"
+    ),
+    "teasers for other articles": (
+        f"<article>{{}}</article><article><h3><a href=/b>Next</a></h3><p>{ASIDE[:90]}</article>"
+    ),
+    "a nameless advert before the article": f"<div>{LINKS}</div><div>Buy it</div><div>{{}}</div>",
+}
 PAGES = {
+    **{name: (layout.format(STORY), STORY_BLOCKS) for name, layout in LAYOUTS.items()},
+    "a subheading that only speaks of comments": (
+        f"<article><p>{ONE}</p><h2>Comments</h2><p>{TWO}</p></article>",
+        [ONE, "Comments", TWO],
+    ),
+    "an article goes on after its comments": (
+        f"<article><p>{ONE}</p><div><h2>Comments (1)</h2><p>{ASIDE}</p></div><p>{TWO}</article>",
+        [ONE, TWO],
+    ),
+    "an article's own title may be a link": (
+        f"<article><h2><a href=/self>Title</a></h2><p>{ONE}</p></article>",
+        ["Title", ONE],
+    ),
     "furniture around and within an article": (
         "{0}<article><h1>Title</h1><p>{1}<p>Yes.{0}<p>No.<p>{2}</article>{0}".format(
             "".join(FURNITURE).replace("<h1>Site</h1>", ""), ONE, TWO
