@@ -29,7 +29,7 @@ END = ""  # the token that closes every text; no word is empty
 END_CLASS, RARE_CLASS = 0, 1
 
 _SLICE_BYTES = 2**22
-_MAX_COMMON_BYTES = 32
+_BYTES_PER_PLACE = 32  # a longer token takes up several places among the common ones
 _NUMBERS_PER_BLOCK = 2048
 _COPIES_PER_MEAN = 1024  # in two steps, a million tasks' copies meet a thousand at a time
 _CONTEXTS_PER_PRODUCT = 512
@@ -77,11 +77,10 @@ class Vocabulary:
         n_tokens, n_distinct, n_texts = counts.selectExpr(
             "coalesce(sum(n), 0)", "count(*)", f"coalesce(sum(n) FILTER (WHERE token = '{END}'), 0)"
         ).first()
-        # Fewer than `max_common_tokens` tokens can each exceed that part of the total.
-        common = counts.where(
-            (F.col("n") > n_tokens / training.max_common_tokens)
-            & F.octet_length("token").between(1, _MAX_COMMON_BYTES)
-        ).toArrow()
+        # Each place must be earned by its part of the total, so the places cannot run out.
+        n_places = F.ceil(F.octet_length("token") / _BYTES_PER_PLACE)
+        earned = F.col("n") > n_places * (n_tokens / training.max_common_tokens)
+        common = counts.where(earned & (F.col("token") != END)).toArrow()
         common = common.sort_by([("n", "descending"), ("token", "ascending")])
         tokens, n = common["token"].combine_chunks(), common["n"].to_numpy()
         in_memory = CommonTokens(tokens, n, n_texts, training.n_classes)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from panelrisk.llm import queries
-from panelrisk.llm.language_model import END_CLASS, RARE_CLASS, LanguageModel, Training
+from panelrisk.llm.language_model import END_CLASS, RARE_CLASS, LanguageModel, Training, Vocabulary
 from tests.llm.corpora import ODD_ROWS, by_id, documents, ids
 
 SMALL = Training(n_classes=24, n_far_classes=8, batch_tokens=256, n_syncs=2, max_common_tokens=200)
@@ -58,6 +58,13 @@ def test_word_order_matters_to_the_network_and_not_to_the_unigram_model(spark, m
     assert found[0].score > 0.6 * found[0].base_score and found[1].score < found[1].base_score
 
 
+def test_a_long_token_of_every_document_stays_out_of_the_join(spark):
+    ruler, once = "-" * 80, "=" * 80
+    rows = [(n, f"{ruler} w{n}") for n in range(50)] + [(50, once)]
+    common = Vocabulary.count(documents(spark, rows), SMALL).common.tokens.to_pylist()
+    assert common[0] == ruler and "w0" in common and once not in common
+
+
 def test_odd_rows_each_get_a_finite_score(spark, model):
     rows = model.score(documents(spark, ODD_ROWS)).collect()
     assert ids(rows) == ids(ODD_ROWS) and all(-math.inf < row.score < 0 for row in rows)
