@@ -4,6 +4,9 @@ A seed is the Karp-Rabin hash of a run of words as long as the shortest tile. Th
 once, against a filter of fixed size that holds the benchmark's seeds, and only the words under
 seeds that pass are kept. Those seeds are joined with the items', and a document and an item that
 share enough of them are tiled. Texts are never shuffled, and the benchmark may be of any size.
+
+A stock phrase, such as "which of the following", would pair each document that has it with each
+item that has it. Its seeds are left out of the join and presumed to be shared, so no match is lost.
 """
 
 from dataclasses import dataclass
@@ -13,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.functions.evaluation import computed_once
 from panelrisk.llm.batches import as_lists, map_texts
-from panelrisk.llm.joins import lookup, with_verdicts
+from panelrisk.llm.joins import lookup, with_group_totals, with_verdicts
 from panelrisk.llm.text import row_key
 from panelrisk.llm.tiling import Tile, greedy_tiles
 from panelrisk.llm.words import Words, window_hashes
@@ -32,6 +36,7 @@ class Tiling:
     min_coverage: float = 0.5  # the share of the item's words that tiles must cover
     min_covered_words: int = 10  # or all of a shorter item: a few common words prove nothing
     filter_words: int = 2**20  # 64-bit words in the seed filter; a full one only costs time
+    stock_uses: int = 16  # a seed that the items use more often is stock; no result depends on it
 
     def __post_init__(self):
         if self.min_tile_words < 1 or not 0 < self.min_coverage <= 1:
@@ -81,14 +86,18 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
     items = _items(benchmark, tiling.min_tile_words)
-    seeds = items.selectExpr("item", "size(item_hashes) AS item_words", "explode(seeds) AS seed")
+    seeds = items.selectExpr(
+        "item", "size(item_hashes) AS item_words", "posexplode(seeds) AS (start, seed)"
+    )
     excerpts = _excerpts(docs, _seed_filter(seeds, tiling.filter_words), tiling.min_tile_words)
 
-    # A tile of n words holds at least n / min_tile_words seeds, so this bound loses no match.
+    # Each word of a tile lies under a shared seed, joined or presumed, so the bound loses no match.
     passed = excerpts.selectExpr("row_key", "explode(seeds) AS seed")
-    shared = lookup(passed, seeds, "seed", "row_key")
-    counted = shared.groupBy("row_key", "item", "item_words").agg(F.count("*").alias("n_seeds"))
-    candidates = counted.where(tiling.suffices(f"(n_seeds * {tiling.min_tile_words})"))
+    shared = lookup(passed, _telling_seeds(seeds, tiling), "seed", "row_key")
+    counted = shared.groupBy("row_key", "item", "item_words").agg(
+        (F.max("n_presumed") + F.count("*") * tiling.min_tile_words).alias("most_covered")
+    )
+    candidates = counted.where(tiling.suffices("most_covered"))
 
     words = excerpts.where("size(hashes) > 0").select("row_key", "positions", "hashes").distinct()
     pairs = materialize(candidates.join(words, "row_key"))
@@ -126,6 +135,27 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
 
+def _telling_seeds(seeds: DataFrame, tiling: Tiling) -> DataFrame:
+    """`seeds` without the stock ones, and as `n_presumed` how many words of the item those cover.
+
+    An item gives up its most used seeds first, and never so many that they could match alone.
+    """
+    counted = with_group_totals(seeds, "seed", "item", F.count("*").alias("uses"))
+    listed = counted.groupBy("item", "item_words").agg(
+        F.expr("sort_array(collect_list(struct(start, seed, uses))) AS seeds")
+    )
+    starts = f"sequence(word - {tiling.min_tile_words - 1}, word)"
+    most_uses = f"array_max(transform({starts}, start -> get(seeds, start).uses))"
+    word_uses = f"sort_array(transform(sequence(0, item_words - 1), word -> {most_uses}), false)"
+    decisive = f"filter(word_uses, (uses, n_before) -> {tiling.suffices('(n_before + 1)')})[0]"
+    bounded = listed.withColumn("word_uses", computed_once(F.expr(word_uses))).withColumn(
+        "bar", computed_once(F.greatest(F.expr(decisive), F.lit(tiling.stock_uses)))
+    )
+    presumed = bounded.withColumn("n_presumed", F.expr("size(filter(word_uses, n -> n > bar))"))
+    telling = F.expr("explode(filter(seeds, one -> one.uses <= bar).seed) AS seed")
+    return presumed.select("item", "item_words", "n_presumed", telling)
+
+
 def _seed_filter(seeds: DataFrame, n_words: int) -> np.ndarray:
     """A blocked Bloom filter: a seed's top bits choose a word, and its low bits some bits there."""
     bits = (f"shiftleft(1L, int(shiftright(seed, {6 * k}) & 63))" for k in range(_BITS_PER_SEED))

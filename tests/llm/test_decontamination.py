@@ -2,11 +2,14 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
 
+from panelrisk.llm import decontamination
 from panelrisk.llm.decontamination import Tiling, contamination, drop_contaminated
+from panelrisk.llm.joins import lookup
 from panelrisk.llm.tiling import greedy_tiles
 from panelrisk.runtime import small_table
 from tests.llm.corpora import ODD_ROWS, documents, ids, prose
@@ -77,6 +80,42 @@ def test_reordered_items_are_found_even_if_the_filter_is_full(spark, items, tili
         assert found[doc_id][0].tiles == sorted(plain_tiles(*words, 4))
 
 
+def test_a_stock_phrase_pairs_nothing_by_itself_and_still_counts(spark, monkeypatch):
+    stock = "which of the following statements is true"
+    own = [[f"q{item}w{word}" for word in range(15)] for item in range(200)]
+    questions = [(item, " ".join([stock, *words])) for item, words in enumerate(own)]
+    rows = [(n, f"{prose(20, n)} {stock}") for n in range(200)]
+    rows.append((200, " ".join([*own[7][-4:], stock])))
+    joins = []
+    monkeypatch.setattr(
+        decontamination, "lookup", lambda *given: joins.append(lookup(*given)) or joins[-1]
+    )
+    benchmark = small_table(spark, questions, "item_id long, text string")
+    found = contamination(documents(spark, rows), benchmark).where("contaminated")
+    assert found.select("doc_id", "item_id", "coverage").collect() == [(200, 7, 0.5)]
+    assert joins[0].count() == 1
+
+
+def test_matches_equal_tiling_every_pair_where_most_seeds_are_stock(spark):
+    draw = random.Random(0)
+    questions, texts = (
+        [draw.choices("abcd", k=draw.randint(1, 24)) for _ in range(40)] for _ in range(2)
+    )
+    expected = set()
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(questions)):
+        covered = sum(n_words for *_, n_words in plain_tiles(item, text, 3))
+        if 2 * covered >= len(item) and covered >= min(len(item), 6):
+            expected.add((doc_id, item_id, covered / len(item)))
+
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    listed = list(enumerate(map(" ".join, questions)))
+    benchmark = small_table(spark, listed, "item_id long, text string")
+    tiling = Tiling(min_tile_words=3, min_covered_words=6, stock_uses=0)
+    rows = contamination(docs, benchmark, tiling).collect()
+    found = {(row.doc_id, *match[:2]) for row in rows for match in row.matches}
+    assert len(expected) > 50 and found == expected
+
+
 def test_clean_rows_stay_whole_and_no_items_leave_all_clean(spark, items):
     docs = documents(spark, ROWS)
     kept = drop_contaminated(docs, items)
