@@ -89,22 +89,30 @@ class Candidates:
         return linked.selectExpr("node", "root", "n_core_rows - n_rows AS n_links")
 
     def tiles(self) -> GroupedData:
-        """The texts, grouped by the pairs of blocks in which they have a candidate to verify."""
+        """The texts, grouped by the pairs of blocks in which they have a candidate to verify.
+
+        The blocks of a bucket are listed in shards, so no list grows with a hot bucket.
+        """
         members = self.placed.selectExpr("node", "block", "core", "explode(buckets) AS bucket")
-        present = members.groupBy("bucket").agg(F.expr("collect_set(struct(core, block)) AS met"))
-        others = present.withColumn("core", F.expr("explode(array_distinct(met.core))")).selectExpr(
+        shard = F.pmod("block", F.lit(1 + self.placed.count() // self.similarity.shard_blocks))
+        present = members.groupBy("bucket", shard.alias("shard")).agg(
+            F.expr("collect_set(struct(core, block)) AS met")
+        )
+        cores = members.select("bucket", "core").distinct()
+        others = lookup(present, cores, "bucket", "shard").selectExpr(
             "struct(bucket, core) AS seat",
+            "shard",
             "filter(met, other -> (other.core = core) IS NOT TRUE).block AS blocks",
         )
         seated = members.withColumn("seat", F.struct("bucket", "core"))
         routes = lookup(seated, others.where("size(blocks) > 0"), "seat", "node")
-        routes = routes.groupBy("node", "block").agg(
+        routes = routes.groupBy("node", "block", "shard").agg(
             F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"),
             F.collect_set("bucket").alias("buckets"),
         )
         sent = self.texts.join(routes, "node").withColumn("partner", F.explode("partners"))
         ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-        return sent.withColumns(ends).drop("partners", "partner").groupBy("low", "high")
+        return sent.withColumns(ends).drop("shard", "partners", "partner").groupBy("low", "high")
 
 
 def verified_links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:

@@ -59,6 +59,7 @@ class Similarity:
     max_hashes: int = 128
     block_texts: int = 1024
     block_grams: int = 500_000
+    shard_blocks: int = 65_536  # about the most blocks that one row of the routing lists
 
     def banding(self) -> Banding:
         """The bands and rows that reach the recall."""

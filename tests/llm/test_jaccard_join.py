@@ -67,7 +67,10 @@ def least_id(members) -> int | None:
     return min((ROWS[i][0] for i in members if ROWS[i][0] is not None), default=None)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_texts=7)])
+@pytest.mark.parametrize(
+    "similarity",
+    [Similarity(), Similarity(block_texts=7), Similarity(block_texts=7, shard_blocks=20)],
+)
 def test_classes_and_link_counts_do_not_depend_on_the_tiles(spark, links, classes, similarity):
     degrees = Counter(end for pair in links for end in pair)
     copies = Counter(end for pair, value in links.items() if value == 1 for end in pair)
