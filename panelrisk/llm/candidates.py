@@ -94,12 +94,8 @@ class Candidates:
         The blocks of a bucket are listed in shards, so no list grows with a hot bucket.
         """
         members = self.placed.selectExpr("node", "block", "core", "explode(buckets) AS bucket")
-        shard = F.pmod("block", F.lit(1 + self.placed.count() // self.similarity.shard_blocks))
-        present = members.groupBy("bucket", shard.alias("shard")).agg(
-            F.expr("collect_set(struct(core, block)) AS met")
-        )
-        cores = members.select("bucket", "core").distinct()
-        others = lookup(present, cores, "bucket", "shard").selectExpr(
+        n_shards = 1 + self.placed.count() // self.similarity.shard_blocks
+        others = _blocks_met(members, n_shards).selectExpr(
             "struct(bucket, core) AS seat",
             "shard",
             "filter(met, other -> (other.core = core) IS NOT TRUE).block AS blocks",
@@ -129,6 +125,16 @@ def verified_links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray,
     return left[one], right[other], jaccard[one, other]
 
 
+def _blocks_met(members: DataFrame, n_shards: int) -> DataFrame:
+    """For each bucket, `core` in it and `shard`: as `met`, the bucket's blocks in that shard."""
+    present = members.groupBy("bucket", F.pmod("block", F.lit(n_shards)).alias("shard")).agg(
+        F.expr("collect_set(struct(core, block)) AS met")
+    )
+    if n_shards == 1:  # a whole list names all its bucket's cores, which spares the join
+        return present.withColumn("core", F.expr("explode(array_distinct(met.core))"))
+    return lookup(present, members.select("bucket", "core").distinct(), "bucket", "shard")
+
+
 def _packed(led: DataFrame, similarity: Similarity) -> DataFrame:
     """Add `block`. Nodes with one `leader` go together, split by hash if many or long.
 
