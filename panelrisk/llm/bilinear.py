@@ -1,22 +1,54 @@
 """The arithmetic of a log-bilinear language model (Mnih and Hinton, 2007; Mnih and Teh, 2012).
 
-Tokens are class numbers in descending order of frequency. After the tokens u and v,
+Tokens are class numbers. The softmax is factored over a tree (Goodman, 2001) whose leaves are the
+classes, and whose other nodes each join a run of neighbours. After the tokens u and v,
 
-    P(w | u, v) = unigram[w] * exp((far[u] + near[v]) . target[w]) / Z(u, v).
+    P(node | its parent, u, v) = unigram[node] * exp((far[u] + near[v]) . target[node]) / Z,
 
+where Z sums over that parent's children. A class has the product of these along its path. So every
+probability is exactly normalised, at a cost that grows with the cube root of the number of classes.
 Each context position has its own vectors, and at the far position all but the commonest classes
-share one. The exponential splits into a factor for u and one for v, so the normalisers of all
-contexts are one matrix product, and scoring a token costs one dot product.
+share one.
 """
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
 from panelrisk.llm.logistic import sigmoid
 
+STORED = np.float16  # how vectors are kept and sent; the arithmetic is in single precision
+
+_N_LEVELS = 3
+_TOKENS_PER_PRODUCT = 1024
 _TOKENS_PER_NOISE_DRAW = 32
 _FIRST_SQUARES = 0.1  # damps a rare class's first steps, which one example would otherwise decide
+_LEAST_FREQUENCY = 1e-30  # keeps the logarithm of an empty class finite
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Nodes numbered level by level: first the classes, last the children of the root."""
+
+    n_classes: int
+
+    @cached_property
+    def width(self) -> int:
+        """The most children of a node."""
+        return math.ceil(self.n_classes ** (1 / _N_LEVELS))
+
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        """The first node of each level, and then the number of nodes."""
+        sizes = (math.ceil(self.n_classes / self.width**level) for level in range(_N_LEVELS))
+        return np.cumsum([0, *sizes])
+
+    def paths(self, classes: np.ndarray) -> np.ndarray:
+        """For each level, the node that holds each of `classes`."""
+        return np.stack([self.firsts[n] + classes // self.width**n for n in range(_N_LEVELS)])
 
 
 @dataclass(frozen=True)
@@ -29,48 +61,68 @@ class LogBilinear:
     @classmethod
     def untrained(cls, unigram: np.ndarray, n_far: int, dimension: int, seed: int) -> "LogBilinear":
         """A model that equals the unigram model."""
-        shape = (2 * len(unigram) + min(n_far, len(unigram)), dimension)
-        vectors = np.random.default_rng(seed).normal(0, 0.1, shape).astype(np.float32)
-        vectors[: len(unigram)] = 0
+        size, random = len(unigram), np.random.default_rng(seed)
+        n_nodes = Tree(size).firsts[-1]
+        vectors = np.zeros((n_nodes + size + min(n_far, size), dimension), STORED)
+        for column in vectors[n_nodes:].T:
+            column[:] = random.normal(0, 0.1, len(column))
         return cls(unigram, vectors)
 
-    @property
-    def n_far(self) -> int:
-        """The number of vectors at the far position."""
-        return len(self.vectors) - 2 * len(self.unigram)
-
-    def rows(self, trigrams: np.ndarray) -> np.ndarray:
-        """For columns of (token, token before, token before that), their rows of `vectors`."""
-        token, near, far = trigrams
-        size = len(self.unigram)
-        return np.stack([token, size + near, 2 * size + np.minimum(far, self.n_far - 1)])
-
-    def log_normalisers(self, near: np.ndarray) -> np.ndarray:
-        """log Z, with a row for each of the classes `near` and a column for each far vector."""
-        size = len(self.unigram)
-
-        def factors(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scores = contexts @ self.vectors[:size].T
-            highest = scores.max(axis=1, keepdims=True)
-            return np.exp(scores - highest, out=scores), highest
-
-        by_near, near_shift = factors(self.vectors[size + near])
-        by_far, far_shift = factors(self.vectors[2 * size :])
-        by_far *= self.unigram.astype(np.float32)
-        return np.log(by_near @ by_far.T) + near_shift + far_shift.T
-
-    def log_lifts(self, trigrams: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
-        """For each token, the natural log of its probability in context over its unigram one."""
-        target, near, far = self.vectors.take(self.rows(trigrams), axis=0)
-        contexts = trigrams[1], np.minimum(trigrams[2], self.n_far - 1)
-        return np.einsum("td,td->t", near + far, target) - log_normalisers[contexts]
+    @cached_property
+    def tree(self) -> Tree:
+        """The tree over the classes. Each of its nodes has a target vector."""
+        return Tree(len(self.unigram))
+
+    def context_rows(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """The rows of `vectors` for the token before, and for the token before that."""
+        first = self.tree.firsts[-1]
+        far_rows = np.minimum(first + len(self.unigram) + far, len(self.vectors) - 1)
+        return np.stack([first + near, far_rows])
+
+    def log_lifts(self, trigrams: np.ndarray) -> np.ndarray:
+        """For each token, the natural log of its probability in context over its unigram one.
+
+        `trigrams` has columns of (token, token before, token before that).
+        """
+        order, width = np.argsort(trigrams[0]), self.tree.width
+        nodes, rows = trigrams[0, order], self.context_rows(*trigrams[1:, order])
+        contexts = self.vectors.take(rows[0], axis=0).astype(np.float32)
+        contexts += self.vectors.take(rows[1], axis=0)
+        masses = np.maximum(self.unigram, _LEAST_FREQUENCY)
+        lifts = np.zeros(len(order))
+        for first_node, end_node in pairwise(self.tree.firsts):
+            targets, (parents, places) = self.vectors[first_node:end_node], np.divmod(nodes, width)
+            totals = np.add.reduceat(masses, np.arange(0, len(masses), width))
+            shares = (masses / totals.repeat(width)[: len(masses)]).astype(np.float32)
+            starts = np.diff(parents, prepend=-1) > 0
+            starts[::_TOKENS_PER_PRODUCT] = True
+            for first, end in pairwise([*np.flatnonzero(starts).tolist(), len(order)]):
+                children = slice(parents[first] * width, (parents[first] + 1) * width)
+                lifts[first:end] += _log_lifts_among(
+                    targets[children], shares[children], contexts[first:end], places[first:end]
+                )
+            nodes, masses = parents, totals
+        return np.bincount(order, lifts)
+
+
+def _log_lifts_among(
+    targets: np.ndarray, shares: np.ndarray, contexts: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """A softmax over one parent's children: in each context, the log lift of the chosen child."""
+    scores = targets.astype(np.float32) @ contexts.T
+    scores -= scores.max(axis=0)
+    own = scores[chosen, np.arange(len(chosen))]
+    return own - np.log(shares @ np.exp(scores, out=scores))
 
 
 class NoiseContrastiveTrainer:
-    """Teaches a copy of a model to tell real next tokens from unigram noise, by AdaGrad."""
+    """Teaches a copy of a model to tell real next tokens from unigram noise, by AdaGrad.
+
+    Each level of the tree learns to tell the real token's node from those of the noise.
+    """
 
     def __init__(self, model: LogBilinear, n_noise: int, learning_rate: float, seed: list[int]):
-        self.model = LogBilinear(model.unigram, model.vectors.copy())
+        self.model = LogBilinear(model.unigram, model.vectors.astype(np.float32))
         self.n_noise, self.learning_rate = n_noise, learning_rate
         self.random = np.random.default_rng(seed)
         self.noise_edges = np.cumsum(model.unigram)[:-1]
@@ -78,37 +130,46 @@ class NoiseContrastiveTrainer:
 
     def train(self, trigrams: np.ndarray, batch_tokens: int) -> None:
         """One pass over `trigrams`, in random order."""
-        rows = self.model.rows(trigrams)[:, self.random.permutation(trigrams.shape[1])]
-        for first in range(0, rows.shape[1], batch_tokens):
-            batch = rows[:, first : first + batch_tokens]
+        shuffled = trigrams[:, self.random.permutation(trigrams.shape[1])]
+        for first in range(0, shuffled.shape[1], batch_tokens):
+            batch = shuffled[:, first : first + batch_tokens]
             whole = batch.shape[1] - batch.shape[1] % _TOKENS_PER_NOISE_DRAW
             if whole:
                 self._step(batch[:, :whole].reshape(3, -1, _TOKENS_PER_NOISE_DRAW))
             if whole < batch.shape[1]:
                 self._step(batch[:, None, whole:])
 
-    def _step(self, rows: np.ndarray) -> None:
-        """`rows` is (role, group, token). A group shares its noise, so that it takes products."""
+    def changes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the vectors that have learnt something, and their summed squared gradients."""
+        rows = np.flatnonzero(self.squares > _FIRST_SQUARES)
+        return rows, self.squares[rows] - _FIRST_SQUARES
+
+    def _step(self, trigrams: np.ndarray) -> None:
+        """`trigrams` is (role, group, token). A group shares its noise, so it takes products."""
         vectors, log_ratio = self.model.vectors, np.float32(np.log(self.n_noise))
-        draws = self.random.random((rows.shape[1], self.n_noise))
-        noise_rows = self.noise_edges.searchsorted(draws)
-        (target, near, far), noise = vectors.take(rows, axis=0), vectors.take(noise_rows, axis=0)
-        context = near + far
-
-        pull = sigmoid(log_ratio - np.einsum("gtd,gtd->gt", context, target))[:, :, None]
-        push = sigmoid(context @ noise.transpose(0, 2, 1) - log_ratio)
-        by_context = pull * target - push @ noise
-        by_target = np.concatenate([pull * context, -(push.transpose(0, 2, 1) @ context)], axis=1)
-        self._ascend(np.concatenate([rows[0], noise_rows], axis=1), by_target)
-        self._ascend(rows[1], by_context)
-        self._ascend(rows[2], by_context)
+        draws = self.random.random((trigrams.shape[1], self.n_noise))
+        target_rows = self.model.tree.paths(trigrams[0])
+        noise_rows = self.model.tree.paths(self.noise_edges.searchsorted(draws))
+        near_rows, far_rows = self.model.context_rows(*trigrams[1:])
+        context = vectors.take(near_rows, axis=0) + vectors.take(far_rows, axis=0)
+
+        by_context = np.zeros_like(context)
+        for real, drawn in zip(target_rows, noise_rows):
+            target, noise = vectors.take(real, axis=0), vectors.take(drawn, axis=0)
+            pull = sigmoid(log_ratio - np.einsum("gtd,gtd->gt", context, target))[:, :, None]
+            push = sigmoid(context @ noise.mT - log_ratio)
+            by_context += pull * target - push @ noise
+            by_target = np.concatenate([pull * context, -(push.mT @ context)], axis=1)
+            self._ascend(np.concatenate([real, drawn], axis=1), by_target)
+        self._ascend(near_rows, by_context)
+        self._ascend(far_rows, by_context)
 
     def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         dimension = gradients.shape[-1]
         touched, places = np.unique(rows.ravel(), return_inverse=True)
         summed = np.zeros((len(touched), dimension), np.float32)
-        cells = (places * dimension)[:, None] + np.arange(dimension)
+        cells = np.arange(summed.size).reshape(summed.shape).take(places, axis=0)
         np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
         self.squares[touched] += np.einsum("rd,rd->r", summed, summed) / dimension
         summed *= (self.learning_rate / np.sqrt(self.squares[touched]))[:, None]
-        self.model.vectors[touched] += summed
+        self.model.vectors[touched] = self.model.vectors.take(touched, axis=0) + summed

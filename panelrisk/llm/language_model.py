@@ -1,46 +1,46 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
-Every training token is counted, and every one takes part in training. The commonest tokens each
-have a class of their own in the network. All others form one class, whose probability they share by
-their add-one counts. So the model is a proper distribution over the same outcomes as the add-one
-unigram model, which it starts from, and the two scores can be compared.
+Every training token is counted, and every one takes part in training. Each token that reaches a
+minimum count has a class of its own in the network, however many do. The others are hashed to tail
+classes, whose number grows with theirs, and share a class's probability by their add-one counts.
+The unknown token keeps its unigram probability. So the model is a proper distribution over the same
+outcomes as the add-one unigram model, which it starts from, and the two scores can be compared.
 """
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.batches import as_lists, map_texts, slices
-from panelrisk.llm.bilinear import LogBilinear, NoiseContrastiveTrainer
+from panelrisk.llm.bilinear import STORED, LogBilinear, NoiseContrastiveTrainer
 from panelrisk.llm.text import whole_text
 from panelrisk.llm.words import Words
 from panelrisk.runtime import materialize
 
 END = ""  # the token that closes every text; no word is empty
-END_CLASS, RARE_CLASS = 0, 1
+END_CLASS = 0  # the classes of the common tokens follow, and then the tail classes
 
 _SLICE_BYTES = 2**22
 _BYTES_PER_PLACE = 32  # a longer token takes up several places among the common ones
-_NUMBERS_PER_BLOCK = 2048
+_ROWS_PER_BLOCK = 1024
+_BLOCKS = "block long, rows binary, weights binary, vectors binary"
+_PARTS = {"rows": np.uint32, "weights": np.float32, "vectors": STORED}
 _COPIES_PER_MEAN = 1024  # in two steps, a million tasks' copies meet a thousand at a time
-_CONTEXTS_PER_PRODUCT = 512
-_TOKENS_PER_PRODUCT = 8192
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network and how it is trained."""
 
-    n_classes: int = 8192
+    min_count: int = 10  # every token seen this often is common: it has vectors of its own
+    tokens_per_tail_class: int = 64  # distinct ones, on average
     n_far_classes: int = 256
     dimension: int = 24
     n_noise: int = 8
@@ -48,7 +48,7 @@ class Training:
     batch_tokens: int = 4096
     n_epochs: int = 1
     n_syncs: int = 4  # times in an epoch that the tasks' parameters are averaged
-    max_common_tokens: int = 2**20  # the counts of all other tokens are joined, not broadcast
+    max_common_tokens: int = 2**20  # bounds only those below `min_count`, which earn it by share
     seed: int = 0
 
 
@@ -57,6 +57,7 @@ class Vocabulary:
     """The training counts: of all tokens as a table, and of the common ones in memory."""
 
     counts: DataFrame
+    rare_counts: DataFrame  # the rows of `counts` that are not in memory
     n_tokens: int
     n_distinct: int
     common: "CommonTokens"
@@ -80,11 +81,13 @@ class Vocabulary:
         # Each place must be earned by its part of the total, so the places cannot run out.
         n_places = F.ceil(F.octet_length("token") / _BYTES_PER_PLACE)
         earned = F.col("n") > n_places * (n_tokens / training.max_common_tokens)
-        common = counts.where(earned & (F.col("token") != END)).toArrow()
-        common = common.sort_by([("n", "descending"), ("token", "ascending")])
+        is_common = earned | (F.col("n") >= training.min_count)
+        words = counts.where(F.col("token") != END)
+        common = words.where(is_common).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
         tokens, n = common["token"].combine_chunks(), common["n"].to_numpy()
-        in_memory = CommonTokens(tokens, n, n_texts, training.n_classes)
-        return cls(counts, n_tokens, n_distinct, in_memory)
+        n_rare = n_distinct - len(tokens) - bool(n_texts)
+        in_memory = CommonTokens(tokens, n, n_texts, 1 + n_rare // training.tokens_per_tail_class)
+        return cls(counts, words.where(~is_common), n_tokens, n_distinct, in_memory)
 
     @property
     def total(self) -> int:
@@ -92,38 +95,39 @@ class Vocabulary:
         return self.n_tokens + self.n_distinct + 1
 
     def class_frequencies(self) -> np.ndarray:
-        """The add-one unigram probability of each class."""
-        common = self.common
-        own = common.counts[: common.n_classes - 2] + 1
+        """The add-one unigram probability of each class, given that the token is a known one."""
+        common, n_tails = self.common, self.common.n_tail_classes
+
+        def tails(batches):
+            for batch in batches:
+                classes = _tail_classes(batch["token"], n_tails)
+                yield pa.record_batch({"tail": classes, "n": batch["n"]})
+
+        by_tail = self.rare_counts.mapInArrow(tails, "tail long, n long").groupBy("tail")
+        masses = by_tail.agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
+        pooled = np.bincount(masses["tail"].to_numpy(), masses["mass"].to_numpy(), n_tails)
         ends = common.n_texts + bool(common.n_texts)
-        return np.r_[ends, self.total - ends - own.sum(), own] / self.total
+        return np.r_[ends, common.counts + 1, pooled] / max(self.total - 1, 1)
 
 
 @dataclass(frozen=True)
 class CommonTokens:
-    """The bounded part of the vocabulary that every task holds, commonest first."""
+    """The tokens with a class of their own, commonest first. Every task holds them."""
 
     tokens: pa.Array
     counts: np.ndarray
     n_texts: int
-    n_classes: int
+    n_tail_classes: int
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the common tokens, or -1."""
         return pc.index_in(words, self.tokens).fill_null(-1).to_numpy()
 
-    def trigrams(self, words: Words, ranks: np.ndarray) -> np.ndarray:
-        """The class of each token, ends included, over those of the two tokens before it."""
-        classes = np.where((ranks >= 0) & (ranks < self.n_classes - 2), ranks + 2, RARE_CLASS)
-        token = np.insert(classes, words.offsets[1:], END_CLASS)
-        near = np.roll(token, 1)
-        return np.stack([token, near, np.where(near == END_CLASS, END_CLASS, np.roll(token, 2))])
-
-    def with_own_class(self) -> "CommonTokens":
-        """Only the tokens that the network tells apart."""
-        end = self.n_classes - 2
-        tokens = pa.array(self.tokens[:end].to_pylist(), pa.string())
-        return CommonTokens(tokens, self.counts[:end], self.n_texts, self.n_classes)
+    def classes(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """Each word's own class, or else its tail class."""
+        classes, rare = ranks + 1, np.flatnonzero(ranks < 0)
+        classes[rare] = 1 + len(self.tokens) + _tail_classes(words.take(rare), self.n_tail_classes)
+        return classes
 
 
 @dataclass(frozen=True)
@@ -145,17 +149,16 @@ class LanguageModel:
         network = LogBilinear.untrained(
             unigram, training.n_far_classes, training.dimension, training.seed
         )
-        common, part = vocabulary.common.with_own_class(), F.xxhash64("doc_id")
+        context, part = docs.sparkSession.sparkContext, F.xxhash64("doc_id")
+        common, cores = context.broadcast(vocabulary.common), context.defaultParallelism
+        # Only a share of each split is used at a time, so one copy of the network serves several.
+        n_tasks = cores * max(docs.rdd.getNumPartitions() // (training.n_syncs * cores), 1)
         for sync in range(training.n_epochs * training.n_syncs):
             share = docs.where(F.pmod(part, F.lit(training.n_syncs)) == sync % training.n_syncs)
-            network = _train_side_by_side(share, network, common, training, sync)
+            _train_side_by_side(share.coalesce(n_tasks), network, common, training, sync)
+        common.destroy()
         return cls(vocabulary, network)
 
-    @cached_property
-    def log_normalisers(self) -> np.ndarray:
-        """log Z of every context, by near class and far class."""
-        return _all_log_normalisers(self.vocabulary.counts.sparkSession, self.network)
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every whole text: its words, with A to Z in lower case, and then one end token.
 
@@ -166,43 +169,51 @@ class LanguageModel:
         under the unigram model as `base_score` and under the network as `score`, and `perplexity`.
         """
         rows = materialize(self._by_common(docs).withColumn("row", F.monotonically_increasing_id()))
-        rare = rows.select("row", F.explode("rare").alias("token"))
-        counted = rare.join(self.vocabulary.counts, "token").groupBy("row")
+        rare = rows.select("row", F.inline(F.arrays_zip("rare", "lifts")).alias("token", "lift"))
+        counted = rare.join(self.vocabulary.rare_counts, "token").groupBy("row")
         by_rare = counted.agg(
-            F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"),
+            F.sum("lift").alias("rare_lift"),
         )
         log_total = F.col("n_tokens") * math.log10(self.vocabulary.total)
         base = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) - log_total
+        score = base + F.col("common_lift") + F.coalesce("rare_lift", F.lit(0.0))
         return rows.join(by_rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             F.expr("n_common + coalesce(n_rare, 0) AS n_known"),
             base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
-            F.pow(10.0, -(base + F.col("lift")) / F.col("n_tokens")).alias("perplexity"),
+            score.alias("score"),
+            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
     def _by_common(self, docs: DataFrame) -> DataFrame:
         """All that can be said without the table. What is left for it holds no frequent token."""
-        common, network, normalisers = self.vocabulary.common, self.network, self.log_normalisers
+        shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary.common, self.network))
 
         def sums(texts: pa.Array) -> list:
-            words, n = _words(texts), len(texts)
+            (common, network), words, n = shared.value, _words(texts), len(texts)
             strings, owners, n_tokens = words.strings(), words.owners(), words.counts() + 1
             ranks = common.ranks(strings)
-            trigrams, rare = common.trigrams(words, ranks), np.flatnonzero(ranks < 0)
-            pieces = np.array_split(trigrams, 1 + trigrams.shape[1] // _TOKENS_PER_PRODUCT, axis=1)
-            lifts = np.concatenate([network.log_lifts(piece, normalisers) for piece in pieces])
+            rare = np.flatnonzero(ranks < 0)
+            trigrams = _trigrams(words, common.classes(strings, ranks))
+            lifts = network.log_lifts(trigrams) / math.log(10)
+            # Only the table tells a rare token from the unknown one, which gets no lift.
+            places = rare + owners[rare]
+            rare_lifts, lifts[places] = lifts[places], 0
             logs = np.append(np.log10(common.counts + 1), 0)[ranks]
             return [
                 n_tokens,
                 words.counts() - np.bincount(owners[rare], minlength=n) + bool(common.n_texts),
                 np.bincount(owners, logs, n) + math.log10(common.n_texts + 1),
-                np.bincount(np.repeat(np.arange(n), n_tokens), lifts) / math.log(10),
+                np.bincount(np.repeat(np.arange(n), n_tokens), lifts),
                 as_lists(strings.take(rare), owners[rare], n),
+                as_lists(rare_lifts.astype(np.float32), owners[rare], n),
             ]
 
-        schema = "n_tokens long, n_common long, common_logs double, lift double, rare array<string>"
+        schema = """n_tokens long, n_common long, common_logs double, common_lift double,
+            rare array<string>, lifts array<float>"""
         return map_texts(docs, ["doc_id"], sums, schema, _SLICE_BYTES)
 
 
@@ -210,54 +221,70 @@ def _words(texts: pa.Array) -> Words:
     return Words.between_spaces(pc.ascii_lower(texts))
 
 
+def _tail_classes(words: pa.Array, n_classes: int) -> np.ndarray:
+    return (Words.between_spaces(words).hashes() % n_classes).astype(np.int64)
+
+
+def _trigrams(words: Words, classes: np.ndarray) -> np.ndarray:
+    """The class of each token, ends included, over those of the two tokens before it."""
+    token = np.insert(classes, words.offsets[1:], END_CLASS)
+    near = np.roll(token, 1)
+    return np.stack([token, near, np.where(near == END_CLASS, END_CLASS, np.roll(token, 2))])
+
+
 def _train_side_by_side(
-    docs: DataFrame, network: LogBilinear, common: CommonTokens, training: Training, sync: int
-) -> LogBilinear:
-    """Each task trains a copy on its documents. Spark averages the copies, weighted by tokens."""
+    docs: DataFrame, network: LogBilinear, tokens: Broadcast, training: Training, sync: int
+) -> None:
+    """Each task trains a copy on its documents, and `network` takes the means of their vectors.
+
+    A copy of a vector weighs as much as it has learnt, so tasks that never met a word do not
+    dilute what the others learnt about it, and need not send it.
+    """
+    start = docs.sparkSession.sparkContext.broadcast(network)
 
     def train(batches):
-        seed, n_tokens = [training.seed, sync, TaskContext.get().partitionId()], 0
-        trainer = NoiseContrastiveTrainer(network, training.n_noise, training.learning_rate, seed)
+        seed, common = [training.seed, sync, TaskContext.get().partitionId()], tokens.value
+        trainer = NoiseContrastiveTrainer(
+            start.value, training.n_noise, training.learning_rate, seed
+        )
         for batch in slices(batches, _SLICE_BYTES):
             words = _words(batch["text"])
-            trigrams = common.trigrams(words, common.ranks(words.strings()))
-            trainer.train(trigrams, training.batch_tokens)
-            n_tokens += trigrams.shape[1]
-        if n_tokens:
-            numbers = trainer.model.vectors.ravel()
-            owners = np.arange(len(numbers)) // _NUMBERS_PER_BLOCK
-            blocks = np.arange(owners[-1] + 1)
-            weights = np.full(len(blocks), float(n_tokens))
-            numbers = as_lists(numbers, owners, len(blocks))
-            yield pa.record_batch({"block": blocks, "numbers": numbers, "weight": weights})
-
-    texts = docs.select(whole_text().alias("text"))
-    copies = texts.mapInArrow(train, "block long, numbers array<float>, weight double")
-    team = F.floor(F.spark_partition_id() / _COPIES_PER_MEAN)
-    blocks = _mean(_mean(copies.withColumn("team", team), "block", "team"), "block").toArrow()
-    if not blocks.num_rows:
-        return network
-    return LogBilinear(network.unigram, _in_order(blocks).reshape(network.vectors.shape))
-
-
-def _mean(copies: DataFrame, *keys: str) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(array_to_vector("numbers"), F.col("weight")), "float32")
-    return copies.groupBy(*keys).agg(mean.alias("numbers"), F.sum("weight").alias("weight"))
-
-
-def _all_log_normalisers(spark: SparkSession, network: LogBilinear) -> np.ndarray:
-    size = len(network.unigram)
-
-    def products(batches):
-        for first in (first for batch in batches for first in batch["id"].to_pylist()):
-            near = np.arange(first, min(first + _CONTEXTS_PER_PRODUCT, size))
-            numbers = pa.array([network.log_normalisers(near).ravel()])
-            yield pa.record_batch({"block": [first], "numbers": numbers})
-
-    firsts = spark.range(0, size, _CONTEXTS_PER_PRODUCT)
-    blocks = firsts.mapInArrow(products, "block long, numbers array<float>").toArrow()
-    return _in_order(blocks).reshape(size, network.n_far)
-
-
-def _in_order(blocks: pa.Table) -> np.ndarray:
-    return pc.list_flatten(blocks.sort_by("block")["numbers"]).to_numpy()
+            strings = words.strings()
+            classes = common.classes(strings, common.ranks(strings))
+            trainer.train(_trigrams(words, classes), training.batch_tokens)
+        rows, weights = trainer.changes()
+        firsts = np.flatnonzero(np.diff(rows // _ROWS_PER_BLOCK, prepend=-1))
+        for first, end in pairwise([*firsts, len(rows)]):
+            own = rows[first:end]
+            yield _pack(own, weights[first:end], trainer.model.vectors[own])
+
+    copies = docs.select(whole_text().alias("text")).mapInArrow(train, _BLOCKS)
+    if docs.rdd.getNumPartitions() > _COPIES_PER_MEAN:
+        teams = copies.withColumn("team", F.floor(F.spark_partition_id() / _COPIES_PER_MEAN))
+        copies = teams.groupBy("block", "team").applyInArrow(_mean, _BLOCKS)
+    for batch in copies.groupBy("block").applyInArrow(_mean, _BLOCKS).toArrow().to_batches():
+        rows, _, numbers = _unpack(batch)
+        network.vectors[rows] = numbers.reshape(len(rows), training.dimension)
+    start.destroy()
+
+
+def _mean(copies: pa.Table) -> pa.Table:
+    """The weighted mean of the copies of one block."""
+    rows, weights, numbers = _unpack(copies)
+    distinct, places = np.unique(rows, return_inverse=True)
+    totals = np.bincount(places, weights)
+    shares = weights / totals[places]
+    means = [np.bincount(places, column * shares) for column in numbers.reshape(len(rows), -1).T]
+    return pa.Table.from_batches([_pack(distinct, totals, np.stack(means, axis=1))])
+
+
+def _pack(rows: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """Some rows of one block of the network, as one record."""
+    parts = zip(_PARTS.items(), (rows, weights, vectors))
+    packed = {name: [values.astype(kind).tobytes()] for (name, kind), values in parts}
+    return pa.record_batch({"block": [int(rows[0]) // _ROWS_PER_BLOCK]} | packed)
+
+
+def _unpack(blocks: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The rows, weights and flattened vectors of all `blocks`."""
+    return [np.frombuffer(b"".join(blocks[key].to_pylist()), kind) for key, kind in _PARTS.items()]

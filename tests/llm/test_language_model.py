@@ -4,13 +4,14 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panelrisk.llm import queries
-from panelrisk.llm.language_model import END_CLASS, RARE_CLASS, LanguageModel, Training, Vocabulary
+from panelrisk.llm import language_model, queries
+from panelrisk.llm.language_model import END_CLASS, LanguageModel, Training, Vocabulary
 from tests.llm.corpora import ODD_ROWS, by_id, documents, ids
 
-SMALL = Training(n_classes=24, n_far_classes=8, batch_tokens=256, n_syncs=2, max_common_tokens=200)
+SMALL = Training(n_far_classes=8, batch_tokens=256, n_syncs=2, max_common_tokens=200)
 
 
 def counting(seed: int) -> str:
@@ -29,19 +30,32 @@ def model(spark):
 
 def test_scores_equal_a_full_softmax_at_every_token(spark, model):
     counts, size = dict(model.vocabulary.counts.collect()), len(model.network.unigram)
-    own = model.vocabulary.common.tokens.to_pylist()[: size - 2]
-    classes = {"": END_CLASS} | {token: number for number, token in enumerate(own, 2)}
-    rare_total = 1 + sum(n + 1 for token, n in counts.items() if token not in classes)
-    vectors = model.network.vectors.astype(float)
+    common, vectors = model.vocabulary.common, model.network.vectors.astype(float)
+    paths = model.network.tree.paths(np.arange(size))
+    near_vectors, far_vectors = np.split(vectors[paths.max() + 1 :], [size])
+
+    def class_of(token: str) -> int:
+        word = pa.array([token])
+        return common.classes(word, common.ranks(word))[0] if token else END_CLASS
+
+    masses = np.bincount(list(map(class_of, counts)), [n + 1 for n in counts.values()], size)
+    unknown = 1 / (masses.sum() + 1)
+
+    def class_chances(context: np.ndarray) -> np.ndarray:
+        chances = np.ones(size)
+        for nodes, parents in zip(paths, [*paths[1:], np.zeros(size, int)]):
+            odds = masses * np.exp(vectors[nodes] @ context)
+            chances *= np.bincount(nodes, odds)[nodes] / np.bincount(parents, odds)[parents]
+        assert chances.sum() == pytest.approx(1)
+        return chances
 
     def log_probability(text: str) -> float:
         total, near, far = 0.0, END_CLASS, END_CLASS
         for token in [*text.lower().split(), ""]:
-            context = vectors[size + near] + vectors[2 * size + min(far, SMALL.n_far_classes - 1)]
-            odds = model.network.unigram * np.exp(vectors[:size] @ context)
-            near, far = classes.get(token, RARE_CLASS), near
-            share = 1 if token in classes else (counts.get(token, 0) + 1) / rare_total
-            total += math.log10(odds[near] / odds.sum() * share)
+            chances = class_chances(near_vectors[near] + far_vectors[min(far, len(far_vectors) - 1)])
+            near, far = class_of(token), near
+            known = (1 - unknown) * chances[near] * (counts.get(token, 0) + 1) / masses[near]
+            total += math.log10(known if token in counts else unknown)
         return total
 
     texts = [counting(1000), "", "W1", "w1 never-seen rare7 w2", counting(1001)]
@@ -58,6 +72,34 @@ def test_word_order_matters_to_the_network_and_not_to_the_unigram_model(spark, m
     assert found[0].score > 0.6 * found[0].base_score and found[1].score < found[1].base_score
 
 
+def test_the_least_common_of_many_words_are_told_apart(spark):
+    pairs = [f"a{n:04} b{n:04}" for n in range(9000)] * 12
+    docs = documents(spark, list(enumerate(pairs)))
+    fitted = LanguageModel.fit(docs, Training(max_common_tokens=200, n_syncs=1, n_epochs=3))
+    right = [f"a{n} b{n}" for n in range(8500, 9000)]
+    wrong = [f"a{n} b{17_499 - n}" for n in range(8500, 9000)]
+    found = by_id(fitted.score(documents(spark, list(enumerate(right + wrong)))))
+    assert np.mean([found[n].score > found[500 + n].score + 1e-3 for n in range(500)]) > 0.9
+
+
+def test_classes_grow_with_the_vocabulary(spark):
+    def n_classes(n_words: int) -> tuple[int, int]:
+        rows = [(n, f"often{n} " * SMALL.min_count + f"once{n}") for n in range(n_words)]
+        common = Vocabulary.count(documents(spark, rows), SMALL).common
+        rare = pa.array([f"once{n}" for n in range(n_words)])
+        return len(common.tokens), len(set(common.classes(rare, common.ranks(rare))))
+
+    assert [n_classes(1000), n_classes(10_000)] == [(1000, 16), (10_000, 157)]
+
+
+def test_averaging_copies_in_two_steps_gives_the_same_network(spark, monkeypatch):
+    docs = documents(spark, [(n, counting(n)) for n in range(60)])
+    at_once = LanguageModel.fit(docs, Training(n_syncs=1)).network.vectors
+    monkeypatch.setattr(language_model, "_COPIES_PER_MEAN", 2)
+    in_teams = LanguageModel.fit(docs, Training(n_syncs=1)).network.vectors
+    assert np.allclose(in_teams, at_once, atol=1e-3)
+
+
 def test_a_long_token_of_every_document_stays_out_of_the_join(spark):
     ruler, once = "-" * 80, "=" * 80
     rows = [(n, f"{ruler} w{n}") for n in range(50)] + [(50, once)]
