@@ -7,8 +7,7 @@ classes, and whose other nodes each join a run of neighbours. After the tokens u
 
 where Z sums over that parent's children. A class has the product of these along its path. So every
 probability is exactly normalised, at a cost that grows with the cube root of the number of classes.
-Each context position has its own vectors, and at the far position all but the commonest classes
-share one.
+Every class has a vector of its own at each context position.
 """
 
 import math
@@ -59,11 +58,11 @@ class LogBilinear:
     vectors: np.ndarray
 
     @classmethod
-    def untrained(cls, unigram: np.ndarray, n_far: int, dimension: int, seed: int) -> "LogBilinear":
+    def untrained(cls, unigram: np.ndarray, dimension: int, seed: int) -> "LogBilinear":
         """A model that equals the unigram model."""
         size, random = len(unigram), np.random.default_rng(seed)
         n_nodes = Tree(size).firsts[-1]
-        vectors = np.zeros((n_nodes + size + min(n_far, size), dimension), STORED)
+        vectors = np.zeros((n_nodes + 2 * size, dimension), STORED)
         for column in vectors[n_nodes:].T:
             column[:] = random.normal(0, 0.1, len(column))
         return cls(unigram, vectors)
@@ -76,8 +75,7 @@ class LogBilinear:
     def context_rows(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         """The rows of `vectors` for the token before, and for the token before that."""
         first = self.tree.firsts[-1]
-        far_rows = np.minimum(first + len(self.unigram) + far, len(self.vectors) - 1)
-        return np.stack([first + near, far_rows])
+        return np.stack([first + near, first + len(self.unigram) + far])
 
     def log_lifts(self, trigrams: np.ndarray) -> np.ndarray:
         """For each token, the natural log of its probability in context over its unigram one.

@@ -41,7 +41,6 @@ class Training:
 
     min_count: int = 10  # every token seen this often is common: it has vectors of its own
     tokens_per_tail_class: int = 64  # distinct ones, on average
-    n_far_classes: int = 256
     dimension: int = 24
     n_noise: int = 8
     learning_rate: float = 0.1
@@ -146,9 +145,7 @@ class LanguageModel:
         """
         vocabulary = Vocabulary.count(docs, training)
         unigram = vocabulary.class_frequencies()
-        network = LogBilinear.untrained(
-            unigram, training.n_far_classes, training.dimension, training.seed
-        )
+        network = LogBilinear.untrained(unigram, training.dimension, training.seed)
         context, part = docs.sparkSession.sparkContext, F.xxhash64("doc_id")
         common, cores = context.broadcast(vocabulary.common), context.defaultParallelism
         # Only a share of each split is used at a time, so one copy of the network serves several.

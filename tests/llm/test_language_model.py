@@ -11,7 +11,7 @@ from panelrisk.llm import language_model, queries
 from panelrisk.llm.language_model import END_CLASS, LanguageModel, Training, Vocabulary
 from tests.llm.corpora import ODD_ROWS, by_id, documents, ids
 
-SMALL = Training(n_far_classes=8, batch_tokens=256, n_syncs=2, max_common_tokens=200)
+SMALL = Training(batch_tokens=256, n_syncs=2, max_common_tokens=200)
 
 
 def counting(seed: int) -> str:
@@ -52,7 +52,7 @@ def test_scores_equal_a_full_softmax_at_every_token(spark, model):
     def log_probability(text: str) -> float:
         total, near, far = 0.0, END_CLASS, END_CLASS
         for token in [*text.lower().split(), ""]:
-            chances = class_chances(near_vectors[near] + far_vectors[min(far, len(far_vectors) - 1)])
+            chances = class_chances(near_vectors[near] + far_vectors[far])
             near, far = class_of(token), near
             known = (1 - unknown) * chances[near] * (counts.get(token, 0) + 1) / masses[near]
             total += math.log10(known if token in counts else unknown)
@@ -82,6 +82,17 @@ def test_the_least_common_of_many_words_are_told_apart(spark):
     assert np.mean([found[n].score > found[500 + n].score + 1e-3 for n in range(500)]) > 0.9
 
 
+def test_every_word_counts_two_places_later(spark):
+    triples = [f"a{n:03} and b{n:03}" for n in range(400)] * 40
+    docs = documents(spark, list(enumerate(triples)))
+    fitted = LanguageModel.fit(docs, Training(batch_tokens=256, n_syncs=1, n_epochs=3))
+    right = [f"a{n} and b{n}" for n in range(300, 400)]
+    wrong = [f"a{699 - n} and b{n}" for n in range(300, 400)]
+    found = by_id(fitted.score(documents(spark, list(enumerate(right + wrong)))))
+    gains = np.array([found[n].score - found[100 + n].score for n in range(100)])
+    assert (gains > 0).mean() > 0.9 and gains.mean() > 0.1
+
+
 def test_classes_grow_with_the_vocabulary(spark):
     def n_classes(n_words: int) -> tuple[int, int]:
         rows = [(n, f"often{n} " * SMALL.min_count + f"once{n}") for n in range(n_words)]
