@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.hashing import uniform
 from panelrisk.llm.joins import own_columns, with_verdicts
-from panelrisk.llm.sampling import bounded_sample
+from panelrisk.llm.sampling import stratified_sample
 from panelrisk.llm.text import row_key, whole_text
 from panelrisk.runtime import materialize
 
@@ -31,7 +31,7 @@ class Mixture:
     size: float = 1.0  # tokens of the mix, as a multiple of the tokens of the corpus
     max_rate: float = math.inf  # how often a document may be repeated, even if a target is missed
     seed: int = 0
-    max_examples: int = 20_000  # labelled rows that the classifier learns from
+    max_examples: int = 20_000  # labelled rows that the classifier learns from, of all domains
     n_buckets: int = 2**16
     max_steps: int = 200
     tolerance: float = 1e-5  # on each domain's tokens, as a share of the corpus
@@ -149,7 +149,8 @@ def _fit_classifier(labelled: DataFrame, mixture: Mixture) -> tuple[list[str], D
     """The domains that have examples, and each bucket's add-one log-likelihood under each."""
     names = sorted(mixture.weights)
     known = labelled.select("doc_id", "text", "domain").where(F.col("domain").isin(names))
-    examples = bounded_sample(known, mixture.max_examples)
+    worded = known.where(whole_text().rlike(r"\S"))
+    examples = stratified_sample(worded, "domain", mixture.max_examples)
     tokens = _tokens(examples, F.col("domain"), mixture.n_buckets).where("bucket IS NOT NULL")
     by_domain = F.array(*(F.count_if(F.col("domain") == name) for name in names))
     counts = materialize(tokens.groupBy("bucket").agg(by_domain.alias("counts")))

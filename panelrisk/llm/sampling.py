@@ -1,9 +1,10 @@
 """Bounded, repeatable samples to fit classifiers on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.hashing import uniform
+from panelrisk.runtime import materialize
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
@@ -19,3 +20,29 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     cut = near.orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
     chosen = rows.where(draw <= F.lit(cut).cast("double"))
     return chosen.groupBy("doc_id").agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+
+
+def stratified_sample(rows: DataFrame, stratum: str, max_rows: int) -> DataFrame:
+    """A sample like `bounded_sample` from each of the few, non-null values of the column `stratum`.
+
+    The strata share `max_rows` equally, and what a small one cannot use goes to the others. Each
+    gets one row at least, even where there are more strata than `max_rows`.
+    """
+
+    def by_stratum(numbers: dict) -> Column:
+        return F.create_map(*(F.lit(part) for pair in numbers.items() for part in pair))[key]
+
+    key, draw = F.col(stratum), uniform("doc_id", F.lit("sample"))
+    draws = materialize(rows.select(key, draw.alias("draw")).distinct())
+    sizes, quotas, n_left = dict(draws.groupBy(key).count().collect()), {}, max_rows
+    if not sizes:
+        return rows.limit(0)
+    for name in sorted(sizes, key=lambda name: (sizes[name], name)):
+        quotas[name] = min(sizes[name], max(n_left // (len(sizes) - len(quotas)), 1))
+        n_left -= quotas[name]
+
+    near = draws.where(F.col("draw") * by_stratum(sizes) < 2 * by_stratum(quotas) + 100)
+    least = F.slice(F.sort_array(F.collect_list("draw")), 1, by_stratum(quotas))
+    cuts = dict(near.groupBy(key).agg(F.array_max(least)).collect())
+    chosen = rows.where(draw <= by_stratum(cuts)).groupBy(key, "doc_id")
+    return chosen.agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")

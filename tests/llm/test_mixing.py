@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm import queries
 from panelrisk.llm.mixing import Mixture, fit_rates, mix, mixing_rates
+from panelrisk.llm.sampling import stratified_sample
 from panelrisk.runtime import small_table
 from tests.llm.corpora import ODD_ROWS, documents, ids, prose
 
@@ -68,3 +69,23 @@ def test_odd_rows_and_domains_without_examples_get_defined_rates(spark):
 
     unlabelled = mixing_rates(docs, labelled.where(F.lit(False)), mixture).where("n_tokens > 0")
     assert unlabelled.select("domain", "rate").distinct().collect() == [(None, 0.5)]
+
+
+def test_a_domain_with_one_worded_example_among_many_keeps_its_weight(spark):
+    home, foreign = prose(80, 1), prose(80, 2, ["qy", "xz", "jj"])
+    examples = [(number, home, "home") for number in range(2000)]
+    examples += [(number, " ", "foreign") for number in range(2000, 3000)]
+    labelled = small_table(spark, [*examples, (3000, foreign, "foreign")], LABELLED)
+    mixture = Mixture({"home": 1, "foreign": 3}, max_examples=10)
+
+    rows = mixing_rates(documents(spark, [(0, home), (1, foreign)]), labelled, mixture).collect()
+    assert {row.doc_id: row.domain for row in rows} == {0: "home", 1: "foreign"}
+    abroad = sum(row.rate * row.n_tokens * dict(row.posteriors)["foreign"] for row in rows)
+    assert abroad / 160 == pytest.approx(0.75, abs=1e-3)
+
+
+def test_large_domains_share_the_examples_that_small_ones_leave(spark):
+    sizes = {"few": 4, "many": 900, "most": 2000}
+    examples = [(number, "word", name) for name, size in sizes.items() for number in range(size)]
+    sample = stratified_sample(small_table(spark, examples * 2, LABELLED), "domain", 50)
+    assert dict(sample.groupBy("domain").count().collect()) == {"few": 4, "many": 23, "most": 23}
