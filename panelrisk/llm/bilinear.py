@@ -138,7 +138,7 @@ class NoiseContrastiveTrainer:
                 self._step(batch[:, None, whole:])
 
     def changes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the vectors that have learnt something, and their summed squared gradients."""
+        """The rows that have learnt something, and their summed squared gradients."""
         rows = np.flatnonzero(self.squares > _FIRST_SQUARES)
         return rows, self.squares[rows] - _FIRST_SQUARES
 

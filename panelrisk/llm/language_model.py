@@ -82,7 +82,8 @@ class Vocabulary:
         earned = F.col("n") > n_places * (n_tokens / training.max_common_tokens)
         is_common = earned | (F.col("n") >= training.min_count)
         words = counts.where(F.col("token") != END)
-        common = words.where(is_common).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+        common = words.where(is_common).toArrow()
+        common = common.sort_by([("n", "descending"), ("token", "ascending")])
         tokens, n = common["token"].combine_chunks(), common["n"].to_numpy()
         n_rare = n_distinct - len(tokens) - bool(n_texts)
         in_memory = CommonTokens(tokens, n, n_texts, 1 + n_rare // training.tokens_per_tail_class)
