@@ -1,7 +1,7 @@
-"""Running NumPy kernels over texts, a bounded number of bytes at a time."""
+"""Running kernels over texts and over sorted groups, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from panelrisk.llm.joins import unused_name
 from panelrisk.llm.text import whole_text
 
 SLICE_BYTES = 2**19
+_ROWS_PER_BATCH = 2048
 
 
 def slices(
@@ -49,6 +50,34 @@ def map_texts(
     return rows.mapInArrow(run, result)
 
 
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: list[str],
+    order: Sequence[Column | str],
+    visit: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `visit` yields for each value of `keys`, given its other columns in `order`.
+
+    Unlike in `applyInArrow`, a group streams past and is never held, and a small one costs little.
+    """
+    result, n_keys = StructType.fromDDL(schema), len(keys)
+    layout = to_arrow_schema(result)
+
+    def run(batches):
+        records = chain.from_iterable(
+            zip(*(column.to_pylist() for column in batch.columns)) for batch in batches
+        )
+        groups = groupby(records, lambda record: record[:n_keys])
+        visits = (visit(key, (record[n_keys:] for record in own)) for key, own in groups)
+        for found in batched(chain.from_iterable(visits), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*found), layout.types)), layout)
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    others = (name for name in rows.columns if name not in keys)
+    return ordered.select(*keys, *others).mapInArrow(run, result)
+
+
 def as_lists(values: np.ndarray | pa.Array, owners: np.ndarray, n_lists: int) -> pa.ListArray:
     """`values` as one list for each owner below `n_lists`. `owners` must be ascending."""
     offsets = np.searchsorted(owners, np.arange(n_lists + 1))

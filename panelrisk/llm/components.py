@@ -1,5 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least node that each node is connected to, by edges that one task holds."""
+    roots = np.arange(n_nodes)
+    while (roots[left] != roots[right]).any():
+        one, other = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the least of itself and its neighbours."""
     both_ways = edges.union(edges.select("root", "node")).toDF("hub", "neighbour")

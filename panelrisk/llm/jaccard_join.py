@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.batches import map_texts
 from panelrisk.llm.candidates import Candidates, verified_links
-from panelrisk.llm.components import connected_components
+from panelrisk.llm.components import connected_components, local_roots
 from panelrisk.llm.joins import lookup, one_row_each, with_group_totals
 from panelrisk.llm.minhash import Similarity, gram_sets, set_key
 from panelrisk.llm.text import row_key
@@ -105,7 +105,7 @@ def _classified_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity)
         n_links = np.zeros(len(node), np.int64)
         np.add.at(n_links, left, n_rows[right])
         np.add.at(n_links, right, n_rows[left])
-        root, linked = node[_roots(len(node), left, right)], n_links > 0
+        root, linked = node[local_roots(len(node), left, right)], n_links > 0
         return pa.table({"node": node[linked], "root": root[linked], "n_links": n_links[linked]})
 
     candidates = Candidates.among(nodes, docs, similarity).with_cores()
@@ -121,14 +121,3 @@ def _classified_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity)
         F.expr(_FIRST_ROW).alias("keeper"),
         F.sum("n_rows").alias("class_size"),
     )
-
-
-def _roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node that each node of a tile is connected to."""
-    roots = np.arange(n_nodes)
-    while (roots[left] != roots[right]).any():
-        one, other = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

@@ -1,11 +1,12 @@
 """Each operator applied to the whole tables of an input folder, with its default parameters.
 
-The folder holds `documents`, `pages`, `labels` and `benchmark`, each as `NAME.parquet`.
+The folder holds `documents`, `pages`, `labels`, `benchmark` and `conversations`, as `NAME.parquet`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrisk.llm.conversation_trie import ConversationTrie, numbered_turns
 from panelrisk.llm.decontamination import contamination
 from panelrisk.llm.exact_dedup import exact_groups
 from panelrisk.llm.html_extraction import extract_main_text
@@ -14,8 +15,10 @@ from panelrisk.llm.language_model import LanguageModel
 from panelrisk.llm.license_templates import BASE_PHRASES
 from panelrisk.llm.licenses import scan_licenses
 from panelrisk.llm.line_dedup import dedup_lines
+from panelrisk.llm.merkle import build_manifest
 from panelrisk.llm.mixing import Mixture, mixing_rates
 from panelrisk.llm.quality import QualityClassifier
+from panelrisk.llm.simhash import simhash_components
 from panelrisk.llm.text import in_fold
 from panelrisk.llm.toxicity import toxicity_scores
 
@@ -113,3 +116,19 @@ def domain_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each document the rate at which to draw it for the target mix of languages."""
     docs = read_table(spark, input_dir, "documents")
     return mixing_rates(docs, language_labels(docs), LANGUAGE_MIX)
+
+
+def merkle_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bind the corpus to one root digest, and give each document the proof that it belongs."""
+    return build_manifest(read_table(spark, input_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with the words that sharing it saves."""
+    turns = numbered_turns(read_table(spark, input_dir, "conversations"))
+    return ConversationTrie.of(turns).with_ending_digests().drop("node", "parent")
+
+
+def simhash_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and its component of near duplicates."""
+    return simhash_components(read_table(spark, input_dir, "documents"))
