@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY
 from panelrisk.functions.dates import stale_months
-from panelrisk.functions.literals import text
+from panelrisk.functions.literals import constant, text
 from panelrisk.functions.numeric import percent
+from panelrisk.runtime import small_table
 
 # What a violation of each severity adds to a record's violation score.
 SEVERITY_POINTS = {"high": 3, "medium": 2, "low": 1}
@@ -59,14 +60,16 @@ RULES = (*RECORD_RULES, REPEAT_RULE)
 def catalogued_rules(entries: Iterable[Sequence]) -> tuple[Rule, ...]:
     """The rules for a catalogue's entries of id, severity and condition.
 
-    An entry without a condition takes that of the built-in rule with its id, and is only
-    documentation if there is none.
+    An entry without a condition takes that of the built-in rule with its id. If there is none it
+    is an error, since the rule would seem never to be broken.
     """
     built_in, rules = {rule.id: rule.violated_when for rule in RULES}, {}
     for rule_id, severity, condition in entries:
         if rule_id in rules:
             raise ValueError(f"the catalogue lists {rule_id} twice")
-        rules[rule_id] = Rule(rule_id, severity, condition or built_in.get(rule_id, "false"))
+        if not condition and rule_id not in built_in:
+            raise ValueError(f"the catalogue gives {rule_id} no condition, and it is not built in")
+        rules[rule_id] = Rule(rule_id, severity, condition or built_in[rule_id])
     return tuple(rules[rule_id] for rule_id in sorted(rules))
 
 
@@ -78,6 +81,11 @@ class Implication:
     given: str
     then: str
 
+    @property
+    def broken_when(self) -> str:
+        """SQL for whether a record is an exception to it."""
+        return f"({self.given}) AND ({self.then}) IS NOT TRUE"
+
 
 _HAS_SEVERITY = "loss_severity_band NOT IN ('', 'NA')"
 IMPLICATIONS = (
@@ -88,6 +96,12 @@ IMPLICATIONS = (
     Implication("prepaid_zero_balance", "prepayment_flag = 1", "current_balance <= 0.01D"),
     Implication("new_loan_current", "loan_age_months = 0", "current_status = 'CURRENT'"),
 )
+# Conditions on `implication_marks`: that a record meets each premise, and that it breaks the rest.
+IMPLICATION_COUNTS = {
+    (check, part): f"bit_get(implication_marks, {2 * number + part}) = 1"
+    for number, check in enumerate(IMPLICATIONS)
+    for part in (0, 1)
+}
 
 
 def with_staleness(records: DataFrame) -> DataFrame:
@@ -113,27 +127,38 @@ def check_rules(records: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
-def tally_loan_months(panel: DataFrame) -> DataFrame:
-    """Per loan-month: its `n_copies`, and one column per record rule counting those that break it.
+def tally_loan_months(panel: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per loan-month: its `n_copies`, and as `hits_K` those that break the K-th of `rules`.
 
-    The tallies of two deliveries can simply be added.
+    The tallies of two deliveries can simply be added. So of the rules that look at `n_copies`, only
+    that against repeats can be followed, and it needs no tally of its own.
     """
-    hits = [F.expr(f"count_if({rule.violated_when}) AS {rule.id}") for rule in RECORD_RULES]
+    hits = []
+    for number, rule in enumerate(rules):
+        if "n_copies" not in rule.violated_when.lower():
+            hits.append(F.expr(f"count_if({rule.violated_when}) AS hits_{number}"))
+        elif rule.violated_when != REPEAT_RULE.violated_when:
+            raise ValueError(f"rule {rule.id} depends on copies that may not have arrived yet")
     return with_staleness(panel).groupBy(KEY).agg(F.count("*").alias("n_copies"), *hits)
 
 
-def added_violations(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+def added_violations(
+    tallies: DataFrame, groups: Sequence[str], rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """What a delivery's tallies add to `n_records` and to every rule's `violations`, by group.
 
     `n_earlier` counts a loan-month's copies before it. A lone one becomes a repeat with the next.
     """
-    hits = {rule.id: rule.id for rule in RECORD_RULES}
-    hits[REPEAT_RULE.id] = "IF(n_earlier + n_copies > 1, n_copies + int(n_earlier = 1), 0)"
+    repeats = "IF(n_earlier + n_copies > 1, n_copies + int(n_earlier = 1), 0)"
+    hits = (f"hits_{number}" for number in range(len(rules)))
+    counts = ", ".join(
+        f"{text(rule.id)}, sum({own if own in tallies.columns else repeats})"
+        for rule, own in zip(rules, hits)
+    )
     totals = tallies.groupBy(*groups).agg(
-        F.expr("sum(n_copies) AS n_records"),
-        *(F.expr(f"sum({count}) AS {rule}") for rule, count in hits.items()),
+        F.expr("sum(n_copies) AS n_records"), F.expr(f"map({counts}) AS counts")
     )
-    by_rule = totals.unpivot([*groups, "n_records"], list(hits), "rule_id", "violations")
+    by_rule = totals.selectExpr("*", "explode(counts) AS (rule_id, violations)")
     return by_rule.select(*groups, "rule_id", "n_records", "violations")
 
 
@@ -149,37 +174,62 @@ def fired_counts(checked: DataFrame) -> DataFrame:
 
 def violation_summary(checked: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every catalogue entry, with the number and percent of the checked records that break it."""
-    entries = catalogue.selectExpr(
-        "id AS rule_id",
-        "name AS rule_name",
-        "severity",
-        "array_join(fields, ',') AS checked_fields",
-        "true AS _listed",
-    )
+    entries = _described(catalogue).withColumn("_listed", F.lit(True))
     both = entries.join(fired_counts(checked), "rule_id", "full").fillna(0, ["violations"])
     share = percent("violations", "max(n_records) OVER ()").alias("violation_pct")
     return both.select(*entries.columns, "violations", share).where("_listed").drop("_listed")
 
 
+def summary_of_counts(violations: dict[str, int], n_records: int, catalogue: DataFrame) -> DataFrame:
+    """`violation_summary`, from the records that were seen to break each rule of the catalogue."""
+    own = constant(violations, "map<string, bigint>")[F.col("rule_id")]
+    counted = _described(catalogue).withColumn("violations", own)
+    return counted.withColumn("violation_pct", percent("violations", f"{n_records}L"))
+
+
 def check_implications(
-    panel: DataFrame,
-    implications: Sequence[Implication] = IMPLICATIONS,
-    min_support_pct: float = 0.1,
-    min_confidence_pct: float = 98.0,
+    panel: DataFrame, implications: Sequence[Implication] = IMPLICATIONS, **thresholds: float
 ) -> DataFrame:
-    """The implications that apply often and hold almost always, and how many records break them."""
+    """The implications that apply often and hold almost always, and how many records break them.
+
+    `thresholds` may set `min_support_pct` and `min_confidence_pct`.
+    """
     checks = ", ".join(
-        f"""struct({text(check.name)} AS check_name,
-                   count_if({check.given}) AS n_antecedent,
-                   count_if(({check.given}) AND ({check.then}) IS NOT TRUE) AS n_breaks)"""
+        f"""struct({text(check.name)} AS check_name, count_if({check.given}) AS n_antecedent,
+                   count_if({check.broken_when}) AS n_breaks)"""
         for check in implications
     )
     counts = panel.selectExpr("count(*) AS n_records", f"array({checks}) AS checks")
+    return _reliable(counts.selectExpr("n_records", "inline(checks)"), **thresholds)
+
+
+def implication_marks() -> Column:
+    """How a record stands to all IMPLICATIONS, as one number that can travel without the record."""
+    tests = (test for check in IMPLICATIONS for test in (check.given, check.broken_when))
+    bits = (f"IF({test}, {1 << place}, 0)" for place, test in enumerate(tests))
+    return F.expr(" + ".join(bits)).alias("implication_marks")
+
+
+def counted_implications(spark: SparkSession, counts: dict) -> DataFrame:
+    """`check_implications`, from the `n_records` and the IMPLICATION_COUNTS in `counts`."""
+    rows = [(counts["n_records"], one.name, counts[one, 0], counts[one, 1]) for one in IMPLICATIONS]
+    schema = "n_records long, check_name string, n_antecedent long, n_breaks long"
+    return _reliable(small_table(spark, rows, schema)).coalesce(1)
+
+
+def _reliable(
+    counts: DataFrame, min_support_pct: float = 0.1, min_confidence_pct: float = 98.0
+) -> DataFrame:
     return (
-        counts.selectExpr("n_records", "inline(checks)")
-        .withColumn("support_pct", percent("n_antecedent", "n_records"))
+        counts.withColumn("support_pct", percent("n_antecedent", "n_records"))
         .withColumn("confidence_pct", percent("n_antecedent - n_breaks", "n_antecedent"))
         .where(F.col("support_pct") >= min_support_pct)
         .where(F.col("confidence_pct") >= min_confidence_pct)
         .drop("n_records")
     )
+
+
+def _described(catalogue: DataFrame) -> DataFrame:
+    return catalogue.selectExpr(
+        "id AS rule_id", "name AS rule_name", "severity", "array_join(fields, ',') AS checked_fields"
+    )

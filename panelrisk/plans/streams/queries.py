@@ -15,7 +15,8 @@ def stream_rule_monitor(
 ) -> DataFrame:
     """Validate arriving panel records, and keep running violation counts per month and rule."""
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
-    panel.monitor_rules(book.inputs.stream("loan_months"), output).awaitTermination()
+    arriving = book.inputs.stream("loan_months")
+    panel.monitor_rules(arriving, output, rules=book.rules).awaitTermination()
     return panel.rule_counts(output)
 
 
@@ -25,7 +26,7 @@ def stream_loan_status(
     """Keep each loan's standing and history current as records arrive late and repeated."""
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
     panel.track_loans(book.inputs.stream("loan_months"), output).awaitTermination()
-    return panel.loan_status_table(output).read()
+    return panel.loan_statuses(output)
 
 
 def stream_update_reconciliation(

@@ -1,30 +1,23 @@
 """Streams over arriving panel records: running rule counts, and each loan's current standing."""
 
-import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelrisk.domain import DELINQUENT_STATES, KEY
+from panelrisk.functions.literals import texts
 from panelrisk.functions.numeric import percent
-from panelrisk.operators import rules
 from panelrisk.operators.records import months_of
-from panelrisk.runtime import materialize
+from panelrisk.operators.rules import RULES, Rule, added_violations, tally_loan_months
+from panelrisk.runtime import join_strategy, materialize
 from panelrisk.sources.outputs import OutputFolder
-from panelrisk.sources.schemas import TABLES, ddl
-from panelrisk.streaming.sinks import start, thinned
+from panelrisk.streaming.sinks import start
 from panelrisk.streaming.tables import StreamTable, latest, total
 
 _STANDING = ["reporting_month", "record_id", "current_status", "days_past_due", "current_balance"]
-_STATUS = {name: TABLES["loan_months"][name] for name in _STANDING} | {
-    "n_months": "bigint",
-    "n_delinq_last_12m": "int",
-    "ever_delinquent": "int",
-}
+_KEY_BYTES = 64  # of a loan's id in a hash table
 
 
 def rule_counts(output: OutputFolder) -> DataFrame:
@@ -34,9 +27,12 @@ def rule_counts(output: OutputFolder) -> DataFrame:
 
 
 def monitor_rules(
-    records: DataFrame, output: OutputFolder, every: str | None = None
+    records: DataFrame,
+    output: OutputFolder,
+    every: str | None = None,
+    rules: Sequence[Rule] = RULES,
 ) -> StreamingQuery:
-    """Check records against the built-in rules as they arrive, and keep counts per month and rule.
+    """Check records against `rules` as they arrive, and keep counts per month and rule.
 
     A second copy makes the first one a violation too, however long ago that came. So the copies of
     each loan-month are counted as well, and a batch looks up those of the months that it touches.
@@ -47,22 +43,22 @@ def monitor_rules(
         copies = StreamTable(output.spark, path, ["reporting_month", "loan_id"], total)
         if copies.has(batch_id):
             return
-        tallies = materialize(rules.tally_loan_months(batch))
+        tallies = materialize(tally_loan_months(batch, rules))
         arrived = tallies.withColumn("n_earlier", F.lit(0))
         if copies.has(0):
             earlier = copies.read().where(F.col("reporting_month").isin(months_of(tallies)))
             earlier = earlier.join(tallies, KEY, "left_semi")
             earlier = earlier.withColumnRenamed("n_copies", "n_earlier")
             arrived = tallies.join(earlier, KEY, "left").fillna(0, ["n_earlier"])
-        _counts_table(output).add(rules.added_violations(arrived, ["reporting_month"]), batch_id)
+        _counts_table(output).add(added_violations(arrived, ["reporting_month"], rules), batch_id)
         copies.add(tallies.select(*KEY, "n_copies"), batch_id)
 
     return start(records, on_batch, output, "rule_monitor", every)
 
 
-def loan_status_table(output: OutputFolder) -> StreamTable:
+def loan_statuses(output: OutputFolder) -> DataFrame:
     """The one row per loan that `track_loans` keeps."""
-    return StreamTable(output.spark, output.table_path("loan_status"), ["loan_id"], latest)
+    return _status_table(output).read().drop("late_by_month")
 
 
 def track_loans(
@@ -70,26 +66,26 @@ def track_loans(
 ) -> StreamingQuery:
     """Keep each loan's latest standing and recent delinquency current, in whatever order rows come.
 
-    A late or earlier-numbered row can change any month of a loan, so the loan's state holds an
-    entry for each, which the calendar bounds. A batch reads and writes only the loans that it has.
+    The stream's state is the first record of each loan-month, as an aggregate that every task
+    combines before the shuffle, so a record sent millions of times is no hot key. A batch folds the
+    months that it touched into the stored rows of their loans, and writes those loans alone.
     """
-    thin = thinned(records.select("loan_id", *_STANDING), KEY, least="record_id")
-    # As JSON a record passes through pandas without its null integers turning into floats.
-    packed = thin.select("loan_id", F.to_json(F.struct(*_STANDING)).alias("record"))
-    changed = packed.groupBy("loan_id").applyInPandasWithState(
-        _advance,
-        outputStructType="loan_id string, status string",
-        stateStructType="loan string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    statuses = changed.withColumn("status", F.from_json("status", ddl(_STATUS)))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    first = F.min_by(F.struct(*_STANDING), "record_id").alias("standing")
+    is_late = f"(standing.current_status IN ({texts(DELINQUENT_STATES)})) IS TRUE"
+
+    def on_batch(months: DataFrame, batch_id: int) -> None:
+        by_loan = months.groupBy("loan_id").agg(
+            F.expr("max_by(standing, reporting_month) AS standing"),
+            F.expr(f"map_from_entries(collect_list((reporting_month, {is_late}))) AS months"),
+        )
         # The batch is computed even if the table has it, since that is what advances the state.
-        loan_status_table(output).add(materialize(batch), batch_id)
+        loans, table = materialize(by_loan), _status_table(output)
+        if table.has(0):
+            touched = loans.hint(join_strategy(output.spark, _KEY_BYTES * loans.count()))
+            loans = _with_earlier_months(loans, table.read(among=touched))
+        table.add(_statuses(loans), batch_id)
 
-    return start(statuses.select("loan_id", "status.*"), on_batch, output, "loan_status", every)
+    return start(records.groupBy(KEY).agg(first), on_batch, output, "loan_status", every, "update")
 
 
 def _counts_table(output: OutputFolder) -> StreamTable:
@@ -97,20 +93,28 @@ def _counts_table(output: OutputFolder) -> StreamTable:
     return StreamTable(output.spark, path, ["reporting_month", "rule_id"], total)
 
 
-def _advance(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-    """Fold a loan's new records into its months, each of which is an id and a delinquency flag."""
-    months, standing = json.loads(state.get[0]) if state.exists else ({}, {"reporting_month": ""})
-    for record in (json.loads(text) for frame in arrivals for text in frame["record"]):
-        month, record_id = record["reporting_month"], record["record_id"]
-        if month not in months or record_id < months[month][0]:
-            months[month] = record_id, record.get("current_status") in DELINQUENT_STATES
-            if month >= standing["reporting_month"]:
-                standing = record
-    state.update((json.dumps([months, standing]),))
-    before = [months[month][1] for month in sorted(months)[:-1]]
-    history = {
-        "n_months": len(months),
-        "n_delinq_last_12m": sum(before[-12:]),
-        "ever_delinquent": int(any(before)),
-    }
-    yield pd.DataFrame({"loan_id": key, "status": [json.dumps(standing | history)]})
+def _status_table(output: OutputFolder) -> StreamTable:
+    return StreamTable(output.spark, output.table_path("loan_status"), ["loan_id"], latest)
+
+
+def _with_earlier_months(touched: DataFrame, stored: DataFrame) -> DataFrame:
+    return touched.join(stored, "loan_id", "left").selectExpr(
+        "loan_id",
+        f"""IF(reporting_month > standing.reporting_month, struct({", ".join(_STANDING)}), standing)
+            AS standing""",
+        """map_zip_with(months, coalesce(late_by_month, months),
+                        (month, arrived, earlier) -> coalesce(arrived, earlier)) AS months""",
+    )
+
+
+def _statuses(loans: DataFrame) -> DataFrame:
+    """From a loan's `standing`, and the map of whether it was late in each of its `months`."""
+    backwards = "slice(sort_array(map_entries(months), false).value, 2, size(months)) AS backwards"
+    return loans.selectExpr("*", backwards).selectExpr(
+        "loan_id",
+        "standing.*",
+        "bigint(size(months)) AS n_months",
+        "size(array_remove(slice(backwards, 1, 12), false)) AS n_delinq_last_12m",
+        "int(array_contains(backwards, true)) AS ever_delinquent",
+        "months AS late_by_month",
+    )

@@ -19,6 +19,7 @@ def start(
     output: OutputFolder,
     name: str,
     every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream `name`, whose offsets and state lie beside its tables.
 
@@ -27,7 +28,7 @@ def start(
     unless the session names a store of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     writer = writer.option("checkpointLocation", f"{output.path}/streams/{name}")
     settings = stream.sparkSession.conf
     if settings.get(_STATE_STORE, None):

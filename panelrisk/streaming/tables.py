@@ -42,9 +42,12 @@ class StreamTable:
         """Whether the batch is in the table."""
         return batch_id <= self._state["last_batch"]
 
-    def read(self) -> DataFrame:
-        """One row for each key. A filter on the keys reaches the files, which they order."""
-        return self._merged().drop(BATCH)
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """One row for each key, or for each of those `among` some rows, which alone are merged.
+
+        A filter on the keys reaches the files, which they order.
+        """
+        return self._merged(among).drop(BATCH)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, which has at most one row for each key."""
@@ -59,13 +62,15 @@ class StreamTable:
             folder = "snapshot-b" if "snapshot-a" in self._state["snapshot"] else "snapshot-a"
             self._record(snapshot=self._write(self._merged().sort(self.keys), folder), pending={})
 
-    def _merged(self) -> DataFrame:
+    def _merged(self, among: DataFrame | None = None) -> DataFrame:
         if not self.has(0):
             raise FileNotFoundError(f"no batch has reached {self.path} yet")
         schema = StructType.fromJson(self._state["schema"])
         counted = self._state["snapshot"] | self._state["pending"]
         folders = [f"{self.path}/{name}" for name in counted]
         rows = self.spark.read.schema(schema).parquet(*folders)
+        if among is not None:
+            rows = rows.join(among.select(self.keys), self.keys, "left_semi")
         if len(folders) == 1:
             return rows
         values = [

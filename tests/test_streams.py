@@ -1,5 +1,7 @@
 """Streams reach the batch answer whatever the batches, their order, and stops in between."""
 
+import json
+import re
 import shutil
 from pathlib import Path
 
@@ -10,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from panelrisk.plans.streams import queries
 from panelrisk.runtime import small_table
+from panelrisk.sources.documents import RULE_CATALOGUE
 from panelrisk.sources.inputs import InputFolder
 from panelrisk.sources.outputs import OutputFolder
 from panelrisk.streaming import notes, panel, sinks, updates
 from panelrisk.streaming.tables import StreamTable, latest, total
-from tests.books import rows_of
+from tests.books import record, rows_of, write_book
 from tests.compare import assert_same_rows, defined
 
 STREAMS = {
@@ -79,6 +82,19 @@ def test_a_running_stream_picks_up_files_in_a_folder_that_began_empty(spark, sma
     assert_same_rows(counts, defined("stream_rule_monitor", small_book))
 
 
+def test_the_monitor_follows_the_books_catalogue(spark, tmp_path):
+    entries = [
+        {"id": "R001", "severity": "low", "condition": "current_balance < 10"},
+        {"id": "R008", "severity": "low"},
+        {"id": "own rule", "severity": "low", "condition": "interest_rate > 20"},
+    ]
+    records = [record(current_balance=5.0), record(), record("LN2", interest_rate=25.0)]
+    pack = [{"file_name": RULE_CATALOGUE, "file_text": json.dumps({"rules": entries})}]
+    book = write_book(spark, tmp_path, loan_months=records, pack_documents=pack)
+    counts = queries.stream_rule_monitor(spark, book).select("rule_id", "violations")
+    assert dict(counts.collect()) == {"R001": 1, "R008": 2, "own rule": 1}
+
+
 def test_a_small_batch_touches_only_its_own_loans(spark, small_book, tmp_path):
     inbox, output = tmp_path / "loan_months.parquet", OutputFolder(spark, tmp_path / "out")
     inbox.mkdir()
@@ -88,6 +104,9 @@ def test_a_small_batch_touches_only_its_own_loans(spark, small_book, tmp_path):
         pq.write_table(delivery, inbox / name)
         running = panel.track_loans(InputFolder(spark, tmp_path).stream("loan_months"), output)
         running.awaitTermination()
+        plan = running._jsq.explainInternal(False)
+        assert "StateStoreSave" in plan and "partial_min_by" in plan
+        assert not re.search("Python|Arrow|Pandas", plan)
         return running.lastProgress
 
     deliver("most.parquet", rows[5:])
@@ -99,7 +118,7 @@ def test_a_small_batch_touches_only_its_own_loans(spark, small_book, tmp_path):
     assert all(file.stat().st_mtime_ns == time for file, time in before.items())
     written = set(stored.rglob("*.parquet")) - set(before)
     assert sum(pq.read_metadata(file).num_rows for file in written) == n_loans
-    statuses = panel.loan_status_table(output).read()
+    statuses = panel.loan_statuses(output)
     assert_same_rows(statuses, defined("stream_loan_status", small_book))
 
 
