@@ -1,4 +1,6 @@
-"""Randomness drawn from a row's key, so that partitioning and task retries cannot change it."""
+"""Hashes of rows, and randomness drawn from them that no partitioning or retry can change."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,8 @@ def portable_draw(columns: list[str], seed: int) -> Column:
 def uniform(*parts: Column | str) -> Column:
     """A number in [0, 1) that depends on `parts` alone."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(2**53)
+
+
+def content_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the values of `columns`. Spark's own would skip a null, and lose its place."""
+    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))

@@ -7,7 +7,7 @@ are counted from the sorted balances without forming a single pair.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY
@@ -70,6 +70,10 @@ class SecondSource:
         three CONFLICTS say in which ways, and `max_balance_rel_diff` is the widest gap in
         balance. A null status always conflicts; a null number never does.
         """
+        return self.compare(panel, hot).groupBy(KEY).agg(*comparison_totals())
+
+    def compare(self, panel: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The rows that `comparison_totals` add up to `reconcile`, for sharing its shuffle."""
         hot = hot or hot_loans(panel)
         records = panel.select("record_id", *KEY, "current_balance", "current_status")
         # Left to its estimates, Spark might broadcast these few columns of the panel instead.
@@ -81,6 +85,15 @@ class SecondSource:
         return compared.unionByName(_compare_by_counting(records, self.many, hot))
 
 
+def comparison_totals() -> list[Column]:
+    """The aggregates that merge the comparisons of one loan-month."""
+    return [
+        *(F.sum(name).alias(name) for name in ("n_updates", "n_conflicts")),
+        *(F.bool_or(kind).alias(kind) for kind in CONFLICTS),
+        F.max("max_balance_rel_diff").alias("max_balance_rel_diff"),
+    ]
+
+
 def _gap(reported: str) -> str:
     return f"abs({reported} - current_balance) / greatest(abs(current_balance), 1D)"
 
@@ -90,7 +103,7 @@ def _too_wide(gap: str) -> str:
 
 
 def _compare_pairs(pairs: DataFrame) -> DataFrame:
-    """Reconcile loan-months in which a record meets at most MAX_JOINED_UPDATES reports."""
+    """Compare the pairs of loan-months in which a record meets at most MAX_JOINED_UPDATES reports."""
     compared = pairs.selectExpr(
         *KEY,
         "n_sent",
@@ -99,11 +112,12 @@ def _compare_pairs(pairs: DataFrame) -> DataFrame:
         "(reported_status = current_status) IS NOT TRUE AS status_conflict",
         f"{_RATE_CONFLICT} AS rate_conflict",
     )
-    return compared.groupBy(KEY).agg(
-        F.expr("sum(n_sent) AS n_updates"),
-        F.expr(f"sum(IF({' OR '.join(CONFLICTS)}, n_sent, 0)) AS n_conflicts"),
-        *(F.expr(f"bool_or({kind}) AS {kind}") for kind in CONFLICTS),
-        F.expr("max(gap) AS max_balance_rel_diff"),
+    return compared.selectExpr(
+        *KEY,
+        "n_sent AS n_updates",
+        f"IF({' OR '.join(CONFLICTS)}, n_sent, 0) AS n_conflicts",
+        *CONFLICTS,
+        "gap AS max_balance_rel_diff",
     )
 
 

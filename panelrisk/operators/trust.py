@@ -13,8 +13,8 @@ from panelrisk.domain import KEY
 from panelrisk.functions.literals import double
 from panelrisk.functions.numeric import percent_where, round_to
 from panelrisk.operators.ranking import with_position
-from panelrisk.operators.reconciliation import CONFLICTS
-from panelrisk.operators.records import attach_by_loan, join_loan_months, repeated_loan_months
+from panelrisk.operators.reconciliation import CONFLICTS, comparison_totals
+from panelrisk.operators.records import attach_by_loan, join_loan_months
 from panelrisk.operators.rules import RULES, Rule, check_rules
 from panelrisk.operators.skew import HotKeys
 from panelrisk.runtime import materialize
@@ -31,6 +31,8 @@ TRUST_COLUMNS = [
     "n_conflicts",
     *CONFLICTS,
 ]
+# Of the `loan_month_findings`, those that bear on trust.
+HAS_DEFECT = "n_copies > 1 OR n_conflicts > 0"
 
 
 def trust_band() -> Column:
@@ -42,16 +44,26 @@ def trust_band() -> Column:
     )
 
 
+def loan_month_findings(panel: DataFrame, compared: DataFrame) -> DataFrame:
+    """The `n_copies` and the reconciliation of each loan-month that is repeated or has an update.
+
+    One aggregation by loan-month gives both. `compared` is a reconciliation or its comparisons.
+    """
+    rows = panel.selectExpr(*KEY, "1L AS n_copies").unionByName(compared, allowMissingColumns=True)
+    totals = rows.groupBy(KEY).agg(F.sum("n_copies").alias("n_copies"), *comparison_totals())
+    return totals.where("n_copies > 1 OR n_updates > 0").drop("max_balance_rel_diff")
+
+
 def score_records(
     panel: DataFrame,
-    reconciliation: DataFrame,
+    findings: DataFrame,
     penalties: TrustPenalties = TrustPenalties(),
     rules: Sequence[Rule] = RULES,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add TRUST_COLUMNS to every raw panel record, copies included."""
-    findings = repeated_loan_months(panel).join(_conflicts(reconciliation), KEY, "full")
-    records = join_loan_months(panel, findings, "left", hot)
+    """Add TRUST_COLUMNS to every raw panel record, copies included, from `loan_month_findings`."""
+    defects = findings.where(HAS_DEFECT).drop("n_updates")
+    records = join_loan_months(panel, defects, "left", hot)
     return score_compared(records.fillna(1, ["n_copies"]), penalties, rules)
 
 
@@ -95,14 +107,22 @@ def least_trusted(latest: DataFrame, below: float = 0.6) -> DataFrame:
 
 
 def trust_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The records of `after` that are new, or whose trust or number of conflicts has changed."""
-    old = before.selectExpr(
-        "record_id", "trust_score AS old_trust_score", "n_conflicts AS old_n_conflicts"
-    )
+    """The records that are new or gone, or whose trust or number of conflicts has changed."""
+    old = before.select("record_id", F.struct(*KEY, "trust_score", "n_conflicts").alias("old"))
     return (
-        after.join(old, "record_id", "left")
-        .where("NOT (trust_score <=> old_trust_score AND n_conflicts <=> old_n_conflicts)")
-        .withColumn("change_type", F.expr("IF(old_trust_score IS NULL, 'INSERTED', 'UPDATED')"))
+        after.join(old, "record_id", "full")
+        .where("NOT (trust_score <=> old.trust_score AND n_conflicts <=> old.n_conflicts)")
+        .selectExpr(
+            "record_id",
+            *(f"coalesce({name}, old.{name}) AS {name}" for name in KEY),
+            """CASE WHEN old IS NULL THEN 'INSERTED' WHEN trust_score IS NULL THEN 'DELETED'
+                    ELSE 'UPDATED' END AS change_type""",
+            "old.trust_score AS old_trust_score",
+            "old.n_conflicts AS old_n_conflicts",
+            "trust_score",
+            "trust_band",
+            "n_conflicts",
+        )
     )
 
 

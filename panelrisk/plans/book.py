@@ -1,5 +1,6 @@
 """A loan book: its input tables, and the derived tables on which the queries build."""
 
+import uuid
 from dataclasses import asdict
 from functools import cached_property
 
@@ -21,9 +22,12 @@ from panelrisk.sources.schemas import LABELS
 
 TRUST_TABLE = "record_trust_scores"
 FEATURE_TABLE = "feature_matrix"
+MONTHLY_FEATURES = "feature_matrix_by_month"  # the same rows, kept so that months can be restated
 MAX_LISTED_CASES = 100_000
 MAX_RULES = 1000
 
+# The trust table also carries what the reports on it need, so that they do without the panel.
+STORED_TRUST = [*trust.TRUST_COLUMNS, "servicer_name", "exception_required"]
 # The feature table also carries what is needed to train on a row and to report on it.
 _CONTEXT = (*LABELS, "rules_fired", "origination_month", "days_as_reported")
 
@@ -49,7 +53,11 @@ class LoanBook:
         self.inputs = InputFolder(spark, input_dir)
         self.settings = self.inputs.settings()
         self.calendar = self.settings.calendar
-        self._tables = tables
+        self._tables, self._stand_ins = dict(tables), tables
+
+    def with_tables(self, **tables: DataFrame) -> "LoanBook":
+        """The same book with other rows in some of its tables."""
+        return LoanBook(self.spark, self.inputs.path, **self._stand_ins | tables)
 
     def table(self, name: str) -> DataFrame:
         """The input table `name`."""
@@ -89,9 +97,14 @@ class LoanBook:
 
     @cached_property
     def source(self) -> dict:
-        """What trust and features depend on. A stored table is reused only while this holds."""
-        tables = ("loan_months", "servicer_updates", "loans")
-        versions = {name: self.inputs.version(name) for name in tables}
+        """What trust and features depend on. A stored table is reused only while this holds.
+
+        A table that stands in has no files to describe, so it matches only within this book.
+        """
+        versions = {
+            name: uuid.uuid4().hex if name in self._stand_ins else self.inputs.version(name)
+            for name in ("loan_months", "servicer_updates", "loans")
+        }
         rules = list(map(asdict, self.rules))
         return {**versions, "penalties": asdict(self.settings.trust), "rules": rules}
 
@@ -111,14 +124,19 @@ class LoanBook:
         self._measure("hot", "second_source")
         return self.second_source.reconcile(self.panel.where(months.condition), self.hot)
 
+    def comparisons(self) -> DataFrame:
+        """The rows that add up to the whole `reconciliation`."""
+        self._measure("hot", "second_source")
+        return self.second_source.compare(self.panel, self.hot)
+
     def scored_records(self) -> DataFrame:
         """Every panel record, with its rule hits, conflicts and trust."""
         self._measure("rules", "hot", "second_source")
-        return self.score(self.panel, self.reconciliation())
+        return self.score(self.panel, trust.loan_month_findings(self.panel, self.comparisons()))
 
-    def score(self, panel: DataFrame, reconciliation: DataFrame) -> DataFrame:
+    def score(self, panel: DataFrame, findings: DataFrame) -> DataFrame:
         """Add the trust columns to some of the panel's loan-months, with all their records."""
-        return trust.score_records(panel, reconciliation, self.settings.trust, self.rules, self.hot)
+        return trust.score_records(panel, findings, self.settings.trust, self.rules, self.hot)
 
     def scored_first_rows(self, months: Months) -> DataFrame:
         """One record per loan-month of `months`, with its rule hits, conflicts and trust."""
@@ -146,6 +164,9 @@ class LoanBook:
         """
         if output and output.has_table(FEATURE_TABLE, self.source):
             return output.read_table(FEATURE_TABLE).where(months.condition)
+        if output and output.has_table(MONTHLY_FEATURES, self.source):
+            by_month = output.partitioned_table(MONTHLY_FEATURES, "reporting_month")
+            return by_month.read().where(months.condition)
         rows, rates = concurrently(
             lambda: self._trusted_histories(months, output),
             lambda: features.monthly_rates_in(self.panel, months),

@@ -62,9 +62,7 @@ def top_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def panel_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size, range of months, status mix, label rates and exception mix of each period."""
-    labels = [target.label for target in TARGETS]
-    fields = ["current_status", *labels, "exception_required", "exception_type"]
-    return profiling.value_mix(by_period(LoanBook(spark, input_dir)), "period", fields)
+    return summary_of(by_period(LoanBook(spark, input_dir)))
 
 
 def drift_psi(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,3 +95,10 @@ def drift_bins_approx(spark: SparkSession, input_dir: str) -> DataFrame:
 def by_period(book: LoanBook) -> DataFrame:
     """The panel without its ids, and with each row's `period`."""
     return book.panel.drop("record_id").select("*", period(book.calendar))
+
+
+def summary_of(records: DataFrame) -> DataFrame:
+    """`panel_summary` of any labelled records that have a `period`."""
+    labels = [target.label for target in TARGETS]
+    fields = ["current_status", *labels, "exception_required", "exception_type"]
+    return profiling.value_mix(records, "period", fields)

@@ -83,6 +83,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_shuffles(rows: DataFrame) -> None:
+    """Let Spark free the shuffle files behind `rows` now, and not at some later garbage collection.
+
+    Call it on the very DataFrame that was stored or collected, once nothing else will read that.
+    """
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, for a result that is far smaller than the shuffles that it took."""
+    stored = materialize(rows)
+    release_shuffles(rows)
+    return stored
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores ahead of heavy per-row work, if it has only a few splits."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.sources.files import FILE_NAME
+from panelrisk.runtime import collect_bounded
+from panelrisk.sources.files import FILE_NAME, write_text
 
 RULE_CATALOGUE = "validation_rules.json"
 GLOSSARY = "data_dictionary.md"
+MAX_DOCUMENTS = 100
 RULE_ENTRY = "struct<id:string,name:string,severity:string,fields:array<string>,logic:string>"
 
 # A Markdown table row whose first cell is a field name and whose second cell is closed.
@@ -19,6 +21,14 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     return documents.selectExpr(FILE_NAME, "value AS file_text")
 
 
+def write_document_files(documents: DataFrame, folder: str) -> None:
+    """Write each of a book's few documents under its own name, which may not lead elsewhere."""
+    for name, content in collect_bounded(documents, MAX_DOCUMENTS, "the list of documents"):
+        if name in ("", ".", "..") or not set(name).isdisjoint("/\\"):
+            raise ValueError(f"{name!r} is not the name of a file")
+        write_text(documents.sparkSession, f"{folder}/{name}", [content])
+
+
 def rule_catalogue(documents: DataFrame) -> DataFrame:
     """One row per catalogue entry: id, name, severity, fields and logic."""
     parsed = F.from_json("file_text", f"rules array<{RULE_ENTRY}>", {"mode": "FAILFAST"})

@@ -34,6 +34,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the top of its file system to `path`."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that goes away with the application. It must not exist yet."""
     system, location = _locate(spark, path)

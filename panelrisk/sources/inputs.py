@@ -1,9 +1,12 @@
 """An input folder: each table is `NAME.parquet` or a headered `NAME.csv`, a file or a folder.
 
-Tapes and documents may instead lie as they were delivered, in `tapes/` and `documents/`.
+Tapes and documents may instead lie as they were delivered, in `tapes/` and `documents/`. In a data
+pack the panel is a train file and a test file without labels, and the audit findings lie apart.
 """
 
+from collections.abc import Container, Iterator
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,10 @@ from panelrisk.sources.documents import read_document_files
 from panelrisk.sources.schemas import LABELS, PANEL, TABLES, Schema, ddl
 from panelrisk.sources.tapes import read_tape_files
 
+TRAIN_FILE, TEST_FILE = "loan_months_train", "loan_months_test"
+GROUND_TRUTH = "ground_truth/audit_findings"
+
+_PACKED = {"loan_months": [TRAIN_FILE, TEST_FILE], "audit_findings": [GROUND_TRUTH]}
 _READ_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "nullValue": "NA", "escape": '"', "mode": "FAILFAST"},
@@ -74,8 +81,7 @@ class InputFolder:
 
     def has(self, name: str) -> bool:
         """Whether the table `name` is there, as Parquet, CSV or delivered files."""
-        stored = (files.exists(self.spark, f"{self.path}/{name}.{kind}") for kind in _READ_OPTIONS)
-        return any(stored) or self.delivered_files(name) is not None
+        return any(self._layouts(name)) or self.delivered_files(name) is not None
 
     def delivered_files(self, name: str) -> str | None:
         """The folder in which the table `name` lies as it was delivered, if it does."""
@@ -85,18 +91,29 @@ class InputFolder:
                 return folder
         return None
 
-    def table(self, name: str) -> DataFrame:
-        """The table `name`. A missing column is an error, never a column of nulls."""
+    def table(self, name: str, without: Container[str] = ()) -> DataFrame:
+        """The table `name`, but for the columns `without`. Any other that it lacks is an error."""
         if folder := self.delivered_files(name):
             return _DELIVERED_FILES[name][1](self.spark, folder)
-        return conform(self._as_stored(name), TABLES[name], name)
+        schema = {column: kind for column, kind in TABLES[name].items() if column not in without}
+        kind, parts = self._layout(name)
+
+        def read(part: str) -> DataFrame:
+            rows = self._as_stored(part, kind)
+            if part == TEST_FILE:
+                rows = rows.drop(*LABELS).selectExpr("*", *(f"NULL AS {label}" for label in LABELS))
+            return conform(rows, schema, part)
+
+        return reduce(DataFrame.union, map(read, parts))
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The files of the table `name` as a stream. Its folder may still be empty."""
-        kind, schema = self._format(name), TABLES[name]
+        (kind, parts), schema = self._layout(name), TABLES[name]
+        if parts != [name]:
+            raise ValueError(f"{name} is part of a data pack here, in which no files arrive")
         # A stream's schema must have the columns of partition folders last, as a batch scan does.
-        if self.version(name)["n_files"]:
-            stored = self._as_stored(name)
+        if self.version(name)[0]["n_files"]:
+            stored = self._as_stored(name, kind)
             conform(stored, schema, name)
             schema = {column: schema.get(column, found) for column, found in stored.dtypes}
         elif kind == "parquet":
@@ -115,16 +132,25 @@ class InputFolder:
         """The default settings, with the overrides in the folder's `settings.json`."""
         return Settings.from_dict(files.read_json(self.spark, f"{self.path}/settings.json") or {})
 
-    def version(self, name: str) -> dict:
+    def version(self, name: str) -> list[dict]:
         """A description of the files of the table `name` that changes when they do."""
-        return files.describe(self.spark, f"{self.path}/{name}.{self._format(name)}")
-
-    def _format(self, name: str) -> str:
-        for kind in _READ_OPTIONS:
-            if files.exists(self.spark, f"{self.path}/{name}.{kind}"):
-                return kind
+        kind, parts = self._layout(name)
+        return [files.describe(self.spark, f"{self.path}/{part}.{kind}") for part in parts]
+
+    def _layouts(self, name: str) -> Iterator[tuple[str, list[str]]]:
+        """The formats in which the table is there, each with the names of its parts."""
+        for parts, kind in product(filter(None, [[name], _PACKED.get(name)]), _READ_OPTIONS):
+            if files.exists(self.spark, f"{self.path}/{parts[0]}.{kind}"):
+                yield kind, parts
+
+    def _layout(self, name: str) -> tuple[str, list[str]]:
+        for layout in self._layouts(name):
+            return layout
         raise FileNotFoundError(f"{self.path} holds neither {name}.parquet nor {name}.csv")
 
-    def _as_stored(self, name: str) -> DataFrame:
-        kind = self._format(name)
-        return self.spark.read.load(f"{self.path}/{name}.{kind}", kind, **_READ_OPTIONS[kind])
+    def _as_stored(self, part: str, kind: str) -> DataFrame:
+        path, options = f"{self.path}/{part}.{kind}", _READ_OPTIONS[kind]
+        # A file whose values may span lines cannot be split, which only a folder of files can afford.
+        if kind == "csv" and not files.is_file(self.spark, path):
+            options = options | {"multiLine": "true"}
+        return self.spark.read.load(path, kind, **options)

@@ -7,7 +7,8 @@
     logs/NAME      JSON lines, only ever added to
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,11 @@ _CSV_OPTIONS = {
 }
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of headered CSV files. A null is an empty field, and empty text is `""`."""
+    rows.write.csv(path, mode="overwrite", **_CSV_OPTIONS)
+
+
 class OutputFolder:
     """Where a job writes. Without a path it is scratch space that lasts for the application."""
 
@@ -65,6 +71,14 @@ class OutputFolder:
         """Mark the table `name` as complete for `source`. Replacing the table removes the mark."""
         files.write_json(self.spark, f"{self.table_path(name)}/_source.json", source)
 
+    @contextmanager
+    def updating(self, name: str, source: dict) -> Iterator[None]:
+        """Change the table `name` in place. No job takes it for complete until that has ended."""
+        if files.exists(self.spark, f"{self.table_path(name)}/_source.json"):
+            self.record_source(name, {})
+        yield
+        self.record_source(name, source)
+
     def has_table(self, name: str, source: dict) -> bool:
         """Whether the table `name` is complete and was made from `source`."""
         return files.read_json(self.spark, f"{self.table_path(name)}/_source.json") == source
@@ -79,8 +93,8 @@ class OutputFolder:
         return self.spark.read.parquet(f"{self.path}/results/{name}")
 
     def write_report(self, name: str, rows: DataFrame) -> None:
-        """Replace the report `name`. A null is an empty field, and empty text is `""`."""
-        rows.write.csv(f"{self.path}/reports/{name}", mode="overwrite", **_CSV_OPTIONS)
+        """Replace the report `name`."""
+        write_csv(rows, f"{self.path}/reports/{name}")
 
     def write_reports(self, **reports: Callable[[], DataFrame]) -> None:
         """Build and write several reports side by side."""

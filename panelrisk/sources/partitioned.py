@@ -1,5 +1,7 @@
 """Upserts into a plain partitioned Parquet table that survive being stopped halfway."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,29 +31,36 @@ class PartitionedTable:
     @property
     def exists(self) -> bool:
         """Whether the table has been written in full."""
-        return self._state["status"] in ("ready", "staged")
+        return self._state["status"] in ("ready", "staged", "staged whole")
 
     def read(self) -> DataFrame:
         """All rows. Reading changes nothing on disk."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        stored = self._load(self.path)
         if self._state["status"] == "ready":
-            return stored
+            return self._load(self.path)
         staged = self._load(f"{self.path}.staged")
-        return stored.where(~self._in_partitions_of(staged)).unionByName(staged)
+        if self._state["status"] == "staged whole":
+            return staged
+        return self._load(self.path).where(~self._in_partitions_of(staged)).unionByName(staged)
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """For the writer: the rows of the partitions in which `changes` has a row."""
         self._publish()
         return self.read().where(self._in_partitions_of(changes))
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the whole table anew. It never replaces files that are not this table's own."""
+    def create(
+        self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Write the whole table anew. It never replaces files that are not this table's own.
+
+        `last_step` is applied to the rows within the tasks that write them.
+        """
         if self._state["status"] == "absent" and files.exists(self.spark, self.path):
             raise FileExistsError(self.path)
+        rows = last_step(self._balanced(rows))
         self._record(rows.schema, "creating")
-        self._write(self._balanced(rows), self.path, "overwrite")
+        self._write(rows, self.path, "overwrite")
         self._record(rows.schema, "ready")
 
     def append(self, rows: DataFrame) -> None:
@@ -62,14 +71,25 @@ class PartitionedTable:
         self._publish()
         self._write(self._balanced(rows), self.path, "append")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows`, which may build on `touched_by`, the whole content of their partitions."""
+    def replace_partitions(self, rows: DataFrame, others: Sequence = ()) -> None:
+        """Make `rows`, which may build on `touched_by`, the whole content of their partitions.
+
+        Those of the partitions `others` in which they have no row are left empty. Spark overwrites
+        only partitions that get rows, so that takes writing the whole table.
+        """
         if not self.exists:
             self.create(rows)
             return
         self._publish()
-        self._write(self._balanced(rows), f"{self.path}.staged", "overwrite")
-        self._record(self._schema, "staged")
+        staging, status = f"{self.path}.staged", "staged"
+        self._write(self._balanced(rows), staging, "overwrite")
+        if others:
+            rest = self.read().where(~self._in_partitions_of(self._load(staging)))
+            is_emptied = F.col(self.partition).isin(*others)
+            if not rest.where(is_emptied).isEmpty():
+                self._write(rest.where(~is_emptied), staging, "append")
+                status = "staged whole"
+        self._record(self._schema, status)
         self._publish()
 
     def upsert(self, changes: DataFrame, keys: list[str]) -> None:
@@ -101,8 +121,8 @@ class PartitionedTable:
 
     def _publish(self) -> None:
         """Copy the staged partitions, if there are any, into the table."""
-        if self._state["status"] == "staged":
-            self._write(self._load(f"{self.path}.staged"), self.path, "overwrite", "dynamic")
+        if scope := {"staged": "dynamic", "staged whole": "static"}.get(self._state["status"]):
+            self._write(self._load(f"{self.path}.staged"), self.path, "overwrite", scope)
             self._record(self._schema, "ready")
 
     def _record(self, schema: StructType, status: str) -> None:

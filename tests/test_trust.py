@@ -10,6 +10,7 @@ from panelrisk.operators import rules, trust
 from panelrisk.operators.reconciliation import MAX_JOINED_UPDATES, SecondSource
 from panelrisk.operators.records import first_rows, with_copies
 from panelrisk.plans.book import TRUST_TABLE, LoanBook, trust_table
+from panelrisk.plans.quality.job import data_quality_job
 from panelrisk.plans.quality.queries import record_trust_scores, rule_violation_summary
 from panelrisk.plans.quality.refresh import trust_incremental_refresh
 from panelrisk.plans.quality.revision import rule_revision_job
@@ -55,7 +56,8 @@ def reconcile(spark, records, updates):
 
 def score(spark, records, updates):
     _, reconciliation = reconcile(spark, records, updates)
-    return trust.score_records(table(spark, "loan_months", records), reconciliation)
+    panel = table(spark, "loan_months", records)
+    return trust.score_records(panel, trust.loan_month_findings(panel, reconciliation))
 
 
 def test_each_rule_fires_exactly_at_its_boundary(spark):
@@ -185,13 +187,17 @@ def test_ten_billion_pairs_are_counted_without_being_formed(spark):
     assert (found.n_updates, found.n_conflicts) == (10**10, 10**10 // 2)
 
 
+def stored_trust(output: OutputFolder):
+    return trust_table(output).read().select(trust.TRUST_COLUMNS)
+
+
 def test_a_refreshed_trust_table_is_complete_and_a_second_refresh_changes_nothing(
     spark, small_book, tmp_path
 ):
     assert trust_incremental_refresh(spark, small_book, tmp_path).count() > 0
     assert trust_incremental_refresh(spark, small_book, tmp_path).count() == 0
     output = OutputFolder(spark, tmp_path)
-    assert_same_rows(trust_table(output).read(), defined("record_trust_scores", small_book))
+    assert_same_rows(stored_trust(output), defined("record_trust_scores", small_book))
     assert output.has_table(TRUST_TABLE, LoanBook(spark, small_book).source)
 
 
@@ -214,12 +220,46 @@ def test_a_late_delivery_is_applied_and_only_its_month_is_rewritten(spark, small
         book = copy_book(small_book, tmp_path, loan_months=panel, servicer_updates=updates)
         before = set(trust_table(output).read().inputFiles())
         changes = trust_incremental_refresh(spark, book, output.path).collect()
-        stored = trust_table(output).read()
+        stored = stored_trust(output)
         assert {change.reporting_month for change in changes} == {month}
         assert all(month in file for file in set(stored.inputFiles()) ^ before)
         assert_same_rows(stored, defined("record_trust_scores", book))
 
 
+def test_restated_and_withdrawn_records_leave_nothing_stale(spark, small_book, tmp_path):
+    panel, output = rows_of(small_book, "loan_months"), OutputFolder(spark, tmp_path / "out")
+    trust_incremental_refresh(spark, copy_book(small_book, tmp_path), output.path)
+
+    def in_month(month: str) -> set[int]:
+        return {row["record_id"] for row in panel if row["reporting_month"] == month}
+
+    restated, withdrawn = in_month("2025-03"), {*in_month("2023-02"), min(in_month("2024-01"))}
+    panel = [
+        row | {"current_balance": -1.0} if row["record_id"] in restated else row
+        for row in panel
+        if row["record_id"] not in withdrawn
+    ]
+    book = copy_book(small_book, tmp_path, loan_months=panel)
+    changes = trust_incremental_refresh(spark, book, output.path).collect()
+    assert {row.record_id for row in changes if row.change_type == "DELETED"} == withdrawn
+    assert {row.reporting_month for row in changes if row.change_type != "DELETED"} == {"2025-03"}
+    assert_same_rows(stored_trust(output), defined("record_trust_scores", book))
+    expected, features = defined("feature_matrix", book), LoanBook(spark, book).features
+    assert output.has_table(TRUST_TABLE, LoanBook(spark, book).source)
+    assert_same_rows(features(output=output).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("panel", [[], [record()]], ids=["no records", "no findings"])
+def test_the_headline_is_observed_even_where_nothing_passes(spark, small_book, tmp_path, panel):
+    book = copy_book(small_book, tmp_path, loan_months=[row | {"record_id": 1} for row in panel])
+    assert_same_rows(data_quality_job(spark, book), defined("data_quality_job", book))
+
+
+def test_an_added_rule_needs_a_condition():
+    with pytest.raises(ValueError, match="R009 no condition"):
+        rules.catalogued_rules([("R001", "low", None), ("R009", "low", None)])
+
+
 def test_the_catalogue_sets_severities_adds_rules_and_can_be_revised(spark, tmp_path):
     def catalogue(severity: str) -> str:
         own = {"id": "X1", "severity": "medium", "condition": "interest_rate > 20"}
