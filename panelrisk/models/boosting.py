@@ -1,55 +1,116 @@
-"""Boosted trees on all features, fitted by Spark ML and stopped on some of the training loans."""
+"""Boosted trees on all features, stopped with patience on some of the training loans.
 
-from dataclasses import dataclass
+Spark ML's own boosting ends at the first tree that gains nothing, cannot be resumed, and passes over
+the rows several times for each tree. Its forests grow many trees in those same passes. So trees are
+added a forest at a time: each is fitted to its own sample of the same Newton steps (Friedman, Hastie
+and Tibshirani, 2000), and there are never more of them than add up to one whole step at the learning
+rate. The loss on the loans set aside is still measured after every single tree.
+"""
+
+import math
+import re
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.functions.literals import double
-from panelrisk.models.encoding import VECTOR, ClassCounts, TreeEncoder, training_set
-from panelrisk.models.rates import loan_fold
+from panelrisk.functions.hashing import uniform
+from panelrisk.functions.literals import constant, double
+from panelrisk.functions.numeric import sigmoid
+from panelrisk.models.base import open_model, save_model
+from panelrisk.models.categories import ALL_FOLDS, loan_fold
+from panelrisk.models.encoding import SLOTS, VECTOR, ClassCounts, TreeEncoder, dealt, training_set
 from panelrisk.models.shapley import Split
 from panelrisk.models.trees import MAX_NODES, Branch, Leaf, TreeEnsemble
-from panelrisk.runtime import collect_bounded, concurrently, scratch_folder
+from panelrisk.runtime import collect_bounded, materialize, scratch_folder
 from panelrisk.settings import Training
 
+RISK_RATE = 0.04  # the learning rate of the risk models
+STOP_SHARE = 0.2
+_FIGURES = ("base_rate", "n_train", "n_stop", "stop_losses")
+_LONGEST_STEP = 4.0  # in log-odds; Newton's method overshoots where a chance is far too small
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How trees are grown. Each round adds one, and without `patience` all rounds are run."""
+
+    max_rounds: int
+    learning_rate: float
+    min_leaf_rows: int
+    patience: int | None
+    seed: int
+    depth: int = 5
+    row_share: float = 0.8
+    column_share: float = 0.7
+    positive_weight: float = 1.0
+
+    def last_round(self, losses: Sequence[float]) -> int:
+        """The round at which training will end, unless a later one has a lower loss than these."""
+        if self.patience is None:
+            return self.max_rounds
+        return min(best_round(losses) + self.patience, self.max_rounds)
+
+
+def best_round(losses: Sequence[float]) -> int:
+    """The earliest round, counted from 1, that has the least loss."""
+    return 1 + min(range(len(losses)), key=losses.__getitem__, default=0)
+
 
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """Boosted trees whose sum is the log-odds of an outcome, and where they are saved, if so."""
+    """Trees whose sum is the log-odds of an outcome over those of its `base_rate`.
+
+    `stop_losses` has the mean log loss after each round on the `n_stop` of the `n_train` rows that
+    were set aside. `fitted` has the trees up to the best round. With one class or one loan there is
+    nothing to learn or to stop on; then there are no trees, and the chance is the base rate.
+    """
 
     encoder: TreeEncoder
-    fitted: GBTClassificationModel
+    base_rate: float
+    n_train: int
+    n_stop: int = 0
+    stop_losses: Sequence[float] = ()
+    fitted: GBTRegressionModel | None = None
     saved_at: str | None = None
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        n_rows: int,
-        encoder: TreeEncoder,
-        training: Training,
-        positive_weight: float = 1.0,
-        stop_early: bool = True,
-        **parameters,
+        cls, train: DataFrame, encoder: TreeEncoder, training: Training, recipe: Recipe
     ) -> "BoostedClassifier":
-        """Fit trees of up to 32 leaves to `label`. `parameters` are those of `GBTClassifier`."""
-        encoder = encoder.for_event(train, "label = 1")
-        weight = F.expr(f"IF(label = 1, {double(positive_weight)}, 1D) AS weight")
-        label = F.col("label").alias("label", metadata=class_metadata(2))
-        estimator = GBTClassifier(
-            featuresCol=VECTOR, weightCol="weight", predictionCol="", maxDepth=5, **parameters
-        )
-        encoded = encoder.encode(train, fitting=True)
-        prepared = training_set(encoded, n_rows, training, VECTOR, label, weight, _set_aside())
-        if stop_early:
-            fitted = _fit_until_flat(estimator, prepared, training)
-        else:
-            fitted = estimator.fit(prepared)
-        return cls(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_chances"))
+        """Fit to the 0 or 1 in `label`. No label of a loan set aside reaches a tree or a rate.
+
+        A `positive_weight` steers the splits. It is taken out of the chances again.
+        """
+        census = _census(train, STOP_SHARE if recipe.patience else 0.0)
+        if not census.n_rows:
+            raise ValueError("no training row has a label")
+        if census.n_positives in (0, census.n_rows) or (recipe.patience and census.n_loans < 2):
+            return cls(encoder, census.n_positives / census.n_rows, census.n_rows)
+        if recipe.patience and not 0 < 2 * census.n_stop_loans <= census.n_loans:
+            census = _census(train, math.nextafter(census.least_draw, 1))
+
+        set_aside, n_fitted = _loan_draw() < census.cut, census.n_rows - census.n_stop
+        base_rate = (census.n_positives - census.n_stop_positives + 0.5) / (n_fitted + 1)
+        encoder = encoder.for_classes(train.where(~set_aside), F.expr("int(1 - label)"), 1)
+        model = cls(encoder, base_rate, census.n_rows, census.n_stop)
+
+        unseen_fold = F.when(set_aside, ALL_FOLDS).otherwise(loan_fold())
+        encoded = encoder.encode(dealt(train, census.n_rows, training), unseen_fold)
+        start = set_aside.alias("set_aside"), F.lit(model._base_margin).alias("margin")
+        rows = training_set(encoded, census.n_rows, training, VECTOR, "label", *start)
+        forests, losses = _boost(rows, recipe, training.trees_at_once)
+        n_trees = best_round(losses) if recipe.patience else recipe.max_rounds
+        fitted = _assemble(train.sparkSession, forests, n_trees, recipe.learning_rate)
+        return replace(model, stop_losses=losses, fitted=fitted)
 
     @property
     def features(self) -> list[str]:
@@ -58,25 +119,60 @@ class BoostedClassifier:
 
     @property
     def n_trees(self) -> int:
-        """The size at which boosting stopped."""
-        return self.fitted.getNumTrees
+        """The number of trees that were kept."""
+        return self.fitted.getNumTrees if self.fitted else 0
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the uncalibrated probability as the column `output`."""
-        scored = self.fitted.transform(self.encoder.encode(rows))
-        return scored.withColumn(output, vector_to_array("_chances")[1]).drop(VECTOR, "_chances")
+        if not self.fitted:
+            return rows.withColumn(output, F.lit(self.base_rate))
+        summed = self.fitted.transform(self.encoder.encode(rows))
+        chance = sigmoid(F.col("_sum") + self._base_margin)
+        return summed.withColumn(output, chance).drop(VECTOR, "_sum")
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Add `base_margin` and the Shapley `contributions` of all features."""
-        ensemble, rated = self.as_ensemble(rows.sparkSession), self.encoder.rates.attach(rows)
-        explained = ensemble.explain(rated, self.encoder.columns)
-        return explained.select(*rows.columns, "base_margin", "contributions")
+        """Add `base_margin` and the Shapley `contributions` of all features.
 
-    def as_ensemble(self, spark: SparkSession) -> TreeEnsemble:
-        """The same model as plain nodes that split on the encoder's `columns`.
-
-        Spark shows the nodes of a fitted tree only in its saved form.
+        A feature is one player, with its null flag or with its digits and rates.
         """
+        trees = (Leaf(1, self._base_margin), *self._plain_trees(rows.sparkSession))
+        owners = {f"{SLOTS}[{index}]": name for index, name in enumerate(self.encoder.owners)}
+        explained = TreeEnsemble(trees).explain(self.encoder.with_slots(rows), self.features, owners)
+        return explained.drop(SLOTS)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model on its own."""
+        save_model(spark, path, self.write_parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedClassifier":
+        """The model stored at `path`."""
+        return cls.from_parts(spark, *open_model(spark, path))
+
+    def write_parts(self, folder: str) -> dict:
+        """Write the trees to a new folder, and return the rest, with the feature list."""
+        if self.fitted:
+            self.fitted.save(f"{folder}/trees")
+        figures = {name: getattr(self, name) for name in _FIGURES}
+        described = {"features": self.features, "n_trees": self.n_trees, **figures}
+        return described | {"encoder": self.encoder.save(folder)}
+
+    @classmethod
+    def from_parts(cls, spark: SparkSession, saved: dict, folder: str) -> "BoostedClassifier":
+        """The model that `write_parts` wrote and described."""
+        encoder, trees = TreeEncoder.load(spark, saved["encoder"], folder), f"{folder}/trees"
+        fitted = GBTRegressionModel.load(trees) if saved["n_trees"] else None
+        return cls(encoder, *(saved[name] for name in _FIGURES), fitted, saved_at=trees)
+
+    @property
+    def _base_margin(self) -> float:
+        rate = min(max(self.base_rate, 1e-15), 1 - 1e-15)
+        return math.log(rate / (1 - rate))
+
+    def _plain_trees(self, spark: SparkSession) -> list[Branch | Leaf]:
+        """Spark shows how many rows reached each node of a tree only in its saved form."""
+        if not self.fitted:
+            return []
         path = self.saved_at
         if path is None:
             path = f"{scratch_folder(spark)}/model"
@@ -84,116 +180,132 @@ class BoostedClassifier:
         stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
         nodes = {(row.treeID, row.id): row for row in collect_bounded(stored, MAX_NODES, "model")}
 
-        def build(tree: int, scale: float, number: int) -> Branch | Leaf:
+        def build(tree: int, weight: float, number: int) -> Branch | Leaf:
             node = nodes[tree, number]
             if node.leftChild < 0:
-                return Leaf(node.rawCount, scale * node.prediction)
-            left, right = (build(tree, scale, child) for child in (node.leftChild, node.rightChild))
-            split, mirrored = self._decode(node.split)
-            children = (right, left) if mirrored else (left, right)
-            return Branch(left.cover + right.cover, split, *children)
-
-        # Spark's weighted sum of trees is half the log-odds.
-        weights = enumerate(self.fitted.treeWeights)
-        return TreeEnsemble(tuple(build(tree, 2 * weight, 0) for tree, weight in weights))
-
-    def _decode(self, stored: Row) -> tuple[Split, bool]:
-        """A split on the feature's column, and whether its sides had to be exchanged."""
-        column = self.encoder.columns[stored.featureIndex]
-        if column not in self.encoder.categories:
-            threshold = stored.leftCategoriesOrThreshold[0]
-            null_left = self.encoder.fills.get(column, 0.0) <= threshold
-            return Split(column, threshold, None, null_left), False
-        # Unlisted values always go right, so the side with the catch-all code 0 must be the right.
-        left_codes = set(stored.leftCategoriesOrThreshold)
-        mirrored = 0 in left_codes
-        values = enumerate(self.encoder.categories[column], 1)
-        listed = tuple(value for code, value in values if (code in left_codes) != mirrored)
-        return Split(column, 0.0, listed, False), mirrored
+                return Leaf(node.rawCount, weight * node.prediction)
+            left, right = (build(tree, weight, one) for one in (node.leftChild, node.rightChild))
+            index, values, n_categories = node.split
+            listed = tuple(values) if n_categories > 0 else None
+            split = Split(f"{SLOTS}[{index}]", values[0], listed, False)
+            return Branch(left.cover + right.cover, split, left, right)
 
+        return [build(tree, weight, 0) for tree, weight in enumerate(self.fitted.treeWeights)]
 
-@dataclass(frozen=True)
-class BoostedChance:
-    """Boosted trees whose sum is itself the chance of an outcome.
 
-    Under Spark's log loss a short ensemble cannot get far below 0.1. Squared loss reaches the
-    observed rates with its first tree, so the result is usable without calibration.
-    """
+def fit_risk_trees(
+    train: DataFrame, counts: ClassCounts, encoder: TreeEncoder, training: Training
+) -> BoostedClassifier:
+    """Fit the tree model of a risk target, with positives weighted up to match the negatives."""
+    weight = counts.negatives / max(counts.positives, 1)
+    recipe = Recipe(training.max_risk_trees, RISK_RATE, 150, training.patience, training.seed)
+    return BoostedClassifier.fit(train, encoder, training, replace(recipe, positive_weight=weight))
 
-    encoder: TreeEncoder
-    fitted: GBTRegressionModel
 
-    @classmethod
-    def fit(
-        cls, train: DataFrame, label: str, encoder: TreeEncoder, training: Training
-    ) -> "BoostedChance":
-        """Fit trees of up to 64 leaves to the non-null values of `label`, without reweighting."""
-        labelled = train.where(f"{label} IS NOT NULL")
-        n_rows, encoder = concurrently(
-            labelled.count, lambda: encoder.for_event(labelled, f"{label} = 1")
-        )
-        if not n_rows:
-            raise ValueError(f"no training row has a value for {label}")
-        estimator = GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=label,
-            predictionCol="_sum",
-            maxIter=training.max_exception_trees,
-            maxDepth=6,
-            minInstancesPerNode=100,
-            stepSize=0.05,
-            seed=training.seed,
-        )
-        encoded = encoder.encode(labelled, fitting=True)
-        prepared = training_set(encoded, n_rows, training, VECTOR, label, _set_aside())
-        return cls(encoder, _fit_until_flat(estimator, prepared, training))
+def fit_exception_trees(
+    train: DataFrame, encoder: TreeEncoder, training: Training
+) -> BoostedClassifier:
+    """Fit deeper trees to the non-null values of `exception_required`, without reweighting."""
+    labelled = train.withColumn("label", F.col("exception_required")).where("label IS NOT NULL")
+    recipe = Recipe(training.max_exception_trees, 0.05, 100, training.patience, training.seed)
+    # Twenty trees grow at once, so each row and slot is still used several times in every forest.
+    recipe = replace(recipe, depth=6, row_share=0.3, column_share=0.6)
+    return BoostedClassifier.fit(labelled, encoder, training, recipe)
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the chance as the column `output`."""
-        scored = self.fitted.transform(self.encoder.encode(rows))
-        chance = F.expr("least(greatest(_sum, 0D), 1D)")
-        return scored.withColumn(output, chance).drop(VECTOR, "_sum")
 
+def _loan_draw() -> Column:
+    return uniform("loan_id", F.lit("stop"))
 
-def fit_risk_trees(
-    train: DataFrame, counts: ClassCounts, encoder: TreeEncoder, training: Training
-) -> BoostedClassifier:
-    """Fit the tree model of a risk target, with positives weighted up to match the negatives."""
-    return BoostedClassifier.fit(
-        train,
-        counts.total,
-        encoder,
-        training,
-        positive_weight=counts.negatives / counts.positives,
-        maxIter=training.max_risk_trees,
-        stepSize=0.04,
-        minInstancesPerNode=150,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="0.7",
-        seed=training.seed,
+
+def _census(train: DataFrame, cut: float) -> Row:
+    """Loans, rows and positives: in all, and of the loans whose draw is below `cut`."""
+    loans = train.groupBy(_loan_draw().alias("draw")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("n_positives")
     )
+    below = f"draw < {double(cut)}"
+    return loans.selectExpr(
+        f"{double(cut)} AS cut",
+        "min(draw) AS least_draw",
+        "count(*) AS n_loans",
+        "sum(n) AS n_rows",
+        "sum(n_positives) AS n_positives",
+        f"count_if({below}) AS n_stop_loans",
+        f"sum(IF({below}, n, 0)) AS n_stop",
+        f"sum(IF({below}, n_positives, 0)) AS n_stop_positives",
+    ).first()
 
 
-def class_metadata(n_classes: int) -> dict:
-    """Label metadata that spares Spark ML a pass over the rows to count the classes."""
-    return {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+def _boost(
+    rows: DataFrame, recipe: Recipe, trees_at_once: int
+) -> tuple[list[RandomForestRegressionModel], list[float]]:
+    """The forests up to the last round, and the loss after each round if any rows are set aside."""
+    chance = sigmoid(F.col("margin") + math.log(recipe.positive_weight))
+    gradient = F.col("label") - chance
+    curvature = F.greatest(chance * (1 - chance), F.abs(gradient) / _LONGEST_STEP, F.lit(1e-12))
+    weight = F.when(F.col("label") == 1, recipe.positive_weight).otherwise(1.0)
+    newton = VECTOR, (gradient / curvature).alias("label"), (weight * curvature).alias("weight")
+    grower = RandomForestRegressor(
+        featuresCol=VECTOR,
+        weightCol="weight",
+        predictionCol="mean_step",
+        leafCol="leaves",
+        maxDepth=recipe.depth,
+        minInstancesPerNode=recipe.min_leaf_rows,
+        bootstrap=False,
+        subsamplingRate=recipe.row_share,
+        featureSubsetStrategy=str(recipe.column_share),
+    )
+    at_once = min(trees_at_once, max(round(1 / recipe.learning_rate), 1))
+    forests, losses, n_rounds = [], [], 0
+    while n_trees := min(at_once, recipe.last_round(losses) - n_rounds):
+        grower.setParams(numTrees=n_trees, seed=recipe.seed * 1_000_003 + 7919 * n_rounds)
+        forests.append(grower.fit(rows.where("NOT set_aside").select(*newton)))
+        n_rounds += n_trees
+        if recipe.patience or n_rounds < recipe.max_rounds:
+            rows, measured = _advance(rows, forests[-1], recipe.learning_rate)
+            losses += measured
+    return forests, losses
 
 
-def _set_aside() -> Column:
-    return (loan_fold() == 0).alias("set_aside")
+def _advance(
+    rows: DataFrame, forest: RandomForestRegressionModel, learning_rate: float
+) -> tuple[DataFrame, list[float]]:
+    """Store `rows` with the forest added to their `margin`, and observe the loss after each tree."""
+    values = [
+        [learning_rate * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+        for tree in re.split(r"\n +Tree \d+", forest.toDebugString)[1:]
+    ]
+    by_leaf = constant(values, "array<array<double>>")
+    steps = F.transform(vector_to_array("leaves"), lambda leaf, n: by_leaf[n][leaf.cast("int")])
 
+    def loss(margin: Column) -> Column:
+        return F.log1p(F.exp((1 - 2 * F.col("label")) * margin))
 
-def _fit_until_flat(
-    estimator: GBTClassifier | GBTRegressor, prepared: DataFrame, training: Training
-) -> GBTClassificationModel | GBTRegressionModel:
-    """Add trees while they lower the loss of the loans set aside, a fifth of the training loans.
+    def extended(margins: Column, step: Column) -> Column:
+        return F.array_append(margins, F.element_at(margins, -1) + step)
 
-    A book too small to have loans on both sides has nothing to justify a second tree with.
-    """
-    if not prepared.selectExpr("bool_or(set_aside) AND bool_or(NOT set_aside)").first()[0]:
-        return estimator.setMaxIter(1).fit(prepared)
-    stopping = {
-        estimator.validationIndicatorCol: "set_aside",
-        estimator.validationTol: training.boosting_tolerance,
-    }
-    return estimator.fit(prepared, stopping)
+    margins = F.aggregate(steps, F.array("margin").cast("array<double>"), extended)
+    advanced = forest.transform(rows).withColumns(
+        {
+            "margin": F.col("margin") + F.col("mean_step") * (len(values) * learning_rate),
+            "losses": F.when(F.col("set_aside"), F.transform(margins, loss)),
+        }
+    )
+    curve, rounds = Observation(), range(1, len(values) + 1)
+    observed = advanced.observe(curve, *(F.expr(f"avg(losses[{n}]) AS after_{n}") for n in rounds))
+    stored, means = materialize(observed.select(rows.columns)), curve.get
+    return stored, [means[f"after_{n}"] for n in rounds if means["after_1"] is not None]
+
+
+def _assemble(
+    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], n_trees: int, weight: float
+) -> GBTRegressionModel:
+    """The first `n_trees` trees as one Spark ML ensemble, whose constructor Python does not wrap."""
+    regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark._sc._gateway.new_array
+    trees = new_array(regression.DecisionTreeRegressionModel, n_trees)
+    weights = new_array(spark._jvm.double, n_trees)
+    grown = (tree for forest in forests for tree in forest._java_obj.trees())
+    for number, tree in zip(range(n_trees), grown):
+        trees[number], weights[number] = tree, weight
+    ensemble = regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex[:12]}", trees, weights)
+    return GBTRegressionModel(ensemble).setFeaturesCol(VECTOR).setPredictionCol("_sum")

@@ -7,6 +7,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.functions.hashing import percent_bucket
 from panelrisk.functions.literals import text
 from panelrisk.runtime import collect_bounded, map_concurrently, materialize
 
@@ -50,6 +51,19 @@ def calibrate_each(scored: DataFrame, models: list[str]) -> DataFrame:
     return fitted_rows.selectExpr(*scored.columns, f"{choice} AS calibrated")
 
 
+def cross_calibrated(scored: DataFrame, n_folds: int) -> DataFrame:
+    """The calibrate rows, each `calibrated` by a map that was fitted without its fold of loans.
+
+    Rows whose fold has all the loans are left out.
+    """
+    rows = scored.where("fold = 'calibrate'").withColumn("_own", percent_bucket("loan_id") % n_folds)
+    parts = F.explode(F.lit([str(number) for number in range(n_folds)]))
+    use = F.expr("IF(string(_own) = _left_out, 'unseen', 'calibrate')")
+    calibrated = calibrate_each(rows.withColumn("_left_out", parts).withColumn("fold", use), ["_left_out"])
+    unseen = calibrated.where("fold = 'unseen'").drop("_own", "_left_out")
+    return unseen.withColumn("fold", F.lit("calibrate"))
+
+
 def _pool(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One weighted row per score.
 

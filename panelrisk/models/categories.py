@@ -1,6 +1,10 @@
-"""Standing in for the values of a text feature, however many, by the rate of an event among them.
+"""Numbers that stand in for the values of a text feature, in one way however many values it has.
 
-A training row gets a rate that was measured on other loans alone. Otherwise a rare value would
+A value has a code, written in hexadecimal digits. A tree splits on sets of digits, so it can single
+out any value, and yet never picks among so many sets that one would fit by chance. A value also has
+the rate of each class among its rows, with which one split gathers all values that behave alike.
+
+A training row gets rates that were measured on other loans alone. Otherwise a rare value would
 carry the row's own label, and a tree would learn it by heart.
 """
 
@@ -10,14 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.functions.literals import constant, double
+from panelrisk.functions.literals import constant
 from panelrisk.operators.profiling import melt
+from panelrisk.operators.ranking import top_k
 from panelrisk.operators.skew import HotKeys
 from panelrisk.runtime import materialize
 
 N_FOLDS = 5
-ALL_FOLDS = N_FOLDS  # the place, after the folds' tallies, of the tally over all training rows
-PRIOR_ROWS = 200  # every value starts with this many rows at the overall rate, a few loans' worth
+ALL_FOLDS = N_FOLDS  # the place, after those without each fold, of the rates over all rows
+PRIOR_ROWS = 200  # every value starts with this many rows at the overall rates, a few loans' worth
+BASE = 16
 MAX_INLINE_VALUES = 2000
 
 
@@ -27,66 +33,110 @@ def loan_fold() -> Column:
 
 
 @dataclass(frozen=True)
-class EventRates:
-    """For every value of `features`: its events and rows without each fold in turn, then in all.
+class Categories:
+    """For every value of some features, null included: its digits, and then its rates.
 
-    Up to MAX_INLINE_VALUES values are held as constants. More stay in a table and are joined.
+    A value never seen has the code 0 and the `overall` rates. Up to MAX_INLINE_VALUES `entries` are
+    held as constants. More stay in a table and are joined, to the same effect.
     """
 
-    features: list[str]
-    overall: float
-    tallies: dict[str, dict[str, list[list[int]]]] | DataFrame
+    n_values: dict[str, int]
+    overall: list[float]
+    entries: dict[str, dict[str, list[list[float]]]] | DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], event: str) -> "EventRates":
-        """Count how often the SQL condition `event` holds."""
-        if not features:
-            return cls([], 0.0, {})
-        marked = train.withColumns({"_fold": loan_fold(), "_event": F.expr(event)})
-        by_fold = ", ".join(
-            f"array(count_if(_fold != {fold} AND _event), count_if(_fold != {fold}))"
-            for fold in range(N_FOLDS + 1)
-        )
-        values = melt(marked, ["_fold", "_event"], features, "string")
-        table = values.groupBy("column_name", "value").agg(F.expr(f"array({by_fold}) AS _tallies"))
-
-        listed = table.limit(MAX_INLINE_VALUES + 1).collect()
-        if len(listed) > MAX_INLINE_VALUES:
-            tallies = materialize(table)
-            sums = (f"sum(_tallies[{ALL_FOLDS}][{part}])" for part in (0, 1))
-            n_events, n_rows = tallies.selectExpr(*sums).first()
-        else:
-            tallies = {name: {} for name in features}
-            for name, value, own in sorted(row for row in listed if row.value is not None):
-                tallies[name][value] = own
-            n_events, n_rows = (sum(row[-1][ALL_FOLDS][part] for row in listed) for part in (0, 1))
-        return cls(list(features), n_events / max(n_rows, 1), tallies)
-
-    def attach(self, rows: DataFrame, fold: Column | int = ALL_FOLDS) -> DataFrame:
-        """Add `_rate_of_FEATURE` for each feature. A null or unseen value has the overall rate."""
-        prior = double(PRIOR_ROWS * self.overall)
-        rate = f"(coalesce(_tally[0], 0) + {prior}) / (coalesce(_tally[1], 0) + {PRIOR_ROWS})"
-        for name in self.features:
-            if isinstance(self.tallies, dict):
-                own = constant(self.tallies[name], "map<string, array<array<bigint>>>")[F.col(name)]
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], class_no: Column, n_classes: int
+    ) -> "Categories":
+        """Measure the classes below `n_classes`. Rows with any other `class_no` only dilute them."""
+        # A loan's months mostly repeat its values, so they are counted before they are taken apart.
+        alike = train.groupBy(loan_fold().alias("fold"), class_no.alias("class_no"), *features)
+        values = melt(alike.count(), ["fold", "class_no", "count"], features, "string")
+        cells = values.groupBy("column_name", _key("value"), "fold", "class_no")
+        cells = cells.agg(F.sum("count").alias("count"))
+        is_counted = f"cell.fold != left_out AND (k = {n_classes} OR cell.class_no = k)"
+        tallies = f"""transform(sequence(0, {ALL_FOLDS}), left_out ->
+            transform(sequence(0, {n_classes}), k ->
+                aggregate(cells, 0L, (n, cell) -> n + IF({is_counted}, cell.count, 0))))"""
+        listed = F.collect_list(F.struct("fold", "class_no", "count")).alias("cells")
+        table = cells.groupBy("column_name", "_key").agg(listed)
+        table = materialize(table.selectExpr("column_name", "_key", f"{tallies} AS tallies"))
+
+        sums = ", ".join(f"sum(tallies[{ALL_FOLDS}][{k}])" for k in range(n_classes + 1))
+        totals = table.groupBy("column_name").agg(F.count("*"), F.expr(f"array({sums})")).collect()
+        n_values = dict.fromkeys(features, 0) | {name: n for name, n, _ in totals}
+        *by_class, n_rows = totals[0][-1] if totals else [0] * (n_classes + 1)
+        overall = [n / max(n_rows, 1) for n in by_class]
+
+        coded = top_k(table, ["_key"], max(n_values.values()), ["column_name"])
+        entries = coded.select("column_name", "_key", _entry(n_values, overall).alias("_entry"))
+        if sum(n_values.values()) > MAX_INLINE_VALUES:
+            return cls(n_values, overall, materialize(entries))
+        held = {name: {} for name in features}
+        for name, key, entry in sorted(entries.collect()):
+            held[name][key] = entry
+        return cls(n_values, overall, held)
+
+    def arities(self, feature: str) -> list[int]:
+        """For each of the feature's numbers, how many values it takes as a digit; 0 for a rate."""
+        n = self.n_values[feature]
+        digits = [min(n // BASE**place + 1, BASE) for place in range(_n_digits(n))]
+        return digits + [0] * len(self.overall)
+
+    def attach(self, rows: DataFrame, output: str, fold: Column | None = None) -> DataFrame:
+        """Add the numbers of all features as one array. The rates leave out `fold`, if given."""
+        found, columns = [], rows.columns
+        for name, n_values in self.n_values.items():
+            if not isinstance(self.entries, dict):
+                table = self.entries.where(F.col("column_name") == name)
+                table = table.selectExpr("_key", f"_entry AS _entry_of_{name}")
+                rows = rows.withColumn("_key", _key(name))
+                rows = HotKeys.find(rows, ["_key"]).join(rows, table, ["_key"], "left", ["loan_id"])
+                own = F.col(f"_entry_of_{name}")[ALL_FOLDS if fold is None else fold]
+            elif fold is None:
+                entries = {key: entry[ALL_FOLDS] for key, entry in self.entries[name].items()}
+                own = constant(entries, "map<string, array<double>>")[_key(name)]
             else:
-                table = self.tallies.where(F.col("column_name") == name)
-                table, own = table.selectExpr(f"value AS {name}", "_tallies"), F.col("_tallies")
-                rows = HotKeys.find(rows, [name]).join(rows, table, [name], "left", ["loan_id"])
-            rows = rows.withColumn("_tally", own[fold]).withColumn(f"_rate_of_{name}", F.expr(rate))
-            rows = rows.drop("_tallies", "_tally")
-        return rows
+                own = constant(self.entries[name], "map<string, array<array<double>>>")
+                own = own[_key(name)][fold]
+            unseen = [0.0] * _n_digits(n_values) + self.overall
+            found.append(F.coalesce(own, constant(unseen, "array<double>")))
+        return rows.select(*columns, F.concat(*found).alias(output))
 
     def save(self, folder: str) -> dict:
-        """A description to store. A table of tallies is written to `folder`."""
-        if isinstance(self.tallies, dict):
+        """A description to store. A table of entries is written to `folder`."""
+        if isinstance(self.entries, dict):
             return vars(self)
-        self.tallies.write.parquet(f"{folder}/tallies")
-        return vars(self) | {"tallies": None}
+        self.entries.write.parquet(f"{folder}/categories")
+        return vars(self) | {"entries": None}
 
     @classmethod
-    def load(cls, spark: SparkSession, saved: dict, folder: str) -> "EventRates":
-        """The rates that `save` stored."""
-        if saved["tallies"] is None:
-            saved = saved | {"tallies": spark.read.parquet(f"{folder}/tallies")}
+    def load(cls, spark: SparkSession, saved: dict, folder: str) -> "Categories":
+        """The categories that `save` stored."""
+        if saved["entries"] is None:
+            saved = saved | {"entries": spark.read.parquet(f"{folder}/categories")}
         return cls(**saved)
+
+
+def _key(column: str) -> Column:
+    """A value as a key that a null can have too."""
+    return F.expr(f"coalesce(concat('=', {column}), '')").alias("_key")
+
+
+def _n_digits(n_values: int) -> int:
+    return len(f"{n_values:x}")
+
+
+def _entry(n_values: dict[str, int], overall: list[float]) -> Column:
+    """From a value's `position` and `tallies`: its numbers without each fold, and then with all."""
+    places = {name: [BASE**place for place in range(_n_digits(n))] for name, n in n_values.items()}
+    own_places = constant(places, "map<string, array<bigint>>")[F.col("column_name")]
+    digits = F.transform(own_places, lambda unit: F.floor(F.col("position") / unit) % float(BASE))
+
+    def numbers(tally: Column) -> Column:
+        def rate(prior: Column, k: Column) -> Column:
+            return F.round((tally[k] + PRIOR_ROWS * prior) / (tally[len(overall)] + PRIOR_ROWS), 7)
+
+        return F.concat(digits, F.transform(constant(overall, "array<double>"), rate))
+
+    return F.transform("tallies", numbers)

@@ -9,20 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY
-from panelrisk.functions.literals import double, texts
-from panelrisk.models.rates import ALL_FOLDS, EventRates, loan_fold
+from panelrisk.functions.literals import double
+from panelrisk.models.categories import Categories
 from panelrisk.operators.features import FEATURES, TEXT_FEATURES
-from panelrisk.operators.profiling import melt
-from panelrisk.operators.ranking import top_k
-from panelrisk.runtime import concurrently, materialize
+from panelrisk.runtime import materialize
 from panelrisk.settings import Training
 
-VECTOR = "_vector"
+SLOTS, VECTOR = "_slots", "_vector"
 
 # With fewer codes than this, a multiclass tree tries every subset of them on every row.
 _MIN_DECLARED_CODES = 8
-# A tree picks the best subset of a feature's codes. Among many more, it would find one by chance.
-MAX_CODES = 15
 
 
 @dataclass(frozen=True)
@@ -54,77 +50,77 @@ class Scaler:
 
 @dataclass(frozen=True)
 class TreeEncoder:
-    """All FEATURES as numbers without nulls, which is what Spark's trees need. No value is pooled.
+    """All FEATURES as slots of numbers without nulls, which is what Spark's trees need.
 
-    A null number becomes its training mean. A text feature with up to MAX_CODES values gives each
-    its own code from 1, and 0 to nulls and values never seen. Any other text feature is replaced
-    by its `EventRates`, which `for_event` measures for each model.
+    A number has a slot in which a null is its training mean. If it was ever null in training, it is
+    `flagged` in a second one, so that a tree can tell a null from every value. A text has the slots
+    of its `Categories`, which `for_classes` measures for each model.
     """
 
     fills: dict[str, float]
-    categories: dict[str, list[str]]
-    rates: EventRates | None = None
+    flagged: list[str]
+    categories: Categories | None = None
 
     @classmethod
     def fit(cls, train: DataFrame) -> "TreeEncoder":
-        """Learn the means and the codes, which all models share. No label is read."""
+        """Learn the means and the flags, which all models share. No label is read."""
         numbers = [name for name in FEATURES if name not in TEXT_FEATURES]
-        values = melt(train, [], TEXT_FEATURES, "string").where("value IS NOT NULL").distinct()
-        means, listed = concurrently(
-            train.selectExpr(*(f"coalesce(avg({name}), 0D) AS {name}" for name in numbers)).first,
-            top_k(values, ["value"], MAX_CODES + 1, ["column_name"]).collect,
-        )
-        seen = {
-            name: sorted(row["value"] for row in listed if row["column_name"] == name)
-            for name in TEXT_FEATURES
-        }
-        return cls(means.asDict(), {name: v for name, v in seen.items() if len(v) <= MAX_CODES})
-
-    def for_event(self, train: DataFrame, event: str) -> "TreeEncoder":
-        """The encoder of a model that is fitted on `train` to predict the SQL condition `event`."""
-        return replace(self, rates=EventRates.fit(train, self._rated, event))
+        figures = (f"struct(coalesce(avg({n}), 0D), count({n}) < count(*))" for n in numbers)
+        measured = dict(zip(numbers, train.selectExpr(*figures).first()))
+        fills = {name: mean for name, (mean, _) in measured.items()}
+        return cls(fills, [name for name, (_, has_nulls) in measured.items() if has_nulls])
+
+    def for_classes(self, train: DataFrame, class_no: Column, n_classes: int) -> "TreeEncoder":
+        """The encoder of a model that is fitted on `train`, with a rate for each of its classes."""
+        return replace(self, categories=Categories.fit(train, TEXT_FEATURES, class_no, n_classes))
 
     @property
     def features(self) -> list[str]:
-        """The features, in the order of the vector."""
-        return [*self.fills, *self._rated, *self.categories]
+        """The features that the slots stand for."""
+        return list(FEATURES)
 
     @property
-    def columns(self) -> list[str]:
-        """For each feature, the column that trees split on, once `rates` are attached."""
-        return [f"_rate_of_{name}" if name in self._rated else name for name in self.features]
-
-    def encode(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
-        """Add the column VECTOR. For `fitting`, no rate has seen a label of the row's own loan."""
-        slots = [f"coalesce({name}, {double(fill)})" for name, fill in self.fills.items()]
-        slots += [f"_rate_of_{name}" for name in self._rated]
-        slots += [
-            f"coalesce(array_position(array({texts(values)}), {name}), 0)" if values else "0"
-            for name, values in self.categories.items()
-        ]
-        attributes = {"numeric": [], "nominal": []}
-        for index, name in enumerate(self.features):
-            if name in self.categories:
-                n_codes = max(len(self.categories[name]) + 1, _MIN_DECLARED_CODES)
-                attributes["nominal"].append({"idx": index, "name": name, "num_vals": n_codes})
-            else:
-                attributes["numeric"].append({"idx": index, "name": name})
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        rated = self.rates.attach(rows, loan_fold() if fitting else ALL_FOLDS)
-        return rated.select(*rows.columns, as_vector(slots).alias(VECTOR, metadata=metadata))
+    def owners(self) -> list[str]:
+        """The feature of each slot."""
+        return [name for name, _ in self._layout()]
+
+    def with_slots(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
+        """Add the array SLOTS. For fitting, give the `fold` whose labels a row must not see."""
+        numbers = [f"coalesce({name}, {double(fill)})" for name, fill in self.fills.items()]
+        numbers += [f"double({name} IS NULL)" for name in self.flagged]
+        slots = F.expr(f"array({', '.join(numbers)})")
+        if not self.categories:
+            return rows.withColumn(SLOTS, slots)
+        return self.categories.attach(rows, SLOTS, fold).withColumn(SLOTS, F.concat(slots, SLOTS))
+
+    def encode(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
+        """Add the slots as the column VECTOR, which declares its flags and digits as unordered."""
+        attributes, layout = {"numeric": [], "nominal": []}, self._layout()
+        for index, (_, arity) in enumerate(layout):
+            codes = {"num_vals": max(arity, _MIN_DECLARED_CODES)} if arity else {}
+            attributes["nominal" if arity else "numeric"].append({"idx": index, **codes})
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(layout)}}
+        vector = array_to_vector(SLOTS).alias(VECTOR, metadata=metadata)
+        return self.with_slots(rows, fold).select("*", vector).drop(SLOTS)
 
     def save(self, folder: str) -> dict:
         """A description to store with a model whose parts lie in `folder`."""
-        return vars(self) | {"rates": self.rates.save(folder)}
+        return vars(self) | {"categories": self.categories and self.categories.save(folder)}
 
     @classmethod
     def load(cls, spark: SparkSession, saved: dict, folder: str) -> "TreeEncoder":
         """The encoder that `save` described."""
-        return cls(**saved | {"rates": EventRates.load(spark, saved["rates"], folder)})
-
-    @property
-    def _rated(self) -> list[str]:
-        return [name for name in TEXT_FEATURES if name not in self.categories]
+        categories = saved["categories"] and Categories.load(spark, saved["categories"], folder)
+        return cls(**saved | {"categories": categories})
+
+    def _layout(self) -> list[tuple[str, int]]:
+        """For each slot, its feature and how many codes it takes; 0 for an ordered number."""
+        texts = self.categories.n_values if self.categories else ()
+        return [
+            *((name, 0) for name in self.fills),
+            *((name, 2) for name in self.flagged),
+            *((name, arity) for name in texts for arity in self.categories.arities(name)),
+        ]
 
 
 def as_vector(slots: Sequence[str]) -> Column:
@@ -140,9 +136,12 @@ def training_set(
     Spark ML draws its samples by partition and position. The layout here depends on the keys
     alone, so a rerun fits the same model however the input happened to be split or ordered.
     """
-    partitions = math.ceil(n_rows / training.rows_per_partition)
-    laid_out = rows.repartition(partitions, *KEY).sortWithinPartitions(KEY)
-    return materialize(laid_out.select(*columns))
+    return materialize(dealt(rows, n_rows, training).sortWithinPartitions(KEY).select(*columns))
+
+
+def dealt(rows: DataFrame, n_rows: int, training: Training) -> DataFrame:
+    """`rows` in the partitions of their `training_set`. Once dealt, wide vectors need not move."""
+    return rows.repartition(math.ceil(n_rows / training.rows_per_partition), *KEY)
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import CHANCES, STATES
-from panelrisk.functions.literals import text, texts
+from panelrisk.functions.literals import texts
 from panelrisk.models.base import open_model, save_model
-from panelrisk.models.boosting import class_metadata
-from panelrisk.models.encoding import VECTOR, TreeEncoder, training_set
+from panelrisk.models.categories import loan_fold
+from panelrisk.models.encoding import VECTOR, TreeEncoder, dealt, training_set
 from panelrisk.runtime import collect_bounded
 from panelrisk.settings import Training
 
@@ -41,9 +41,11 @@ class ForestClassifier:
         if not sizes:
             raise ValueError(f"no training row has a value for {label}")
         classes = sorted(sizes)
-        encoder = encoder.for_event(labelled, f"{label} != {text(max(classes, key=sizes.get))}")
-        code = F.expr(f"double(array_position(array({texts(classes)}), {label}) - 1)")
-        code = code.alias("label", metadata=class_metadata(max(len(classes), 2)))
+        class_no = F.expr(f"int(array_position(array({texts(classes)}), {label}) - 1)")
+        encoder = encoder.for_classes(labelled, class_no, len(classes))
+        # Declaring the classes spares Spark ML a pass over the rows to count them.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+        code = class_no.cast("double").alias("label", metadata=declared)
         estimator = RandomForestClassifier(
             featuresCol=VECTOR,
             predictionCol="",
@@ -52,12 +54,13 @@ class ForestClassifier:
             numTrees=min(_FIRST_TREES, training.max_forest_trees),
             maxDepth=8,
             minInstancesPerNode=20,
-            featureSubsetStrategy="0.6",
+            featureSubsetStrategy="0.5",
             impurity="entropy",
             seed=training.seed,
         )
-        encoded = encoder.encode(labelled, fitting=True)
-        prepared = training_set(encoded, sum(sizes.values()), training, VECTOR, code)
+        n_rows = sum(sizes.values())
+        encoded = encoder.encode(dealt(labelled, n_rows, training), loan_fold())
+        prepared = training_set(encoded, n_rows, training, VECTOR, code)
         fitted = estimator.fit(prepared)
         if training.max_forest_trees > _FIRST_TREES:
             needed = math.ceil(_relative_spread(fitted, prepared) / training.forest_tolerance)
@@ -65,7 +68,7 @@ class ForestClassifier:
                 fitted = estimator.setNumTrees(min(needed, training.max_forest_trees)).fit(prepared)
         return cls(encoder, classes, fitted)
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+    def predict(self, rows: DataFrame, output: str, chances: str = "chances") -> DataFrame:
         """Add the likeliest class as `output`, and the map `chances` from class to chance."""
         scored = self.fitted.transform(self.encoder.encode(rows))
         classes = f"array({texts(self.classes)})"
@@ -73,7 +76,7 @@ class ForestClassifier:
         by_class = f"map_from_arrays({classes}, slice(_chances, 1, {len(self.classes)}))"
         return (
             scored.withColumn("_chances", vector_to_array("_chances"))
-            .withColumns({output: F.expr(best), "chances": F.expr(by_class)})
+            .withColumns({output: F.expr(best), chances: F.expr(by_class)})
             .drop(VECTOR, "_chances")
         )
 

@@ -48,31 +48,41 @@ class Path(NamedTuple):
         return math.prod(step.share for step in self.steps)
 
 
-def shapley_values(paths: Sequence[Path], features: Sequence[str]) -> Column:
-    """An array with the contribution of each of `features` to the row's log-odds."""
-    if not features:
-        return F.array().cast("array<double>")
+def shapley_values(paths: Sequence[Path], features: Sequence[str], owners: dict[str, str]) -> Column:
+    """An array with the contribution of each of `features` to the row's log-odds.
+
+    A split on one of the expressions in `owners` counts as a split on the feature that owns it.
+    """
+    inputs = sorted({step.split.feature for path in paths for step in path.steps})
+    if not inputs:
+        return F.array_repeat(F.lit(0.0), len(features))
 
     @F.arrow_udf("array<double>")
     def contributions(*columns: pa.Array) -> pa.Array:
-        values = _contributions(paths, dict(zip(features, columns)))
+        values = _contributions(paths, dict(zip(inputs, columns)), features, owners)
         offsets = np.arange(0, values.size + 1, len(features), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, values.ravel())
 
     # Marked so that the optimiser does not copy the call into the filters that it infers.
-    return contributions.asNondeterministic()(*features)
+    return contributions.asNondeterministic()(*map(F.expr, inputs))
 
 
-def _contributions(paths: Sequence[Path], columns: dict[str, pa.Array]) -> np.ndarray:
+def _contributions(
+    paths: Sequence[Path],
+    columns: dict[str, pa.Array],
+    features: Sequence[str],
+    owners: dict[str, str],
+) -> np.ndarray:
     n_rows = len(next(iter(columns.values())))
-    totals = {feature: np.zeros(n_rows) for feature in columns}
+    totals = {feature: np.zeros(n_rows) for feature in features}
     goes_left = cache(lambda split: _goes_left(split, columns[split.feature]))
     quadrature = cache(np.polynomial.legendre.leggauss)
     for path in (path for path in paths if path.steps):
         follows, shares = {}, {}
         for split, left, share in path.steps:
-            follows[split.feature] = follows.get(split.feature, True) & (goes_left(split) == left)
-            shares[split.feature] = shares.get(split.feature, 1.0) * share
+            player = owners.get(split.feature, split.feature)
+            follows[player] = follows.get(player, True) & (goes_left(split) == left)
+            shares[player] = shares.get(player, 1.0) * share
         patterns, pattern_of_row = _patterns(list(follows.values()))
         nodes, weights = quadrature((len(shares) + 1) // 2)
         table = _product_shapley(patterns, np.array(list(shares.values())), nodes, weights)

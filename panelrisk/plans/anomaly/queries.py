@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.domain import KEY
-from panelrisk.models.boosting import BoostedChance
+from panelrisk.models.boosting import fit_exception_trees
 from panelrisk.models.detector import SIGNALS
 from panelrisk.models.forest import ForestClassifier
 from panelrisk.models.isolation import OUTLIER_INPUTS, IsolationForest
@@ -31,7 +31,7 @@ def isolation_outlier_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def exception_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the chance that a record needs human review, and score the val split."""
     data, label = TrainingData.of(LoanBook(spark, input_dir)), "exception_required"
-    model = BoostedChance.fit(data.train_split, label, data.encoder, data.settings.training)
+    model = fit_exception_trees(data.train_split, data.encoder, data.settings.training)
     return model.score(data.val_split, f"{label}_prob").select(*KEY, label, f"{label}_prob")
 
 

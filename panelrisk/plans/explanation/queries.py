@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.domain import DEFAULT_12M, KEY, PREPAY_12M, TARGETS
+from panelrisk.models.calibration import calibrate_each
 from panelrisk.models.linear import LinearModel
+from panelrisk.models.margins import fit_margin
 from panelrisk.operators import attribution, conformal, metrics, splits
 from panelrisk.operators.records import latest_months
 from panelrisk.plans.book import LoanBook
 from panelrisk.plans.saved_models import risk_model
 from panelrisk.runtime import concurrently, map_concurrently, materialize
+from panelrisk.settings import Intervals
 from panelrisk.sources.outputs import OutputFolder
 
 
@@ -78,6 +81,19 @@ def conformal_trust_scaled(
     return margin.coverage(scored)
 
 
+def conformal_cross_fitted(spark: SparkSession, input_dir: str, *, n_folds: int = 5) -> DataFrame:
+    """Calibrate the logged linear default score, and check its cross-fitted margin in each band.
+
+    The margin is measured on the calibrate rows, each under a calibrator that has not seen its loan.
+    """
+    book, model = LoanBook(spark, input_dir), ([DEFAULT_12M], ["linear"])
+    scored = metrics.logged_scores(book.logged_with_trust(), book.calendar, *model, ["trust_score"])
+    folded = splits.with_calibration_folds(materialize(scored), ["model"])
+    rows = calibrate_each(folded, ["model"]).withColumnRenamed("score", "raw")
+    rows = materialize(rows.withColumnRenamed("calibrated", "score"))
+    return fit_margin(rows, Intervals(n_folds)).coverage(rows)
+
+
 def prediction_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     """A trust-scaled interval and a confidence for every logged default probability."""
     book = LoanBook(spark, input_dir)

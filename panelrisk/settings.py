@@ -5,7 +5,7 @@ An input folder may override any of them in `settings.json`, for instance
 """
 
 import re
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from panelrisk.functions.dates import Months, shift_month
 
@@ -27,6 +27,14 @@ class Calendar:
         if not self.train_end < self.labelled_end <= self.observed_end:
             raise ValueError("the calendar needs train_end < labelled_end <= observed_end")
 
+    def labelled_until(self, month: str) -> "Calendar":
+        """The calendar in which `month` ends the labels, with the year up to it for validation."""
+        if month == self.labelled_end:
+            return self
+        ends = {"labelled_end": month, "observed_end": max(month, self.observed_end)}
+        first = shift_month(month, -11)
+        return replace(self, train_end=shift_month(first, -1), cohort_month=first, **ends)
+
     @property
     def train_months(self) -> Months:
         """The months that may be trained on."""
@@ -87,14 +95,25 @@ class Training:
     max_exception_trees: int = 500
     max_permutation_trees: int = 150
     max_forest_trees: int = 512
-    # Boosting stops at the first tree that takes less than this share off the loss of the training
-    # loans set aside for that. A forest grows until endless trees would gain less than its share.
-    boosting_tolerance: float = 0.0005
-    forest_tolerance: float = 0.005
+    patience: int = 50  # boosting ends this many trees after the best loss on the loans set aside
+    trees_at_once: int = 25  # at most; with 1, every tree corrects all those before it
+    forest_tolerance: float = 0.005  # a forest grows until endless trees would gain under this share
     rows_per_partition: int = 50_000
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Intervals:
+    """How the error margin around a champion's probabilities is measured."""
+
+    # With two folds or more, each loan's errors are taken under a calibrator that has not seen it.
+    cross_fit_folds: int = 0
+
+    def __post_init__(self) -> None:
+        if self.cross_fit_folds != 0 and not 2 <= self.cross_fit_folds <= 100:
+            raise ValueError("cross-fitting takes from 2 to 100 folds, and 0 turns it off")
+
+
 @dataclass(frozen=True)
 class Drafting:
     """A hosted language model for notes. Without a `url`, notes come from a fixed template."""
@@ -115,6 +134,7 @@ class Settings:
     fusion: FusionWeights = FusionWeights()
     routing: Routing = Routing()
     training: Training = Training()
+    intervals: Intervals = Intervals()
     drafting: Drafting = Drafting()
 
     @classmethod

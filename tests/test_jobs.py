@@ -15,6 +15,7 @@ from panelrisk.operators.metrics import MODEL
 from panelrisk.plans import definitions
 from panelrisk.plans.anomaly.queries import review_routing
 from panelrisk.plans.explanation.queries import conformal_trust_scaled
+from panelrisk.plans.portfolio.export import pipeline_export_job
 from panelrisk.plans.portfolio.full_run import STAGES, StageFailed, full_run, full_run_with_restart
 from panelrisk.plans.portfolio.intervals import BOUNDS_TABLE, champion_interval_job
 from panelrisk.plans.portfolio.job import ScoringModels, portfolio_scoring_job
@@ -213,6 +214,12 @@ class TestFullRun:
         assert covered.mean() > 0.85
         assert by_band["HIGH"] == pytest.approx(covered[holdout.trust_score > 0.8].mean())
 
+    def test_the_exported_pipeline_scores_as_the_job_does(self, spark, medium_book, output, tmp_path):
+        own = shutil.copytree(output.path, tmp_path / "run")
+        exported = pipeline_export_job(spark, medium_book, str(own)).drop("outlier_score")
+        scored = output.read_result("portfolio_scoring_job")
+        assert_same_rows(exported, scored.select(exported.columns))
+
     def test_the_portfolio_has_one_complete_row_per_loan(self, medium_book, output):
         scored = output.read_result("portfolio_scoring_job")
         assert_same_rows(output.read_report("scored_portfolio", ddl(SCORED_PORTFOLIO)), scored)
