@@ -1,173 +1,140 @@
 """The arithmetic of a log-bilinear language model (Mnih and Hinton, 2007; Mnih and Teh, 2012).
 
-Tokens are class numbers. The softmax is factored over a tree (Goodman, 2001) whose leaves are the
-classes, and whose other nodes each join a run of neighbours. After the tokens u and v,
+A context is the sum of a near vector for the token before and a far vector for the one before that.
+The softmax over the next token is factored over a tree (Goodman, 2001), whose inner nodes each join
+a run of neighbours:
 
-    P(node | its parent, u, v) = unigram[node] * exp((far[u] + near[v]) . target[node]) / Z,
+    P(node | its parent, context) = unigram[node] * exp(context . target[node]) / Z,
 
-where Z sums over that parent's children. A class has the product of these along its path. So every
-probability is exactly normalised, at a cost that grows with the cube root of the number of classes.
-Every class has a vector of its own at each context position.
+where Z sums over that parent's children. A leaf has the product of these along its path. So every
+probability is exactly normalised, at a cost that grows with the logarithm of the number of leaves.
 """
 
-import math
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 
+from panelrisk.llm.batches import ranges
 from panelrisk.llm.logistic import sigmoid
 
 STORED = np.float16  # how vectors are kept and sent; the arithmetic is in single precision
+WIDTH = 32  # the most children of a node
 
-_N_LEVELS = 3
-_TOKENS_PER_PRODUCT = 1024
+_TOKENS_PER_PRODUCT = 2048
 _TOKENS_PER_NOISE_DRAW = 32
-_FIRST_SQUARES = 0.1  # damps a rare class's first steps, which one example would otherwise decide
-_LEAST_FREQUENCY = 1e-30  # keeps the logarithm of an empty class finite
+_FIRST_SQUARES = 0.1  # damps a rare row's first steps, which one example would otherwise decide
+_LEAST_MASS = 1e-20  # keeps the logarithm of an empty leaf finite
 
 
-@dataclass(frozen=True)
-class Tree:
-    """Nodes numbered level by level: first the classes, last the children of the root."""
+class Trees:
+    """Trees side by side, each over the next `sizes[i]` leaves, which have unigram `masses`.
 
-    n_classes: int
-
-    @cached_property
-    def width(self) -> int:
-        """The most children of a node."""
-        return math.ceil(self.n_classes ** (1 / _N_LEVELS))
-
-    @cached_property
-    def firsts(self) -> np.ndarray:
-        """The first node of each level, and then the number of nodes."""
-        sizes = (math.ceil(self.n_classes / self.width**level) for level in range(_N_LEVELS))
-        return np.cumsum([0, *sizes])
-
-    def paths(self, classes: np.ndarray) -> np.ndarray:
-        """For each level, the node that holds each of `classes`."""
-        return np.stack([self.firsts[n] + classes // self.width**n for n in range(_N_LEVELS)])
-
-
-@dataclass(frozen=True)
-class LogBilinear:
-    """The class frequencies, and the target, near and far vectors as rows of one matrix."""
-
-    unigram: np.ndarray
-    vectors: np.ndarray
-
-    @classmethod
-    def untrained(cls, unigram: np.ndarray, dimension: int, seed: int) -> "LogBilinear":
-        """A model that equals the unigram model."""
-        size, random = len(unigram), np.random.default_rng(seed)
-        n_nodes = Tree(size).firsts[-1]
-        vectors = np.zeros((n_nodes + 2 * size, dimension), STORED)
-        for column in vectors[n_nodes:].T:
-            column[:] = random.normal(0, 0.1, len(column))
-        return cls(unigram, vectors)
-
-    @cached_property
-    def tree(self) -> Tree:
-        """The tree over the classes. Each of its nodes has a target vector."""
-        return Tree(len(self.unigram))
-
-    def context_rows(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """The rows of `vectors` for the token before, and for the token before that."""
-        first = self.tree.firsts[-1]
-        return np.stack([first + near, first + len(self.unigram) + far])
-
-    def log_lifts(self, trigrams: np.ndarray) -> np.ndarray:
-        """For each token, the natural log of its probability in context over its unigram one.
+    Nodes are numbered level by level from the leaves, and the roots have no numbers. All trees have
+    as many levels as the largest needs.
+    """
 
-        `trigrams` has columns of (token, token before, token before that).
-        """
-        order, width = np.argsort(trigrams[0]), self.tree.width
-        nodes, rows = trigrams[0, order], self.context_rows(*trigrams[1:, order])
-        contexts = self.vectors.take(rows[0], axis=0).astype(np.float32)
-        contexts += self.vectors.take(rows[1], axis=0)
-        masses = np.maximum(self.unigram, _LEAST_FREQUENCY)
-        lifts = np.zeros(len(order))
-        for first_node, end_node in pairwise(self.tree.firsts):
-            targets, (parents, places) = self.vectors[first_node:end_node], np.divmod(nodes, width)
-            totals = np.add.reduceat(masses, np.arange(0, len(masses), width))
-            shares = (masses / totals.repeat(width)[: len(masses)]).astype(np.float32)
-            starts = np.diff(parents, prepend=-1) > 0
+    def __init__(self, masses: np.ndarray, sizes: np.ndarray):
+        self.ends, self.edges = np.cumsum(sizes), np.r_[0, np.cumsum(masses)]
+        self.starts, self.n_nodes, self.levels, paths = self.ends - sizes, 0, [], []
+        masses, above = np.maximum(masses, _LEAST_MASS), np.arange(len(masses))
+        while not self.levels or sizes.max() > 1:
+            n_parents = -(-sizes // WIDTH)
+            firsts = (np.cumsum(sizes) - sizes).repeat(n_parents)
+            firsts = np.r_[firsts + WIDTH * ranges(np.zeros_like(sizes), n_parents), len(masses)]
+            parents = np.arange(len(firsts) - 1).repeat(np.diff(firsts))
+            totals = np.bincount(parents, masses)
+            shares = (masses / totals[parents]).astype(np.float32)
+            self.levels.append((self.n_nodes, parents, firsts, shares))
+            paths.append(self.n_nodes + above)
+            self.n_nodes += len(masses)
+            masses, sizes, above = totals, n_parents, parents[above]
+        self.paths = np.array(paths)
+
+    def log_lifts(self, targets: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The natural log of each leaf's probability in its context over its unigram one."""
+        order, lifts = np.argsort(leaves), np.zeros(len(leaves))
+        nodes, contexts = leaves[order], contexts.take(order, axis=0)
+        for offset, parents, firsts, shares in self.levels:
+            above = parents[nodes]
+            chosen, starts = nodes - firsts[above], np.diff(above, prepend=-1) > 0
             starts[::_TOKENS_PER_PRODUCT] = True
-            for first, end in pairwise([*np.flatnonzero(starts).tolist(), len(order)]):
-                children = slice(parents[first] * width, (parents[first] + 1) * width)
-                lifts[first:end] += _log_lifts_among(
-                    targets[children], shares[children], contexts[first:end], places[first:end]
-                )
-            nodes, masses = parents, totals
-        return np.bincount(order, lifts)
-
-
-def _log_lifts_among(
-    targets: np.ndarray, shares: np.ndarray, contexts: np.ndarray, chosen: np.ndarray
-) -> np.ndarray:
-    """A softmax over one parent's children: in each context, the log lift of the chosen child."""
-    scores = targets.astype(np.float32) @ contexts.T
-    scores -= scores.max(axis=0)
-    own = scores[chosen, np.arange(len(chosen))]
-    return own - np.log(shares @ np.exp(scores, out=scores))
+            for start, end in pairwise([*np.flatnonzero(starts).tolist(), len(order)]):
+                first, last = firsts[above[start] : above[start] + 2]
+                scores = targets[offset + first : offset + last] @ contexts[start:end].T
+                scores -= scores.max(axis=0)
+                own = scores[chosen[start:end], np.arange(end - start)]
+                lifts[start:end] += own - np.log(shares[first:last] @ np.exp(scores, out=scores))
+            nodes = above
+        return np.bincount(order, lifts, len(order))
+
+    def noise(self, leaves: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
+        """For each of `leaves`, `n` unigram draws from its own tree."""
+        trees = self.ends.searchsorted(leaves, "right")[:, None]
+        low, high = self.edges[self.starts[trees]], self.edges[self.ends[trees]]
+        draws = self.edges.searchsorted(low + (high - low) * random.random((len(leaves), n)), "right")
+        return np.minimum(draws, self.ends[trees]) - 1
+
+
+class AdaGrad:
+    """A working copy of some vectors, each of which has its own falling step size."""
+
+    def __init__(self, vectors: np.ndarray, learning_rate: float):
+        self.vectors, self.learning_rate = vectors.astype(np.float32), learning_rate
+        self.squares = np.full(len(vectors), _FIRST_SQUARES, np.float32)
+
+    def ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """Move each of `rows` along the sum of its gradients."""
+        dimension = gradients.shape[-1]
+        touched, places = np.unique(rows.ravel(), return_inverse=True)
+        summed = np.zeros((len(touched), dimension), np.float32)
+        cells = np.arange(summed.size).reshape(summed.shape).take(places, axis=0)
+        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
+        self.squares[touched] += np.einsum("rd,rd->r", summed, summed) / dimension
+        summed *= (self.learning_rate / np.sqrt(self.squares[touched]))[:, None]
+        self.vectors[touched] = self.vectors.take(touched, axis=0) + summed
 
+    def changes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that have learnt something, and their summed squared gradients."""
+        rows = np.flatnonzero(self.squares > _FIRST_SQUARES)
+        return rows, self.squares[rows] - _FIRST_SQUARES
 
-class NoiseContrastiveTrainer:
-    """Teaches a copy of a model to tell real next tokens from unigram noise, by AdaGrad.
 
-    Each level of the tree learns to tell the real token's node from those of the noise.
-    """
+class NoiseContrast:
+    """Noise-contrastive estimation: each level learns to tell the real node from unigram noise."""
 
-    def __init__(self, model: LogBilinear, n_noise: int, learning_rate: float, seed: list[int]):
-        self.model = LogBilinear(model.unigram, model.vectors.astype(np.float32))
-        self.n_noise, self.learning_rate = n_noise, learning_rate
+    def __init__(self, n_noise: int, batch_tokens: int, seed: list[int]):
+        self.n_noise, self.batch_tokens = n_noise, batch_tokens
         self.random = np.random.default_rng(seed)
-        self.noise_edges = np.cumsum(model.unigram)[:-1]
-        self.squares = np.full(len(model.vectors), _FIRST_SQUARES, np.float32)
-
-    def train(self, trigrams: np.ndarray, batch_tokens: int) -> None:
-        """One pass over `trigrams`, in random order."""
-        shuffled = trigrams[:, self.random.permutation(trigrams.shape[1])]
-        for first in range(0, shuffled.shape[1], batch_tokens):
-            batch = shuffled[:, first : first + batch_tokens]
-            whole = batch.shape[1] - batch.shape[1] % _TOKENS_PER_NOISE_DRAW
-            if whole:
-                self._step(batch[:, :whole].reshape(3, -1, _TOKENS_PER_NOISE_DRAW))
-            if whole < batch.shape[1]:
-                self._step(batch[:, None, whole:])
 
-    def changes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that have learnt something, and their summed squared gradients."""
-        rows = np.flatnonzero(self.squares > _FIRST_SQUARES)
-        return rows, self.squares[rows] - _FIRST_SQUARES
+    def batches(self, trees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All tokens once, given the tree of each, in random groups that can share their noise.
 
-    def _step(self, trigrams: np.ndarray) -> None:
-        """`trigrams` is (role, group, token). A group shares its noise, so it takes products."""
-        vectors, log_ratio = self.model.vectors, np.float32(np.log(self.n_noise))
-        draws = self.random.random((trigrams.shape[1], self.n_noise))
-        target_rows = self.model.tree.paths(trigrams[0])
-        noise_rows = self.model.tree.paths(self.noise_edges.searchsorted(draws))
-        near_rows, far_rows = self.model.context_rows(*trigrams[1:])
-        context = vectors.take(near_rows, axis=0) + vectors.take(far_rows, axis=0)
-
-        by_context = np.zeros_like(context)
-        for real, drawn in zip(target_rows, noise_rows):
+        Yields their places by group, and a factor that is 0 where a place only fills up a group.
+        """
+        order = self.random.permutation(len(trees))
+        order, sizes = order[np.argsort(trees[order], kind="stable")], np.bincount(trees)
+        fillers = np.cumsum(sizes).repeat(-sizes % _TOKENS_PER_NOISE_DRAW)
+        groups = np.insert(order, fillers, -1).reshape(-1, _TOKENS_PER_NOISE_DRAW)
+        groups, step = self.random.permutation(groups), -(-self.batch_tokens // groups.shape[1])
+        for first in range(0, len(groups), step):
+            places = groups[first : first + step]
+            yield places, (places >= 0).astype(np.float32)[:, :, None]
+
+    def gradient(
+        self, trees: Trees, targets: AdaGrad | np.ndarray, contexts: np.ndarray, leaves: np.ndarray
+    ) -> np.ndarray:
+        """The gradient by the `contexts` of a batch. Targets that can learn take their own step."""
+        learns, log_ratio = isinstance(targets, AdaGrad), np.float32(np.log(self.n_noise))
+        vectors, by_context = targets.vectors if learns else targets, np.zeros_like(contexts)
+        drawn_leaves = trees.noise(leaves[:, 0], self.n_noise, self.random)
+        for path in trees.paths:
+            real, drawn = path[leaves], path[drawn_leaves]
             target, noise = vectors.take(real, axis=0), vectors.take(drawn, axis=0)
-            pull = sigmoid(log_ratio - np.einsum("gtd,gtd->gt", context, target))[:, :, None]
-            push = sigmoid(context @ noise.mT - log_ratio)
+            pull = sigmoid(log_ratio - np.einsum("gtd,gtd->gt", contexts, target))[:, :, None]
+            push = sigmoid(contexts @ noise.mT - log_ratio)
             by_context += pull * target - push @ noise
-            by_target = np.concatenate([pull * context, -(push.mT @ context)], axis=1)
-            self._ascend(np.concatenate([real, drawn], axis=1), by_target)
-        self._ascend(near_rows, by_context)
-        self._ascend(far_rows, by_context)
-
-    def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        dimension = gradients.shape[-1]
-        touched, places = np.unique(rows.ravel(), return_inverse=True)
-        summed = np.zeros((len(touched), dimension), np.float32)
-        cells = np.arange(summed.size).reshape(summed.shape).take(places, axis=0)
-        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
-        self.squares[touched] += np.einsum("rd,rd->r", summed, summed) / dimension
-        summed *= (self.learning_rate / np.sqrt(self.squares[touched]))[:, None]
-        self.model.vectors[touched] = self.model.vectors.take(touched, axis=0) + summed
+            if learns:
+                by_target = np.concatenate([pull * contexts, -(push.mT @ contexts)], axis=1)
+                targets.ascend(np.concatenate([real, drawn], axis=1), by_target)
+        return by_context

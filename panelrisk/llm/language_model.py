@@ -1,161 +1,52 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
 Every training token is counted, and every one takes part in training. Each token that reaches a
-minimum count has a class of its own in the network, however many do. The others are hashed to tail
-classes, whose number grows with theirs, and share a class's probability by their add-one counts.
-The unknown token keeps its unigram probability. So the model is a proper distribution over the same
-outcomes as the add-one unigram model, which it starts from, and the two scores can be compared.
+minimum count has target and context vectors of its own, however many do. A token's probability is
+that of its class, times its own within the class. The commonest words are a class each, and the
+network over the classes has a bounded size and is broadcast (`lm_classes.py`). All other vectors
+stay in a sharded table (`lm_tail.py`), so nothing that is collected or broadcast grows.
+
+Training starts from the add-one unigram model, except that each tail class has an unknown token of
+its own. The model is a proper distribution, and the two scores can be compared.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import as_lists, map_texts, slices
-from panelrisk.llm.bilinear import STORED, LogBilinear, NoiseContrastiveTrainer
-from panelrisk.llm.text import whole_text
-from panelrisk.llm.words import Words
-from panelrisk.runtime import materialize
-
-END = ""  # the token that closes every text; no word is empty
-END_CLASS = 0  # the classes of the common tokens follow, and then the tail classes
-
-_SLICE_BYTES = 2**22
-_BYTES_PER_PLACE = 32  # a longer token takes up several places among the common ones
-_ROWS_PER_BLOCK = 1024
-_BLOCKS = "block long, rows binary, weights binary, vectors binary"
-_PARTS = {"rows": np.uint32, "weights": np.float32, "vectors": STORED}
-_COPIES_PER_MEAN = 1024  # in two steps, a million tasks' copies meet a thousand at a time
-
-
-@dataclass(frozen=True)
-class Training:
-    """The size of the network and how it is trained."""
-
-    min_count: int = 10  # every token seen this often is common: it has vectors of its own
-    tokens_per_tail_class: int = 64  # distinct ones, on average
-    dimension: int = 24
-    n_noise: int = 8
-    learning_rate: float = 0.1
-    batch_tokens: int = 4096
-    n_epochs: int = 1
-    n_syncs: int = 4  # times in an epoch that the tasks' parameters are averaged
-    max_common_tokens: int = 2**20  # bounds only those below `min_count`, which earn it by share
-    seed: int = 0
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The training counts: of all tokens as a table, and of the common ones in memory."""
-
-    counts: DataFrame
-    rare_counts: DataFrame  # the rows of `counts` that are not in memory
-    n_tokens: int
-    n_distinct: int
-    common: "CommonTokens"
-
-    @classmethod
-    def count(cls, docs: DataFrame, training: Training) -> "Vocabulary":
-        """Count every token of `docs`."""
-
-        def tallies(batches):
-            for batch in slices(batches, _SLICE_BYTES):
-                tokens, counts = pc.value_counts(_words(batch["text"]).strings()).flatten()
-                yield pa.record_batch({"token": tokens, "n": counts})
-                yield pa.record_batch({"token": [END], "n": [batch.num_rows]})
-
-        texts = docs.select(whole_text().alias("text"))
-        partial = texts.mapInArrow(tallies, "token string, n long")
-        counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
-        n_tokens, n_distinct, n_texts = counts.selectExpr(
-            "coalesce(sum(n), 0)", "count(*)", f"coalesce(sum(n) FILTER (WHERE token = '{END}'), 0)"
-        ).first()
-        # Each place must be earned by its part of the total, so the places cannot run out.
-        n_places = F.ceil(F.octet_length("token") / _BYTES_PER_PLACE)
-        earned = F.col("n") > n_places * (n_tokens / training.max_common_tokens)
-        is_common = earned | (F.col("n") >= training.min_count)
-        words = counts.where(F.col("token") != END)
-        common = words.where(is_common).toArrow()
-        common = common.sort_by([("n", "descending"), ("token", "ascending")])
-        tokens, n = common["token"].combine_chunks(), common["n"].to_numpy()
-        n_rare = n_distinct - len(tokens) - bool(n_texts)
-        in_memory = CommonTokens(tokens, n, n_texts, 1 + n_rare // training.tokens_per_tail_class)
-        return cls(counts, words.where(~is_common), n_tokens, n_distinct, in_memory)
-
-    @property
-    def total(self) -> int:
-        """The sum of all add-one counts, with one for the unknown token."""
-        return self.n_tokens + self.n_distinct + 1
-
-    def class_frequencies(self) -> np.ndarray:
-        """The add-one unigram probability of each class, given that the token is a known one."""
-        common, n_tails = self.common, self.common.n_tail_classes
-
-        def tails(batches):
-            for batch in batches:
-                classes = _tail_classes(batch["token"], n_tails)
-                yield pa.record_batch({"tail": classes, "n": batch["n"]})
-
-        by_tail = self.rare_counts.mapInArrow(tails, "tail long, n long").groupBy("tail")
-        masses = by_tail.agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
-        pooled = np.bincount(masses["tail"].to_numpy(), masses["mass"].to_numpy(), n_tails)
-        ends = common.n_texts + bool(common.n_texts)
-        return np.r_[ends, common.counts + 1, pooled] / max(self.total - 1, 1)
-
-
-@dataclass(frozen=True)
-class CommonTokens:
-    """The tokens with a class of their own, commonest first. Every task holds them."""
-
-    tokens: pa.Array
-    counts: np.ndarray
-    n_texts: int
-    n_tail_classes: int
-
-    def ranks(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the common tokens, or -1."""
-        return pc.index_in(words, self.tokens).fill_null(-1).to_numpy()
-
-    def classes(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
-        """Each word's own class, or else its tail class."""
-        classes, rare = ranks + 1, np.flatnonzero(ranks < 0)
-        classes[rare] = 1 + len(self.tokens) + _tail_classes(words.take(rare), self.n_tail_classes)
-        return classes
+from panelrisk.llm.lm_classes import ClassNetwork
+from panelrisk.llm.lm_tail import Tail
+from panelrisk.llm.lm_vocabulary import CODE, Block, Training, Vocabulary
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A vocabulary and the network trained with it."""
+    """A vocabulary, and the two parts of the network that was trained with it."""
 
     vocabulary: Vocabulary
-    network: LogBilinear
+    network: ClassNetwork
+    tail: Tail
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
         """Learn from all of `docs`. Repeated rows count each time.
 
         Tasks train side by side, so the weights depend on how `docs` is partitioned. The counts
-        do not. Without any document, every token is the unknown one and has probability 1.
+        do not. Without any document, every token is unknown and has probability 1.
         """
-        vocabulary = Vocabulary.count(docs, training)
-        unigram = vocabulary.class_frequencies()
-        network = LogBilinear.untrained(unigram, training.dimension, training.seed)
-        context, part = docs.sparkSession.sparkContext, F.xxhash64("doc_id")
-        common, cores = context.broadcast(vocabulary.common), context.defaultParallelism
-        # Only a share of each split is used at a time, so one copy of the network serves several.
-        n_tasks = cores * max(docs.rdd.getNumPartitions() // (training.n_syncs * cores), 1)
-        for sync in range(training.n_epochs * training.n_syncs):
-            share = docs.where(F.pmod(part, F.lit(training.n_syncs)) == sync % training.n_syncs)
-            _train_side_by_side(share.coalesce(n_tasks), network, common, training, sync)
-        common.destroy()
-        return cls(vocabulary, network)
+        return cls._fit(docs, F.lit(True), training)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, teaches: Column, training: Training = Training()
+    ) -> tuple["LanguageModel", DataFrame]:
+        """`fit` on the rows for which `teaches` holds and `score` all, from one encoding of them."""
+        model, blocks = cls._fit(docs, teaches, training)
+        return model, model._score(blocks)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every whole text: its words, with A to Z in lower case, and then one end token.
@@ -166,123 +57,57 @@ class LanguageModel:
         Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), the log10 probability
         under the unigram model as `base_score` and under the network as `score`, and `perplexity`.
         """
-        rows = materialize(self._by_common(docs).withColumn("row", F.monotonically_increasing_id()))
-        rare = rows.select("row", F.inline(F.arrays_zip("rare", "lifts")).alias("token", "lift"))
-        counted = rare.join(self.vocabulary.rare_counts, "token").groupBy("row")
-        by_rare = counted.agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"),
-            F.sum("lift").alias("rare_lift"),
-        )
-        log_total = F.col("n_tokens") * math.log10(self.vocabulary.total)
-        base = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) - log_total
-        score = base + F.col("common_lift") + F.coalesce("rare_lift", F.lit(0.0))
-        return rows.join(by_rare, "row", "left").select(
+        return self._score(self.vocabulary.encode(docs, F.lit(False)))
+
+    @classmethod
+    def _fit(cls, docs: DataFrame, teaches: Column, training: Training) -> tuple:
+        vocabulary = Vocabulary.count(docs.where(teaches), training)
+        blocks = vocabulary.encode(docs, teaches)
+        network = ClassNetwork.fit(blocks, vocabulary.classes, training)
+        return cls(vocabulary, network, Tail.fit(blocks, vocabulary.tail, network, training)), blocks
+
+    def _score(self, blocks: DataFrame) -> DataFrame:
+        ids = blocks.select("block", F.posexplode("doc_ids").alias("owner", "doc_id"))
+        parts = ids.unionByName(self._head_sums(blocks), allowMissingColumns=True)
+        parts = parts.unionByName(self.tail.sums(blocks), allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "logs", "lift"))
+        texts = parts.groupBy("block", "owner").agg(F.max("doc_id").alias("doc_id"), *sums)
+
+        n_seen = self.vocabulary.n_tokens + self.vocabulary.n_distinct
+        total = self.vocabulary.classes.masses.sum() if n_seen else 1
+        base = F.col("logs") - F.col("n_tokens") * math.log10(n_seen + 1)
+        score = F.col("logs") - F.col("n_tokens") * math.log10(total) + F.col("lift") / math.log(10)
+        return texts.select(
             "doc_id",
             "n_tokens",
-            F.expr("n_common + coalesce(n_rare, 0) AS n_known"),
+            "n_known",
             base.alias("base_score"),
             score.alias("score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
-    def _by_common(self, docs: DataFrame) -> DataFrame:
-        """All that can be said without the table. What is left for it holds no frequent token."""
-        shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary.common, self.network))
-
-        def sums(texts: pa.Array) -> list:
-            (common, network), words, n = shared.value, _words(texts), len(texts)
-            strings, owners, n_tokens = words.strings(), words.owners(), words.counts() + 1
-            ranks = common.ranks(strings)
-            rare = np.flatnonzero(ranks < 0)
-            trigrams = _trigrams(words, common.classes(strings, ranks))
-            lifts = network.log_lifts(trigrams) / math.log(10)
-            # Only the table tells a rare token from the unknown one, which gets no lift.
-            places = rare + owners[rare]
-            rare_lifts, lifts[places] = lifts[places], 0
-            logs = np.append(np.log10(common.counts + 1), 0)[ranks]
-            return [
-                n_tokens,
-                words.counts() - np.bincount(owners[rare], minlength=n) + bool(common.n_texts),
-                np.bincount(owners, logs, n) + math.log10(common.n_texts + 1),
-                np.bincount(np.repeat(np.arange(n), n_tokens), lifts),
-                as_lists(strings.take(rare), owners[rare], n),
-                as_lists(rare_lifts.astype(np.float32), owners[rare], n),
-            ]
-
-        schema = """n_tokens long, n_common long, common_logs double, common_lift double,
-            rare array<string>, lifts array<float>"""
-        return map_texts(docs, ["doc_id"], sums, schema, _SLICE_BYTES)
-
-
-def _words(texts: pa.Array) -> Words:
-    return Words.between_spaces(pc.ascii_lower(texts))
-
-
-def _tail_classes(words: pa.Array, n_classes: int) -> np.ndarray:
-    return (Words.between_spaces(words).hashes() % n_classes).astype(np.int64)
-
-
-def _trigrams(words: Words, classes: np.ndarray) -> np.ndarray:
-    """The class of each token, ends included, over those of the two tokens before it."""
-    token = np.insert(classes, words.offsets[1:], END_CLASS)
-    near = np.roll(token, 1)
-    return np.stack([token, near, np.where(near == END_CLASS, END_CLASS, np.roll(token, 2))])
-
-
-def _train_side_by_side(
-    docs: DataFrame, network: LogBilinear, tokens: Broadcast, training: Training, sync: int
-) -> None:
-    """Each task trains a copy on its documents, and `network` takes the means of their vectors.
-
-    A copy of a vector weighs as much as it has learnt, so tasks that never met a word do not
-    dilute what the others learnt about it, and need not send it.
-    """
-    start = docs.sparkSession.sparkContext.broadcast(network)
-
-    def train(batches):
-        seed, common = [training.seed, sync, TaskContext.get().partitionId()], tokens.value
-        trainer = NoiseContrastiveTrainer(
-            start.value, training.n_noise, training.learning_rate, seed
-        )
-        for batch in slices(batches, _SLICE_BYTES):
-            words = _words(batch["text"])
-            strings = words.strings()
-            classes = common.classes(strings, common.ranks(strings))
-            trainer.train(_trigrams(words, classes), training.batch_tokens)
-        rows, weights = trainer.changes()
-        firsts = np.flatnonzero(np.diff(rows // _ROWS_PER_BLOCK, prepend=-1))
-        for first, end in pairwise([*firsts, len(rows)]):
-            own = rows[first:end]
-            yield _pack(own, weights[first:end], trainer.model.vectors[own])
-
-    copies = docs.select(whole_text().alias("text")).mapInArrow(train, _BLOCKS)
-    if docs.rdd.getNumPartitions() > _COPIES_PER_MEAN:
-        teams = copies.withColumn("team", F.floor(F.spark_partition_id() / _COPIES_PER_MEAN))
-        copies = teams.groupBy("block", "team").applyInArrow(_mean, _BLOCKS)
-    for batch in copies.groupBy("block").applyInArrow(_mean, _BLOCKS).toArrow().to_batches():
-        rows, _, numbers = _unpack(batch)
-        network.vectors[rows] = numbers.reshape(len(rows), training.dimension)
-    start.destroy()
-
-
-def _mean(copies: pa.Table) -> pa.Table:
-    """The weighted mean of the copies of one block."""
-    rows, weights, numbers = _unpack(copies)
-    distinct, places = np.unique(rows, return_inverse=True)
-    totals = np.bincount(places, weights)
-    shares = weights / totals[places]
-    means = [np.bincount(places, column * shares) for column in numbers.reshape(len(rows), -1).T]
-    return pa.Table.from_batches([_pack(distinct, totals, np.stack(means, axis=1))])
-
-
-def _pack(rows: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    """Some rows of one block of the network, as one record."""
-    parts = zip(_PARTS.items(), (rows, weights, vectors))
-    packed = {name: [values.astype(kind).tobytes()] for (name, kind), values in parts}
-    return pa.record_batch({"block": [int(rows[0]) // _ROWS_PER_BLOCK]} | packed)
-
-
-def _unpack(blocks: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    """The rows, weights and flattened vectors of all `blocks`."""
-    return [np.frombuffer(b"".join(blocks[key].to_pylist()), kind) for key, kind in _PARTS.items()]
+    def _head_sums(self, blocks: DataFrame) -> DataFrame:
+        """What `Tail.sums` leaves: the head's counts, and the lifts in contexts of head words."""
+        shared = self.tail.network
+
+        def sums(batches):
+            network = shared.value
+            first_tail, masses = network.classes.first_tail, network.classes.masses
+            logs = np.log10(masses) * (np.arange(len(masses)) < first_tail)
+            for block in Block.all_in(batches):
+                owners, n_texts = block.owners(), len(block.lengths)
+                trigrams, own = block.trigrams(np.arange(len(owners))), logs[block.classes]
+                after_head = trigrams[1:].max(axis=0) < first_tail
+                lifts = network.log_lifts(trigrams[:, after_head])
+                columns = {
+                    "block": np.full(n_texts, block.fields["block"]),
+                    "owner": np.arange(n_texts, dtype=CODE),
+                    "n_tokens": block.lengths,
+                    "n_known": np.bincount(owners[own > 0], minlength=n_texts),
+                    "logs": np.bincount(owners, own),
+                    "lift": np.bincount(owners[after_head], lifts, n_texts),
+                }
+                yield pa.record_batch(columns)
+
+        schema = "block long, owner int, n_tokens long, n_known long, logs double, lift double"
+        return blocks.select("block", "classes").mapInArrow(sums, schema)

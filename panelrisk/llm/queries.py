@@ -49,8 +49,8 @@ def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
 def lm_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each document with a language model that learns from six sevenths of the corpus."""
     docs, held_out = read_table(spark, input_dir, "documents"), in_fold(7, 2)
-    model = LanguageModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    model, scores = LanguageModel.fit_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

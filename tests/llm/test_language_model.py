@@ -2,16 +2,22 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from panelrisk.llm import language_model, queries
-from panelrisk.llm.language_model import END_CLASS, LanguageModel, Training, Vocabulary
+from panelrisk.llm import lm_classes, lm_tail, queries
+from panelrisk.llm.bilinear import Trees
+from panelrisk.llm.language_model import LanguageModel
+from panelrisk.llm.lm_tail import Shard
+from panelrisk.llm.lm_vocabulary import END_CLASS, Training, Vocabulary
 from tests.llm.corpora import ODD_ROWS, by_id, documents, ids
 
-SMALL = Training(batch_tokens=256, n_syncs=2, max_common_tokens=200)
+# So few classes that most words have their vectors in the shards.
+SMALL = Training(min_count=3, n_classes=20, n_tail_classes=5, batch_tokens=256, n_syncs=2)
 
 
 def counting(seed: int) -> str:
@@ -28,35 +34,64 @@ def model(spark):
     return LanguageModel.fit(documents(spark, [(n, counting(n)) for n in range(400)]), SMALL)
 
 
-def test_scores_equal_a_full_softmax_at_every_token(spark, model):
-    counts, size = dict(model.vocabulary.counts.collect()), len(model.network.unigram)
-    common, vectors = model.vocabulary.common, model.network.vectors.astype(float)
-    paths = model.network.tree.paths(np.arange(size))
-    near_vectors, far_vectors = np.split(vectors[paths.max() + 1 :], [size])
+def plain_softmax(trees: Trees, targets: np.ndarray, leaves: range, masses, context) -> np.ndarray:
+    """The probability of each of the `leaves` of one tree."""
+    paths, chances = trees.paths[:, leaves], np.ones(len(leaves))
+    for nodes, parents in zip(paths, [*paths[1:], np.zeros(len(leaves), int)]):
+        odds = masses * np.exp(targets[nodes].astype(float) @ context)
+        chances *= np.bincount(nodes, odds)[nodes] / np.bincount(parents, odds)[parents]
+    assert chances.sum() == pytest.approx(1)
+    return chances
+
+
+@pytest.mark.parametrize("n_classes", [20, 100])
+def test_scores_equal_a_full_softmax_at_every_token(spark, n_classes):
+    docs = documents(spark, [(n, counting(n)) for n in range(400)])
+    model = LanguageModel.fit(docs, replace(SMALL, n_classes=n_classes))
+    counts, classes = dict(model.vocabulary.counts.collect()), model.vocabulary.classes
+    network, size, n_shards = model.network, len(classes.masses), model.tail.n_shards
+    by_class = np.split(network.vectors[network.tree.n_nodes :], 2)
+    rows = sorted(model.tail.table.toArrow().to_pylist(), key=lambda row: row["shard"])
+    shards = [Shard(row, n_shards, network, SMALL) for row in rows]
+    assert all(shard.vectors[-shard.n_leaves :].any() for shard in shards)
 
     def class_of(token: str) -> int:
-        word = pa.array([token])
-        return common.classes(word, common.ranks(word))[0] if token else END_CLASS
+        return int(classes.of(pa.array([token]))[0]) if token else END_CLASS
 
-    masses = np.bincount(list(map(class_of, counts)), [n + 1 for n in counts.values()], size)
-    unknown = 1 / (masses.sum() + 1)
+    def place_of(token: str) -> tuple[Shard, range, int]:
+        tree, number = divmod(class_of(token) - classes.first_tail, n_shards)
+        shard = shards[number]
+        leaves = range(shard.trees.starts[tree], shard.trees.ends[tree])
+        is_own = counts.get(token, 0) >= SMALL.min_count
+        return shard, leaves, shard.leaves[shard.words.index(token).as_py()] if is_own else leaves[-1]
 
-    def class_chances(context: np.ndarray) -> np.ndarray:
-        chances = np.ones(size)
-        for nodes, parents in zip(paths, [*paths[1:], np.zeros(size, int)]):
-            odds = masses * np.exp(vectors[nodes] @ context)
-            chances *= np.bincount(nodes, odds)[nodes] / np.bincount(parents, odds)[parents]
-        assert chances.sum() == pytest.approx(1)
-        return chances
+    masses = np.bincount(list(map(class_of, counts)), [n + 1 for n in counts.values()], size)
+    masses[classes.first_tail :] += 1
+    leaf_masses = {shard: np.zeros(shard.n_leaves) for shard in shards}
+    for shard in shards:
+        leaf_masses[shard][shard.trees.ends - 1] = 1
+        for token in shard.words.to_pylist():
+            leaf_masses[shard][place_of(token)[2]] += counts[token] + 1
+
+    def probability(token: str, *before: str) -> float:
+        context = by_classes = sum(own[class_of(word)] for own, word in zip(by_class, before))
+        for distance, word in enumerate(before):
+            if class_of(word) >= classes.first_tail:
+                shard, _, leaf = place_of(word)
+                context = context + np.split(shard.vectors[shard.trees.n_nodes :], 2)[distance][leaf]
+                break
+        chances = plain_softmax(network.tree, network.vectors, range(size), masses, context)
+        if class_of(token) < classes.first_tail:
+            return chances[class_of(token)]
+        shard, leaves, leaf = place_of(token)
+        own = leaf_masses[shard]
+        within = plain_softmax(shard.trees, shard.vectors, leaves, own[leaves], by_classes)
+        share = (counts.get(token, 0) + 1) / own[leaf]
+        return chances[class_of(token)] * within[leaves.index(leaf)] * share
 
     def log_probability(text: str) -> float:
-        total, near, far = 0.0, END_CLASS, END_CLASS
-        for token in [*text.lower().split(), ""]:
-            chances = class_chances(near_vectors[near] + far_vectors[far])
-            near, far = class_of(token), near
-            known = (1 - unknown) * chances[near] * (counts.get(token, 0) + 1) / masses[near]
-            total += math.log10(known if token in counts else unknown)
-        return total
+        tokens = ["", "", *text.lower().split(), ""]
+        return sum(map(math.log10, map(probability, tokens[2:], tokens[1:], tokens)))
 
     texts = [counting(1000), "", "W1", "w1 never-seen rare7 w2", counting(1001)]
     found = by_id(model.score(documents(spark, list(enumerate(texts))).coalesce(1)))
@@ -72,10 +107,11 @@ def test_word_order_matters_to_the_network_and_not_to_the_unigram_model(spark, m
     assert found[0].score > 0.6 * found[0].base_score and found[1].score < found[1].base_score
 
 
-def test_the_least_common_of_many_words_are_told_apart(spark):
+@pytest.mark.parametrize("n_classes", [Training.n_classes, 5000], ids=["head", "shards"])
+def test_the_least_common_of_many_words_are_told_apart(spark, n_classes):
     pairs = [f"a{n:04} b{n:04}" for n in range(9000)] * 12
     docs = documents(spark, list(enumerate(pairs)))
-    fitted = LanguageModel.fit(docs, Training(max_common_tokens=200, n_syncs=1, n_epochs=3))
+    fitted = LanguageModel.fit(docs, Training(n_classes=n_classes, n_syncs=1, n_epochs=3))
     right = [f"a{n} b{n}" for n in range(8500, 9000)]
     wrong = [f"a{n} b{17_499 - n}" for n in range(8500, 9000)]
     found = by_id(fitted.score(documents(spark, list(enumerate(right + wrong)))))
@@ -93,29 +129,38 @@ def test_every_word_counts_two_places_later(spark):
     assert (gains > 0).mean() > 0.9 and gains.mean() > 0.1
 
 
-def test_classes_grow_with_the_vocabulary(spark):
-    def n_classes(n_words: int) -> tuple[int, int]:
+def test_the_table_grows_with_the_vocabulary_and_the_broadcast_network_does_not(spark):
+    def sizes(n_words: int) -> tuple[int, int]:
         rows = [(n, f"often{n} " * SMALL.min_count + f"once{n}") for n in range(n_words)]
-        common = Vocabulary.count(documents(spark, rows), SMALL).common
-        rare = pa.array([f"once{n}" for n in range(n_words)])
-        return len(common.tokens), len(set(common.classes(rare, common.ranks(rare))))
+        model = LanguageModel.fit(documents(spark, rows), SMALL)
+        (n_bytes,) = model.tail.table.selectExpr("sum(length(vectors))").first()
+        return model.network.stored.nbytes, round(n_bytes / (3 * 2 * SMALL.dimension), -3)
 
-    assert [n_classes(1000), n_classes(10_000)] == [(1000, 16), (10_000, 157)]
+    assert [sizes(1000), sizes(10_000)] == [(2880, 1000), (2880, 10_000)]
 
 
 def test_averaging_copies_in_two_steps_gives_the_same_network(spark, monkeypatch):
     docs = documents(spark, [(n, counting(n)) for n in range(60)])
     at_once = LanguageModel.fit(docs, Training(n_syncs=1)).network.vectors
-    monkeypatch.setattr(language_model, "_COPIES_PER_MEAN", 2)
+    monkeypatch.setattr(lm_classes, "_COPIES_PER_MEAN", 2)
     in_teams = LanguageModel.fit(docs, Training(n_syncs=1)).network.vectors
     assert np.allclose(in_teams, at_once, atol=1e-3)
 
 
-def test_a_long_token_of_every_document_stays_out_of_the_join(spark):
-    ruler, once = "-" * 80, "=" * 80
-    rows = [(n, f"{ruler} w{n}") for n in range(50)] + [(50, once)]
-    common = Vocabulary.count(documents(spark, rows), SMALL).common.tokens.to_pylist()
-    assert common[0] == ruler and "w0" in common and once not in common
+def test_a_long_token_of_every_document_takes_one_small_place_in_the_head(spark):
+    rows = [(n, f"{'-' * 8000} w{n}") for n in range(50)] + [(50, "-" * 8001)]
+    vocabulary = Vocabulary.count(documents(spark, rows), SMALL)
+    assert list(map(len, vocabulary.classes.head.to_pylist())) == [65]
+    assert vocabulary.n_distinct == 53
+
+
+def test_a_rare_word_that_floods_the_scored_texts_is_spread_over_tasks(spark, model, monkeypatch):
+    flood = spark.range(0, 60, 1, 12).selectExpr("id AS doc_id", "repeat('rare7 ', 100) AS text")
+    expected = model.score(flood).first().score
+    monkeypatch.setattr(lm_tail, "TOKENS_PER_TASK", 500)
+    assert [row.score for row in model.score(flood).collect()] == pytest.approx([expected] * 60)
+    sums = model.tail.sums(model.vocabulary.encode(flood, F.lit(False)))
+    assert sums.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_odd_rows_each_get_a_finite_score(spark, model):
