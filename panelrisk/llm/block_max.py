@@ -1,8 +1,9 @@
 """Exact nearest neighbours of sparse vectors, by a block-max inverted index (Ding and Suel, 2011).
 
 Posting lists are cut at the same vector numbers, and each piece knows its greatest weight. Those
-maxima bound what any vector of a block can score, so blocks are visited best first, and the search
-ends when no other could still reach the neighbours found.
+maxima bound what any vector of a block can score, so a query visits its blocks best first, and
+stops when no other could still reach the neighbours found. Many queries go side by side. The longest
+lists are stored densely, so that their part of a visit is one matrix product.
 """
 
 from dataclasses import dataclass
@@ -13,16 +14,23 @@ from panelrisk.llm.batches import ranges
 
 DECIMALS = 9  # similarities are rounded, so that equal ones tie whatever the order of summing
 
+_SCORES_AT_ONCE = 2**18
+_DENSE_SHARE = 1 / 24  # of all vectors; a shorter list is cheaper to walk than to multiply
+
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """Vectors with weights of 0 or more. It prunes best if similar ones have nearby numbers."""
 
-    block_size: int
-    maxima: np.ndarray  # by term and block
-    offsets: np.ndarray  # where the postings of each (term, block) begin, and the last ones end
-    slots: np.ndarray  # each posting's place in its block
-    weights: np.ndarray
+    dense_rows: np.ndarray  # by term: its row in `dense`, or -1
+    dense: np.ndarray  # by block, row and place in the block
+    dense_maxima: np.ndarray  # by row and block
+    first_pieces: np.ndarray  # where each term's pieces begin, and the last ones end
+    blocks: np.ndarray  # of each piece
+    maxima: np.ndarray  # of each piece
+    first_postings: np.ndarray  # where each piece's postings begin, and the last ones end
+    vectors: np.ndarray  # of each posting
+    weights: np.ndarray  # of each posting
 
     @classmethod
     def build(
@@ -33,45 +41,87 @@ class BlockMaxIndex:
         n_terms: int,
         block_size: int = 128,
     ) -> "BlockMaxIndex":
-        """Index postings, given as the number of their vector, their term and their weight."""
-        blocks, slots = np.divmod(vectors, block_size)
-        n_blocks = blocks.max(initial=0) + 1
-        cells = terms * n_blocks + blocks
-        maxima = np.zeros(n_terms * n_blocks)
-        np.maximum.at(maxima, cells, weights)
-        order = np.argsort(cells, kind="stable")
-        offsets = np.searchsorted(cells[order], np.arange(len(maxima) + 1)).astype(np.int32)
-        maxima = maxima.reshape(n_terms, n_blocks)
-        return cls(block_size, maxima, offsets, slots[order].astype(np.int32), weights[order])
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The `k` vectors with the greatest positive dot products, best first, and those products.
-
-        Ties go to the smaller number.
+        """Index postings, given as the number of their vector, their term and their weight.
+
+        The dense lists take at most twice as many numbers as there are postings.
+        """
+        n_blocks = vectors.max(initial=0) // block_size + 1
+        lengths, n_vectors = np.bincount(terms, minlength=n_terms), n_blocks * block_size
+        longest = np.argsort(-lengths, kind="stable")[: 2 * len(terms) // n_vectors]
+        longest = longest[lengths[longest] >= _DENSE_SHARE * n_vectors]
+        rows, dense = np.full(n_terms, -1, np.int32), np.zeros((n_blocks, len(longest), block_size))
+        rows[longest] = np.arange(len(longest))
+        (blocks, slots), is_dense = np.divmod(vectors, block_size), rows[terms] >= 0
+        dense[blocks[is_dense], rows[terms[is_dense]], slots[is_dense]] = weights[is_dense]
+
+        cells = terms.astype(np.int64) * n_blocks + blocks
+        order = np.flatnonzero(~is_dense)
+        order = order[np.argsort(cells[order], kind="stable")]
+        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        return cls(
+            rows,
+            dense,
+            dense.max(axis=2).T,
+            terms[order[firsts]].searchsorted(np.arange(n_terms + 1)).astype(np.int32),
+            blocks[order[firsts]].astype(np.int32),
+            np.maximum.reduceat(weights[order], firsts),
+            np.append(firsts, len(order)).astype(np.int32),
+            vectors[order].astype(np.int32),
+            weights[order],
+        )
+
+    def nearest(
+        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_queries: int, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By query, the `k` vectors with the greatest positive products, best first, and those.
+
+        Queries are given as postings, in order. Ties go to the smaller number, and where fewer than
+        `k` vectors share a term with a query, the rest are -1 with the product 0.
         """
-        bounds = weights @ self.maxima[terms] + 10.0**-DECIMALS
-        pending = np.argsort(-bounds)
-        found, products, n_blocks = np.empty(0, np.int64), np.empty(0), 4
-        while len(pending):
-            blocks, pending = pending[:n_blocks], pending[n_blocks:]
-            scores = self._scores(terms, weights, blocks)
-            block, slot = np.nonzero(scores >= (products[-1] if len(found) == k else 1e-12))
-            found = np.concatenate([found, blocks[block] * self.block_size + slot])
-            products = np.concatenate([products, scores[block, slot]])
-            best = np.lexsort((found, -products))[:k]
-            found, products, n_blocks = found[best], products[best], 4 * n_blocks
-            if len(found) == k:
-                pending = pending[bounds[pending] >= products[-1]]
+        found, products = np.full((n_queries, k), -1), np.zeros((n_queries, k))
+        step = _SCORES_AT_ONCE // (self.dense.shape[0] * self.dense.shape[2]) + 1
+        for first in range(0, n_queries, step):
+            own, n = slice(*queries.searchsorted([first, first + step])), min(step, n_queries - first)
+            scores, bars = self._search(queries[own] - first, terms[own], weights[own], n, k)
+            query, vector = np.nonzero(scores >= np.maximum(bars, 10.0**-DECIMALS))
+            score = scores[query, vector].round(DECIMALS)
+            order = np.lexsort((vector, -score, query))
+            rank = np.arange(len(query)) - query.searchsorted(query)
+            best, places = order[rank < k], (first + query[rank < k], rank[rank < k])
+            found[places], products[places] = vector[best], score[best]
         return found, products
 
-    def _scores(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        cells = terms[:, None] * self.maxima.shape[1] + blocks
-        starts = self.offsets[cells]
-        lengths = self.offsets[cells + 1] - starts
-        term, block = np.nonzero(lengths)
-        lengths = lengths[term, block]
-        postings = ranges(starts[term, block], lengths)
-        places = np.repeat(block * self.block_size, lengths) + self.slots[postings]
-        products = np.repeat(weights[term], lengths) * self.weights[postings]
-        scores = np.bincount(places, products, len(blocks) * self.block_size)
-        return scores.reshape(len(blocks), self.block_size).round(DECIMALS)
+    def _search(self, queries, terms, weights, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The scores in all blocks that had to be visited, and the bar for each query's best."""
+        (n_blocks, n_rows, block_size), rows = self.dense.shape, self.dense_rows[terms]
+        by_row = np.zeros((n, n_rows))
+        by_row[queries[rows >= 0], rows[rows >= 0]] = weights[rows >= 0]
+        n_pieces = self.first_pieces[terms + 1] - self.first_pieces[terms]
+        pieces, weights = ranges(self.first_pieces[terms], n_pieces), weights.repeat(n_pieces)
+        cells = (queries * n_blocks).repeat(n_pieces) + self.blocks[pieces]
+        bounds = np.bincount(cells, weights * self.maxima[pieces], n * n_blocks).reshape(n, -1)
+        bounds = bounds + by_row @ self.dense_maxima
+
+        turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
+        scores, bars = np.zeros((n, n_blocks * block_size)), np.zeros((n, 1))
+        pending, n_turns, kth = bounds > 0, 4, -min(k, n_blocks * block_size)
+        while pending.any():
+            visits = pending & (turns < n_turns)
+            self._visit(scores, visits, by_row, cells, pieces, weights)
+            bars = np.partition(scores, kth, axis=1)[:, [kth]] - 2 * 10.0**-DECIMALS
+            pending, n_turns = pending & ~visits & (bounds >= bars), 8 * n_turns
+        return scores, bars
+
+    def _visit(self, scores, visits, by_row, cells, pieces, weights) -> None:
+        """Add to `scores` the products in the blocks that each query `visits`."""
+        own = np.flatnonzero(visits.ravel()[cells])
+        starts = self.first_postings[pieces[own]]
+        lengths = self.first_postings[pieces[own] + 1] - starts
+        postings = ranges(starts, lengths)
+        places = (cells[own] // visits.shape[1] * scores.shape[1]).repeat(lengths)
+        products = weights[own].repeat(lengths) * self.weights[postings]
+        np.add.at(scores.ravel(), places + self.vectors[postings], products)
+        by_block = scores.reshape(*visits.shape, -1)
+        for block in np.flatnonzero(visits.any(axis=0)):
+            visitors = np.flatnonzero(visits[:, block])
+            by_block[visitors, block] += by_row[visitors] @ self.dense[block]

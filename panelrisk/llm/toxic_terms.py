@@ -1,11 +1,12 @@
-"""The vocabulary in which texts are compared for toxicity, and their term counts.
+"""The terms in which texts are compared for toxicity, and their weights.
 
-Over all words, a text's nearest neighbours share its topic and language, and a few insults hardly
-move it. So the vocabulary holds the terms that the labels show to matter, and one pooled term for
-all other words, which keeps one rude word in a long text apart from the same word in a short one.
+Every word is a term, and so is the stem of every longer one. By inverse frequency alone, a text's
+nearest neighbours would share its topic and language, and a few insults would hardly move it. So
+the terms that the labels show to go with toxicity are stressed. None is dropped or pooled.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,39 +14,55 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import as_lists, count_pairs, map_texts, slices
+from panelrisk.llm.batches import count_pairs, slices
+from panelrisk.llm.text import whole_text
 from panelrisk.llm.words import Words
+from panelrisk.runtime import materialize_and_release
 
-OTHER = "(other words)"
 STEM_CHARS = 5
-COUNTS = "terms array<int>, counts array<int>"
-
-
-def telling_terms(
-    examples: DataFrame, max_terms: int, penalty: float, min_odds_ratio: float
-) -> list[str]:
-    """`OTHER`, then the terms that go most surely with `toxic` = 1 in `examples`, by the G-test.
-
-    More examples bring more terms that could pass by chance, so the bar rises with their log.
+LEAST_IDF = 0.3  # that of a term in every document
+SLICE_BYTES = 2**22
+
+
+class Bags(NamedTuple):
+    """The distinct `terms` of some texts, and how often each text has which, in order of text."""
+
+    terms: pa.Array
+    hashes: np.ndarray  # the 64 bits by which each term goes in tables
+    owners: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Bags":
+        """A stem, which lets rare forms of one word count together, ends in a star."""
+        words = Words.alphanumeric(texts)
+        coded, owners = pc.dictionary_encode(words.strings()), words.owners()
+        distinct, codes = coded.dictionary, coded.indices.to_numpy()
+        is_long = pc.greater_equal(pc.utf8_length(distinct), STEM_CHARS)
+        cut = pc.utf8_replace_slice(distinct, STEM_CHARS, 2**31, "*")
+        stems = pc.dictionary_encode(pc.if_else(is_long, cut, None))
+        stem_codes = stems.indices.fill_null(-1).to_numpy()[codes]
+        terms, stemmed = pa.concat_arrays([distinct, stems.dictionary]), stem_codes >= 0
+        places = np.r_[codes, len(distinct) + stem_codes[stemmed]]
+        pairs = count_pairs(np.r_[owners, owners[stemmed]], places, len(terms))
+        return cls(terms, Words.between_spaces(terms).hashes().view(np.int64), *pairs)
+
+
+def term_weights(docs: DataFrame, examples: DataFrame, penalty: float, boost: float) -> DataFrame:
+    """Every `term` of `docs`: how many hold it as `n`, its `stress`, and that times IDF as `weight`.
+
+    The stress is 1, unless the term goes with `toxic` = 1 in `examples`. Then it gains `boost` times
+    the excess of its log odds ratio over 1, as far as the G-test bears that out. More examples bring
+    more terms that could pass by chance, so the bar for half of it is `penalty` times their log.
     """
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    if not (n_toxic and n_clean):
-        return [OTHER]
+    holders = _holders(docs, "n")
+    for name, label in (("toxic", 1), ("clean", 0)):
+        own = _holders(examples.where(F.col("toxic") == label), name)
+        holders = holders.unionByName(own, allowMissingColumns=True)
+    counts = holders.groupBy("term").sum("n", "toxic", "clean").toDF(*holders.columns).fillna(0)
 
-    def tallies(batches):
-        for batch in slices(batches, 2**21):
-            terms, owners, _ = _terms(batch["text"])
-            coded = pc.dictionary_encode(terms)
-            size = len(coded.dictionary)
-            owners, codes, _ = count_pairs(owners, coded.indices.to_numpy(), size)
-            toxic = np.bincount(codes[batch["toxic"].to_numpy()[owners] == 1], minlength=size)
-            clean = np.bincount(codes, minlength=size) - toxic
-            yield pa.record_batch({"term": coded.dictionary, "toxic": toxic, "clean": clean})
-
-    partial = examples.select("toxic", "text").mapInArrow(
-        tallies, "term string, toxic long, clean long"
-    )
-    counts = partial.groupBy("term").sum("toxic", "clean").toDF(*partial.columns)
     toxic, clean = F.col("toxic"), F.col("clean")
     odds_ratio = (toxic + 0.5) / (n_toxic - toxic + 0.5) * (n_clean - clean + 0.5) / (clean + 0.5)
     significance = 2 * (
@@ -53,37 +70,22 @@ def telling_terms(
         + _log_likelihood(n_toxic - toxic, n_clean - clean)
         - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
-    bar = penalty * math.log(n_toxic + n_clean)
-    telling = counts.where((significance >= bar) & (odds_ratio >= min_odds_ratio))
-    best = telling.orderBy(significance.desc(), "term").limit(max_terms)
-    return [OTHER, *(row.term for row in best.collect())]
+    trust = F.least(significance / math.log(n_toxic + n_clean + 2) - penalty + 0.5, F.lit(1.0))
+    gain = F.greatest(trust, F.lit(0.0)) * F.greatest(F.log(odds_ratio) - 1, F.lit(0.0))
+    idf = LEAST_IDF + F.log((1 + docs.count()) / (1 + F.col("n")))
+    stressed = counts.select("term", "n", (1 + boost * gain).alias("stress"))
+    return materialize_and_release(stressed.withColumn("weight", F.col("stress") * idf))
 
 
-def term_counts(docs: DataFrame, keep: list[str], vocabulary: list[str]) -> DataFrame:
-    """The columns `keep`, each text's `terms` as places in `vocabulary`, and their `counts`."""
-    known = pa.array(vocabulary, pa.string())
+def _holders(docs: DataFrame, name: str) -> DataFrame:
+    """Partial counts, as the column `name`, of the texts that hold each `term`."""
 
-    def count(texts: pa.Array) -> list[pa.Array]:
-        terms, owners, n_words = _terms(texts)
-        places = pc.index_in(terms, known).fill_null(0).to_numpy()
-        counted = (places > 0) | (np.arange(len(places)) < n_words)
-        owners, places, counts = count_pairs(owners[counted], places[counted], len(known))
-        counts[np.bincount(owners)[owners] == 1] = 1  # a lone term's count changes no cosine
-        return [as_lists(one.astype(np.int32), owners, len(texts)) for one in (places, counts)]
-
-    return map_texts(docs, keep, count, COUNTS)
-
-
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
-    """All words, then the stems of the longer ones; the text of each; and the number of words.
+    def tallies(batches):
+        for batch in slices(batches, SLICE_BYTES):
+            bags = Bags.of(batch["text"])
+            yield pa.record_batch({"term": bags.hashes, name: np.bincount(bags.places)})
 
-    A stem lets rare forms of one word count together.
-    """
-    words = Words.alphanumeric(texts)
-    strings, owners = words.strings(), words.owners()
-    long = np.flatnonzero(pc.utf8_length(strings).to_numpy() >= STEM_CHARS)
-    stems = pc.utf8_replace_slice(strings.take(long), STEM_CHARS, 2**31, "*")
-    return pa.concat_arrays([strings, stems]), np.r_[owners, owners[long]], len(strings)
+    return docs.select(whole_text().alias("text")).mapInArrow(tallies, f"term long, {name} long")
 
 
 def _log_likelihood(one: Column, other: Column) -> Column:

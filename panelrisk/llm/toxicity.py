@@ -1,100 +1,84 @@
 """Scoring toxicity by the votes of a text's nearest labelled examples.
 
-Texts are TF-IDF vectors: the root of each term's count, times its inverse frequency in the whole
-corpus. The nearest examples by cosine are found exactly, in an index of bounded size that every
-task holds, so the corpus is never shuffled. Their votes are weighted by distance and calibrated on
-the examples themselves, each left out in turn.
+Texts are TF-IDF vectors over all their terms: the root of each term's count, times its weight in
+the whole corpus. The nearest examples by cosine are found exactly, in an index of bounded size that
+every task holds, so the texts are never shuffled. Rare terms that no example has cannot change
+which those are. They only lengthen the vector, and their weights are joined afterwards. The votes
+are weighted by distance and calibrated on the examples themselves, each left out in turn.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from panelrisk.functions.literals import constant
+from panelrisk.functions.numeric import round_to, sigmoid
 from panelrisk.llm.batches import as_lists, from_lists, map_texts
-from panelrisk.llm.block_max import BlockMaxIndex
-from panelrisk.llm.logistic import platt_scaling, sigmoid
+from panelrisk.llm.block_max import DECIMALS, BlockMaxIndex
+from panelrisk.llm.logistic import platt_scaling
 from panelrisk.llm.minhash import gram_sets
 from panelrisk.llm.sampling import bounded_sample
 from panelrisk.llm.text import whole_text
-from panelrisk.llm.toxic_terms import telling_terms, term_counts
-from panelrisk.operators.ranking import running_totals
-from panelrisk.runtime import materialize
+from panelrisk.llm.toxic_terms import SLICE_BYTES, Bags, term_weights
+from panelrisk.runtime import materialize, materialize_and_release
 
-_VERDICT = """score double, vote double, terms array<string>,
-    neighbours array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"""
-_LEAST_IDF = 0.3  # that of a term in every document, such as the pooled one
-_LEAST_DISTANCE = 0.05  # added to each, so that no single example decides alone
+LEAST_DISTANCE = 0.05  # added to each, so that no single example decides alone
+_SEARCHED = """found array<int>, cosines array<double>, held_squares double, terms array<string>,
+    rare array<bigint>, rare_counts array<int>"""
 
 
 @dataclass(frozen=True)
 class Neighbourhood:
-    """The bounds on what is learnt from, and the size of a vote."""
+    """The bounds on the labelled rows that are learnt from, and the size of a vote."""
 
     n_neighbours: int = 15
     n_evidence: int = 3  # the neighbours that are reported
-    max_examples: int = 50_000
-    max_postings: int = 2_000_000  # terms of all examples together
-    max_terms: int = 2048
-    term_penalty: float = 1.4  # a term's G statistic must reach this times log(examples)
-    min_odds_ratio: float = 6.0
+    max_examples: int = 50_000  # labelled rows that stress terms
+    max_postings: int = 2_000_000  # terms of those of them that are indexed, each one whole
+    term_penalty: float = 2.0  # these two are explained at `term_weights`
+    term_boost: float = 2.0
+    max_common_terms: int = 2**20  # held in memory beside the examples'; no result depends on it
 
 
 @dataclass(frozen=True)
 class Examples:
-    """The index of the labelled examples. Those with the same counts are one vector in it."""
+    """The index of the labelled examples, and the weights of their terms and the common ones."""
 
-    vocabulary: list[str]
-    idf: np.ndarray
+    hashes: np.ndarray  # ascending
+    weights: np.ndarray
+    is_evidence: np.ndarray  # whether a term is stressed and some example has it
     index: BlockMaxIndex
-    doc_ids: np.ndarray  # of each vector, the smallest
-    sizes: np.ndarray
-    n_toxic: np.ndarray
-    settings: Neighbourhood
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def search(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The `k` nearest vectors and their cosines."""
-        weights = np.sqrt(counts) * self.idf[terms]
-        return self.index.nearest(terms, weights / (np.linalg.norm(weights) or 1), k)
-
-    def vote(self, cosines: np.ndarray, sizes: np.ndarray, n_toxic: np.ndarray) -> float:
-        """The toxic share of the nearest examples, by inverse squared distance; 0 without any."""
-        seats = np.diff(np.minimum(np.cumsum(sizes), self.settings.n_neighbours), prepend=0)
-        weights = seats * cosines / (1 - cosines + _LEAST_DISTANCE)
-        return float(weights @ (n_toxic / np.maximum(sizes, 1)) / (weights.sum() or 1))
-
-    def judge(self, terms: pa.Array, counts: pa.Array) -> pa.StructArray:
-        """The verdict on each text. Texts with the same counts are searched once."""
-        places, distinct, votes, found, cosines = [], {}, [], [], []
-        for own in zip(*(column.to_numpy(zero_copy_only=False) for column in (terms, counts))):
-            places.append(distinct.setdefault(b"".join(own), len(distinct)))
-            if places[-1] == len(votes):
-                nearest, products = self.search(*own, self.settings.n_neighbours)
-                votes.append(self.vote(products, self.sizes[nearest], self.n_toxic[nearest]))
-                found.append(nearest[: self.settings.n_evidence])
-                cosines.append(products[: self.settings.n_evidence])
-
-        found, owners = from_lists(pa.array(found, pa.list_(pa.int64())))
-        shares = self.n_toxic[found] / self.sizes[found]
-        evidence = pa.StructArray.from_arrays(
-            [self.doc_ids[found], np.concatenate([[], *cosines]), shares],
-            ["doc_id", "similarity", "toxic_share"],
-        )
-        numbers, texts = from_lists(terms)
-        named = pa.array(self.vocabulary).take(numbers[numbers > 0])
-        votes, places = np.array(votes)[places], pa.array(places, pa.int64())
-        fields = [
-            sigmoid(self.slope * votes + self.intercept),
-            votes,
-            as_lists(named, texts[numbers > 0], len(terms)),
-            as_lists(evidence, owners, len(distinct)).take(places),
+    doc_ids: list[int]
+    labels: list[int]
+
+    def search(self, texts: pa.Array, k: int) -> list:
+        """The columns `_SEARCHED`. The cosines are as if a text had no `rare` terms."""
+        bags, n = Bags.of(texts), len(texts)
+        numbers = self.hashes.searchsorted(bags.hashes)
+        is_held = numbers < len(self.hashes)
+        is_held[is_held] = self.hashes[numbers[is_held]] == bags.hashes[is_held]
+        held, rare = is_held[bags.places], np.flatnonzero(~is_held[bags.places])
+        owners, places = bags.owners[held], bags.places[held]
+        terms = numbers[places]
+        shown = self.is_evidence[terms]
+        return [
+            *self.nearest(owners, terms, bags.counts[held], n, k),
+            as_lists(bags.terms.take(places[shown]), owners[shown], n),
+            as_lists(bags.hashes[bags.places[rare]], bags.owners[rare], n),
+            as_lists(bags.counts[rare].astype(np.int32), bags.owners[rare], n),
         ]
-        return pa.StructArray.from_arrays(fields, ["score", "vote", "terms", "neighbours"])
+
+    def nearest(self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int, k: int):
+        """For `n` bags of held terms: the nearest examples, their cosines, and the squared norm."""
+        weights, squares = _unit_vectors(owners, self.weights[terms], counts, n)
+        found, cosines = self.index.nearest(owners, terms, weights, n, k)
+        texts, _ = hits = np.nonzero(found >= 0)
+        lists = (as_lists(own[hits], texts, n) for own in (found.astype(np.int32), cosines))
+        return *lists, squares
 
 
 def toxicity_scores(
@@ -104,29 +88,40 @@ def toxicity_scores(
 
     The examples are a sample of the labelled documents, bounded by `max_examples` and
     `max_postings`. Labels with a null id or value are ignored, and of an id's conflicting labels 1
-    counts. A score depends on the text alone, so null ids and repeated rows come back as they are.
-    A text without words has no neighbours and the vote 0. Examples with the same counts vote as a
-    group, and other ties go by a fixed order. Without a toxic example every score is near 0. Other
-    columns are ignored, and no rows give no rows.
+    counts. A score depends on the whole text alone, however long, so null ids and repeated rows come
+    back as they are. A text that shares no term with any example, such as a null or empty one, has
+    no neighbours and the vote 0. Of equally near examples the clean one comes first. Without a toxic
+    example every score is near 0. Other columns are ignored, and no rows give no rows.
 
     Returns `doc_id`, the calibrated `score` from 0 to 1, the raw `vote`, and as evidence the text's
-    telling `terms` and its nearest `neighbours`.
+    stressed `terms` and its nearest `neighbours`.
     """
     sample = _sample(docs, labels, settings.max_examples)
-    vocabulary = telling_terms(
-        sample, settings.max_terms, settings.term_penalty, settings.min_odds_ratio
+    weights = term_weights(docs, sample, settings.term_penalty, settings.term_boost)
+    is_common = F.col("n") >= _common_from(weights, settings.max_common_terms)
+    chosen = _chosen(sample, settings)
+    examples = _index(chosen, weights, is_common)
+    shared, k = docs.sparkSession.sparkContext.broadcast(examples), settings.n_neighbours
+    slope, intercept = _calibration(chosen, shared, examples.labels, k)
+
+    def search(texts: pa.Array) -> list:
+        return shared.value.search(texts, k)
+
+    searched = map_texts(docs, ["doc_id"], search, _SEARCHED, SLICE_BYTES)
+    rows = _with_whole_norms(searched, weights.where(~is_common))
+    doc_ids, marks = (constant(own, "array<bigint>") for own in (examples.doc_ids, examples.labels))
+
+    def neighbour(number: Column, rank: Column) -> Column:
+        similarity, toxic = F.col("cosines")[rank].alias("similarity"), marks[number].cast("int")
+        return F.struct(doc_ids[number].alias("doc_id"), similarity, toxic.alias("toxic"))
+
+    return rows.withColumn("vote", _vote(examples.labels)).select(
+        "doc_id",
+        sigmoid(slope * F.col("vote") + intercept).alias("score"),
+        "vote",
+        F.sort_array("terms").alias("terms"),
+        F.transform(F.slice("found", 1, settings.n_evidence), neighbour).alias("neighbours"),
     )
-    counted = materialize(term_counts(docs, ["doc_id"], vocabulary))
-    idf = _inverse_frequencies(counted, len(vocabulary))
-    counted_sample = term_counts(sample, ["doc_id", "toxic"], vocabulary)
-    examples = _index(counted_sample, vocabulary, idf, settings)
-
-    @F.arrow_udf(StructType.fromDDL(_VERDICT))
-    def verdict(terms: pa.Array, counts: pa.Array) -> pa.Array:
-        return examples.judge(terms, counts)
-
-    judged = counted.select("doc_id", verdict("terms", "counts").alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -144,53 +139,98 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
     marked = map_texts(labelled, ["doc_id", "toxic", "text"], family, "family long")
     first = marked.groupBy("family", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("row"))
-    return materialize(first.select("row.*", "toxic"))
+    return materialize_and_release(first.select("row.*", "toxic"))
 
 
-def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
-    n_holding = np.zeros(n_terms)
-    for term, n in counted.select(F.explode("terms")).groupBy("col").count().collect():
-        n_holding[term] = n
-    return _LEAST_IDF + np.log((1 + counted.count()) / (1 + n_holding))
+def _common_from(weights: DataFrame, max_terms: int) -> int:
+    """The least power of two such that at most `max_terms` terms are in that many documents."""
+    sizes = dict(weights.groupBy(F.length(F.bin("n"))).count().collect())
+    fitting = (p for p in range(63) if sum(n for bits, n in sizes.items() if bits > p) <= max_terms)
+    return 2 ** next(fitting)
 
 
-def _index(
-    sample: DataFrame, vocabulary: list[str], idf: np.ndarray, settings: Neighbourhood
-) -> Examples:
-    """Collect the examples in random order, as far as the bounds allow, and index them."""
-    sample = materialize(sample.where("size(terms) > 0"))
-    drawn = sample.withColumn("draw", F.xxhash64("doc_id", "terms", "counts"))
-    so_far = running_totals(drawn, ["draw"], {"examples": "1", "postings": "size(terms)"})
-    fitting = so_far.where(
-        f"examples_upto <= {settings.max_examples} AND postings_upto <= {settings.max_postings}"
-    )
-    vectors = fitting.groupBy("terms", "counts").agg(
-        F.min("doc_id").cast("long").alias("doc_id"),
-        F.count("*").alias("size"),
-        F.sum("toxic").alias("n_toxic"),
-    )
-    alike = {"n_terms": F.size("terms"), "first": F.get("terms", 1), "length": F.get("counts", 0)}
-    order = [(name, "ascending") for name in (*alike, "doc_id")]
-    table = vectors.withColumns(alike).toArrow().sort_by(order)
-
-    terms, numbers = from_lists(table["terms"].combine_chunks())
-    weights = np.sqrt(from_lists(table["counts"].combine_chunks())[0]) * idf[terms]
-    weights /= np.sqrt(np.bincount(numbers, weights**2))[numbers]
-    index = BlockMaxIndex.build(numbers, terms, weights, len(vocabulary))
-    columns = (table[name].to_numpy() for name in ("doc_id", "size", "n_toxic"))
-    return _calibrated(Examples(vocabulary, idf, index, *columns, settings), table)
-
-
-def _calibrated(examples: Examples, vectors: pa.Table) -> Examples:
-    """Platt scaling of the vote that each example gets from all the others."""
-    trials = [(0.0, 0, 1)]  # vote, label and count; one clean example is presumed
-    for number, own in enumerate(zip(vectors["terms"].to_numpy(), vectors["counts"].to_numpy())):
-        nearest, cosines = examples.search(*own, examples.settings.n_neighbours + 1)
-        itself, n_toxic = nearest == number, examples.n_toxic[number]
-        for label, n in ((0, examples.sizes[number] - n_toxic), (1, n_toxic)):
-            if n:
-                toxic_others = examples.n_toxic[nearest] - label * itself
-                vote = examples.vote(cosines, examples.sizes[nearest] - itself, toxic_others)
-                trials.append((vote, label, n))
-    slope, intercept = platt_scaling(*np.array(trials).T)
-    return replace(examples, slope=slope, intercept=intercept)
+def _chosen(sample: DataFrame, settings: Neighbourhood) -> DataFrame:
+    """Examples in random order as far as the bounds allow, numbered so that like ones are close.
+
+    These windows have no partitions: they hold a few numbers for each row of the bounded sample.
+    """
+
+    def bag(texts: pa.Array) -> list:
+        bags = Bags.of(texts)
+        values = bags.hashes[bags.places], bags.counts.astype(np.int32)
+        return [as_lists(own, bags.owners, len(texts)) for own in values]
+
+    keys = ["doc_id", "toxic", F.xxhash64("doc_id", "text").alias("draw")]
+    bags = map_texts(sample, keys, bag, "terms array<bigint>, counts array<int>", SLICE_BYTES)
+    commonest = "array_max(arrays_zip(counts, terms)).terms AS commonest"
+    sizes = bags.selectExpr("doc_id", "toxic", "draw", "size(terms) AS size", commonest)
+    sizes = sizes.where(F.col("size").between(1, settings.max_postings))
+    fits = f"""row_number() OVER (ORDER BY draw) <= {settings.max_examples}
+        AND sum(size) OVER (ORDER BY draw) <= {settings.max_postings}"""
+    number = "row_number() OVER (ORDER BY toxic, commonest, doc_id, draw) - 1 AS number"
+    numbers = sizes.withColumn("fits", F.expr(fits)).where("fits").selectExpr("draw", number)
+    texts = sample.select(*keys, "text").join(F.broadcast(materialize(numbers)), "draw")
+    schema = "terms array<bigint>, counts array<int>"
+    return materialize(map_texts(texts, ["number", "doc_id", "toxic"], bag, schema))
+
+
+def _index(chosen: DataFrame, weights: DataFrame, is_common: Column) -> Examples:
+    indexed = chosen.selectExpr("explode(terms) AS term", "true AS indexed").distinct()
+    held = weights.join(indexed, "term", "left").where(is_common | F.col("indexed"))
+    held = held.selectExpr("term", "weight", "stress > 1 AND indexed IS NOT NULL AS is_evidence")
+    hashes, values, is_evidence = (own.to_numpy() for own in held.toArrow().sort_by("term").columns)
+
+    table = chosen.toArrow().sort_by("number")
+    (terms, numbers), (counts, _) = (from_lists(table[c].combine_chunks()) for c in ("terms", "counts"))
+    terms = hashes.searchsorted(terms)
+    units, _ = _unit_vectors(numbers, values[terms], counts, len(table))
+    index = BlockMaxIndex.build(numbers, terms, units, len(hashes))
+    return Examples(hashes, values, is_evidence, index, *(table[c].to_pylist() for c in ("doc_id", "toxic")))
+
+
+def _unit_vectors(owners: np.ndarray, weights: np.ndarray, counts: np.ndarray, n: int) -> tuple:
+    """The entries of `n` vectors at length 1, and the squared length that each had."""
+    entries = np.sqrt(counts) * weights
+    squares = np.bincount(owners, entries**2, n).astype(float)
+    return entries / np.sqrt(squares)[owners], squares
+
+
+def _with_whole_norms(searched: DataFrame, rare_weights: DataFrame) -> DataFrame:
+    """Shrink the `cosines` by the rare terms. None of those is a hot key, being none too common."""
+    rows = materialize(searched.withColumn("row", F.monotonically_increasing_id()))
+    rare = rows.select("row", F.inline(F.arrays_zip("rare", "rare_counts")).alias("term", "count"))
+    squares = rare.join(rare_weights, "term").groupBy("row")
+    squares = squares.agg(F.expr("sum(count * weight * weight) AS rare_squares"))
+    shrink = F.expr("sqrt(held_squares / (held_squares + coalesce(rare_squares, 0)))")
+    cosines = F.transform("cosines", lambda cosine: round_to(cosine * shrink, DECIMALS))
+    return rows.join(squares, "row", "left").withColumn("cosines", cosines)
+
+
+def _vote(labels: list[int]) -> Column:
+    """The toxic share of the examples `found`, by inverse squared distance; 0 without any."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    marks = constant(labels, "array<int>")
+    weights = F.transform("cosines", lambda cosine: cosine / (1 - cosine + LEAST_DISTANCE))
+    toxic = F.zip_with(weights, "found", lambda weight, number: weight * marks[number])
+    return F.coalesce(F.try_divide(total(toxic), total(weights)), F.lit(0.0))
+
+
+def _calibration(chosen: DataFrame, shared: Broadcast, labels: list[int], k: int) -> tuple:
+    """Platt scaling of the vote that each example gets from the others, and of one clean vote 0."""
+
+    def search(batches):
+        for batch in batches:
+            (terms, owners), (counts, _) = map(from_lists, (batch["terms"], batch["counts"]))
+            terms = shared.value.hashes.searchsorted(terms)
+            found, cosines, _ = shared.value.nearest(owners, terms, counts, len(batch), k + 1)
+            yield pa.record_batch([batch["number"], batch["toxic"], found, cosines], names)
+
+    names = ["number", "toxic", "found", "cosines"]
+    nearest = chosen.mapInArrow(search, "number int, toxic int, found array<int>, cosines array<double>")
+    others = f"slice(filter(arrays_zip(found, cosines), one -> one.found != number), 1, {k})"
+    trials = nearest.selectExpr("toxic", f"{others}.found AS found", f"{others}.cosines AS cosines")
+    votes = trials.select(_vote(labels), "toxic", F.lit(1)).collect()
+    return platt_scaling(*np.array([(0.0, 0, 1), *sorted(votes)]).T)

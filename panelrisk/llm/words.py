@@ -108,5 +108,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts, each followed by a space, and where each begins and the last one ends."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
     _, offsets, data = spaced.buffers()
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int32)
     text_starts = np.frombuffer(offsets, np.int32, len(spaced) + 1)
     return np.frombuffer(data, np.uint8, text_starts[-1]), text_starts

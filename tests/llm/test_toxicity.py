@@ -1,6 +1,11 @@
 """Exact neighbours, held-out accuracy and evidence. The rude texts are made up for the tests."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelrisk.llm import queries, toxicity
@@ -8,7 +13,7 @@ from panelrisk.llm.block_max import DECIMALS, BlockMaxIndex
 from panelrisk.llm.toxicity import Neighbourhood, toxicity_scores
 from panelrisk.runtime import small_table
 from tests import brute_force
-from tests.llm.corpora import ODD_ROWS, documents, ids, prose
+from tests.llm.corpora import ODD_ROWS, by_id, documents, ids, prose
 
 RUDE = ["nitwit", "dolt", "oaf"]
 EXAMPLES = [
@@ -27,15 +32,61 @@ def test_the_index_finds_what_comparing_all_vectors_finds_and_skips_blocks(monke
     vectors = vectors[np.argsort(vectors.argmax(axis=1))]
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     index = BlockMaxIndex.build(*np.nonzero(vectors), vectors[vectors > 0], 60, block_size=8)
-    scores, visited = BlockMaxIndex._scores, []
-    monkeypatch.setattr(BlockMaxIndex, "_scores", lambda *a: visited.extend(a[-1]) or scores(*a))
+    visit, visited = BlockMaxIndex._visit, []
+    monkeypatch.setattr(BlockMaxIndex, "_visit", lambda *a: visited.append(a[2].sum()) or visit(*a))
+    assert 0 < index.dense.shape[1] < 60
 
-    for query in vectors[::15]:
+    asked = vectors[::15]
+    results = index.nearest(*np.nonzero(asked), asked[asked > 0], len(asked), 7)
+    for query, found, cosines in zip(asked, *results):
         products = (vectors @ query).round(DECIMALS)
         best = [n for n in np.argsort(-products, kind="stable")[:7] if products[n] > 0]
-        found, cosines = index.nearest(np.flatnonzero(query), query[query > 0], 7)
-        assert list(found) == best and list(cosines) == list(products[best])
-    assert len(visited) < 0.5 * len(vectors[::15]) * len(vectors) / 8
+        assert list(found[found >= 0]) == best and list(cosines[found >= 0]) == list(products[best])
+    assert sum(visited) < 0.5 * len(asked) * len(vectors) / 8
+
+
+def dense_vectors(texts: list[str], marks: np.ndarray) -> np.ndarray:
+    """Whole TF-IDF vectors of length 1, where the first texts are examples with these `marks`."""
+    words = [re.findall("[a-z0-9]+", text.lower()) for text in texts]
+    bags = [Counter(own + [f"{word[:5]}*" for word in own if len(word) >= 5]) for own in words]
+    counts = pd.DataFrame(bags).fillna(0).to_numpy()
+
+    def stress(holds: np.ndarray) -> float:
+        table = np.array([[np.sum((holds == h) & (marks == m)) for m in (1, 0)] for h in (1, 0)])
+        expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(marks)
+        g = 2 * sum(seen * math.log(seen / due) for seen, due in zip(table.flat, expected.flat) if seen)
+        (a, b), (c, d) = table + 0.5
+        trust = np.clip(g / math.log(len(marks) + 2) - 1.5, 0, 1)
+        return 1 + 2 * trust * max(math.log(a * d / (b * c)) - 1, 0)
+
+    idf = 0.3 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0)))
+    vectors = np.sqrt(counts) * idf * list(map(stress, counts[: len(marks)].T > 0))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("max_common_terms", [0, 2**20])
+def test_neighbours_and_votes_equal_a_dense_search_over_all_terms(spark, max_common_terms):
+    rows = [*EXAMPLES, *((n, f"{prose(80, n)} {'oaf ' * (n % 3)}") for n in range(200, 260))]
+    marks = np.array([int(n % 4 == 0) for n, _ in EXAMPLES])
+    settings = Neighbourhood(n_evidence=15, max_common_terms=max_common_terms)
+    known = labels(spark, list(enumerate(marks.tolist())))
+    found = by_id(toxicity_scores(documents(spark, rows), known, settings))
+
+    vectors = dense_vectors([text for _, text in rows], marks)
+    for (doc_id, _), cosines in zip(rows, vectors @ vectors[: len(marks)].T):
+        best, neighbours = np.argsort(-cosines)[:15], found[doc_id].neighbours
+        assert [one.doc_id for one in neighbours] == list(best)
+        assert [one.similarity for one in neighbours] == pytest.approx(cosines[best], abs=1e-8)
+        weights = cosines[best] / (1.05 - cosines[best])
+        assert found[doc_id].vote == pytest.approx(weights @ marks[best] / weights.sum(), abs=1e-6)
+    assert max(found[n].neighbours[0].similarity for n in range(201, 260, 3)) < 0.3
+
+
+def test_of_conflicting_labels_toxic_counts_and_of_equal_examples_the_clean_comes_first(spark):
+    docs = documents(spark, [(1, "same words"), (2, "same words"), (3, "other")])
+    found = by_id(toxicity_scores(docs, labels(spark, [(1, 0), (1, 1), (2, 0)])))
+    assert found[1].neighbours == [(2, 1, 0), (1, 1, 1)] and found[1].vote == 0.5
+    assert found[3].neighbours == [] and found[3].vote == 0
 
 
 def test_held_out_toxic_documents_are_found_and_scores_are_calibrated(spark, medium_book):
@@ -57,16 +108,16 @@ def test_a_score_depends_on_the_text_alone_and_comes_with_evidence(spark):
     assert ids(rows) == ids([*EXAMPLES, *unlabelled, *ODD_ROWS])
     assert found[500][1:] == found[0][1:] and found[500].neighbours[0].similarity == 1
     assert found[501].score > 0.9 and set(found[501].terms) == {"dolt", "oaf"}
-    assert all(one.doc_id % 4 == 0 and one.toxic_share == 1 for one in found[501].neighbours)
+    assert all(one.doc_id % 4 == 0 and one.toxic == 1 for one in found[501].neighbours)
     assert all(found[doc_id].score < 0.1 for doc_id, _ in ODD_ROWS)
     assert found[9001].neighbours == []
 
 
-@pytest.mark.parametrize("settings", [Neighbourhood(max_examples=5), Neighbourhood(max_postings=5)])
+@pytest.mark.parametrize("settings", [Neighbourhood(max_examples=5), Neighbourhood(max_postings=17)])
 def test_the_examples_stay_within_their_bounds(spark, monkeypatch, settings):
     index, built = toxicity._index, []
     monkeypatch.setattr(toxicity, "_index", lambda *given: built.append(index(*given)) or built[0])
-    docs = documents(spark, [(n, prose(10 + n, n)) for n in range(60)])
+    docs = documents(spark, [(n, f"a b w{n}") for n in range(60)])
     rows = toxicity_scores(docs, labels(spark, [(n, 0) for n in range(60)]), settings).collect()
-    assert built[0].sizes.sum() == 5
+    assert len(built[0].doc_ids) == 5
     assert len(rows) == 60 and all(row.score < 0.1 for row in rows)
