@@ -9,6 +9,7 @@ A stock phrase, such as "which of the following", would pair each document that
 item that has it. Its seeds are left out of the join and presumed to be shared, so no match is lost.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,7 @@ _BITS_PER_SEED = 4
 class Tiling:
     """When a document counts as holding an item."""
 
-    min_tile_words: int = 4
+    min_tile_words: int = 4  # a shorter item is tiled at its own length
     min_coverage: float = 0.5  # the share of the item's words that tiles must cover
     min_covered_words: int = 10  # or all of a shorter item: a few common words prove nothing
     filter_words: int = 2**20  # 64-bit words in the seed filter; a full one only costs time
@@ -54,7 +55,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling
     """Which items of `benchmark` (`item_id`, `text`) each document holds.
 
     Words are runs of letters and digits in lower case, so case, spacing and punctuation hide
-    nothing. A null or empty document is clean, and an item shorter than one tile matches nothing.
+    nothing; in a script without spaces, each character is one. Texts are read whole, however long.
+    An item shorter than a tile must stand in one piece, and only one without a word matches nothing.
+    A null or empty document is clean.
     Repeated documents each come back, repeated items count once, and a null id is an id like any
     other. Other columns are ignored. No documents give no rows, and no items leave all clean.
 
@@ -89,7 +92,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> tuple[Dat
     seeds = items.selectExpr(
         "item", "size(item_hashes) AS item_words", "posexplode(seeds) AS (start, seed)"
     )
-    excerpts = _excerpts(docs, _seed_filter(seeds, tiling.filter_words), tiling.min_tile_words)
+    in_use = items.select(F.least(F.size("item_hashes"), F.lit(tiling.min_tile_words))).distinct()
+    widths = sorted({tiling.min_tile_words, *(width for (width,) in in_use.collect())})
+    excerpts = _excerpts(docs, _seed_filter(seeds, tiling.filter_words), widths)
 
     # Each word of a tile lies under a shared seed, joined or presumed, so the bound loses no match.
     passed = excerpts.selectExpr("row_key", "explode(seeds) AS seed")
@@ -112,22 +117,19 @@ def _matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> tuple[Dat
     return excerpts, held.withColumn("coverage", F.expr("n_covered / item_words"))
 
 
-def _seeds(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of `texts`, their hashes, and the start and hash of each seed."""
-    words = Words.alphanumeric(texts)
-    hashes, owners = words.hashes(), words.owners()
+def _seeds(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of each run of `width` words within one text."""
     windows = window_hashes(hashes, width)
     starts = np.flatnonzero(owners[: len(windows)] == owners[width - 1 :])
-    return words, hashes, starts, windows[starts]
+    return starts, windows[starts]
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    def hashed(texts: pa.Array) -> list[pa.Array]:
-        words, hashes, starts, seeds = _seeds(texts, width)
-        return [
-            as_lists(hashes.view(np.int64), words.owners(), len(texts)),
-            as_lists(seeds.view(np.int64), words.owners()[starts], len(texts)),
-        ]
+def _items(benchmark: DataFrame, max_width: int) -> DataFrame:
+    def hashed(texts: pa.Array) -> list[list[np.ndarray]]:
+        words = Words.alphanumeric(texts)
+        items = np.split(words.hashes(), words.offsets[1:-1])
+        seeds = (window_hashes(item, min(len(item) or 1, max_width)) for item in items)
+        return [[own.view(np.int64) for own in column] for column in (items, seeds)]
 
     distinct = benchmark.select("item_id", "text").distinct()
     schema = "item_hashes array<bigint>, seeds array<bigint>"
@@ -175,14 +177,18 @@ def _passing(seed_filter: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return passed
 
 
-def _excerpts(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
+def _excerpts(docs: DataFrame, seed_filter: np.ndarray, widths: Sequence[int]) -> DataFrame:
     """Each document's seeds that pass the filter, and the words under them, which any tile is."""
 
     def excerpt(texts: pa.Array) -> list[pa.Array]:
-        words, hashes, starts, seeds = _seeds(texts, width)
-        passed, owners = _passing(seed_filter, seeds), words.owners()
-        own = np.unique(np.c_[owners[starts[passed]], seeds[passed].view(np.int64)], axis=0)
-        under = np.unique(starts[passed, None] + np.arange(width))
+        words, found, covered = Words.alphanumeric(texts), [], []
+        hashes, owners = words.hashes(), words.owners()
+        for width in widths:
+            starts, seeds = _seeds(hashes, owners, width)
+            passed = _passing(seed_filter, seeds)
+            found.append(np.c_[owners[starts[passed]], seeds[passed].view(np.int64)])
+            covered.append((starts[passed, None] + np.arange(width)).ravel())
+        own, under = np.unique(np.vstack(found), axis=0), np.unique(np.hstack(covered))
         positions = (under - words.offsets[owners[under]]).astype(np.int32)
         return [
             as_lists(own[:, 1], own[:, 0], len(texts)),
@@ -198,7 +204,7 @@ def _tiler(min_words: int):
     def tiles(item: np.ndarray, hashes: np.ndarray, positions: np.ndarray) -> list[Tile]:
         gaps = np.flatnonzero(np.diff(positions) > 1) + 1  # a blank at each keeps tiles within runs
         text, positions = np.insert(hashes, gaps, 0), np.insert(positions, gaps, 0)
-        found = greedy_tiles(item.view(np.uint64), text.view(np.uint64), min_words)
+        found = greedy_tiles(item.view(np.uint64), text.view(np.uint64), min(min_words, len(item)))
         return sorted(tile._replace(text_start=int(positions[tile.text_start])) for tile in found)
 
     @F.arrow_udf(_TILES)

@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words, and hashing words and their n-grams, without a loop."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NOT_SPACE = bytes(chr(byte) not in WHITESPACE for byte in range(256))
 _ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+# Where the scripts that are written without spaces begin and end, by their first two UTF-8 bytes:
+# Thai and Lao, Burmese, Khmer, kana and Han, and the rarer Han.
+_UNSPACED = [0xE0B8, 0xE0BC, 0xE180, 0xE183, 0xE19E, 0xE1A0, 0xE381, 0xEA80, 0xF0A0, 0xF0B4]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -34,7 +39,8 @@ class Words:
     def alphanumeric(cls, texts: pa.Array) -> "Words":
         """Runs of letters and digits, in lower case.
 
-        Beyond ASCII everything counts as a letter, except Latin-1, general and CJK punctuation.
+        Beyond ASCII everything counts as a letter, except Latin-1, general, CJK and full-width
+        punctuation. In a script that is written without spaces, each character is a word.
         """
         data, text_starts = _bytes_of(pc.utf8_lower(texts))
         inside = translate(data, _ALPHANUMERIC).astype(bool)
@@ -42,14 +48,34 @@ class Words:
         wide = np.flatnonzero((data | 1) == 0xE3)
         inside[latin[:, None] + np.arange(2)] = False
         inside[wide[data[wide + 1] == 0x80, None] + np.arange(3)] = False
-        return cls._from_mask(data, inside, text_starts)
+        leads = np.flatnonzero(data >= 0xE0)
+        prefixes = data[leads].astype(int) << 8 | data[leads + 1]
+        full = leads[prefixes | 1 == 0xEFBD]
+        in_ascii = 0x20 + ((data[full + 1] & 1) << 6 | data[full + 2] & 0x3F)
+        inside[full[translate(in_ascii, _ALPHANUMERIC) == 0, None] + np.arange(3)] = False
+        single = leads[np.searchsorted(_UNSPACED, prefixes, "right") % 2 == 1]
+        cuts = np.union1d(single, single + 3 + (data[single] >= 0xF0))
+        return cls._from_mask(data, inside, text_starts, cuts[inside[cuts - 1] & inside[cuts]])
 
     @classmethod
-    def _from_mask(cls, data: np.ndarray, inside: np.ndarray, text_starts: np.ndarray) -> "Words":
+    def _from_mask(
+        cls, data: np.ndarray, inside: np.ndarray, text_starts: np.ndarray, cuts: Sequence[int] = ()
+    ) -> "Words":
         edges = np.flatnonzero(np.diff(inside, prepend=False))
+        if len(cuts):
+            edges = np.sort(np.r_[edges, cuts, cuts], kind="stable")
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         return cls(data, inside, starts, ends, np.searchsorted(starts, text_starts))
 
+    def cut(self, which: np.ndarray, n_bytes: int) -> tuple["Words", np.ndarray]:
+        """The words with those marked in `which` in pieces of `n_bytes`, and the marks by piece."""
+        n_pieces = np.where(which, (self.ends - self.starts - 1) // n_bytes + 1, 1)
+        starts = self.starts.repeat(n_pieces) + n_bytes * ranges(np.zeros_like(n_pieces), n_pieces)
+        marks, ends = which.repeat(n_pieces), self.ends.repeat(n_pieces)
+        ends = np.where(marks, np.minimum(starts + n_bytes, ends), ends)
+        offsets = np.r_[0, np.cumsum(n_pieces)][self.offsets]
+        return Words(self.data, self.inside, starts, ends, offsets), marks
+
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.runtime import small_table
 
+OTHER_TABLES = ("benchmark", "conversations", "labels", "pages")
 _FUNCTION_WORDS = "the of and to in is that with for it".split()
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za".split()
 
@@ -31,6 +32,17 @@ def prose(n_words: int, seed: int, syllables: list[str] = _SYLLABLES) -> str:
     return " ".join(words)
 
 
+RUSSIAN = (
+    "Рано утром мы вышли из дома и долго шли по узкой дороге к реке. На берегу уже стояли рыбаки,"
+    " но клевало плохо, и они не спешили. Мы развели костёр, вскипятили воду и стали ждать, когда"
+    " поднимется солнце. К полудню туман рассеялся, а за лесом показалась деревня."
+)
+POLISH = (
+    "Wczesnym rankiem wyszliśmy z domu, żeby zdążyć nad rzekę przed południem. Na brzegu stali już"
+    " wędkarze, ale ryby brały słabo, więc nikt się nie spieszył. Rozpaliliśmy ognisko, zagotowaliśmy"
+    " wodę, czekając, aż mgła się podniesie."
+)
+
 # Nulls, blanks, a very long text and word, repeated rows, and one id with two texts.
 ODD_ROWS = [
     (9001, None),
@@ -66,7 +78,7 @@ def ids(rows) -> list:
 
 def write_corpus(folder: Path, sample: str, rows: list[tuple]) -> str:
     """An input folder with the documents `rows`, and the other tables of the folder `sample`."""
-    for name in ("benchmark", "labels", "pages"):
+    for name in OTHER_TABLES:
         pq.write_table(pq.read_table(f"{sample}/{name}.parquet"), folder / f"{name}.parquet")
     schema = pq.read_schema(f"{sample}/documents.parquet")
     named = [dict(zip(schema.names, row)) for row in rows]

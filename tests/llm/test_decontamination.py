@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_ROWS, documents, ids, prose
 
 ITEM = prose(48, 1).split()
 PIECES = [" ".join(ITEM[start : start + 6]) for start in range(0, 48, 6)]
-ITEMS = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (2, prose(30, 2)), (3, "the of"), (4, None)]
+ITEMS = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (2, prose(30, 2)), (3, "in neither"), (4, None)]
 ITEMS += [(None, prose(20, 3)), (5, prose(30, 2).upper())]
 ROWS = [
     (0, f"{prose(5000, 10)} {' '.join(ITEM)}"),
@@ -80,6 +80,20 @@ def test_reordered_items_are_found_even_if_the_filter_is_full(spark, items, tili
         assert found[doc_id][0].tiles == sorted(plain_tiles(*words, 4))
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    questions = ["Who wrote Hamlet?", "Sphygmomanometer", "地球上最高的山峰是哪一座，它有多高？", "?!"]
+    texts = [
+        "who wrote hamlet",
+        f"{prose(50, 1)} WHO wrote\nHamlet, a sphygmomanometer? {prose(50, 2)}",
+        "请问地球上最高的山峰是哪一座它有多高呢",
+        "Who wrote it? Hamlet did not. 地球上最长的河流是哪一条？",
+    ]
+    benchmark = small_table(spark, list(enumerate(questions)), "item_id long, text string")
+    rows = contamination(documents(spark, list(enumerate(texts))), benchmark).sort("doc_id")
+    found = [[match[:2] for match in row.matches] for row in rows.collect()]
+    assert found == [[(0, 1.0)], [(0, 1.0), (1, 1.0)], [(2, 1.0)], []]
+
+
 def test_a_stock_phrase_pairs_nothing_by_itself_and_still_counts(spark, monkeypatch):
     stock = "which of the following statements is true"
     own = [[f"q{item}w{word}" for word in range(15)] for item in range(200)]
@@ -103,7 +117,7 @@ def test_matches_equal_tiling_every_pair_where_most_seeds_are_stock(spark):
     )
     expected = set()
     for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(questions)):
-        covered = sum(n_words for *_, n_words in plain_tiles(item, text, 3))
+        covered = sum(n_words for *_, n_words in plain_tiles(item, text, min(3, len(item))))
         if 2 * covered >= len(item) and covered >= min(len(item), 6):
             expected.add((doc_id, item_id, covered / len(item)))
 

@@ -23,7 +23,13 @@ def test_words_and_their_hashes_are_those_of_a_plain_split():
 
 def test_punctuation_of_any_script_separates_words():
     words = Words.alphanumeric(pa.array(["«Été», don’t stop_2 漢字、かな", ""]))
-    assert words.strings().to_pylist() == ["été", "don", "t", "stop", "2", "漢字", "かな"]
+    assert words.strings().to_pylist() == ["été", "don", "t", "stop", "2", *"漢字かな"]
+
+
+def test_only_scripts_without_spaces_are_split_by_character():
+    words = Words.alphanumeric(pa.array(["ไทย", "a\U00020000b слово 한국어 शब्द"]))
+    assert words.strings().to_pylist() == [*"ไทย", *"a\U00020000b", "слово", "한국어", "शब्द"]
+    assert list(words.counts()) == [3, 6]
 
 
 def test_slices_are_bounded_and_cut_no_text():
