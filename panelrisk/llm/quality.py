@@ -33,6 +33,8 @@ LABELLERS = (
     ),
     Labeller("symbols", "symbols > 0.25 AND symbols * n_words > 1.5"),
     Labeller("letterless", "letterless > 0.35 AND letterless * n_words > 1.5"),
+    Labeller("non_letters", "non_letter_bytes > 0.4 AND n_words >= 4"),
+    Labeller("word_length", "unspaced > 0.5"),
     Labeller("shouting", "shouted > 0.3 AND shouted * n_words > 1.5"),
     Labeller("exclamations", "exclaimed > 0.3"),
     Labeller("doubled_marks", "doubled_mark > 0.25"),
@@ -112,8 +114,9 @@ class QualityClassifier:
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Each row's `doc_id`, its `score` from 0 to 1, and `keep`: whether it reaches `threshold`.
 
-        A null, empty or blank text scores 0. A score depends on the text alone, so null ids and
-        repeated rows come back as they are. Other columns are ignored, and no rows give no rows.
+        A null, empty or blank text scores 0. A score depends on the whole text alone, however long,
+        so null ids and repeated rows come back as they are. A score at the threshold is kept. Other
+        columns are ignored, and no rows give no rows.
         """
         scorer = self.scorer
         scored = map_texts(docs, ["doc_id"], lambda texts: [scorer(texts)], "score double")

@@ -8,7 +8,7 @@ from panelrisk.llm.stop_words import STOP_WORDS
 from panelrisk.llm.text import WHITESPACE
 from panelrisk.llm.words import Words, scramble, translate
 
-# Each is the share of a text's words that are of that kind.
+# Each but the last is the share of a text's words that are of that kind.
 SHARES = (
     "plain",  # letters, and at most the punctuation of prose
     "symbols",  # with a character that prose hardly uses
@@ -20,12 +20,16 @@ SHARES = (
     "echoes",  # the same as the word before
     "reused",  # seen earlier in the text
     "reused_pairs",  # seen earlier in the text after the same word
+    "unspaced",  # pieces of a run of ASCII characters that is far too long for a word
+    "non_letter_bytes",  # the share of the bytes of its words that belong to no letter
 )
 SIGNALS = ", ".join(["n_words bigint", *(f"{name} double" for name in SHARES)])
 
 _LOWER, _UPPER, _DIGIT, _FOREIGN, _PAUSE, _EXCLAMATION, _SYMBOL = (1 << bit for bit in range(7))
 _LETTER = _LOWER | _UPPER | _FOREIGN
 _BLANK_WORDS = 8
+_LONGEST_WORD, _PIECE = 48, 6  # in bytes
+_LONGEST_FOREIGN_STOP_WORD = 6  # in bytes: three letters of most alphabets
 
 
 def _kind(byte: int) -> int:
@@ -40,69 +44,96 @@ def _kind(byte: int) -> int:
 
 
 _KINDS = bytes(map(_kind, range(256)))
+_ALPHABET_LEADS = range(0xCE, 0xDC)  # first UTF-8 bytes of Greek, Cyrillic, Hebrew, Arabic and others
 _STOP_HASHES = np.sort(Words.between_spaces(pa.array(sorted(STOP_WORDS))).hashes())
 
 
 class WordTraits:
-    """The traits of every space-separated word of some texts."""
+    """The traits of every space-separated word of some texts.
+
+    An overlong run of ASCII counts as the many words whose room it takes. The stop-word lists have
+    nothing in other alphabets, so there the very short words stand in for them.
+    """
 
     def __init__(self, texts: pa.Array):
         words = Words.between_spaces(texts)
-        kinds, self.hashes = translate(words.data, _KINDS), words.hashes()
-        self.counts, self.owners = words.counts(), words.owners()
-        self.lengths = words.ends - words.starts
+        kinds = translate(words.data, _KINDS)
         self.kinds = np.bitwise_or.reduceat(kinds, words.starts)
+        self.unspaced = (words.ends - words.starts > _LONGEST_WORD) & (self.kinds & _FOREIGN == 0)
+        if self.unspaced.any():
+            words, self.unspaced = words.cut(self.unspaced, _PIECE)
+            self.kinds = np.bitwise_or.reduceat(kinds, words.starts)
+        self.hashes, self.counts, self.owners = words.hashes(), words.counts(), words.owners()
+        self.lengths = words.ends - words.starts
+        self._byte_kinds, self._starts = kinds, words.starts
         last = words.data[words.ends - 1]
         self.mark = np.where(kinds[words.ends - 1] >= _PAUSE, last, 0)
         self.doubled = (self.mark > 0) & (words.data[words.ends - 2] == last)
         nearest = np.searchsorted(_STOP_HASHES[:-1], self.hashes)
         self.stop = _STOP_HASHES[nearest] == self.hashes
+        short = np.flatnonzero(self.kinds == _FOREIGN)
+        short = short[self.lengths[short] <= _LONGEST_FOREIGN_STOP_WORD]
+        self.stop[short] |= np.isin(words.data[words.starts[short]], _ALPHABET_LEADS)
+        is_mixed = (self.kinds & (_DIGIT | _SYMBOL) > 0) | self.doubled | self.unspaced
+        self.plain = (self.kinds & _LETTER > 0) & ~is_mixed
         self.follows = np.diff(self.owners, prepend=-1) == 0
         self.echo = self.follows & (self.hashes == np.roll(self.hashes, 1))
 
     def signals(self) -> list[np.ndarray]:
         """The columns `SIGNALS`."""
-        letters = self.kinds & _LETTER > 0
         marked = {
-            "plain": letters & (self.kinds & (_DIGIT | _SYMBOL) == 0) & ~self.doubled,
+            "plain": self.plain,
             "symbols": self.kinds & _SYMBOL > 0,
-            "letterless": ~letters,
+            "letterless": self.kinds & _LETTER == 0,
             "shouted": (self.kinds & (_LOWER | _UPPER) == _UPPER) & (self.lengths > 2),
             "exclaimed": self.kinds & _EXCLAMATION > 0,
             "doubled_mark": self.doubled,
             "stop_words": self.stop,
             "echoes": self.echo,
+            "unspaced": self.unspaced,
         }
         found = {name: self._tally(self.owners[mask]) for name, mask in marked.items()}
         found["reused"] = self._n_reused(self.hashes)
         found["reused_pairs"] = self._n_reused(self._pairs(self.hashes))
-        return [self.counts, *(found[name] / np.maximum(self.counts, 1) for name in SHARES)]
+        shares = {name: n / np.maximum(self.counts, 1) for name, n in found.items()}
+        others = self._starts.searchsorted(np.flatnonzero(self._byte_kinds & (0xFF ^ _LETTER)), "right")
+        n_bytes = np.bincount(self.owners, self.lengths, len(self.counts))
+        shares["non_letter_bytes"] = self._tally(self.owners[others - 1]) / np.maximum(n_bytes, 1)
+        return [self.counts, *(shares[name] for name in SHARES)]
 
     def features(self, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, bucket and value of the hashed features, ordered by text and bucket.
 
-        Each word gives its shape, and that shape with its predecessor's in outline. Each pair of
-        words that the text has used before gives one more. A value is the root of a share of words.
-        A few blank words are added to every text, so that a very short one is not judged on chance.
+        Each word gives its shape, in which all alphabets are alike, and that shape with its
+        predecessor's in outline. A word that the text has used before gives itself too. Three more
+        features count the pairs used before, the words that are not plain, and a few blank words in
+        every text, so that a very short one is not judged on chance. A value is the root of a share.
         """
-        outline = self.kinds.astype(np.uint64) << 3
+        kinds = self.kinds & (0xFF ^ _FOREIGN) | (self.kinds & _FOREIGN > 0) * np.uint8(_LOWER)
+        outline = kinds.astype(np.uint64) << 3
         outline |= self.doubled * np.uint8(4) | self.stop * np.uint8(2) | self.echo
         size = np.minimum(self.lengths // 3, 7).astype(np.uint64)
         shapes = scramble(outline << 12 | size << 8 | self.mark)
-        texts, n_reused = np.arange(len(self.counts)), self._n_reused(self._pairs(self.hashes))
-        reused, blanks = texts.repeat(n_reused), texts.repeat(_BLANK_WORDS)
-        hashed = (np.r_[shapes, self._pairs(scramble(~outline))] % n_buckets).view(np.int64)
-        buckets = np.r_[hashed, np.zeros_like(reused), np.ones_like(blanks)]
-        owners = np.r_[self.owners, self.owners, reused, blanks]
+        repeaters, repeated = self._reused(self.hashes)
+        hashed = np.r_[shapes, self._pairs(scramble(~outline)), repeated.view(np.uint64)]
+        blanks = np.arange(len(self.counts)).repeat(_BLANK_WORDS)
+        counted = self._reused(self._pairs(self.hashes))[0], self.owners[~self.plain], blanks
+        buckets = np.r_[(hashed % n_buckets).view(np.int64), np.arange(3).repeat([*map(len, counted)])]
+        owners = np.r_[self.owners, self.owners, repeaters, *counted]
         owners, buckets, counts = count_pairs(owners, buckets, n_buckets)
         return owners, buckets, np.sqrt(counts / (self.counts[owners] + _BLANK_WORDS))
 
     def _pairs(self, hashes: np.ndarray) -> np.ndarray:
         return scramble(hashes + 3 * np.roll(hashes, 1) * self.follows)
 
-    def _n_reused(self, hashes: np.ndarray) -> np.ndarray:
+    def _reused(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and 40 bits of the hash, for each of `hashes` that its text has had before."""
         ordered = np.sort(self.owners << 40 | (hashes >> 24).view(np.int64))
-        return self._tally(ordered[1:][ordered[1:] == ordered[:-1]] >> 40)
+        again = ordered[1:][ordered[1:] == ordered[:-1]]
+        return again >> 40, again & 2**40 - 1
+
+    def _n_reused(self, hashes: np.ndarray) -> np.ndarray:
+        return self._tally(self._reused(hashes)[0])
 
     def _tally(self, owners: np.ndarray) -> np.ndarray:
         return np.bincount(owners, minlength=len(self.counts))

@@ -1,5 +1,9 @@
 """The label model recovers known accuracies, and the scorer agrees with labels it never saw."""
 
+import base64
+import math
+import random
+
 import numpy as np
 import pytest
 
@@ -8,7 +12,7 @@ from panelrisk.llm.label_model import Labeller, LabelModel
 from panelrisk.llm.quality import QualityClassifier
 from panelrisk.llm.sampling import bounded_sample
 from panelrisk.runtime import small_table
-from tests.llm.corpora import ODD_ROWS, documents, ids, prose
+from tests.llm.corpora import ODD_ROWS, RUSSIAN, documents, ids, prose
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +35,34 @@ def test_accuracies_are_estimated_from_agreement_alone(spark):
     assert n_right > ((votes.sum(axis=1) >= 0) == (truth == 1)).sum()
 
 
+def test_posteriors_equal_plain_expectation_maximisation_row_by_row(spark):
+    draw = random.Random(0)
+    biases = [draw.choice([(6, 3, 1), (1, 4, 5), (1, 4, 5)]) for _ in range(200)]
+    votes = [draw.choices(range(3), bias, k=4) for bias in biases]
+    good, priors = [0.1 if 0 in own else 1.0 for own in votes], [(1, 1, 0.1), (0.1, 1, 1)]
+
+    def likelihoods(weights: list[float], prior: tuple) -> list[float]:
+        tallies = [list(prior) for _ in range(4)]
+        for own, weight in zip(votes, weights):
+            for tally, vote in zip(tallies, own):
+                tally[vote] += weight
+        chances = (math.prod(t[vote] / sum(t) for t, vote in zip(tallies, own)) for own in votes)
+        return [(sum(weights) + 1) * chance for chance in chances]
+
+    for _ in range(500):
+        if_bad, if_good = map(likelihoods, ([1 - p for p in good], good), priors)
+        good = [yes / (yes + no) for no, yes in zip(if_bad, if_good)]
+
+    rows = small_table(spark, list(enumerate(votes)), "n long, votes array<long>")
+    labellers = [Labeller(str(n), f"votes[{n}] = 0", f"votes[{n}] = 2") for n in range(4)]
+    found = rows.sort("n").select(LabelModel.fit(rows, labellers).posterior()).collect()
+    assert [p for (p,) in found] == pytest.approx(good, abs=1e-6)
+
+
+def test_prose_in_another_alphabet_is_kept(spark, classifier):
+    assert classifier.classify(documents(spark, [(1, RUSSIAN)])).first().keep
+
+
 def test_the_scorer_agrees_with_hand_labels(spark, medium_book, classifier):
     docs, labels = (queries.read_table(spark, medium_book, t) for t in ("documents", "labels"))
     rows = classifier.classify(docs).join(labels, "doc_id").toPandas()
@@ -42,12 +74,13 @@ def test_new_junk_goes_and_odd_rows_get_defined_scores(spark, classifier):
     # These texts are made up, and spoilt on purpose.
     words = prose(200, 1).split()
     junk = [" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words), "buy " * 200]
+    junk += ["$#@%" * 5000, base64.b64encode(random.Random(0).randbytes(9000)).decode()]
     docs = documents(spark, [*enumerate(junk), *ODD_ROWS])
     rows = classifier.classify(docs).collect()
     assert ids(rows) == ids([*enumerate(junk), *ODD_ROWS])
     assert {row.score for row in rows if row.doc_id in (9001, 9002, 9003)} == {0}
     kept = ids(row for row in rows if row.keep)
-    assert {9004, 9006, 9007, None} <= set(kept) and not set(kept) & set(range(len(junk)))
+    assert {9004, 9006, 9007, None} <= set(kept) and not set(kept) & {9005, *range(len(junk))}
     filtered = classifier.keep(docs)
     assert filtered.columns == docs.columns and ids(filtered.collect()) == kept
 
