@@ -1,5 +1,6 @@
 """The licence statements that a scan looks for by default."""
 
+import re
 from dataclasses import dataclass
 
 
@@ -7,25 +8,29 @@ from dataclasses import dataclass
 class Template:
     """A licence statement. A match must hold every key phrase word for word.
 
-    Its other words may be missing, or stand up to `slack` words from their places.
+    Its other words may be missing, or stand up to `slack` words from their places. A match that
+    `yields` gives way to one of another label that holds its key phrases and more. `pattern` is
+    a regular expression that the text must match too, for what words alone cannot say.
     """
 
     label: str
     text: str
     key_phrases: tuple[str, ...]
     slack: int = 3
+    yields: bool = True
+    pattern: str | None = None
 
     @classmethod
-    def phrase(cls, label: str, text: str) -> "Template":
+    def phrase(cls, label: str, text: str, **options) -> "Template":
         """A template that matches wherever its words stand consecutively, and nowhere else."""
-        return cls(label, text, (text,), slack=0)
+        return cls(label, text, (text,), slack=0, **options)
 
 
 # Short phrases that name a family of terms.
 BASE_PHRASES = (
-    Template.phrase("cc-by", "cc by"),
-    Template.phrase("gpl", "general public license"),
-    Template.phrase("reserved", "all rights reserved"),
+    Template.phrase("cc-by", "cc by", yields=False),
+    Template.phrase("gpl", "general public license", yields=False),
+    Template.phrase("reserved", "all rights reserved", yields=False),
 )
 
 # The Creative Commons attribution licences: short code and full name.
@@ -100,8 +105,12 @@ _NOTICES = (
         )
     ),
 )
+# An identifier may go on with a version or a variant of the same terms, and must then be at its end.
+_SPDX_TAG = r"(?i)identifier\W+{}(?:-only|-or-later|-\d\.\d|-\d-clause)?(?![-.]?\w)"
 _SPDX_TAGS = tuple(
-    Template.phrase(label, f"SPDX-License-Identifier: {label}")
+    Template.phrase(
+        label, f"SPDX-License-Identifier: {label}", pattern=_SPDX_TAG.format(re.escape(label))
+    )
     for label in dict.fromkeys(notice.label for notice in _NOTICES)
 )
 

@@ -22,9 +22,10 @@ from panelrisk.llm.text import ascii_lower, whole_text
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_REPORTED = ("template", "label", "n_words", "score")
 _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES = """array<struct<
-    label: string, slack: int, key_phrases: array<string>,
+    label: string, slack: int, key_phrases: array<string>, pattern: string, yields_to: array<int>,
     words: array<struct<word: string, offset: int, share: double>>>>"""
 
 
@@ -36,28 +37,31 @@ def scan_licenses(
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A match
     has the template's `first_word` in the document (from 0), its position in `templates` as
     `template`, its `label`, its `n_words`, and a `score` of at least `min_score`: the share of the
-    template's IDF that was found in place. Matches may overlap, and all of them are listed.
+    template's IDF that was found in place. Matches may overlap, and all are listed but those that
+    yield to a longer one there, as CC BY-NC does to CC BY-NC-ND.
 
-    A null or empty text has no words and no matches. Rows are scanned one by one, so null ids and
-    repeated rows come back as they are. Other columns are ignored, and no rows give no rows.
+    Texts are read whole, however long. A null or empty one has no words and no matches. Rows are
+    scanned one by one, so null ids and repeated rows come back as they are. Of equally good
+    alignments the first counts. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must lie in (0, 1]")
     words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
-    split = docs.select("doc_id", computed_once(words).alias("words"))
+    split = docs.select("doc_id", "text", computed_once(words).alias("words"))
     vocabulary = {word for template in templates for word in _words(template.text)}
     idf = _inverse_frequencies(split, docs.count(), vocabulary)
-    weighted = [_weighted(template, idf) for template in templates]
+    weighted = [_weighted(template, templates, idf) for template in templates]
 
     alignments = _alignments(_postings(weighted, min_score), len(templates))
     table = constant(weighted, _TEMPLATES)
     compared = F.transform(alignments, lambda place: _compare(place, table[place["template"]]))
     matches = F.filter(compared, lambda match: match["score"] >= min_score)
     found = split.withColumn("matches", computed_once(F.sort_array(matches)))
+    found = found.withColumn("matches", computed_once(_distinct_places(F.col("matches"))))
     return found.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
-        _distinct_places(F.col("matches")).alias("matches"),
+        _longest(F.col("matches"), len(templates)).alias("matches"),
     )
 
 
@@ -73,13 +77,26 @@ def _inverse_frequencies(split: DataFrame, n_docs: int, vocabulary: set[str]) ->
     return {word: 1 + math.log((1 + n_docs) / (1 + found.get(word, 0))) for word in vocabulary}
 
 
-def _weighted(template: Template, idf: dict[str, float]) -> dict:
+def _spaced(text: str) -> str:
+    return f" {' '.join(_words(text))} "
+
+
+def _yields(template: Template, other: Template) -> bool:
+    """Whether `other` names another licence by saying all that `template` must, and more."""
+    said = all(_spaced(phrase) in _spaced(other.text) for phrase in template.key_phrases)
+    more = any(_spaced(phrase) not in _spaced(template.text) for phrase in other.key_phrases)
+    return template.yields and other.label != template.label and said and more
+
+
+def _weighted(template: Template, templates: Sequence[Template], idf: dict[str, float]) -> dict:
     words = _words(template.text)
     total = sum(idf[word] for word in words)
     return {
         "label": template.label,
         "slack": template.slack,
-        "key_phrases": [f" {' '.join(_words(phrase))} " for phrase in template.key_phrases],
+        "key_phrases": list(map(_spaced, template.key_phrases)),
+        "pattern": template.pattern,
+        "yields_to": [number for number, other in enumerate(templates) if _yields(template, other)],
         "words": [
             {"word": word, "offset": offset, "share": idf[word] / total}
             for offset, word in enumerate(words)
@@ -137,6 +154,7 @@ def _compare(place: Column, template: Column) -> Column:
 
     passage = F.concat(F.lit(" "), F.array_join(around(start, n_words), " "), F.lit(" "))
     verified = F.forall(template["key_phrases"], lambda phrase: F.contains(passage, phrase))
+    verified &= template["pattern"].isNull() | F.regexp_like("text", template["pattern"])
     score = F.round(F.aggregate(template["words"], F.lit(0.0), add_if_in_place), 6)
     return F.struct(
         place["template"].alias("template"),
@@ -144,6 +162,7 @@ def _compare(place: Column, template: Column) -> Column:
         slack.alias("slack"),
         template["label"].alias("label"),
         n_words.alias("n_words"),
+        template["yields_to"].alias("yields_to"),
         F.when(verified, score).alias("score"),
     )
 
@@ -161,9 +180,26 @@ def _distinct_places(matches: Column) -> Column:
         beaten |= rivals(after) & (after["score"] > match["score"])
         return ~beaten.eqNullSafe(True)
 
-    def reported(match: Column) -> Column:
+    def placed(match: Column) -> Column:
         first_word = F.greatest(match["start"], F.lit(0)).cast("bigint").alias("first_word")
-        fields = (match[name].alias(name) for name in ("template", "label", "n_words", "score"))
-        return F.struct(first_word, *fields)
+        return F.struct(first_word, *(match[name].alias(name) for name in (*_REPORTED, "yields_to")))
+
+    return F.sort_array(F.transform(F.filter(matches, is_best), placed))
+
+
+def _longest(places: Column, n_templates: int) -> Column:
+    """Without the matches that yield to one that overlaps them, which is among their neighbours."""
+
+    def end(match: Column) -> Column:
+        return match["first_word"] + match["n_words"]
+
+    def stands(match: Column, position: Column) -> Column:
+        def prevails(other: Column) -> Column:
+            shared = F.least(end(match), end(other)) - F.greatest(match.first_word, other.first_word)
+            is_longer = F.array_contains(match["yields_to"], other["template"])
+            return is_longer & (2 * shared > match["n_words"])
+
+        nearby = F.slice(places, F.greatest(position - n_templates, F.lit(1)), 2 * n_templates + 2)
+        return ~F.exists(nearby, prevails)
 
-    return F.sort_array(F.transform(F.filter(matches, is_best), reported))
+    return F.transform(F.filter(places, stands), lambda match: match.dropFields("yields_to"))
