@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ _UNSEEN = _tags(
     " video"
 )
 _VOID = _tags("area base br col embed hr img input link meta param source track wbr")
+_INLINE = _tags("a abbr b cite code em font i label mark q s small span strong sub sup time u")
 _CLOSED_BY_NEXT = _tags("a dd dt li td th tr")
 _BLOCKS = _HEADINGS | _FURNITURE | _tags(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure"
@@ -61,6 +63,9 @@ class Block:
     article: int  # tells the page's `article` elements apart; 0 outside them
     depth: int  # of its element in the tree
     fork: int  # the depth of the deepest element that also holds the block before
+    lead: bool  # it stands in an article's own header
+    suspect: int  # the element around it whose name only hints at furniture; 0 if none
+    claims_text: bool  # that element is a `section`, or is named as some content
 
     @property
     def heading(self) -> bool:
@@ -72,7 +77,7 @@ class _Element(NamedTuple):
     tag: str = ""
     unseen: bool = False
     furniture: bool = False
-    lead: bool = False  # an article's own header, of which only the headings are main text
+    lead: bool = False
     link: bool = False
     depth: int = 1
     block_tag: str = ""
@@ -81,6 +86,18 @@ class _Element(NamedTuple):
     article: int = 0
     marked: bool = False  # by its own tag or names, as furniture other than comments
     doubtful: bool = False  # they would also suit an element around the article
+    suspect: int = 0
+    claims_text: bool = False
+
+
+class _Naming(NamedTuple):
+    """What the class, id and role of an element say."""
+
+    furniture: frozenset[str] = frozenset()  # the words that plainly name it as such
+    hints: bool = False  # at furniture, by one word that may just as well be its subject
+    content: bool = False  # of something that need not be the article
+    declares: bool = False  # the article
+    frames: bool = False  # it may lie around the article
 
 
 class _Progress(NamedTuple):
@@ -165,9 +182,10 @@ class _BlockReader(HTMLParser):
             element, fork = self.origin
             text = " ".join("".join(self.pieces).split())
             links = min(self.n_link_chars / len(text), 1.0)
-            furniture = element.furniture or (element.lead and element.block_tag not in _HEADINGS)
             place = element.region, element.article, element.block_depth, fork
-            self.blocks.append(Block(text, links, element.block_tag, furniture, *place))
+            signs = element.lead, element.suspect, element.claims_text
+            kind = element.block_tag, element.furniture
+            self.blocks.append(Block(text, links, *kind, *place, *signs))
         self.pieces, self.n_link_chars, self.after_break, self.origin = [], 0, False, None
 
     def _close(self, tag: str) -> None:
@@ -197,17 +215,43 @@ class _BlockReader(HTMLParser):
                 self.holders[start.n_elements] = self.n_chars - start.n_chars
 
 
+@lru_cache(maxsize=4096)
+def _naming(classes: str, anchor: str) -> _Naming:
+    """Read the names of an element. `anchor` is an id that may only be there to link to.
+
+    A name says what a thing is by its last word, as in `left-sidebar`; a wrapper is what it wraps.
+    An earlier word may qualify anything, as in `side-effects`, unless a second one bears it out. In
+    the same way `widget-content` is the content of something other than the article.
+    """
+    plain, hints, content, declares, frames = set(), False, False, False, False
+    for name in _DESCRIBES_STATE.sub("", f"{classes} {anchor}").split():
+        words = list(map(str.lower, _NAME_WORD.findall(name)))
+        own, found = [word for word in words if word not in _FRAME_NAMES], _FURNITURE_NAMES & {*words}
+        if found & _COMMENT_NAMES or (found and name != anchor and (len(found) > 1 or own[-1] in found)):
+            plain |= found
+        of_another = own[:1] == words[:1] and words[-1:] == ["content"]
+        hints |= bool(found)
+        content |= of_another
+        declares |= not (found or of_another or _ARTICLE_NAMES.isdisjoint(words))
+        frames |= len(own) < len(words)
+    return _Naming(frozenset(plain), hints, content, declares, frames)
+
+
 def _child(
     parent: _Element, tag: str, attrs: dict[str, str | None], number: int, frame: bool
 ) -> _Element:
-    names, hidden, region, words = {tag} & _FURNITURE, tag in _UNSEEN, parent.region, ()
+    """The names of inline elements are not read, so that none takes a word out of a sentence."""
+    hidden, naming = tag in _UNSEEN, _Naming()
     if attrs and tag not in ("html", "body", "main"):
-        naming = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        words = set(map(str.lower, _NAME_WORD.findall(_DESCRIBES_STATE.sub("", naming))))
-        names |= words & _FURNITURE_NAMES
-        region = max(region, NAMED) if words & _ARTICLE_NAMES else region
         hidden |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-
+        classes, role, name = (attrs.get(key) or "" for key in ("class", "role", "id"))
+        if parent.region != UNMARKED and (tag == "section" or tag in _HEADINGS):
+            naming = _naming(f"{classes} {role}", name)
+        elif tag not in _INLINE:
+            naming = _naming(f"{classes} {role} {name}", "")
+
+    names = {tag} & _FURNITURE | naming.furniture
+    region = max(parent.region, NAMED) if naming.declares else parent.region
     if frame:
         names = set()
     lead = names == {"header"} and parent.region != UNMARKED
@@ -216,10 +260,14 @@ def _child(
         region, furniture = max(region, IN_MAIN), False
     elif tag == "article" or attrs.get("itemprop") == "articleBody":
         region = IN_ARTICLE
-    inline_furniture = furniture and not parent.furniture and tag not in _BLOCKS
+    suspicion = parent.suspect, parent.claims_text
+    if region > parent.region:
+        suspicion = 0, False
+    elif (naming.hints or naming.content) and not frame:
+        suspicion = number, tag == "section" or naming.content
     return _Element(
         tag,
-        parent.unseen or hidden or inline_furniture,
+        parent.unseen or hidden,
         furniture,
         parent.lead or lead,
         parent.link or (tag == "a" and "href" in attrs),
@@ -229,5 +277,6 @@ def _child(
         region,
         number if tag == "article" else parent.article,
         bool(names) and names.isdisjoint(_COMMENT_NAMES),
-        tag in _FRAME_NAMES or not _FRAME_NAMES.isdisjoint(words),
+        tag in _FRAME_NAMES or naming.frames,
+        *suspicion,
     )

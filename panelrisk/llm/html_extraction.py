@@ -2,12 +2,14 @@
 
 The first pass decides the blocks that speak for themselves, by length, stop-word density and link
 density. In the second, short and doubtful blocks take the label of their nearest decided
-neighbours. Markup is believed where a page has it: menus, adverts, forms and comments are out
-whatever they say, and the edges of a declared article count as good neighbours.
+neighbours. Plain markup is believed where a page has it: menus, adverts, forms and comments are out
+whatever they say, and the edges of a declared article count as good neighbours. A name that only
+hints at furniture is weighed against the text under it.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import groupby, zip_longest
@@ -21,11 +23,13 @@ from panelrisk.llm.html_blocks import UNMARKED, Block, page_blocks
 from panelrisk.llm.stop_words import STOP_WORDS
 
 # What stands over readers' comments in English, German, French and Spanish, perhaps with a count.
+_COMMENTS_WORD = re.compile(r"comments|kommentare|commentaires|comentarios", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
-    r"(?:\d+ )?(?:(?:reader |user )?comments|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    rf"(?:\d+ )?(?:reader |user )?(?:{_COMMENTS_WORD.pattern})(?: \(\d+\))?"
     r"|\d+ (?:comment|replies|reply|responses?)|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+_SENTENCE_ENDS = tuple(".!?…。")
 
 
 class Label(Enum):
@@ -49,8 +53,24 @@ class BlockRules:
     max_article_link_density: float = 0.7
     stop_words: frozenset[str] = STOP_WORDS
 
-    def label(self, block: Block) -> Label:
-        """The block's label, without a look at its neighbours."""
+    def labels(self, blocks: list[Block]) -> list[Label]:
+        """The first pass. If the stop words fit little of a page, they are not of its language."""
+        densities = list(map(self._stop_density, blocks))
+        sizes = [(len(b.text), own) for b, own in zip(blocks, densities) if own is not None]
+        fitting = sum(size for size, density in sizes if density >= self.high_stop_density)
+        if 4 * fitting < sum(size for size, _ in sizes):
+            densities = [self.high_stop_density] * len(blocks)
+        return list(map(self._label, blocks, densities))
+
+    def _stop_density(self, block: Block) -> float | None:
+        if block.furniture or len(block.text) < self.short_chars:
+            return None
+        words = block.text.lower().split()
+        return sum(map(self.stop_words.__contains__, words)) / len(words)
+
+    def _label(self, block: Block, density: float | None) -> Label:
+        if block.furniture:
+            return Label.BAD
         declared = block.region != UNMARKED
         most_links = self.max_article_link_density if declared else self.max_link_density
         running_text = declared and (block.heading or block.tag == "p")
@@ -60,8 +80,6 @@ class BlockRules:
             return Label.BAD
         if len(block.text) < self.short_chars:
             return Label.SHORT
-        words = block.text.lower().split()
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if density >= self.high_stop_density and len(block.text) >= self.long_chars:
             return Label.GOOD
         return Label.NEARLY_GOOD if declared or density >= self.low_stop_density else Label.BAD
@@ -85,8 +103,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _mark_teasers(_mark_comments(page_blocks(html)))
-    labels = [Label.BAD if block.furniture else rules.label(block) for block in blocks]
+    blocks = _mark_bylines(_mark_teasers(_mark_comments(page_blocks(html))), rules)
+    labels = rules.labels(blocks)
+    _weigh_hints(blocks, labels, rules)
     region = _main_region(blocks, labels)
     if region != UNMARKED:
         inside = [i for i, one in enumerate(blocks) if one.region >= region and not one.furniture]
@@ -96,18 +115,66 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _mark_comments(blocks: list[Block]) -> list[Block]:
-    """Make furniture of each element that opens with a heading such as "3 comments"."""
-    marked, outside = [], None
+    """Make furniture of a heading such as "3 comments", and of what it heads.
+
+    That is the element that it opens, or else its later siblings up to a heading of its own rank.
+    The bare word may also be a subheading of the article, so it counts only in the first way.
+    """
+    marked, outside, rank = [], None, ""
     for block, following in zip_longest(blocks, blocks[1:]):
-        if outside is not None and block.fork <= outside:
-            outside = None
-        opens = marked and following and following.fork > block.fork and block.tag != "h1"
-        if outside is None and opens and block.heading and _COMMENTS_HEADING.fullmatch(block.text):
-            outside = block.fork
+        if outside is not None:
+            resumes = block.heading and block.tag <= rank and block.depth == outside + 2
+            outside = None if block.fork <= outside or resumes else outside
+        may_head = outside is None and marked and following and block.heading and block.tag != "h1"
+        if may_head and _COMMENTS_HEADING.fullmatch(block.text):
+            if following.fork > block.fork:
+                outside, rank = block.fork, ""
+            elif not _COMMENTS_WORD.fullmatch(block.text):
+                outside, rank = block.depth - 2, block.tag
         marked.append(block if outside is None else replace(block, furniture=True))
     return marked
 
 
+def _mark_bylines(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Make furniture of what an article's header has beside its headings and its lead."""
+
+    def is_byline(block: Block) -> bool:
+        is_prose = len(block.text) >= rules.short_chars or block.text.endswith(_SENTENCE_ENDS)
+        return not (block.heading or is_prose)
+
+    return [replace(one, furniture=True) if one.lead and is_byline(one) else one for one in blocks]
+
+
+def _weigh_hints(blocks: list[Block], labels: list[Label], rules: BlockRules) -> None:
+    """Settle, in place, the elements whose names hint at furniture.
+
+    One that reads as part of an article has few links, and claims text or has a heading or a good
+    paragraph. In a declared article that clears it, and elsewhere leaves it to its neighbours. The
+    others are furniture. A hint is ignored where such an element has more prose than all unnamed ones.
+    """
+
+    def prose_in(places: Iterable[int]) -> int:
+        return sum(len(blocks[n].text) for n in places if labels[n] in (Label.GOOD, Label.NEARLY_GOOD))
+
+    suspects, all_prose = defaultdict(list), prose_in(range(len(blocks)))
+    for place, block in enumerate(blocks):
+        if block.suspect and not block.furniture:
+            suspects[block.suspect].append(place)
+    unsuspected = all_prose - sum(map(prose_in, suspects.values()))
+    for places in suspects.values():
+        own = [blocks[place] for place in places]
+        links = sum(len(b.text) * b.link_density for b in own) / sum(len(b.text) for b in own)
+        reads_well = own[0].claims_text or any(block.heading for block in own)
+        reads_well |= any(blocks[n].tag == "p" and labels[n] is Label.GOOD for n in places)
+        if reads_well and prose_in(places) > unsuspected:
+            continue
+        for place in places:
+            if links > rules.max_link_density or not reads_well:
+                blocks[place], labels[place] = replace(blocks[place], furniture=True), Label.BAD
+            elif blocks[place].region == UNMARKED and labels[place] is not Label.BAD:
+                labels[place] = Label.SHORT
+
+
 def _mark_teasers(blocks: list[Block]) -> list[Block]:
     """Make furniture of the articles that open with a linked heading, beside a far longer one."""
     sizes, openers = Counter(), {}

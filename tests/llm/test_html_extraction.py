@@ -1,10 +1,14 @@
 """Main text from made-up pages, with and without telling markup."""
 
+import re
+from html import unescape
+
 import pytest
 
+from panelrisk.llm import queries
 from panelrisk.llm.html_extraction import extract_main_text, main_text
 from panelrisk.runtime import small_table
-from tests.llm.corpora import prose
+from tests.llm.corpora import POLISH, RUSSIAN, prose, stored_rows
 
 ONE, TWO, ASIDE = (prose(60, seed) for seed in (1, 2, 3))
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
@@ -48,10 +52,39 @@ LAYOUTS = {
     "teasers for other articles": (
         f"<article>{{}}</article><article><h3><a href=/b>Next</a></h3><p>{ASIDE[:90]}</article>"
     ),
+    "comments that follow their heading as siblings": (
+        f"<article>{{}}<h2>3 Comments</h2><p>{ASIDE}</p><h4>Ann</h4><p>{ASIDE}</p></article>"
+    ),
+    "the same on a page without telling markup": f"<div>{{}}<h2>3 Comments</h2><p>{ASIDE}</p></div>",
+    "the content of a box": f"<div class=post>{{}}</div><div class=widget-content><p>{ASIDE}</div>",
+    "the same beside an unnamed article": f"<div>{{}}</div><div class=widget-content><p>{ASIDE}</div>",
+    "links under a name that only hints": (
+        f"<article>{{}}<section id=related-posts><h2>More</h2>{LINKS}</section></article>"
+    ),
+    "a page that lies wholly under such a name": "<div class=site-content>{}</div>",
     "a nameless advert before the article": f"<div>{LINKS}</div><div>Buy it</div><div>{{}}</div>",
 }
 PAGES = {
     **{name: (layout.format(STORY), STORY_BLOCKS) for name, layout in LAYOUTS.items()},
+    **{
+        f"a section about {name}": (
+            f"<article>{STORY}<section id={name}><h2>Part</h2><p>Brief.</p></section></article>",
+            [*STORY_BLOCKS, "Part", "Brief."],
+        )
+        for name in ("side-effects", "related-work", "navigation")
+    },
+    "a name takes no word out of a sentence": (
+        "<article><p>Take <a class=related>two tablets</a> daily</p></article>",
+        ["Take two tablets daily"],
+    ),
+    "a lead in the article's header": (
+        f"<article><header><h1>Title</h1><p>{ONE}</p><p>By me</p></header><p>{TWO}</p></article>",
+        STORY_BLOCKS,
+    ),
+    **{
+        f"{name} prose in plain blocks": (f"<div>{LINKS}</div><div>{text}</div><div>{text}</div>", [text] * 2)
+        for name, text in {"Russian": RUSSIAN, "Polish": POLISH}.items()
+    },
     "a subheading that only speaks of comments": (
         f"<article><p>{ONE}</p><h2>Comments</h2><p>{TWO}</p></article>",
         [ONE, "Comments", TWO],
@@ -96,7 +129,7 @@ PAGES = {
     ),
     "references, spaces and breaks": (
         "<main><p> R&amp;D\n\t&lt;b&gt; caf&eacute;&#33; <b>bo</b><a href=x>ld</a><br>next"
-        "<br> <br>new<span class=ad>Buy</span></main>",
+        "<br> <br>new<span hidden>Buy</span></main>",
         ["R&D <b> café! bold next", "new"],
     ),
     "broken markup": (
@@ -117,6 +150,25 @@ def test_only_the_article_is_left(name):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+def article_by_pattern(html: str) -> str:
+    """The text of a page that is known to have one `article` of headings and paragraphs."""
+    parts = re.split("</?(?:p|h[1-6])>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    blocks = (unescape(re.sub("<[^>]*>", "", part.replace("<br>", " "))).split() for part in parts)
+    return "\n\n".join(" ".join(words) for words in blocks if words)
+
+
+def test_sample_pages_equal_their_articles_with_and_mostly_without_telling_tags(spark, medium_book):
+    found = dict(queries.html_extraction(spark, medium_book).select("page_id", "text").collect())
+    pages = {page_id: html for page_id, _, html in stored_rows(medium_book, "pages")}
+    assert found == {page_id: article_by_pattern(html) for page_id, html in pages.items()}
+
+    def untold(html: str) -> str:
+        return re.sub(r"<(/?)(?:article|nav|footer|aside|header|div)\b[^>]*>", r"<\1div>", html)
+
+    n_exact = sum(main_text(untold(html)) == found[page_id] for page_id, html in pages.items())
+    assert n_exact > 0.75 * len(pages)
+
+
 def test_odd_pages_each_get_a_text(spark):
     deep = "<div>" * 20_000 + f"<p>{ONE}" * 5000
     rows = [(1, None, None), (2, "u", ""), (None, "u", ONE), (3, "u", deep), (3, "u", deep)]
