@@ -20,6 +20,7 @@ from panelrisk.llm.text import row_key, whole_text
 from panelrisk.runtime import materialize
 
 MAX_WEIGHTS = 2**22  # the classifier is broadcast: 32 MiB of doubles at most
+OTHER = "(other)"  # all labelled domains that the mixture does not name
 _STEPS_PER_CHECKPOINT = 8
 
 
@@ -39,27 +40,32 @@ class Mixture:
     def __post_init__(self):
         if not self.weights or min(self.weights.values()) < 0 or self.size < 0:
             raise ValueError("a mixture needs weights and a size, none of them negative")
-        if len(self.weights) * self.n_buckets > MAX_WEIGHTS:
+        if self.max_steps < 1:
+            raise ValueError("the fit needs a step")
+        if (len(self.weights) + 1) * self.n_buckets > MAX_WEIGHTS:
             raise ValueError(f"domains times buckets may be at most {MAX_WEIGHTS:,}")
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> DataFrame:
     """How often to draw each document so that the expected tokens per domain meet the weights.
 
-    `labelled` has `doc_id`, `text` and `domain`. Domains of which it holds no word are left out and
-    the other weights are scaled up; with none left, every rate is the mixture's size. Targets that
-    no rates can meet are approached by least squares.
+    `labelled` has `doc_id`, `text` and `domain`. Its domains without a weight are learnt as OTHER,
+    whose target is 0. Weighted domains of which it holds no word are left out and the other weights
+    are scaled up; with none left, every rate is the mixture's size. Targets that no rates can meet
+    are approached by least squares.
 
-    Tokens are runs between ASCII white space. A null, empty or blank text has none and gets the
-    rate 0. Repeated rows each count and come back alike, and a null id is an id like any other.
-    Other columns are ignored, and no rows give no rows.
+    Tokens are runs between ASCII white space, in the whole text however long. A null, empty or blank
+    text has none and gets the rate 0. Repeated rows each count and come back alike, and a null id is
+    an id like any other. Other columns are ignored, and no rows give no rows.
 
     Returns `doc_id`, `n_tokens`, `posteriors` (domain and chance), the likeliest `domain` (the
-    first by name in a tie), `rate` and `n_copies`, a repeatable draw whose mean is the rate.
+    first by name in a tie), `rate` and `n_copies`, a repeatable draw whose mean is the rate. Every
+    row also has the `gap` and `converged` of `fit_rates`.
     """
     rated = _rated(docs, labelled, mixture)
     rows = rated.withColumn("copy", F.expr("explode(sequence(1, repeats))"))
-    return rows.select("row_key.doc_id", "n_tokens", "posteriors", "domain", "rate", "n_copies")
+    drawn = ["domain", "rate", "n_copies", "gap", "converged"]
+    return rows.select("row_key.doc_id", "n_tokens", "posteriors", *drawn)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> DataFrame:
@@ -85,6 +91,9 @@ def fit_rates(members: DataFrame, shares: Sequence[float], mixture: Mixture) ->
     tokens)^2 / present tokens, over rates from 0 to `max_rate`. That scaling bounds the curvature
     by 1, so the step needs no tuning. It starts from equal rates, and so ends near them. Each step
     is one aggregation.
+
+    Also adds the widest `gap` that is left between a domain's expected and wanted tokens, as a share
+    of the corpus, and whether the descent had `converged` before `max_steps` ended it.
     """
     chances = [F.col("chances")[number] for number in range(len(shares))]
 
@@ -96,7 +105,7 @@ def fit_rates(members: DataFrame, shares: Sequence[float], mixture: Mixture) ->
     rows = members.withColumns({"rate": start, "ahead": start})
     present = expected_tokens(members, F.lit(1)) if shares else []
     if not (n_tokens := sum(present)):
-        return rows.drop("ahead")
+        return rows.drop("ahead").withColumns({"gap": F.lit(0.0), "converged": F.lit(True)})
     wanted = [share * mixture.size * n_tokens for share in shares]
     expected, last_loss, run = [mixture.size * tokens for tokens in present], math.inf, 0
 
@@ -115,16 +124,18 @@ def fit_rates(members: DataFrame, shares: Sequence[float], mixture: Mixture) ->
             rows = materialize(rows)
         previous, expected = expected, expected_tokens(rows, F.col("ahead"))
         stalled = math.dist(previous, expected) <= 0.01 * mixture.tolerance * n_tokens
-        if stalled or max(map(abs, gaps)) <= mixture.tolerance * n_tokens:
+        if converged := stalled or max(map(abs, gaps)) <= mixture.tolerance * n_tokens:
             break
-    return rows.drop("ahead")
+    reached = expected_tokens(rows, F.col("rate"))
+    gap = max(abs(have - want) for have, want in zip(reached, wanted)) / n_tokens
+    return rows.drop("ahead").withColumns({"gap": F.lit(gap), "converged": F.lit(converged)})
 
 
 def _rated(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> DataFrame:
     domains, classifier = _fit_classifier(labelled, mixture)
     members = materialize(_memberships(docs, classifier, len(domains), mixture.n_buckets))
-    total = sum(mixture.weights[domain] for domain in domains)
-    shares = [mixture.weights[domain] / total for domain in domains] if total else []
+    weights = [mixture.weights.get(domain, 0.0) for domain in domains]
+    shares = [weight / sum(weights) for weight in weights] if any(weights) else []
 
     names = F.array(*map(F.lit, domains)).cast("array<string>")
     posteriors = F.zip_with(
@@ -147,8 +158,9 @@ def _tokens(docs: DataFrame, key: Column, n_buckets: int) -> DataFrame:
 
 def _fit_classifier(labelled: DataFrame, mixture: Mixture) -> tuple[list[str], DataFrame]:
     """The domains that have examples, and each bucket's add-one log-likelihood under each."""
-    names = sorted(mixture.weights)
-    known = labelled.select("doc_id", "text", "domain").where(F.col("domain").isin(names))
+    names = sorted({OTHER, *mixture.weights})
+    domain = F.when(F.col("domain").isin(names), F.col("domain")).otherwise(OTHER)
+    known = labelled.where("domain IS NOT NULL").select("doc_id", "text", domain.alias("domain"))
     worded = known.where(whole_text().rlike(r"\S"))
     examples = stratified_sample(worded, "domain", mixture.max_examples)
     tokens = _tokens(examples, F.col("domain"), mixture.n_buckets).where("bucket IS NOT NULL")

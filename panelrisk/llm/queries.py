@@ -16,7 +16,7 @@ from panelrisk.llm.license_templates import BASE_PHRASES
 from panelrisk.llm.licenses import scan_licenses
 from panelrisk.llm.line_dedup import dedup_lines
 from panelrisk.llm.merkle import build_manifest
-from panelrisk.llm.mixing import Mixture, mixing_rates
+from panelrisk.llm.mixing import Mixture, mix, mixing_rates
 from panelrisk.llm.quality import QualityClassifier
 from panelrisk.llm.simhash import simhash_components
 from panelrisk.llm.text import in_fold
@@ -118,6 +118,12 @@ def domain_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     return mixing_rates(docs, language_labels(docs), LANGUAGE_MIX)
 
 
+def mixed_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Draw the documents, each as often as the target mix of languages asks."""
+    docs = read_table(spark, input_dir, "documents")
+    return mix(docs, language_labels(docs), LANGUAGE_MIX)
+
+
 def merkle_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bind the corpus to one root digest, and give each document the proof that it belongs."""
     return build_manifest(read_table(spark, input_dir, "documents"))

@@ -1,5 +1,7 @@
 """Fitted rates meet their targets, or come as close as any rates can."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,35 @@ def test_a_target_out_of_reach_gets_the_least_squares_rates(spark):
     assert list(fitted(spark, masses, chances, [1.0, 0.0], max_rate=1.5)) == [1.5, 0]
 
 
+def test_totals_out_of_reach_equal_those_of_the_best_of_all_supports(spark):
+    random, shares = np.random.default_rng(1), np.array([0.85, 0.15, 0.0])
+    masses, chances = random.integers(50, 500, 8), random.dirichlet([1.0] * 3, 8)
+    tokens, scale = masses[:, None] * chances, 1 / np.sqrt(masses @ chances)
+    fits = []
+    for support in (list(own) for size in (1, 2, 3) for own in combinations(range(8), size)):
+        rates = np.linalg.lstsq((tokens[support] * scale).T, shares * masses.sum() * scale)[0]
+        fits += [rates @ tokens[support] / masses.sum()] * bool(rates.min() >= 0)
+    best = min(fits, key=lambda totals: np.linalg.norm((totals - shares) * scale))
+    found = fitted(spark, masses, chances, shares.tolist()) @ tokens / masses.sum()
+    assert found == pytest.approx(best, abs=2e-3) and abs(best - shares).max() > 0.02
+
+
+def test_domains_without_a_weight_stay_out_of_the_mix(spark, medium_book):
+    docs = queries.read_table(spark, medium_book, "documents")
+    mixture = Mixture({"en": 1, "de": 1}, tolerance=1e-3)
+    rated = mixing_rates(docs, queries.language_labels(docs), mixture)
+    rows = rated.join(docs, "doc_id").toPandas()
+    drawn = (rows.n_copies * rows.n_tokens).groupby(rows.lang).sum() / rows.n_tokens.sum()
+    assert drawn["es"] + drawn["fr"] < 0.01 and drawn["de"] == pytest.approx(0.5, abs=0.05)
+    assert rows.gap.max() < 0.001 and rows.converged.all()
+
+
+def test_a_tie_goes_to_the_first_domain_by_name_and_its_gap_is_reported(spark):
+    labelled = small_table(spark, [(1, "same", "b"), (2, "same", "a")], LABELLED)
+    row = mixing_rates(documents(spark, [(1, "same")]), labelled, Mixture({"a": 1, "b": 3})).first()
+    assert (row.domain, row.gap, dict(row.posteriors)) == ("a", 0.25, {"a": 0.5, "b": 0.5})
+
+
 def test_odd_rows_and_domains_without_examples_get_defined_rates(spark):
     foreign = [(number, prose(80, number, ["qy", "xz", "jj"])) for number in range(10)]
     examples = [(*row, "foreign") for row in foreign] + [(None, prose(3000, 1), "home")]
