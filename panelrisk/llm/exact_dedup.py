@@ -48,7 +48,8 @@ def exact_groups(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
     Of each group the row with the most code points stays, then the smallest `doc_id`, a null id
     last. Null, empty and blank texts form one group. Repeated rows each count and each come back,
-    and only one of them is `kept`. Other columns are ignored, and no rows give no rows.
+    and only one of them is `kept`. Other columns are ignored, and no rows give no rows. Texts are
+    compared whole, however long.
 
     Returns `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` (of the text without white
     space).

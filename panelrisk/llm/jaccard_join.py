@@ -32,6 +32,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     threshold, and a class is all that links connect. A text shorter than one n-gram is linked only
     to texts with the same words, so null, empty and blank texts form one class. Repeated rows are
     linked to each other and each come back. Other columns are ignored, and no rows give no rows.
+    Texts are read whole, however long.
 
     Returns `doc_id`, `class_id` (the class's smallest id; null only if it has no other),
     `class_size`, `n_links` (linked rows, copies included) and `n_copies` (other rows with the very

@@ -1,5 +1,6 @@
 """Line deduplication across batches, deliveries and compactions."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -34,6 +35,18 @@ def test_the_smallest_id_keeps_a_line_however_many_batches_there_are(spark, n_ba
     assert Counter((*row[:2], *row[-2:]) for row in cleaned.collect()) == Counter(CLEANED)
 
 
+def test_kept_lines_equal_those_of_one_pass_with_a_dictionary(spark):
+    draw, owners, expected = random.Random(0), {}, {}
+    lines = [f"{pad}{word} {n}" for pad in ("", " \t") for word in ("Line no", "LINE NO") for n in range(150)]
+    texts = {n: draw.choices(lines, k=draw.randint(1, 8)) for n in range(-50, 100)}
+    for doc_id, own in texts.items():
+        keys = [line.strip().lower() for line in own]
+        stays = [len(key) < 10 or owners.setdefault(key, doc_id) == doc_id for key in keys]
+        expected[doc_id] = "\n".join(line for line, kept in zip(own, stays) if kept)
+    docs = documents(spark, [(doc_id, "\n".join(own)) for doc_id, own in texts.items()])
+    assert dict(dedup_lines(docs).select("doc_id", "text").collect()) == expected
+
+
 def test_later_deliveries_lose_the_lines_of_all_earlier_ones(spark, tmp_path):
     def deliver(number: int) -> str:
         text = "\n".join(f"line of delivery {earlier}" for earlier in range(number + 1))

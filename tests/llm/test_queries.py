@@ -13,7 +13,7 @@ from panelrisk.llm import definitions, queries
 from panelrisk.plans.catalog import catalog
 from panelrisk.runtime import map_concurrently
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, defined, prose, stored_rows, write_corpus
+from tests.llm.corpora import ODD_ROWS, OTHER_TABLES, defined, ids, prose, stored_rows, write_corpus
 
 DEFINED = {
     queries.exact_dedup: definitions.EXACT_DEDUP,
@@ -26,9 +26,11 @@ OTHERS = [
     queries.toxicity,
     queries.decontamination,
     queries.quality_classifier,
-    queries.html_extraction,
     queries.domain_mixing,
+    queries.merkle_manifest,
+    queries.simhash_dedup,
 ]
+NOT_BY_DOCUMENT = [queries.html_extraction, queries.conversation_prefixes, queries.mixed_corpus]
 # Made-up texts at the edges of the definitions.
 TRICKY = [
     "CC BY cc-by CC\nby cc by_nc, cc by, all rights reservedé, ALL RIGHTS RESERVED",
@@ -71,17 +73,17 @@ def test_built_in_functions_do_all_the_work(spark, small_book, monkeypatch, quer
 
 def test_empty_tables_give_empty_results(spark, small_book, tmp_path):
     folder = write_corpus(tmp_path, small_book, [])
-    for name in ("benchmark", "labels", "pages"):
+    for name in OTHER_TABLES:
         path = tmp_path / f"{name}.parquet"
         pq.write_table(pq.read_schema(path).empty_table(), path)
-    everything = [*DEFINED, *OTHERS, corpus_pipeline.run]
+    everything = [*DEFINED, *OTHERS, *NOT_BY_DOCUMENT, corpus_pipeline.run]
     assert not any(map_concurrently(lambda query: query(spark, folder).collect(), everything))
 
 
 @pytest.mark.parametrize("texts", [[None, " "], ["one"]], ids=["no words", "one word"])
 def test_corpora_with_next_to_nothing_in_them_give_a_row_each(spark, small_book, tmp_path, texts):
     folder = write_corpus(tmp_path, small_book, list(enumerate(texts, 1)))
-    on_documents = [query for query in (*DEFINED, *OTHERS) if query is not queries.html_extraction]
+    on_documents = [*DEFINED, *OTHERS]
     results = map_concurrently(lambda query: query(spark, folder).collect(), on_documents)
     assert list(map(len, results)) == [len(texts)] * len(on_documents)
 
@@ -91,7 +93,7 @@ def test_the_command_line_offers_every_query(spark, small_book, tmp_path, monkey
     cli.main(["html_extraction", "--input", small_book, "--output", str(tmp_path)], llm)
     n_pages = len(stored_rows(small_book, "pages"))
     assert pq.read_table(tmp_path / "results/html_extraction").num_rows == n_pages
-    assert set(catalog(llm).values()) == {*DEFINED, *OTHERS}
+    assert set(catalog(llm).values()) == {*DEFINED, *OTHERS, *NOT_BY_DOCUMENT}
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +107,8 @@ def stages(spark, small_book, tmp_path_factory):
         (7003, f"{prose(100, 4)}\n{notice}"),
         (7004, f"{prose(300, 1)} more"),
         (7005, f"{prose(100, 5)} {' '.join(item.split())} {prose(100, 6)}"),
+        (6000, prose(400, 7).replace(". ", ".\n")),
+        (6001, prose(400, 7).replace(". ", ".\n") + " and a new end"),
     ]
     rows = [*stored_rows(small_book), *ODD_ROWS, *planted]
     folder = write_corpus(tmp_path_factory.mktemp("raw"), small_book, rows)
@@ -124,6 +128,21 @@ class TestPipeline:
         texts = dict(stages[3].select("doc_id", "text").collect())
         assert texts[7002].endswith("line.") and texts[7003] == prose(100, 4)
 
+    def test_a_near_copy_of_many_lines_leaves_no_remnant(self, stages):
+        kept = [ids(rows.where("doc_id IN (6000, 6001)").collect()) for rows in stages[:4]]
+        assert kept == [[6000, 6001], [6000], [6000], [6000]]
+
+    def test_later_stages_take_null_and_empty_texts_too(self, spark, small_book, tmp_path):
+        rows = [(1, None, "en"), (2, ""), (None, " "), (3, prose(60_000, 3), "en")]
+        docs = queries.read_table(spark, write_corpus(tmp_path, small_book, rows), "documents")
+
+        def kept(stage) -> list:
+            return ids(stage[1](spark, docs, small_book).collect())
+
+        everything = [1, 2, 3, None]
+        found = map_concurrently(kept, corpus_pipeline.STAGES[1:])
+        assert found == [everything, [1, 3], everything, [3]]
+
     def test_stages_hand_on_the_columns_of_documents(self, spark, small_book, stages):
         columns = queries.read_table(spark, small_book, "documents").dtypes
         assert [rows.dtypes for rows in stages[:4]] == [columns] * 4
