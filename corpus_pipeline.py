@@ -2,7 +2,7 @@
 
 Every stage takes `(spark, docs, input_dir)` and learns what it needs from the `docs` that it gets.
 It works on the columns `doc_id`, `text`, `lang`, `source` and `n_chars`, any of which may be null,
-and leaves all others behind. No rows give no rows.
+and leaves all others behind. It reads texts whole, however long. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.decontamination import drop_contaminated
 from panelrisk.llm.jaccard_join import drop_near_duplicates
-from panelrisk.llm.line_dedup import dedup_lines
+from panelrisk.llm.line_dedup import drop_repeated_lines
 from panelrisk.llm.mixing import mix
 from panelrisk.llm.quality import QualityClassifier
 from panelrisk.llm.queries import LANGUAGE_MIX, language_labels, read_table
@@ -28,9 +28,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Leave each repeated line in its first document only, and count `n_chars` anew.
 
-    Every row stays, repeated ones too. A null text, or one that loses all lines, becomes empty.
+    A row that keeps under a fifth of its characters goes, as the remnant of a near copy. All others
+    stay, repeated ones too, and a null text becomes empty.
     """
-    cleaned = dedup_lines(docs.select(COLUMNS))
+    cleaned = drop_repeated_lines(docs.select(COLUMNS))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint")).select(COLUMNS)
 
 
