@@ -61,11 +61,11 @@ class ForestClassifier:
         n_rows = sum(sizes.values())
         encoded = encoder.encode(dealt(labelled, n_rows, training), loan_fold())
         prepared = training_set(encoded, n_rows, training, VECTOR, code)
-        fitted = estimator.fit(prepared)
+        fitted = _grow(estimator, prepared)
         if training.max_forest_trees > _FIRST_TREES:
             needed = math.ceil(_relative_spread(fitted, prepared) / training.forest_tolerance)
-            if needed > _FIRST_TREES:
-                fitted = estimator.setNumTrees(min(needed, training.max_forest_trees)).fit(prepared)
+            if (n_trees := min(needed, training.max_forest_trees)) > _FIRST_TREES:
+                fitted = _grow(estimator.setNumTrees(n_trees), prepared)
         return cls(encoder, classes, fitted)
 
     def predict(self, rows: DataFrame, output: str, chances: str = "chances") -> DataFrame:
@@ -113,6 +113,16 @@ def fit_next_state(train: DataFrame, encoder: TreeEncoder, training: Training) -
     return ForestClassifier.fit(known, "next_state", encoder, training)
 
 
+def _grow(estimator: RandomForestClassifier, rows: DataFrame) -> RandomForestClassificationModel:
+    """A forest without its training summary, which would travel to every task that scores.
+
+    The summary holds the session, and a session that has taken an `Observation` cannot be sent.
+    """
+    forest = estimator.fit(rows)
+    forest._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return forest
+
+
 def _relative_spread(forest: RandomForestClassificationModel, rows: DataFrame) -> float:
     """The variance of one tree's chances, over the Brier loss that endless trees would have.
 
