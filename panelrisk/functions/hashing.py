@@ -22,5 +22,5 @@ def uniform(*parts: Column | str) -> Column:
 
 
 def content_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of the values of `columns`. Spark's own would skip a null, and lose its place."""
+    """A 64-bit hash of `columns`. Spark's own would skip a null, and so lose its place."""
     return F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))

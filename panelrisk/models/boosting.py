@@ -1,10 +1,11 @@
 """Boosted trees on all features, stopped with patience on some of the training loans.
 
-Spark ML's own boosting ends at the first tree that gains nothing, cannot be resumed, and passes over
-the rows several times for each tree. Its forests grow many trees in those same passes. So trees are
-added a forest at a time: each is fitted to its own sample of the same Newton steps (Friedman, Hastie
-and Tibshirani, 2000), and there are never more of them than add up to one whole step at the learning
-rate. The loss on the loans set aside is still measured after every single tree.
+Spark ML's own boosting ends at the first tree that gains nothing, cannot be resumed, and passes
+over the rows several times for each tree. Its forests grow many trees in those same passes. So
+trees are added a forest at a time: each is fitted to its own sample of the same Newton steps
+(Friedman, Hastie and Tibshirani, 2000), and there are never more of them than add up to one whole
+step at the learning rate. The loss on the loans set aside is still measured after every single
+tree.
 """
 
 import math
@@ -137,7 +138,8 @@ class BoostedClassifier:
         """
         trees = (Leaf(1, self._base_margin), *self._plain_trees(rows.sparkSession))
         owners = {f"{SLOTS}[{index}]": name for index, name in enumerate(self.encoder.owners)}
-        explained = TreeEnsemble(trees).explain(self.encoder.with_slots(rows), self.features, owners)
+        slotted = self.encoder.with_slots(rows)
+        explained = TreeEnsemble(trees).explain(slotted, self.features, owners)
         return explained.drop(SLOTS)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -270,7 +272,7 @@ def _boost(
 def _advance(
     rows: DataFrame, forest: RandomForestRegressionModel, learning_rate: float
 ) -> tuple[DataFrame, list[float]]:
-    """Store `rows` with the forest added to their `margin`, and observe the loss after each tree."""
+    """Store `rows` with the forest added to their `margin`; observe the loss after each tree."""
     values = [
         [learning_rate * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
         for tree in re.split(r"\n +Tree \d+", forest.toDebugString)[1:]
@@ -300,7 +302,7 @@ def _advance(
 def _assemble(
     spark: SparkSession, forests: Sequence[RandomForestRegressionModel], n_trees: int, weight: float
 ) -> GBTRegressionModel:
-    """The first `n_trees` trees as one Spark ML ensemble, whose constructor Python does not wrap."""
+    """The first `n_trees` trees as one Spark ML ensemble. Python lacks its constructor."""
     regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark._sc._gateway.new_array
     trees = new_array(regression.DecisionTreeRegressionModel, n_trees)
     weights = new_array(spark._jvm.double, n_trees)

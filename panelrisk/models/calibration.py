@@ -56,10 +56,12 @@ def cross_calibrated(scored: DataFrame, n_folds: int) -> DataFrame:
 
     Rows whose fold has all the loans are left out.
     """
-    rows = scored.where("fold = 'calibrate'").withColumn("_own", percent_bucket("loan_id") % n_folds)
+    rows = scored.where("fold = 'calibrate'")
+    rows = rows.withColumn("_own", percent_bucket("loan_id") % n_folds)
     parts = F.explode(F.lit([str(number) for number in range(n_folds)]))
     use = F.expr("IF(string(_own) = _left_out, 'unseen', 'calibrate')")
-    calibrated = calibrate_each(rows.withColumn("_left_out", parts).withColumn("fold", use), ["_left_out"])
+    copies = rows.withColumn("_left_out", parts).withColumn("fold", use)
+    calibrated = calibrate_each(copies, ["_left_out"])
     unseen = calibrated.where("fold = 'unseen'").drop("_own", "_left_out")
     return unseen.withColumn("fold", F.lit("calibrate"))
 

@@ -48,7 +48,7 @@ class Categories:
     def fit(
         cls, train: DataFrame, features: Sequence[str], class_no: Column, n_classes: int
     ) -> "Categories":
-        """Measure the classes below `n_classes`. Rows with any other `class_no` only dilute them."""
+        """Measure the classes below `n_classes`. Rows of any other `class_no` dilute them."""
         # A loan's months mostly repeat its values, so they are counted before they are taken apart.
         alike = train.groupBy(loan_fold().alias("fold"), class_no.alias("class_no"), *features)
         values = melt(alike.count(), ["fold", "class_no", "count"], features, "string")

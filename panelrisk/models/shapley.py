@@ -48,7 +48,9 @@ class Path(NamedTuple):
         return math.prod(step.share for step in self.steps)
 
 
-def shapley_values(paths: Sequence[Path], features: Sequence[str], owners: dict[str, str]) -> Column:
+def shapley_values(
+    paths: Sequence[Path], features: Sequence[str], owners: dict[str, str]
+) -> Column:
     """An array with the contribution of each of `features` to the row's log-odds.
 
     A split on one of the expressions in `owners` counts as a split on the feature that owns it.

@@ -89,11 +89,15 @@ class TreeEnsemble:
         return rows.withColumn(output, sigmoid(F.expr(self.margin())))
 
     def explain(
-        self, rows: DataFrame, features: list[str] | None = None, owners: dict[str, str] | None = None
+        self,
+        rows: DataFrame,
+        features: list[str] | None = None,
+        owners: dict[str, str] | None = None,
     ) -> DataFrame:
         """Add `base_margin`, and `contributions` in the order of `features`, by default its own.
 
-        Where the trees split on SQL expressions derived from the features, `owners` says from which.
+        Where the trees split on SQL expressions derived from the features, `owners` says from
+        which.
         """
         base_margin = sum(path.value * path.share for path in self.paths)
         contributions = shapley_values(self.paths, features or self.features, owners or {})

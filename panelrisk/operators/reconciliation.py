@@ -103,7 +103,7 @@ def _too_wide(gap: str) -> str:
 
 
 def _compare_pairs(pairs: DataFrame) -> DataFrame:
-    """Compare the pairs of loan-months in which a record meets at most MAX_JOINED_UPDATES reports."""
+    """Compare pair by pair, where a record meets at most MAX_JOINED_UPDATES reports."""
     compared = pairs.selectExpr(
         *KEY,
         "n_sent",

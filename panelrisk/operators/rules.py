@@ -180,7 +180,9 @@ def violation_summary(checked: DataFrame, catalogue: DataFrame) -> DataFrame:
     return both.select(*entries.columns, "violations", share).where("_listed").drop("_listed")
 
 
-def summary_of_counts(violations: dict[str, int], n_records: int, catalogue: DataFrame) -> DataFrame:
+def summary_of_counts(
+    violations: dict[str, int], n_records: int, catalogue: DataFrame
+) -> DataFrame:
     """`violation_summary`, from the records that were seen to break each rule of the catalogue."""
     own = constant(violations, "map<string, bigint>")[F.col("rule_id")]
     counted = _described(catalogue).withColumn("violations", own)
@@ -231,5 +233,8 @@ def _reliable(
 
 def _described(catalogue: DataFrame) -> DataFrame:
     return catalogue.selectExpr(
-        "id AS rule_id", "name AS rule_name", "severity", "array_join(fields, ',') AS checked_fields"
+        "id AS rule_id",
+        "name AS rule_name",
+        "severity",
+        "array_join(fields, ',') AS checked_fields",
     )

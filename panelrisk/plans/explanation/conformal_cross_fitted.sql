@@ -31,7 +31,8 @@ WITH scores AS (
     WHERE residual IS NOT NULL
 ), margin AS (
     SELECT count(*) AS n_calibrate,
-           list_sort(list(residual / scale))[least((90 * (count(*) + 1) + 99) // 100, count(*))] AS q
+           list_sort(list(residual / scale))
+               [least((90 * (count(*) + 1) + 99) // 100, count(*))] AS q
     FROM residuals WHERE fold = 'calibrate'
 )
 SELECT trust_band, n_calibrate, q, count(*) AS n_holdout, avg(q * scale) AS mean_half_width,

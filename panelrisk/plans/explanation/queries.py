@@ -84,7 +84,8 @@ def conformal_trust_scaled(
 def conformal_cross_fitted(spark: SparkSession, input_dir: str, *, n_folds: int = 5) -> DataFrame:
     """Calibrate the logged linear default score, and check its cross-fitted margin in each band.
 
-    The margin is measured on the calibrate rows, each under a calibrator that has not seen its loan.
+    The margin is measured on the calibrate rows, each under a calibrator that has not seen its
+    loan.
     """
     book, model = LoanBook(spark, input_dir), ([DEFAULT_12M], ["linear"])
     scored = metrics.logged_scores(book.logged_with_trust(), book.calendar, *model, ["trust_score"])

@@ -150,7 +150,7 @@ class InputFolder:
 
     def _as_stored(self, part: str, kind: str) -> DataFrame:
         path, options = f"{self.path}/{part}.{kind}", _READ_OPTIONS[kind]
-        # A file whose values may span lines cannot be split, which only a folder of files can afford.
+        # A file whose values may span lines cannot be split, which only a folder can afford.
         if kind == "csv" and not files.is_file(self.spark, path):
             options = options | {"multiLine": "true"}
         return self.spark.read.load(path, kind, **options)

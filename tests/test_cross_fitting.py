@@ -25,7 +25,8 @@ def buckets(rows: pd.DataFrame) -> pd.Series:
 
 
 def test_each_loan_is_calibrated_by_the_other_folds_alone(spark):
-    rows = pd.concat([made_up_scores(90, seed=0), made_up_scores(10, seed=1).assign(fold="holdout")])
+    holdout = made_up_scores(10, seed=1).assign(fold="holdout")
+    rows = pd.concat([made_up_scores(90, seed=0), holdout])
     scored = spark.createDataFrame(rows).selectExpr("*", "raw AS score")
     found = cross_calibrated(scored, n_folds=3).toPandas()
     folds = buckets(found) % 3

@@ -45,8 +45,9 @@ def records(spark, book, pack):
 def test_the_pack_reads_back_as_the_newly_labelled_book(spark, book, pack, records):
     given, packed = LoanBook(spark, book), LoanBook(spark, pack)
     assert_same_rows(packed.panel.drop(*LABELS), given.panel.drop(*LABELS))
-    assert_same_rows(packed.panel.select("record_id", *LABELS), records.select("record_id", *LABELS))
-    for name in ("loans", "servicer_updates", "macro_scenarios", "audit_findings", "pack_documents"):
+    labels = ["record_id", *LABELS]
+    assert_same_rows(packed.panel.select(labels), records.select(labels))
+    for name in "loans servicer_updates macro_scenarios audit_findings pack_documents".split():
         assert_same_rows(packed.table(name), given.table(name))
     assert list(csv_rows(pack / "loan_months_test.csv")) == ["record_id", *PANEL]
     assert_same_rows(data_quality_job(spark, str(pack)), defined("data_quality_job", book))
@@ -64,7 +65,8 @@ def test_the_template_has_a_blank_row_for_each_loan_to_score(pack, records):
 @pytest.mark.usefixtures("records")
 def test_the_manifest_lists_every_file_but_itself(pack):
     visible = (file for file in pack.rglob("[!._]*") if file.is_file())
-    digests = {str(f.relative_to(pack)): hashlib.sha256(f.read_bytes()).hexdigest() for f in visible}
+    contents = {str(file.relative_to(pack)): file.read_bytes() for file in visible}
+    digests = {name: hashlib.sha256(content).hexdigest() for name, content in contents.items()}
     del digests["manifest.json"]
     assert json.loads((pack / "manifest.json").read_text()) == digests
     assert set(csv_rows(pack.parent / "reports/panel_summary").period) == {"train", "test"}

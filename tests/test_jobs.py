@@ -214,7 +214,7 @@ class TestFullRun:
         assert covered.mean() > 0.85
         assert by_band["HIGH"] == pytest.approx(covered[holdout.trust_score > 0.8].mean())
 
-    def test_the_exported_pipeline_scores_as_the_job_does(self, spark, medium_book, output, tmp_path):
+    def test_the_exported_pipeline_scores_alike(self, spark, medium_book, output, tmp_path):
         own = shutil.copytree(output.path, tmp_path / "run")
         exported = pipeline_export_job(spark, medium_book, str(own)).drop("outlier_score")
         scored = output.read_result("portfolio_scoring_job")

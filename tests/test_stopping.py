@@ -45,7 +45,8 @@ def made_up_rows(spark, n_loans: int, n_months: int, **expressions: str):
 def test_the_earliest_least_loss_is_the_best_and_sets_the_last_round():
     recipe = Recipe(max_rounds=8, learning_rate=0.1, min_leaf_rows=1, patience=3, seed=0)
     assert best_round([3, 2, 2, 5]) == 2 and recipe.last_round([3, 2, 2, 5]) == 5
-    assert recipe.last_round([3, 2, 2, 5, 1, 0]) == 8 == replace(recipe, patience=None).last_round([])
+    assert recipe.last_round([3, 2, 2, 5, 1, 0]) == 8
+    assert replace(recipe, patience=None).last_round([]) == 8
 
 
 def test_training_goes_on_past_an_early_plateau(spark, monkeypatch):
