@@ -2,8 +2,8 @@
 
 Posting lists are cut at the same vector numbers, and each piece knows its greatest weight. Those
 maxima bound what any vector of a block can score, so a query visits its blocks best first, and
-stops when no other could still reach the neighbours found. Many queries go side by side. The longest
-lists are stored densely, so that their part of a visit is one matrix product.
+stops when no other could still reach the neighbours found. Many queries go side by side. The
+longest lists are stored densely, so that their part of a visit is one matrix product.
 """
 
 from dataclasses import dataclass
@@ -81,7 +81,8 @@ class BlockMaxIndex:
         found, products = np.full((n_queries, k), -1), np.zeros((n_queries, k))
         step = _SCORES_AT_ONCE // (self.dense.shape[0] * self.dense.shape[2]) + 1
         for first in range(0, n_queries, step):
-            own, n = slice(*queries.searchsorted([first, first + step])), min(step, n_queries - first)
+            own = slice(*queries.searchsorted([first, first + step]))
+            n = min(step, n_queries - first)
             scores, bars = self._search(queries[own] - first, terms[own], weights[own], n, k)
             query, vector = np.nonzero(scores >= np.maximum(bars, 10.0**-DECIMALS))
             score = scores[query, vector].round(DECIMALS)

@@ -45,7 +45,7 @@ class _Totals(NamedTuple):
 
 
 def numbered_turns(conversations: DataFrame) -> DataFrame:
-    """The rows of `conversations` (`conv_id`, `turn`, `role`, `text`) in the form that a trie takes.
+    """The rows of `conversations` (`conv_id`, `turn`, `role`, `text`) as a trie takes them.
 
     A null role or text is empty, and texts are read whole. Turns are in the order of `turn`, null
     first, and ties go by role and then text; a repeated row is one more turn. The rows without a
@@ -103,7 +103,8 @@ class ConversationTrie:
         order = [F.desc_nulls_first("depth")]
         nodes = materialize(map_sorted_groups(rows, ["branch"], order, _expand, schema))
 
-        above = nodes.where("has_branches").selectExpr("node AS parent", "conv_id AS parent_conv_id")
+        above = nodes.where("has_branches")
+        above = above.selectExpr("node AS parent", "conv_id AS parent_conv_id")
         tops = lookup(nodes.where("is_top").drop("parent_conv_id"), above, "parent", "node")
         nodes = nodes.where("NOT is_top").unionByName(tops).drop("is_top", "has_branches")
         return cls(nodes, compacted.visits.where("NOT goes_on").select("conv_id", "node"))

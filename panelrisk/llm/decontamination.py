@@ -56,10 +56,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling
 
     Words are runs of letters and digits in lower case, so case, spacing and punctuation hide
     nothing; in a script without spaces, each character is one. Texts are read whole, however long.
-    An item shorter than a tile must stand in one piece, and only one without a word matches nothing.
-    A null or empty document is clean.
-    Repeated documents each come back, repeated items count once, and a null id is an id like any
-    other. Other columns are ignored. No documents give no rows, and no items leave all clean.
+    An item shorter than a tile must stand in one piece, and only one without a word matches
+    nothing. A null or empty document is clean. Repeated documents each come back, repeated items
+    count once, and a null id is an id like any other. Other columns are ignored. No documents give
+    no rows, and no items leave all clean.
 
     Returns `doc_id`, `contaminated`, the best-covered `item_id` (the smallest in a tie) and its
     `coverage` (0 if clean), and `matches`: every item held, with its coverage and its `tiles`,

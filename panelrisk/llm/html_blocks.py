@@ -226,8 +226,10 @@ def _naming(classes: str, anchor: str) -> _Naming:
     plain, hints, content, declares, frames = set(), False, False, False, False
     for name in _DESCRIBES_STATE.sub("", f"{classes} {anchor}").split():
         words = list(map(str.lower, _NAME_WORD.findall(name)))
-        own, found = [word for word in words if word not in _FRAME_NAMES], _FURNITURE_NAMES & {*words}
-        if found & _COMMENT_NAMES or (found and name != anchor and (len(found) > 1 or own[-1] in found)):
+        own = [word for word in words if word not in _FRAME_NAMES]
+        found = _FURNITURE_NAMES.intersection(words)
+        is_borne_out = len(found) > 1 or not found.isdisjoint(own[-1:])
+        if found & _COMMENT_NAMES or (is_borne_out and name != anchor):
             plain |= found
         of_another = own[:1] == words[:1] and words[-1:] == ["content"]
         hints |= bool(found)

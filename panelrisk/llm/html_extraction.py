@@ -150,11 +150,13 @@ def _weigh_hints(blocks: list[Block], labels: list[Label], rules: BlockRules) ->
 
     One that reads as part of an article has few links, and claims text or has a heading or a good
     paragraph. In a declared article that clears it, and elsewhere leaves it to its neighbours. The
-    others are furniture. A hint is ignored where such an element has more prose than all unnamed ones.
+    others are furniture. A hint is ignored where such an element has more prose than all unnamed
+    ones.
     """
 
     def prose_in(places: Iterable[int]) -> int:
-        return sum(len(blocks[n].text) for n in places if labels[n] in (Label.GOOD, Label.NEARLY_GOOD))
+        prose = (n for n in places if labels[n] in (Label.GOOD, Label.NEARLY_GOOD))
+        return sum(len(blocks[n].text) for n in prose)
 
     suspects, all_prose = defaultdict(list), prose_in(range(len(blocks)))
     for place, block in enumerate(blocks):

@@ -44,7 +44,7 @@ class LanguageModel:
     def fit_and_score(
         cls, docs: DataFrame, teaches: Column, training: Training = Training()
     ) -> tuple["LanguageModel", DataFrame]:
-        """`fit` on the rows for which `teaches` holds and `score` all, from one encoding of them."""
+        """`fit` on the rows for which `teaches` holds, and `score` all, from one encoding."""
         model, blocks = cls._fit(docs, teaches, training)
         return model, model._score(blocks)
 
@@ -64,7 +64,8 @@ class LanguageModel:
         vocabulary = Vocabulary.count(docs.where(teaches), training)
         blocks = vocabulary.encode(docs, teaches)
         network = ClassNetwork.fit(blocks, vocabulary.classes, training)
-        return cls(vocabulary, network, Tail.fit(blocks, vocabulary.tail, network, training)), blocks
+        tail = Tail.fit(blocks, vocabulary.tail, network, training)
+        return cls(vocabulary, network, tail), blocks
 
     def _score(self, blocks: DataFrame) -> DataFrame:
         ids = blocks.select("block", F.posexplode("doc_ids").alias("owner", "doc_id"))

@@ -105,7 +105,7 @@ _NOTICES = (
         )
     ),
 )
-# An identifier may go on with a version or a variant of the same terms, and must then be at its end.
+# An identifier may go on with a version or a variant of the same terms, and must then end.
 _SPDX_TAG = r"(?i)identifier\W+{}(?:-only|-or-later|-\d\.\d|-\d-clause)?(?![-.]?\w)"
 _SPDX_TAGS = tuple(
     Template.phrase(

@@ -182,7 +182,8 @@ def _distinct_places(matches: Column) -> Column:
 
     def placed(match: Column) -> Column:
         first_word = F.greatest(match["start"], F.lit(0)).cast("bigint").alias("first_word")
-        return F.struct(first_word, *(match[name].alias(name) for name in (*_REPORTED, "yields_to")))
+        fields = (match[name].alias(name) for name in (*_REPORTED, "yields_to"))
+        return F.struct(first_word, *fields)
 
     return F.sort_array(F.transform(F.filter(matches, is_best), placed))
 
@@ -195,7 +196,8 @@ def _longest(places: Column, n_templates: int) -> Column:
 
     def stands(match: Column, position: Column) -> Column:
         def prevails(other: Column) -> Column:
-            shared = F.least(end(match), end(other)) - F.greatest(match.first_word, other.first_word)
+            start = F.greatest(match["first_word"], other["first_word"])
+            shared = F.least(end(match), end(other)) - start
             is_longer = F.array_contains(match["yields_to"], other["template"])
             return is_longer & (2 * shared > match["n_words"])
 

@@ -15,11 +15,11 @@ from panelrisk.runtime import materialize, scratch_folder
 def dedup_lines(docs: DataFrame, min_key_chars: int = 10, n_batches: int = 4) -> DataFrame:
     """`docs` with each repeated line left only in the smallest `doc_id` that holds it.
 
-    Whole texts, however long, are split at line feeds. Lines are compared by 128-bit hashes of their
-    keys: the line without ASCII white space at its ends and with A to Z in lower case. A key under
-    `min_key_chars` code points always stays, and so do repeats within the document that owns a key.
-    The documents pass through a new `LineIndex` in `n_batches` ranges of ids; the result is the same
-    for any number.
+    Whole texts, however long, are split at line feeds. Lines are compared by 128-bit hashes of
+    their keys: the line without ASCII white space at its ends and with A to Z in lower case. A key
+    under `min_key_chars` code points always stays, and so do repeats within the document that owns
+    a key. The documents pass through a new `LineIndex` in `n_batches` ranges of ids; the result is
+    the same for any number.
 
     A null or empty text is one empty line. Rows with the same id, repeated ones too, own lines
     together, and a null id comes after all others. Every row comes back, even with no line left,

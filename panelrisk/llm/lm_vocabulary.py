@@ -92,7 +92,8 @@ class Vocabulary:
                 yield pa.record_batch({"token": tokens, "n": np.bincount(codes)})
                 yield pa.record_batch({"token": [END], "n": [batch.num_rows]})
 
-        partial = docs.select(whole_text().alias("text")).mapInArrow(tallies, "token string, n long")
+        texts = docs.select(whole_text().alias("text"))
+        partial = texts.mapInArrow(tallies, "token string, n long")
         counts = materialize_and_release(partial.groupBy("token").agg(F.sum("n").alias("n")))
         n_tokens, n_distinct, n_texts = counts.selectExpr(
             "coalesce(sum(n), 0)", "count(*)", f"coalesce(sum(n) FILTER (WHERE token = '{END}'), 0)"
@@ -110,7 +111,8 @@ class Vocabulary:
         masses = 1 + np.r_[n_texts, head["n"].to_numpy(), np.zeros(n_tails)]
         for class_no, mass in tail.groupBy("class_no").agg(F.sum(n + 1)).collect():
             masses[class_no] += mass
-        return cls(counts, tail, n_tokens, n_distinct, Classes(head["token"].combine_chunks(), masses))
+        classes = Classes(head["token"].combine_chunks(), masses)
+        return cls(counts, tail, n_tokens, n_distinct, classes)
 
     def encode(self, docs: DataFrame, teaches: Column) -> DataFrame:
         """Store `docs` as numbered blocks of a few megabytes, each a row that `Block` reads."""
@@ -188,6 +190,6 @@ def _tokenise(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     coded = pc.dictionary_encode(words.strings())
     is_long = pc.greater(pc.binary_length(coded.dictionary), _LONGEST_TOKEN)
     long = coded.dictionary.filter(is_long).to_pylist()
-    digests = pa.array((f"H{hashlib.sha256(one.encode()).hexdigest()}" for one in long), pa.string())
+    digests = pa.array([hashlib.sha256(one.encode()).hexdigest() + "H" for one in long], "string")
     tokens = pc.replace_with_mask(coded.dictionary, is_long, digests)
     return words.offsets, tokens, coded.indices.to_numpy()

@@ -39,9 +39,9 @@ def build_manifest(
     first in both. Rows that share an id go by their digests, and repeated rows are a leaf each. A
     null field differs from an empty one. Other columns are ignored, and no rows give no rows.
 
-    Returns `doc_id`, `group`, `position` in the group from 0, `leaf`, `subroot`, `root` and `proof`.
-    That has one step for each level from the leaf to the root: the digests that the parent hashes,
-    with a `*` in place of the one that the proof has reached.
+    Returns `doc_id`, `group`, `position` in the group from 0, `leaf`, `subroot`, `root` and
+    `proof`. That has one step for each level from the leaf to the root: the digests that the parent
+    hashes, with a `*` in place of the one that the proof has reached.
     """
     leaves = docs.select(
         F.col(group).alias("tree"),

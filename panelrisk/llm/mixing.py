@@ -54,9 +54,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> Data
     are scaled up; with none left, every rate is the mixture's size. Targets that no rates can meet
     are approached by least squares.
 
-    Tokens are runs between ASCII white space, in the whole text however long. A null, empty or blank
-    text has none and gets the rate 0. Repeated rows each count and come back alike, and a null id is
-    an id like any other. Other columns are ignored, and no rows give no rows.
+    Tokens are runs between ASCII white space, in the whole text however long. A null, empty or
+    blank text has none and gets the rate 0. Repeated rows each count and come back alike, and a
+    null id is an id like any other. Other columns are ignored, and no rows give no rows.
 
     Returns `doc_id`, `n_tokens`, `posteriors` (domain and chance), the likeliest `domain` (the
     first by name in a tie), `rate` and `n_copies`, a repeatable draw whose mean is the rate. Every
@@ -92,8 +92,8 @@ def fit_rates(members: DataFrame, shares: Sequence[float], mixture: Mixture) ->
     by 1, so the step needs no tuning. It starts from equal rates, and so ends near them. Each step
     is one aggregation.
 
-    Also adds the widest `gap` that is left between a domain's expected and wanted tokens, as a share
-    of the corpus, and whether the descent had `converged` before `max_steps` ended it.
+    Also adds the widest `gap` that is left between a domain's expected and wanted tokens, as a
+    share of the corpus, and whether the descent had `converged` before `max_steps` ended it.
     """
     chances = [F.col("chances")[number] for number in range(len(shares))]
 

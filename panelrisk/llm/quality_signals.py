@@ -44,7 +44,7 @@ def _kind(byte: int) -> int:
 
 
 _KINDS = bytes(map(_kind, range(256)))
-_ALPHABET_LEADS = range(0xCE, 0xDC)  # first UTF-8 bytes of Greek, Cyrillic, Hebrew, Arabic and others
+_ALPHABET_LEADS = range(0xCE, 0xDC)  # the first UTF-8 bytes of the alphabets from Greek to Arabic
 _STOP_HASHES = np.sort(Words.between_spaces(pa.array(sorted(STOP_WORDS))).hashes())
 
 
@@ -96,7 +96,8 @@ class WordTraits:
         found["reused"] = self._n_reused(self.hashes)
         found["reused_pairs"] = self._n_reused(self._pairs(self.hashes))
         shares = {name: n / np.maximum(self.counts, 1) for name, n in found.items()}
-        others = self._starts.searchsorted(np.flatnonzero(self._byte_kinds & (0xFF ^ _LETTER)), "right")
+        others = np.flatnonzero(self._byte_kinds & (0xFF ^ _LETTER))
+        others = self._starts.searchsorted(others, "right")
         n_bytes = np.bincount(self.owners, self.lengths, len(self.counts))
         shares["non_letter_bytes"] = self._tally(self.owners[others - 1]) / np.maximum(n_bytes, 1)
         return [self.counts, *(shares[name] for name in SHARES)]
@@ -107,7 +108,8 @@ class WordTraits:
         Each word gives its shape, in which all alphabets are alike, and that shape with its
         predecessor's in outline. A word that the text has used before gives itself too. Three more
         features count the pairs used before, the words that are not plain, and a few blank words in
-        every text, so that a very short one is not judged on chance. A value is the root of a share.
+        every text, so that a very short one is not judged on chance. A value is the root of a
+        share.
         """
         kinds = self.kinds & (0xFF ^ _FOREIGN) | (self.kinds & _FOREIGN > 0) * np.uint8(_LOWER)
         outline = kinds.astype(np.uint64) << 3
@@ -118,7 +120,8 @@ class WordTraits:
         hashed = np.r_[shapes, self._pairs(scramble(~outline)), repeated.view(np.uint64)]
         blanks = np.arange(len(self.counts)).repeat(_BLANK_WORDS)
         counted = self._reused(self._pairs(self.hashes))[0], self.owners[~self.plain], blanks
-        buckets = np.r_[(hashed % n_buckets).view(np.int64), np.arange(3).repeat([*map(len, counted)])]
+        fixed = np.arange(len(counted)).repeat([*map(len, counted)])
+        buckets = np.r_[(hashed % n_buckets).view(np.int64), fixed]
         owners = np.r_[self.owners, self.owners, repeaters, *counted]
         owners, buckets, counts = count_pairs(owners, buckets, n_buckets)
         return owners, buckets, np.sqrt(counts / (self.counts[owners] + _BLANK_WORDS))

@@ -113,7 +113,8 @@ def fingerprints(texts: pa.Array, settings: SimHash = SimHash()) -> np.ndarray:
     words, width = Words.between_spaces(pc.ascii_lower(texts)), settings.shingle_words
     strings, n_words = words.strings().cast(pa.binary()), words.counts()
     n_shingles = np.maximum(n_words - width + 1, n_words > 0)
-    firsts, owners = ranges(words.offsets[:-1], n_shingles), np.arange(len(texts)).repeat(n_shingles)
+    firsts = ranges(words.offsets[:-1], n_shingles)
+    owners = np.arange(len(texts)).repeat(n_shingles)
 
     n_set = np.zeros((len(texts), 8, 8))
     for start in range(0, len(firsts), _SHINGLES_AT_ONCE):

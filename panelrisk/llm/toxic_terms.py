@@ -50,11 +50,12 @@ class Bags(NamedTuple):
 
 
 def term_weights(docs: DataFrame, examples: DataFrame, penalty: float, boost: float) -> DataFrame:
-    """Every `term` of `docs`: how many hold it as `n`, its `stress`, and that times IDF as `weight`.
+    """Every `term`, the `n` of `docs` that hold it, its `stress`, and that times IDF as `weight`.
 
-    The stress is 1, unless the term goes with `toxic` = 1 in `examples`. Then it gains `boost` times
-    the excess of its log odds ratio over 1, as far as the G-test bears that out. More examples bring
-    more terms that could pass by chance, so the bar for half of it is `penalty` times their log.
+    The stress is 1, unless the term goes with `toxic` = 1 in `examples`. Then it gains `boost`
+    times the excess of its log odds ratio over 1, as far as the G-test bears that out. More
+    examples bring more terms that could pass by chance, so the bar for half of it is `penalty`
+    times their log.
     """
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     holders = _holders(docs, "n")

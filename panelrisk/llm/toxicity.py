@@ -88,10 +88,10 @@ def toxicity_scores(
 
     The examples are a sample of the labelled documents, bounded by `max_examples` and
     `max_postings`. Labels with a null id or value are ignored, and of an id's conflicting labels 1
-    counts. A score depends on the whole text alone, however long, so null ids and repeated rows come
-    back as they are. A text that shares no term with any example, such as a null or empty one, has
-    no neighbours and the vote 0. Of equally near examples the clean one comes first. Without a toxic
-    example every score is near 0. Other columns are ignored, and no rows give no rows.
+    counts. A score depends on the whole text alone, however long, so null ids and repeated rows
+    come back as they are. A text that shares no term with any example, such as a null or empty one,
+    has no neighbours and the vote 0. Of equally near examples the clean one comes first. Without a
+    toxic example every score is near 0. Other columns are ignored, and no rows give no rows.
 
     Returns `doc_id`, the calibrated `score` from 0 to 1, the raw `vote`, and as evidence the text's
     stressed `terms` and its nearest `neighbours`.
@@ -181,11 +181,13 @@ def _index(chosen: DataFrame, weights: DataFrame, is_common: Column) -> Examples
     hashes, values, is_evidence = (own.to_numpy() for own in held.toArrow().sort_by("term").columns)
 
     table = chosen.toArrow().sort_by("number")
-    (terms, numbers), (counts, _) = (from_lists(table[c].combine_chunks()) for c in ("terms", "counts"))
+    terms, numbers = from_lists(table["terms"].combine_chunks())
+    counts, _ = from_lists(table["counts"].combine_chunks())
     terms = hashes.searchsorted(terms)
     units, _ = _unit_vectors(numbers, values[terms], counts, len(table))
     index = BlockMaxIndex.build(numbers, terms, units, len(hashes))
-    return Examples(hashes, values, is_evidence, index, *(table[c].to_pylist() for c in ("doc_id", "toxic")))
+    doc_ids, labels = table["doc_id"].to_pylist(), table["toxic"].to_pylist()
+    return Examples(hashes, values, is_evidence, index, doc_ids, labels)
 
 
 def _unit_vectors(owners: np.ndarray, weights: np.ndarray, counts: np.ndarray, n: int) -> tuple:
@@ -229,7 +231,8 @@ def _calibration(chosen: DataFrame, shared: Broadcast, labels: list[int], k: int
             yield pa.record_batch([batch["number"], batch["toxic"], found, cosines], names)
 
     names = ["number", "toxic", "found", "cosines"]
-    nearest = chosen.mapInArrow(search, "number int, toxic int, found array<int>, cosines array<double>")
+    schema = "number int, toxic int, found array<int>, cosines array<double>"
+    nearest = chosen.mapInArrow(search, schema)
     others = f"slice(filter(arrays_zip(found, cosines), one -> one.found != number), 1, {k})"
     trials = nearest.selectExpr("toxic", f"{others}.found AS found", f"{others}.cosines AS cosines")
     votes = trials.select(_vote(labels), "toxic", F.lit(1)).collect()

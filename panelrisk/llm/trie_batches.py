@@ -49,8 +49,8 @@ class CompactedTrie:
     """The compacted `edges` of every `branch`, and the `visits` that conversations pay to them.
 
     A visit enters its branch at `depth` and leaves at `node`, after which its conversation ends or
-    `goes_on`. It has `saved` the words of the turns that were there before it. It `opens` the branch
-    if none was, and `is_tip` if it made a node below which the branch has nothing.
+    `goes_on`. It has `saved` the words of the turns that were there before it. It `opens` the
+    branch if none was, and `is_tip` if it made a node below which the branch has nothing.
     """
 
     edges: DataFrame

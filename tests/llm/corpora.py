@@ -39,8 +39,8 @@ RUSSIAN = (
 )
 POLISH = (
     "Wczesnym rankiem wyszliśmy z domu, żeby zdążyć nad rzekę przed południem. Na brzegu stali już"
-    " wędkarze, ale ryby brały słabo, więc nikt się nie spieszył. Rozpaliliśmy ognisko, zagotowaliśmy"
-    " wodę, czekając, aż mgła się podniesie."
+    " wędkarze, ale ryby brały słabo, więc nikt się nie spieszył. Rozpaliliśmy ognisko,"
+    " zagotowaliśmy wodę, czekając, aż mgła się podniesie."
 )
 
 # Nulls, blanks, a very long text and word, repeated rows, and one id with two texts.

@@ -55,9 +55,9 @@ LAYOUTS = {
     "comments that follow their heading as siblings": (
         f"<article>{{}}<h2>3 Comments</h2><p>{ASIDE}</p><h4>Ann</h4><p>{ASIDE}</p></article>"
     ),
-    "the same on a page without telling markup": f"<div>{{}}<h2>3 Comments</h2><p>{ASIDE}</p></div>",
+    "the same without telling markup": f"<div>{{}}<h2>3 Comments</h2><p>{ASIDE}</p></div>",
     "the content of a box": f"<div class=post>{{}}</div><div class=widget-content><p>{ASIDE}</div>",
-    "the same beside an unnamed article": f"<div>{{}}</div><div class=widget-content><p>{ASIDE}</div>",
+    "the same by an unnamed article": f"<div>{{}}</div><div class=widget-content><p>{ASIDE}</div>",
     "links under a name that only hints": (
         f"<article>{{}}<section id=related-posts><h2>More</h2>{LINKS}</section></article>"
     ),
@@ -82,7 +82,7 @@ PAGES = {
         STORY_BLOCKS,
     ),
     **{
-        f"{name} prose in plain blocks": (f"<div>{LINKS}</div><div>{text}</div><div>{text}</div>", [text] * 2)
+        f"{name} prose": (f"<div>{LINKS}</div><div>{text}</div><div>{text}</div>", [text] * 2)
         for name, text in {"Russian": RUSSIAN, "Polish": POLISH}.items()
     },
     "a subheading that only speaks of comments": (
@@ -98,8 +98,8 @@ PAGES = {
         ["Title", ONE],
     ),
     "furniture around and within an article": (
-        "{0}<article><h1>Title</h1><p>{1}<p>Yes.{0}<p>No.<p>{2}</article>{0}".format(
-            "".join(FURNITURE).replace("<h1>Site</h1>", ""), ONE, TWO
+        "{0}<article><h1>Title</h1><p>{1}<p>Yes.{3}<p>No.<p>{2}</article>{0}".format(
+            "".join(FURNITURE), ONE, TWO, "".join(FURNITURE[1:])  # an article's header is its own
         ),
         ["Title", ONE, "Yes.", "No.", TWO],
     ),

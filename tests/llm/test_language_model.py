@@ -63,7 +63,8 @@ def test_scores_equal_a_full_softmax_at_every_token(spark, n_classes):
         shard = shards[number]
         leaves = range(shard.trees.starts[tree], shard.trees.ends[tree])
         is_own = counts.get(token, 0) >= SMALL.min_count
-        return shard, leaves, shard.leaves[shard.words.index(token).as_py()] if is_own else leaves[-1]
+        leaf = shard.leaves[shard.words.index(token).as_py()] if is_own else leaves[-1]
+        return shard, leaves, leaf
 
     masses = np.bincount(list(map(class_of, counts)), [n + 1 for n in counts.values()], size)
     masses[classes.first_tail :] += 1
@@ -78,7 +79,8 @@ def test_scores_equal_a_full_softmax_at_every_token(spark, n_classes):
         for distance, word in enumerate(before):
             if class_of(word) >= classes.first_tail:
                 shard, _, leaf = place_of(word)
-                context = context + np.split(shard.vectors[shard.trees.n_nodes :], 2)[distance][leaf]
+                by_distance = np.split(shard.vectors[shard.trees.n_nodes :], 2)
+                context = context + by_distance[distance][leaf]
                 break
         chances = plain_softmax(network.tree, network.vectors, range(size), masses, context)
         if class_of(token) < classes.first_tail:

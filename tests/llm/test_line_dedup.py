@@ -37,7 +37,7 @@ def test_the_smallest_id_keeps_a_line_however_many_batches_there_are(spark, n_ba
 
 def test_kept_lines_equal_those_of_one_pass_with_a_dictionary(spark):
     draw, owners, expected = random.Random(0), {}, {}
-    lines = [f"{pad}{word} {n}" for pad in ("", " \t") for word in ("Line no", "LINE NO") for n in range(150)]
+    lines = [f"{start} {n}" for start in ("Line no", "LINE NO", " \tline no") for n in range(150)]
     texts = {n: draw.choices(lines, k=draw.randint(1, 8)) for n in range(-50, 100)}
     for doc_id, own in texts.items():
         keys = [line.strip().lower() for line in own]

@@ -54,7 +54,7 @@ def dense_vectors(texts: list[str], marks: np.ndarray) -> np.ndarray:
     def stress(holds: np.ndarray) -> float:
         table = np.array([[np.sum((holds == h) & (marks == m)) for m in (1, 0)] for h in (1, 0)])
         expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(marks)
-        g = 2 * sum(seen * math.log(seen / due) for seen, due in zip(table.flat, expected.flat) if seen)
+        g = 2 * sum(n * math.log(n / due) for n, due in zip(table.flat, expected.flat) if n)
         (a, b), (c, d) = table + 0.5
         trust = np.clip(g / math.log(len(marks) + 2) - 1.5, 0, 1)
         return 1 + 2 * trust * max(math.log(a * d / (b * c)) - 1, 0)
@@ -113,7 +113,9 @@ def test_a_score_depends_on_the_text_alone_and_comes_with_evidence(spark):
     assert found[9001].neighbours == []
 
 
-@pytest.mark.parametrize("settings", [Neighbourhood(max_examples=5), Neighbourhood(max_postings=17)])
+@pytest.mark.parametrize(
+    "settings", [Neighbourhood(max_examples=5), Neighbourhood(max_postings=17)]
+)
 def test_the_examples_stay_within_their_bounds(spark, monkeypatch, settings):
     index, built = toxicity._index, []
     monkeypatch.setattr(toxicity, "_index", lambda *given: built.append(index(*given)) or built[0])
