@@ -11,12 +11,10 @@ probability is exactly normalised, at a cost that grows with the logarithm of th
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 
 from panelrisk.llm.batches import ranges
-from panelrisk.llm.logistic import sigmoid
 
 STORED = np.float16  # how vectors are kept and sent; the arithmetic is in single precision
 WIDTH = 32  # the most children of a node
@@ -51,28 +49,36 @@ class Trees:
             masses, sizes, above = totals, n_parents, parents[above]
         self.paths = np.array(paths)
 
-    def log_lifts(self, targets: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    def log_lifts(
+        self, targets: np.ndarray, contexts: np.ndarray, leaves: np.ndarray
+    ) -> np.ndarray:
         """The natural log of each leaf's probability in its context over its unigram one."""
-        order, lifts = np.argsort(leaves), np.zeros(len(leaves))
-        nodes, contexts = leaves[order], contexts.take(order, axis=0)
+        order, lifts = _sorting(leaves), np.zeros(len(leaves), np.float32)
+        nodes, contexts = leaves[order].astype(np.intp), contexts.take(order, axis=0)
+        columns = np.arange(_TOKENS_PER_PRODUCT)
         for offset, parents, firsts, shares in self.levels:
-            above = parents[nodes]
-            chosen, starts = nodes - firsts[above], np.diff(above, prepend=-1) > 0
-            starts[::_TOKENS_PER_PRODUCT] = True
-            for start, end in pairwise([*np.flatnonzero(starts).tolist(), len(order)]):
-                first, last = firsts[above[start] : above[start] + 2]
-                scores = targets[offset + first : offset + last] @ contexts[start:end].T
-                scores -= scores.max(axis=0)
-                own = scores[chosen[start:end], np.arange(end - start)]
-                lifts[start:end] += own - np.log(shares[first:last] @ np.exp(scores, out=scores))
-            nodes = above
+            bounds = nodes.searchsorted(firsts)
+            for parent in np.flatnonzero(np.diff(bounds)).tolist():
+                children = slice(firsts[parent], firsts[parent + 1])
+                for start in range(bounds[parent], bounds[parent + 1], _TOKENS_PER_PRODUCT):
+                    own = slice(start, min(start + _TOKENS_PER_PRODUCT, bounds[parent + 1]))
+                    scores = targets[offset:][children] @ contexts[own].T
+                    scores -= scores.max(axis=0)
+                    lifts[own] += scores[nodes[own] - children.start, columns[: scores.shape[1]]]
+                    lifts[own] -= np.log(shares[children] @ np.exp(scores, out=scores))
+            nodes = parents[nodes]
         return np.bincount(order, lifts, len(order))
 
+    def parents(self, leaves: np.ndarray) -> np.ndarray:
+        """For each of `leaves`, a number that its siblings share."""
+        return self.levels[0][1][leaves]
+
     def noise(self, leaves: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
         """For each of `leaves`, `n` unigram draws from its own tree."""
         trees = self.ends.searchsorted(leaves, "right")[:, None]
         low, high = self.edges[self.starts[trees]], self.edges[self.ends[trees]]
-        draws = self.edges.searchsorted(low + (high - low) * random.random((len(leaves), n)), "right")
+        points = low + (high - low) * random.random((len(leaves), n))
+        draws = self.edges.searchsorted(points, "right")
         return np.minimum(draws, self.ends[trees]) - 1
 
 
@@ -82,17 +88,29 @@ class AdaGrad:
     def __init__(self, vectors: np.ndarray, learning_rate: float):
         self.vectors, self.learning_rate = vectors.astype(np.float32), learning_rate
         self.squares = np.full(len(vectors), _FIRST_SQUARES, np.float32)
+        self._places = np.zeros(len(vectors), np.intp)
 
     def ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """Move each of `rows` along the sum of its gradients."""
-        dimension = gradients.shape[-1]
-        touched, places = np.unique(rows.ravel(), return_inverse=True)
-        summed = np.zeros((len(touched), dimension), np.float32)
-        cells = np.arange(summed.size).reshape(summed.shape).take(places, axis=0)
-        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
-        self.squares[touched] += np.einsum("rd,rd->r", summed, summed) / dimension
-        summed *= (self.learning_rate / np.sqrt(self.squares[touched]))[:, None]
-        self.vectors[touched] = self.vectors.take(touched, axis=0) + summed
+        """Move each of `rows` along the sum of its gradients.
+
+        One gradient of each row starts its sum, which takes no sorting, and the others are added.
+        """
+        dimension, rows, order = gradients.shape[-1], rows.ravel(), np.arange(rows.size)
+        self._places[rows] = order
+        starts, gradients = self._places[rows] == order, gradients.reshape(-1, dimension)
+        first, others = np.flatnonzero(starts), np.flatnonzero(~starts)
+        touched, summed = rows[first], gradients.take(first, axis=0)
+        self._places[touched] = order[: len(touched)]
+        cells = np.arange(summed.size).reshape(summed.shape)
+        cells = cells.take(self._places[rows[others]], axis=0)
+        np.add.at(summed.ravel(), cells.ravel(), gradients.take(others, axis=0).ravel())
+
+        squares = self.squares[touched] + np.einsum("rd,rd->r", summed, summed) / dimension
+        summed *= (self.learning_rate / np.sqrt(squares))[:, None]
+        summed += self.vectors.take(touched, axis=0)
+        whole_row = np.dtype((np.void, summed.strides[0]))
+        self.vectors.view(whole_row).put(touched, summed.view(whole_row))
+        self.squares[touched] = squares
 
     def changes(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows that have learnt something, and their summed squared gradients."""
@@ -107,34 +125,47 @@ class NoiseContrast:
         self.n_noise, self.batch_tokens = n_noise, batch_tokens
         self.random = np.random.default_rng(seed)
 
-    def batches(self, trees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All tokens once, given the tree of each, in random groups that can share their noise.
+    def batches(self, trees: Trees, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All `leaves` once, in random groups of siblings, which share their noise and ancestors.
 
-        Yields their places by group, and a factor that is 0 where a place only fills up a group.
+        Yields their places by group, and which of those only fill up a group.
         """
-        order = self.random.permutation(len(trees))
-        order, sizes = order[np.argsort(trees[order], kind="stable")], np.bincount(trees)
+        parents, order = trees.parents(leaves), self.random.permutation(len(leaves))
+        order, sizes = order[_sorting(parents[order])], np.bincount(parents)
         fillers = np.cumsum(sizes).repeat(-sizes % _TOKENS_PER_NOISE_DRAW)
         groups = np.insert(order, fillers, -1).reshape(-1, _TOKENS_PER_NOISE_DRAW)
         groups, step = self.random.permutation(groups), -(-self.batch_tokens // groups.shape[1])
         for first in range(0, len(groups), step):
             places = groups[first : first + step]
-            yield places, (places >= 0).astype(np.float32)[:, :, None]
+            yield places, places < 0
 
     def gradient(
         self, trees: Trees, targets: AdaGrad | np.ndarray, contexts: np.ndarray, leaves: np.ndarray
     ) -> np.ndarray:
         """The gradient by the `contexts` of a batch. Targets that can learn take their own step."""
-        learns, log_ratio = isinstance(targets, AdaGrad), np.float32(np.log(self.n_noise))
-        vectors, by_context = targets.vectors if learns else targets, np.zeros_like(contexts)
-        drawn_leaves = trees.noise(leaves[:, 0], self.n_noise, self.random)
-        for path in trees.paths:
-            real, drawn = path[leaves], path[drawn_leaves]
-            target, noise = vectors.take(real, axis=0), vectors.take(drawn, axis=0)
-            pull = sigmoid(log_ratio - np.einsum("gtd,gtd->gt", contexts, target))[:, :, None]
-            push = sigmoid(contexts @ noise.mT - log_ratio)
-            by_context += pull * target - push @ noise
-            if learns:
-                by_target = np.concatenate([pull * contexts, -(push.mT @ contexts)], axis=1)
-                targets.ascend(np.concatenate([real, drawn], axis=1), by_target)
-        return by_context
+        learns = isinstance(targets, AdaGrad)
+        vectors, n_ancestors = targets.vectors if learns else targets, len(trees.paths) - 1
+        drawn = trees.noise(leaves[:, 0], self.n_noise, self.random)
+        shared = np.hstack([trees.paths[1:, leaves[:, 0]].T, *trees.paths[:, drawn]])
+        own, others = vectors.take(leaves, axis=0), vectors.take(shared, axis=0)
+
+        pull = self._noise_chances(np.einsum("gtd,gtd->gt", contexts, own))
+        pull = pull.repeat(own.shape[-1]).reshape(own.shape)
+        errors = self._noise_chances(others @ contexts.mT)
+        errors[:, n_ancestors:] -= 1
+        if learns:
+            by_target = np.hstack([pull * contexts, errors @ contexts])
+            targets.ascend(np.hstack([leaves, shared]), by_target)
+        return pull * own + errors.mT @ others
+
+    def _noise_chances(self, scores: np.ndarray) -> np.ndarray:
+        """In place of each score, the chance that the model gives its node of being noise."""
+        with np.errstate(over="ignore"):
+            np.exp(scores, out=scores)
+        scores += self.n_noise
+        return np.divide(self.n_noise, scores, out=scores)
+
+
+def _sorting(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of numbers from 0. In a narrow type NumPy finds it by counting."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")

@@ -36,7 +36,8 @@ class ClassNetwork:
         """Start from the unigram model, and learn from every token of `blocks` that teaches."""
         size, random = len(classes.masses), np.random.default_rng(training.seed)
         targets = np.zeros((Trees(classes.masses, np.array([size])).n_nodes, training.dimension))
-        stored = np.r_[targets, random.normal(0, 0.1, (2 * size, training.dimension))].astype(STORED)
+        contexts = random.normal(0, 0.1, (2 * size, training.dimension))
+        stored = np.r_[targets, contexts].astype(STORED)
         # Only a share of each block is used at a time, so one copy of the network serves several.
         cores = blocks.sparkSession.sparkContext.defaultParallelism
         n_tasks = cores * max(blocks.rdd.getNumPartitions() // (training.n_syncs * cores), 1)
@@ -89,11 +90,13 @@ def _train_side_by_side(
         for block in Block.all_in(batches):
             shares = np.array_split(np.flatnonzero(block.teaching()), training.n_syncs)
             trigrams = block.trigrams(shares[sync % training.n_syncs])
-            for places, real in contrast.batches(np.zeros(trigrams.shape[1], np.uint8)):
-                leaves, *before = trigrams[:, places]
+            for places, fillers in contrast.batches(start.tree, trigrams[0]):
+                leaves, *before = trigrams.take(places, axis=1)
                 near, far = start.context_rows(*before)
-                contexts = (copy.vectors.take(near, axis=0) + copy.vectors.take(far, axis=0)) * real
-                gradient = contrast.gradient(start.tree, copy, contexts, leaves) * real
+                contexts = copy.vectors.take(near, axis=0) + copy.vectors.take(far, axis=0)
+                contexts[fillers] = 0
+                gradient = contrast.gradient(start.tree, copy, contexts, leaves)
+                gradient[fillers] = 0
                 copy.ascend(near, gradient)
                 copy.ascend(far, gradient)
         rows, weights = copy.changes()

@@ -80,15 +80,16 @@ class Shard:
     def learn(self, tokens: Tokens, own: AdaGrad, contrast: NoiseContrast) -> None:
         """Train the copy `own` of the vectors on `tokens`. The class network stays as it is."""
         network, leaves = self.network, self._leaves(tokens)
-        for places, real in contrast.batches(self._tree_of(tokens.windows[0])):
-            contexts = network.contexts(*tokens.windows[1:3, places]) * real
+        for places, fillers in contrast.batches(self.trees, leaves):
+            contexts = network.contexts(*tokens.windows[1:3].take(places, axis=1))
+            contexts[fillers] = 0
             contrast.gradient(self.trees, own, contexts, leaves[places])
         _, rows, trigrams = self._followers(tokens)
-        for places, real in contrast.batches(np.zeros(np.count_nonzero(rows >= 0), np.uint8)):
-            following, *before = trigrams[:, places]
+        for places, fillers in contrast.batches(network.tree, trigrams[0, rows >= 0]):
+            following, *before = trigrams.take(places, axis=1)
             contexts = network.contexts(*before) + own.vectors.take(rows[places], axis=0)
             gradient = contrast.gradient(network.tree, network.vectors, contexts, following)
-            own.ascend(rows[places], gradient * real)
+            own.ascend(rows[places[~fillers]], gradient[~fillers])
 
     def log_lifts(self, tokens: Tokens) -> np.ndarray:
         """By token, the log lifts of its word in its class and of the classes that it predicts."""
@@ -119,7 +120,7 @@ class Shard:
         leaves = self.leaves[tokens.words[places]]
         rows = self.trees.n_nodes + leaves + self.n_leaves * (np.arange(len(places)) >= len(own))
         order = np.argsort(leaves < 0, kind="stable")
-        return places[order], np.where(leaves < 0, -1, rows)[order], trigrams[:, order]
+        return places[order], np.where(leaves < 0, -1, rows)[order], trigrams.take(order, axis=1)
 
     def _unpacked(self, cells: list[dict]) -> Tokens:
         def numbers(name: str, kind: type) -> np.ndarray:
@@ -234,7 +235,9 @@ class Tail:
         return rows.sortWithinPartitions("shard", "part", "block").mapInArrow(receive, schema)
 
 
-def _cells(block: Block, first_tail: int, n_shards: int, to_learn: bool) -> Iterator[pa.RecordBatch]:
+def _cells(
+    block: Block, first_tail: int, n_shards: int, to_learn: bool
+) -> Iterator[pa.RecordBatch]:
     """A block's tail tokens by shard, and within a shard by word, which is then named once."""
     places, (words, codes) = np.flatnonzero(block.classes >= first_tail), block.tail_words()
     if to_learn:
