@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.lm_classes import ClassNetwork
-from panelrisk.llm.lm_tail import Tail
-from panelrisk.llm.lm_vocabulary import CODE, Block, Training, Vocabulary
+from panelrisk.llm.lm_tail import SUMS, Tail
+from panelrisk.llm.lm_vocabulary import Block, Training, Vocabulary
 
 
 @dataclass(frozen=True)
@@ -68,11 +69,10 @@ class LanguageModel:
         return cls(vocabulary, network, tail), blocks
 
     def _score(self, blocks: DataFrame) -> DataFrame:
-        ids = blocks.select("block", F.posexplode("doc_ids").alias("owner", "doc_id"))
-        parts = ids.unionByName(self._head_sums(blocks), allowMissingColumns=True)
-        parts = parts.unionByName(self.tail.sums(blocks), allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "logs", "lift"))
-        texts = parts.groupBy("block", "owner").agg(F.max("doc_id").alias("doc_id"), *sums)
+        parts = self._head_sums(blocks).unionByName(self.tail.sums(blocks), True)
+        kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+        schema = f"doc_id {kind}, n_tokens long, n_known long, logs double, lift double"
+        texts = parts.groupBy("block").applyInArrow(_by_text, schema)
 
         n_seen = self.vocabulary.n_tokens + self.vocabulary.n_distinct
         total = self.vocabulary.classes.masses.sum() if n_seen else 1
@@ -88,27 +88,36 @@ class LanguageModel:
         )
 
     def _head_sums(self, blocks: DataFrame) -> DataFrame:
-        """What `Tail.sums` leaves: the head's counts, and the lifts in contexts of head words."""
+        """Each block's texts, with the head's counts and the lifts in contexts of head words."""
         shared = self.tail.network
 
-        def sums(batches):
-            network = shared.value
-            first_tail, masses = network.classes.first_tail, network.classes.masses
-            logs = np.log10(masses) * (np.arange(len(masses)) < first_tail)
-            for block in Block.all_in(batches):
-                owners, n_texts = block.owners(), len(block.lengths)
-                trigrams, own = block.trigrams(np.arange(len(owners))), logs[block.classes]
-                after_head = trigrams[1:].max(axis=0) < first_tail
-                lifts = network.log_lifts(trigrams[:, after_head])
-                columns = {
-                    "block": np.full(n_texts, block.fields["block"]),
-                    "owner": np.arange(n_texts, dtype=CODE),
-                    "n_tokens": block.lengths,
-                    "n_known": np.bincount(owners[own > 0], minlength=n_texts),
-                    "logs": np.bincount(owners, own),
-                    "lift": np.bincount(owners[after_head], lifts, n_texts),
-                }
-                yield pa.record_batch(columns)
-
-        schema = "block long, owner int, n_tokens long, n_known long, logs double, lift double"
-        return blocks.select("block", "classes").mapInArrow(sums, schema)
+        def of_block(block: Block, network: ClassNetwork) -> dict:
+            first_tail, owners = network.classes.first_tail, block.owners()
+            trigrams, n_texts = block.trigrams(np.arange(len(owners))), len(block.lengths)
+            logs = np.log10(network.classes.masses)[block.classes] * (block.classes < first_tail)
+            after_head = trigrams[1:].max(axis=0) < first_tail
+            lifts = network.log_lifts(trigrams.compress(after_head, axis=1))
+            sums = [
+                np.arange(n_texts),
+                np.bincount(owners, logs > 0),
+                np.bincount(owners, logs),
+                np.bincount(owners[after_head], lifts, n_texts),
+            ]
+            return {"lengths": block.lengths, "sums": np.rec.fromarrays(sums, SUMS).tobytes()}
+
+        @F.arrow_udf("lengths array<bigint>, sums binary")
+        def head_sums(classes: pa.Array) -> pa.Array:
+            stored = Block.all_in([pa.record_batch({"classes": classes})])
+            return pa.array([of_block(block, shared.value) for block in stored])
+
+        summed = blocks.select("block", "doc_ids", head_sums("classes").alias("head"))
+        return summed.select("block", "doc_ids", "head.*")
+
+
+def _by_text(parts: pa.Table) -> pa.Table:
+    """The totals of one block's texts, from the sums of the head and of every shard."""
+    sums = np.frombuffer(b"".join(parts["sums"].to_pylist()), SUMS)
+    n_known, logs, lift = (np.bincount(sums["owner"], sums[name]) for name in SUMS.names[1:])
+    doc_ids, lengths = (pc.list_flatten(parts[name]) for name in ("doc_ids", "lengths"))
+    names = ["doc_id", "n_tokens", "n_known", "logs", "lift"]
+    return pa.table([doc_ids, lengths, n_known.astype(np.int64), logs, lift], names)

@@ -32,7 +32,9 @@ TOKENS_PER_TASK = 2**22  # a shard with more tokens to score than this is split
 _TOKENS_AT_ONCE = 2**18
 _CELLS = "shard long, block long, words binary, repeats binary, windows binary, owners binary"
 _SHARDS = "shard long, tokens binary, counts array<bigint>, classes array<bigint>, vectors binary"
-_SUMS = "block long, owner int, n_known int, logs double, lift double"
+# What some tokens add to their text: how many were seen in training, the log10 of their add-one
+# counts, and their natural log lifts.
+SUMS = np.dtype([("owner", CODE), ("n_known", CODE), ("logs", "f8"), ("lift", "f4")])
 
 
 class Tokens(NamedTuple):
@@ -167,7 +169,7 @@ class Tail:
         )
         shared = spark.sparkContext.broadcast(network)
 
-        def train(row: dict, shard: Shard, cells: Iterable[dict]) -> Iterator[dict]:
+        def train(row: dict, shard: Shard, cells: Iterable[dict]) -> Iterator[list]:
             seed = [training.seed, row["shard"]]
             contrast = NoiseContrast(training.n_noise, training.batch_tokens, seed)
             own = AdaGrad(shard.vectors, training.learning_rate)
@@ -182,10 +184,9 @@ class Tail:
         return cls(materialize_and_release(table), n_shards, shared, training)
 
     def sums(self, blocks: DataFrame) -> DataFrame:
-        """What the tail tokens of each `owner` in each `block` add to it, in several rows.
+        """The answer to each cell: its `block`, and as `sums` the bytes of SUMS for its texts.
 
-        `n_known` counts those seen in training, `logs` sums the log10 of their add-one counts, and
-        `lift` their natural log lifts. A word that floods these texts is spread over many tasks.
+        A word that floods these texts is spread over many tasks.
         """
 
         def score(row: dict, shard: Shard, cells: Iterable[dict]) -> Iterator[list]:
@@ -195,8 +196,11 @@ class Tail:
                 _, firsts, texts = np.unique(keys, return_index=True, return_inverse=True)
                 counts = shard.counts[tokens.words]
                 values = counts > 0, np.log10(counts + 1), shard.log_lifts(tokens)
-                n_known, *sums = (np.bincount(texts, own) for own in values)
-                yield [tokens.blocks[firsts], tokens.owners[firsts], n_known.astype(CODE), *sums]
+                totals = (np.bincount(texts, own) for own in values)
+                sums = np.rec.fromarrays([tokens.owners[firsts], *totals], SUMS)
+                starts = np.flatnonzero(np.diff(cell_no[firsts], prepend=0))
+                by_cell = [own.tobytes() for own in np.split(sums, starts[1:])]
+                yield [tokens.blocks[firsts[starts]], by_cell]
 
         shared, n_shards = self.network, self.n_shards
 
@@ -210,7 +214,7 @@ class Tail:
         sizes = dict(measured.groupBy("shard").sum("n").collect())
         n_parts = [math.ceil((sizes.get(n) or 1) / TOKENS_PER_TASK) for n in range(n_shards)]
         own_parts = constant(n_parts, "array<int>")[F.col("shard")]
-        return self._visit(blocks, own_parts, score, _SUMS, to_learn=False)
+        return self._visit(blocks, own_parts, score, "block long, sums binary", to_learn=False)
 
     def _visit(self, blocks: DataFrame, n_parts: Column, work, schema: str, to_learn: bool):
         """The columns that `work` yields for each part of each shard, as its cells stream past."""
