@@ -10,6 +10,7 @@ where Z sums over that parent's children. A leaf has the product of these along
 probability is exactly normalised, at a cost that grows with the logarithm of the number of leaves.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,9 @@ STORED = np.float16  # how vectors are kept and sent; the arithmetic is in singl
 WIDTH = 32  # the most children of a node
 
 _TOKENS_PER_PRODUCT = 2048
-_TOKENS_PER_NOISE_DRAW = 32
+_TOKENS_PER_NOISE_DRAW = 16
 _FIRST_SQUARES = 0.1  # damps a rare row's first steps, which one example would otherwise decide
+_SAFE_SCORE = 80  # its exponential is well within single precision
 _LEAST_MASS = 1e-20  # keeps the logarithm of an empty leaf finite
 
 
@@ -56,6 +58,8 @@ class Trees:
         order, lifts = _sorting(leaves), np.zeros(len(leaves), np.float32)
         nodes, contexts = leaves[order].astype(np.intp), contexts.take(order, axis=0)
         columns = np.arange(_TOKENS_PER_PRODUCT)
+        squares = (np.einsum("rd,rd->r", own, own) for own in (targets[: self.n_nodes], contexts))
+        may_overflow = math.prod(own.max(initial=0) for own in squares) > _SAFE_SCORE**2
         for offset, parents, firsts, shares in self.levels:
             bounds = nodes.searchsorted(firsts)
             for parent in np.flatnonzero(np.diff(bounds)).tolist():
@@ -63,7 +67,8 @@ class Trees:
                 for start in range(bounds[parent], bounds[parent + 1], _TOKENS_PER_PRODUCT):
                     own = slice(start, min(start + _TOKENS_PER_PRODUCT, bounds[parent + 1]))
                     scores = targets[offset:][children] @ contexts[own].T
-                    scores -= scores.max(axis=0)
+                    if may_overflow:
+                        scores -= scores.max(axis=0)
                     lifts[own] += scores[nodes[own] - children.start, columns[: scores.shape[1]]]
                     lifts[own] -= np.log(shares[children] @ np.exp(scores, out=scores))
             nodes = parents[nodes]

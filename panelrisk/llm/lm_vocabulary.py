@@ -35,7 +35,7 @@ class Training:
     tokens_per_tail_class: int = 64  # distinct ones, at least, on average
     dimension: int = 24
     n_noise: int = 8
-    learning_rate: float = 0.1
+    learning_rate: float = 0.15
     batch_tokens: int = 4096
     n_epochs: int = 1
     n_syncs: int = 4  # times in an epoch that the tasks' copies of the classes are averaged
