@@ -14,15 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import count_pairs, slices
+from panelrisk.llm.batches import count_pairs, from_lists, slices
 from panelrisk.llm.text import whole_text
 from panelrisk.llm.words import Words
-from panelrisk.runtime import materialize_and_release
+from panelrisk.runtime import materialize_and_release, shuffle_partitions
 
 STEM_CHARS = 5
 LEAST_IDF = 0.3  # that of a term in every document
 SLICE_BYTES = 2**22
 
+_ENTRY = np.dtype([("row", "i8"), ("term", "i8"), ("count", "i4")])
+_SQUARE = np.dtype([("row", "i8"), ("square", "f8")])
+_ENTRIES_PER_SHARD, _ROWS_PER_REPLY = 2**20, 2**14
+
 
 class Bags(NamedTuple):
     """The distinct `terms` of some texts, and how often each text has which, in order of text."""
@@ -78,6 +82,49 @@ def term_weights(docs: DataFrame, examples: DataFrame, penalty: float, boost: fl
     return materialize_and_release(stressed.withColumn("weight", F.col("stress") * idf))
 
 
+def rare_squares(bags: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each `row` of `bags`, the `rare_squares` of its terms `rare`, which all have `weights`.
+
+    The entries go to shards of the terms and come back packed, thousands to a record. The shards
+    are of bounded size, provided that no term of `weights` is a very common one.
+    """
+    n_entries = weights.agg(F.sum("n")).first()[0] or 0
+    n_shards = max(n_entries // _ENTRIES_PER_SHARD + 1, shuffle_partitions(bags.sparkSession))
+
+    def ask(batches):
+        for batch in batches:
+            (terms, owners), (counts, _) = map(from_lists, (batch["rare"], batch["rare_counts"]))
+            entries = np.rec.fromarrays([batch["row"].to_numpy()[owners], terms, counts], _ENTRY)
+            yield from _packed(entries, terms % n_shards).to_batches()
+
+    def answer(asked: pa.Table, own: pa.Table) -> pa.Table:
+        entries, own = _unpacked(asked, _ENTRY), own.sort_by("term")
+        found = own["weight"].to_numpy()[own["term"].to_numpy().searchsorted(entries["term"])]
+        squares = np.rec.fromarrays([entries["row"], entries["count"] * found**2], _SQUARE)
+        return _packed(squares, entries["row"] // _ROWS_PER_REPLY)
+
+    def add(answers: pa.Table) -> pa.Table:
+        squares = _unpacked(answers, _SQUARE)
+        rows, places = np.unique(squares["row"], return_inverse=True)
+        return pa.table({"row": rows, "rare_squares": np.bincount(places, squares["square"])})
+
+    shards = weights.select(F.pmod("term", F.lit(n_shards)).alias("key"), "term", "weight")
+    asked = bags.mapInArrow(ask, "key long, packed binary").groupBy("key")
+    answers = asked.cogroup(shards.groupBy("key")).applyInArrow(answer, "key long, packed binary")
+    return answers.groupBy("key").applyInArrow(add, "row long, rare_squares double")
+
+
+def _packed(records: np.ndarray, keys: np.ndarray) -> pa.Table:
+    order = np.argsort(keys, kind="stable")
+    distinct, firsts = np.unique(keys[order], return_index=True)
+    parts = [part.tobytes() for part in np.split(records[order], firsts)[1:]]
+    return pa.table({"key": distinct, "packed": pa.array(parts, pa.binary())})
+
+
+def _unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(table["packed"].to_pylist()), kind)
+
+
 def _holders(docs: DataFrame, name: str) -> DataFrame:
     """Partial counts, as the column `name`, of the texts that hold each `term`."""
 

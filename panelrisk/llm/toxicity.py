@@ -23,7 +23,7 @@ from panelrisk.llm.logistic import platt_scaling
 from panelrisk.llm.minhash import gram_sets
 from panelrisk.llm.sampling import bounded_sample
 from panelrisk.llm.text import whole_text
-from panelrisk.llm.toxic_terms import SLICE_BYTES, Bags, term_weights
+from panelrisk.llm.toxic_terms import SLICE_BYTES, Bags, rare_squares, term_weights
 from panelrisk.runtime import materialize, materialize_and_release
 
 LEAST_DISTANCE = 0.05  # added to each, so that no single example decides alone
@@ -198,11 +198,9 @@ def _unit_vectors(owners: np.ndarray, weights: np.ndarray, counts: np.ndarray, n
 
 
 def _with_whole_norms(searched: DataFrame, rare_weights: DataFrame) -> DataFrame:
-    """Shrink the `cosines` by the rare terms. None of those is a hot key, being none too common."""
+    """Shrink the `cosines` by what the rare terms add to the length of each text's vector."""
     rows = materialize(searched.withColumn("row", F.monotonically_increasing_id()))
-    rare = rows.select("row", F.inline(F.arrays_zip("rare", "rare_counts")).alias("term", "count"))
-    squares = rare.join(rare_weights, "term").groupBy("row")
-    squares = squares.agg(F.expr("sum(count * weight * weight) AS rare_squares"))
+    squares = rare_squares(rows.select("row", "rare", "rare_counts"), rare_weights)
     shrink = F.expr("sqrt(held_squares / (held_squares + coalesce(rare_squares, 0)))")
     cosines = F.transform("cosines", lambda cosine: round_to(cosine * shrink, DECIMALS))
     return rows.join(squares, "row", "left").withColumn("cosines", cosines)
