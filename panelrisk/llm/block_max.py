@@ -22,8 +22,9 @@ _DENSE_SHARE = 1 / 24  # of all vectors; a shorter list is cheaper to walk than
 class BlockMaxIndex:
     """Vectors with weights of 0 or more. It prunes best if similar ones have nearby numbers."""
 
-    dense_rows: np.ndarray  # by term: its row in `dense`, or -1
-    dense: np.ndarray  # by block, row and place in the block
+    block_size: int
+    dense_rows: np.ndarray  # by term: its row among the dense lists, or -1
+    dense: list[tuple[np.ndarray, np.ndarray]]  # by block: its rows, and their weights by place
     dense_maxima: np.ndarray  # by row and block
     first_pieces: np.ndarray  # where each term's pieces begin, and the last ones end
     blocks: np.ndarray  # of each piece
@@ -59,8 +60,9 @@ class BlockMaxIndex:
         order = order[np.argsort(cells[order], kind="stable")]
         firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
         return cls(
+            block_size,
             rows,
-            dense,
+            [(np.flatnonzero(own.any(axis=1)), own[own.any(axis=1)]) for own in dense],
             dense.max(axis=2).T,
             terms[order[firsts]].searchsorted(np.arange(n_terms + 1)).astype(np.int32),
             blocks[order[firsts]].astype(np.int32),
@@ -79,7 +81,7 @@ class BlockMaxIndex:
         `k` vectors share a term with a query, the rest are -1 with the product 0.
         """
         found, products = np.full((n_queries, k), -1), np.zeros((n_queries, k))
-        step = _SCORES_AT_ONCE // (self.dense.shape[0] * self.dense.shape[2]) + 1
+        step = _SCORES_AT_ONCE // (len(self.dense) * self.block_size) + 1
         for first in range(0, n_queries, step):
             own = slice(*queries.searchsorted([first, first + step]))
             n = min(step, n_queries - first)
@@ -94,35 +96,43 @@ class BlockMaxIndex:
 
     def _search(self, queries, terms, weights, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The scores in all blocks that had to be visited, and the bar for each query's best."""
-        (n_blocks, n_rows, block_size), rows = self.dense.shape, self.dense_rows[terms]
-        by_row = np.zeros((n, n_rows))
+        (n_rows, n_blocks), block_size = self.dense_maxima.shape, self.block_size
+        by_row, rows = np.zeros((n, n_rows)), self.dense_rows[terms]
         by_row[queries[rows >= 0], rows[rows >= 0]] = weights[rows >= 0]
         n_pieces = self.first_pieces[terms + 1] - self.first_pieces[terms]
         pieces, weights = ranges(self.first_pieces[terms], n_pieces), weights.repeat(n_pieces)
-        cells = (queries * n_blocks).repeat(n_pieces) + self.blocks[pieces]
-        bounds = np.bincount(cells, weights * self.maxima[pieces], n * n_blocks).reshape(n, -1)
-        bounds = bounds + by_row @ self.dense_maxima
+        cells = (queries * n_blocks).repeat(n_pieces) + self.blocks.take(pieces)
+        bounds = np.bincount(cells, weights * self.maxima.take(pieces), n * n_blocks)
+        bounds = bounds.reshape(n, -1) + by_row @ self.dense_maxima
 
         turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
         scores, bars = np.zeros((n, n_blocks * block_size)), np.zeros((n, 1))
-        pending, n_turns, kth = bounds > 0, 4, -min(k, n_blocks * block_size)
+        pending, n_turns = bounds > 0, 4
         while pending.any():
             visits = pending & (turns < n_turns)
             self._visit(scores, visits, by_row, cells, pieces, weights)
-            bars = np.partition(scores, kth, axis=1)[:, [kth]] - 2 * 10.0**-DECIMALS
+            if k <= block_size:  # the best at k places of a block are k different vectors
+                by_place = scores.reshape(n, n_blocks, block_size).max(axis=1)
+                bars = np.sort(by_place, axis=1)[:, [-k]] - 2 * 10.0**-DECIMALS
             pending, n_turns = pending & ~visits & (bounds >= bars), 8 * n_turns
         return scores, bars
 
     def _visit(self, scores, visits, by_row, cells, pieces, weights) -> None:
         """Add to `scores` the products in the blocks that each query `visits`."""
-        own = np.flatnonzero(visits.ravel()[cells])
-        starts = self.first_postings[pieces[own]]
-        lengths = self.first_postings[pieces[own] + 1] - starts
-        postings = ranges(starts, lengths)
-        places = (cells[own] // visits.shape[1] * scores.shape[1]).repeat(lengths)
-        products = weights[own].repeat(lengths) * self.weights[postings]
-        np.add.at(scores.ravel(), places + self.vectors[postings], products)
+        own = np.flatnonzero(visits.ravel().take(cells))
+        pieces = pieces.take(own)
+        starts = self.first_postings.take(pieces)
+        lengths = self.first_postings.take(pieces + 1) - starts
+        piece = np.arange(len(own)).repeat(lengths)
+        postings = (starts - np.cumsum(lengths) + lengths).take(piece)
+        postings += np.arange(len(postings))
+        places = (cells.take(own) // visits.shape[1] * scores.shape[1]).take(piece)
+        places += self.vectors.take(postings)
+        products = weights.take(own).take(piece)
+        products *= self.weights.take(postings)
+        np.add.at(scores.ravel(), places, products)
         by_block = scores.reshape(*visits.shape, -1)
         for block in np.flatnonzero(visits.any(axis=0)):
             visitors = np.flatnonzero(visits[:, block])
-            by_block[visitors, block] += by_row[visitors] @ self.dense[block]
+            rows, weights = self.dense[block]
+            by_block[visitors, block] += by_row.take(visitors, axis=0).take(rows, axis=1) @ weights

@@ -8,6 +8,7 @@ are weighted by distance and calibrated on the examples themselves, each left ou
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from panelrisk.llm.minhash import gram_sets
 from panelrisk.llm.sampling import bounded_sample
 from panelrisk.llm.text import whole_text
 from panelrisk.llm.toxic_terms import SLICE_BYTES, Bags, rare_squares, term_weights
+from panelrisk.operators.ranking import running_totals
 from panelrisk.runtime import materialize, materialize_and_release
 
 LEAST_DISTANCE = 0.05  # added to each, so that no single example decides alone
@@ -46,15 +48,23 @@ class Neighbourhood:
 
 @dataclass(frozen=True)
 class Examples:
-    """The index of the labelled examples, and the weights of their terms and the common ones."""
+    """The labelled examples, and the weights of their terms and the common ones."""
 
     hashes: np.ndarray  # ascending
     weights: np.ndarray
     is_evidence: np.ndarray  # whether a term is stressed and some example has it
-    index: BlockMaxIndex
+    bags: tuple[np.ndarray, ...]  # how many terms each example has, which they are, and how often
     doc_ids: list[int]
     labels: list[int]
 
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """Each worker builds it once, since it is several times as large as the bags."""
+        sizes, terms, counts = self.bags
+        numbers = np.arange(len(sizes)).repeat(sizes)
+        units, _ = _unit_vectors(numbers, self.weights[terms], counts, len(sizes))
+        return BlockMaxIndex.build(numbers, terms, units, len(self.hashes))
+
     def search(self, texts: pa.Array, k: int) -> list:
         """The columns `_SEARCHED`. The cosines are as if a text had no `rare` terms."""
         bags, n = Bags.of(texts), len(texts)
@@ -107,7 +117,7 @@ def toxicity_scores(
     def search(texts: pa.Array) -> list:
         return shared.value.search(texts, k)
 
-    searched = map_texts(docs, ["doc_id"], search, _SEARCHED, SLICE_BYTES)
+    searched = map_texts(docs, ["doc_id"], search, _SEARCHED, SLICE_BYTES // 2)
     rows = _with_whole_norms(searched, weights.where(~is_common))
     doc_ids, marks = (constant(own, "array<bigint>") for own in (examples.doc_ids, examples.labels))
 
@@ -152,7 +162,7 @@ def _common_from(weights: DataFrame, max_terms: int) -> int:
 def _chosen(sample: DataFrame, settings: Neighbourhood) -> DataFrame:
     """Examples in random order as far as the bounds allow, numbered so that like ones are close.
 
-    These windows have no partitions: they hold a few numbers for each row of the bounded sample.
+    The numbering has no partitions: it holds a few numbers for each of those examples.
     """
 
     def bag(texts: pa.Array) -> list:
@@ -164,11 +174,11 @@ def _chosen(sample: DataFrame, settings: Neighbourhood) -> DataFrame:
     bags = map_texts(sample, keys, bag, "terms array<bigint>, counts array<int>", SLICE_BYTES)
     commonest = "array_max(arrays_zip(counts, terms)).terms AS commonest"
     sizes = bags.selectExpr("doc_id", "toxic", "draw", "size(terms) AS size", commonest)
-    sizes = sizes.where(F.col("size").between(1, settings.max_postings))
-    fits = f"""row_number() OVER (ORDER BY draw) <= {settings.max_examples}
-        AND sum(size) OVER (ORDER BY draw) <= {settings.max_postings}"""
+    sizes = materialize(sizes.where(F.col("size").between(1, settings.max_postings)))
+    so_far = running_totals(sizes, ["draw"], {"examples": "1", "postings": "size"})
+    fits = f"examples_upto <= {settings.max_examples} AND postings_upto <= {settings.max_postings}"
     number = "row_number() OVER (ORDER BY toxic, commonest, doc_id, draw) - 1 AS number"
-    numbers = sizes.withColumn("fits", F.expr(fits)).where("fits").selectExpr("draw", number)
+    numbers = so_far.where(fits).selectExpr("draw", number)
     texts = sample.select(*keys, "text").join(F.broadcast(materialize(numbers)), "draw")
     schema = "terms array<bigint>, counts array<int>"
     return materialize(map_texts(texts, ["number", "doc_id", "toxic"], bag, schema))
@@ -183,16 +193,15 @@ def _index(chosen: DataFrame, weights: DataFrame, is_common: Column) -> Examples
     table = chosen.toArrow().sort_by("number")
     terms, numbers = from_lists(table["terms"].combine_chunks())
     counts, _ = from_lists(table["counts"].combine_chunks())
-    terms = hashes.searchsorted(terms)
-    units, _ = _unit_vectors(numbers, values[terms], counts, len(table))
-    index = BlockMaxIndex.build(numbers, terms, units, len(hashes))
+    bags = np.bincount(numbers), hashes.searchsorted(terms), counts
+    bags = tuple(own.astype(np.min_scalar_type(own.max(initial=0))) for own in bags)
     doc_ids, labels = table["doc_id"].to_pylist(), table["toxic"].to_pylist()
-    return Examples(hashes, values, is_evidence, index, doc_ids, labels)
+    return Examples(hashes, values, is_evidence, bags, doc_ids, labels)
 
 
 def _unit_vectors(owners: np.ndarray, weights: np.ndarray, counts: np.ndarray, n: int) -> tuple:
     """The entries of `n` vectors at length 1, and the squared length that each had."""
-    entries = np.sqrt(counts) * weights
+    entries = np.sqrt(counts, dtype=float) * weights
     squares = np.bincount(owners, entries**2, n).astype(float)
     return entries / np.sqrt(squares)[owners], squares
 

@@ -34,7 +34,7 @@ def test_the_index_finds_what_comparing_all_vectors_finds_and_skips_blocks(monke
     index = BlockMaxIndex.build(*np.nonzero(vectors), vectors[vectors > 0], 60, block_size=8)
     visit, visited = BlockMaxIndex._visit, []
     monkeypatch.setattr(BlockMaxIndex, "_visit", lambda *a: visited.append(a[2].sum()) or visit(*a))
-    assert 0 < index.dense.shape[1] < 60
+    assert 0 < len(index.dense_maxima) < 60
 
     asked = vectors[::15]
     results = index.nearest(*np.nonzero(asked), asked[asked > 0], len(asked), 7)
