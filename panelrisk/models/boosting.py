@@ -212,7 +212,9 @@ def fit_exception_trees(
     recipe = Recipe(training.max_exception_trees, 0.05, 100, training.patience, training.seed)
     # Twenty trees grow at once, so each row and slot is still used several times in every forest.
     recipe = replace(recipe, depth=6, row_share=0.3, column_share=0.6)
-    return BoostedClassifier.fit(labelled, encoder, training, recipe)
+    # It is a long chain of passes with few others beside it, so its rows go to more tasks.
+    finer = replace(training, rows_per_partition=math.ceil(training.rows_per_partition / 3))
+    return BoostedClassifier.fit(labelled, encoder, finer, recipe)
 
 
 def _loan_draw() -> Column:
