@@ -38,11 +38,16 @@ RISK_RATE = 0.04  # the learning rate of the risk models
 STOP_SHARE = 0.2
 _FIGURES = ("base_rate", "n_train", "n_stop", "stop_losses")
 _LONGEST_STEP = 4.0  # in log-odds; Newton's method overshoots where a chance is far too small
+_HARD_ERROR = 0.25  # a row whose chance is this far from its label reaches every forest
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How trees are grown. Each round adds one, and without `patience` all rounds are run."""
+    """How trees are grown. Each round adds one, and without `patience` all rounds are run.
+
+    A forest sees at least `easy_share` of the rows that are already predicted well, and each of its
+    trees `row_share` of what the forest sees.
+    """
 
     max_rounds: int
     learning_rate: float
@@ -53,6 +58,7 @@ class Recipe:
     row_share: float = 0.8
     column_share: float = 0.7
     positive_weight: float = 1.0
+    easy_share: float = 1.0
 
     def last_round(self, losses: Sequence[float]) -> int:
         """The round at which training will end, unless a later one has a lower loss than these."""
@@ -210,13 +216,32 @@ def fit_exception_trees(
     """Fit deeper trees to the non-null values of `exception_required`, without reweighting."""
     labelled = train.withColumn("label", F.col("exception_required")).where("label IS NOT NULL")
     recipe = Recipe(training.max_exception_trees, 0.05, 100, training.patience, training.seed)
-    # Twenty trees grow at once, so each row and slot is still used several times in every forest.
-    recipe = replace(recipe, depth=6, row_share=0.3, column_share=0.6)
+    # Most records are plainly in order, and the first forest has learnt all that they can teach.
+    recipe = replace(recipe, depth=6, easy_share=0.1)
     # It is a long chain of passes with few others beside it, so its rows go to more tasks.
     finer = replace(training, rows_per_partition=math.ceil(training.rows_per_partition / 3))
     return BoostedClassifier.fit(labelled, encoder, finer, recipe)
 
 
+def newton_steps(rows: DataFrame, recipe: Recipe, seed: int) -> DataFrame:
+    """What one forest is fitted to: VECTOR, the step from `margin` as `label`, and a `weight`.
+
+    A row is drawn the likelier the larger its error, and its weight is divided by that chance, so
+    the expected sums in every leaf are those of all rows (Ibragimov and Gusev, 2019). The first row
+    of each partition is always drawn, so that even a tiny book leaves something to fit.
+    """
+    chance = sigmoid(F.col("margin") + math.log(recipe.positive_weight))
+    gradient = F.col("label") - chance
+    curvature = F.greatest(chance * (1 - chance), F.abs(gradient) / _LONGEST_STEP, F.lit(1e-12))
+    weight = F.when(F.col("label") == 1, recipe.positive_weight).otherwise(1.0) * curvature
+    if recipe.easy_share < 1:
+        is_first = F.monotonically_increasing_id() % 2**33 == 0
+        by_error = F.greatest(F.abs(gradient) / _HARD_ERROR, F.lit(recipe.easy_share))
+        rows = rows.withColumn("share", F.when(is_first | (by_error > 1), 1.0).otherwise(by_error))
+        rows, weight = rows.where(F.rand(seed) < F.col("share")), weight / F.col("share")
+    return rows.select(VECTOR, (gradient / curvature).alias("label"), weight.alias("weight"))
+
+
 def _loan_draw() -> Column:
     return uniform("loan_id", F.lit("stop"))
 
@@ -243,11 +268,6 @@ def _boost(
     rows: DataFrame, recipe: Recipe, trees_at_once: int
 ) -> tuple[list[RandomForestRegressionModel], list[float]]:
     """The forests up to the last round, and the loss after each round if any rows are set aside."""
-    chance = sigmoid(F.col("margin") + math.log(recipe.positive_weight))
-    gradient = F.col("label") - chance
-    curvature = F.greatest(chance * (1 - chance), F.abs(gradient) / _LONGEST_STEP, F.lit(1e-12))
-    weight = F.when(F.col("label") == 1, recipe.positive_weight).otherwise(1.0)
-    newton = VECTOR, (gradient / curvature).alias("label"), (weight * curvature).alias("weight")
     grower = RandomForestRegressor(
         featuresCol=VECTOR,
         weightCol="weight",
@@ -262,8 +282,9 @@ def _boost(
     at_once = min(trees_at_once, max(round(1 / recipe.learning_rate), 1))
     forests, losses, n_rounds = [], [], 0
     while n_trees := min(at_once, recipe.last_round(losses) - n_rounds):
-        grower.setParams(numTrees=n_trees, seed=recipe.seed * 1_000_003 + 7919 * n_rounds)
-        forests.append(grower.fit(rows.where("NOT set_aside").select(*newton)))
+        seed = recipe.seed * 1_000_003 + 7919 * n_rounds
+        steps = newton_steps(rows.where("NOT set_aside"), recipe, seed << 20)
+        forests.append(grower.setParams(numTrees=n_trees, seed=seed).fit(steps))
         n_rounds += n_trees
         if recipe.patience or n_rounds < recipe.max_rounds:
             rows, measured = _advance(rows, forests[-1], recipe.learning_rate)
@@ -308,8 +329,11 @@ def _assemble(
     regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark._sc._gateway.new_array
     trees = new_array(regression.DecisionTreeRegressionModel, n_trees)
     weights = new_array(spark._jvm.double, n_trees)
-    grown = (tree for forest in forests for tree in forest._java_obj.trees())
-    for number, tree in zip(range(n_trees), grown):
-        trees[number], weights[number] = tree, weight
+    spark._jvm.java.util.Arrays.fill(weights, float(weight))
+    copy, n_copied = spark._jvm.java.lang.System.arraycopy, 0
+    for forest in forests:
+        n_taken = min(forest.getNumTrees, n_trees - n_copied)
+        copy(forest._java_obj.trees(), 0, trees, n_copied, n_taken)
+        n_copied += n_taken
     ensemble = regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex[:12]}", trees, weights)
     return GBTRegressionModel(ensemble).setFeaturesCol(VECTOR).setPredictionCol("_sum")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelrisk.domain import DELINQ_3M, TARGETS
 from panelrisk.models import boosting
 from panelrisk.models.boosting import BoostedClassifier, Recipe, best_round
-from panelrisk.models.encoding import TreeEncoder
+from panelrisk.models.encoding import VECTOR, TreeEncoder
 from panelrisk.operators.features import FEATURES, TEXT_FEATURES
 from panelrisk.plans.book import FEATURE_TABLE
 from panelrisk.plans.training.data import TrainingData
@@ -67,6 +67,24 @@ def test_training_goes_on_past_an_early_plateau(spark, monkeypatch):
     assert hasty.stop_losses == [1.0] * 4 and hasty.n_trees == 1
 
 
+def test_drawing_by_error_keeps_every_hard_row_and_the_expected_sums(spark):
+    rows = spark.range(200_000).selectExpr(
+        f"id AS {VECTOR}", "int(id % 20 = 0) AS label", "-2D - id % 7 AS margin"
+    )
+    recipe = Recipe(1, 0.1, min_leaf_rows=1, patience=None, seed=0)
+    drawing = replace(recipe, easy_share=0.1)
+
+    def sums(rows, recipe):
+        easy = ("count(*)", "sum(weight)", "sum(weight * label)")
+        figures = ("count_if(label > 0)", *(f"{one} FILTER (WHERE label < 0)" for one in easy))
+        return boosting.newton_steps(rows, recipe, 0).selectExpr(*figures).first()
+
+    whole, drawn = sums(rows, recipe), sums(rows, drawing)
+    assert whole[:2] == (10_000, 190_000) and drawn[0] == 10_000 and drawn[1] < 38_000
+    assert drawn[2:] == pytest.approx(whole[2:], rel=0.02)
+    assert sums(rows.where("id = 6"), replace(recipe, easy_share=1e-9))[1] == 1
+
+
 @pytest.mark.parametrize("n_loans, n_stop", [(1, 0), (2, 8)])
 def test_a_tiny_book_sets_one_loan_aside_if_it_can(spark, n_loans, n_stop):
     rows = made_up_rows(spark, n_loans, 8, label="int(month > 5)")
