@@ -11,7 +11,7 @@ tree.
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import vector_to_array
@@ -46,7 +46,8 @@ class Recipe:
     """How trees are grown. Each round adds one, and without `patience` all rounds are run.
 
     A forest sees at least `easy_share` of the rows that are already predicted well, and each of its
-    trees `row_share` of what the forest sees.
+    trees `row_share` of what the forest sees. Where trees of the full `depth` overfit from the
+    start, those of `shallow_depth` are tried, if one is given.
     """
 
     max_rounds: int
@@ -55,6 +56,7 @@ class Recipe:
     patience: int | None
     seed: int
     depth: int = 5
+    shallow_depth: int | None = None
     row_share: float = 0.8
     column_share: float = 0.7
     positive_weight: float = 1.0
@@ -207,7 +209,8 @@ def fit_risk_trees(
     """Fit the tree model of a risk target, with positives weighted up to match the negatives."""
     weight = counts.negatives / max(counts.positives, 1)
     recipe = Recipe(training.max_risk_trees, RISK_RATE, 150, training.patience, training.seed)
-    return BoostedClassifier.fit(train, encoder, training, replace(recipe, positive_weight=weight))
+    recipe = replace(recipe, shallow_depth=3, positive_weight=weight)
+    return BoostedClassifier.fit(train, encoder, training, recipe)
 
 
 def fit_exception_trees(
@@ -267,7 +270,27 @@ def _census(train: DataFrame, cut: float) -> Row:
 def _boost(
     rows: DataFrame, recipe: Recipe, trees_at_once: int
 ) -> tuple[list[RandomForestRegressionModel], list[float]]:
-    """The forests up to the last round, and the loss after each round if any rows are set aside."""
+    """The forests up to the last round, and the loss after each round if any rows are set aside.
+
+    A loan's months share their label and most features, so on a weak signal deep trees learn single
+    loans by heart. The loss then turns upward in the first half of the first forest. That forest is
+    grown again with shallow trees, and the one that reaches the lower loss goes on.
+    """
+    run = _forests(rows, recipe, trees_at_once)
+    forest, losses = next(run)
+    if recipe.shallow_depth and 2 * best_round(losses) < len(losses):
+        rival = _forests(rows, replace(recipe, depth=recipe.shallow_depth), trees_at_once)
+        shallow_forest, shallow_losses = next(rival)
+        if min(shallow_losses) < min(losses):
+            run, forest, losses = rival, shallow_forest, shallow_losses
+    forests, curves = zip((forest, losses), *run)
+    return list(forests), [loss for curve in curves for loss in curve]
+
+
+def _forests(
+    rows: DataFrame, recipe: Recipe, trees_at_once: int
+) -> Iterator[tuple[RandomForestRegressionModel, list[float]]]:
+    """Grow one forest after another, and yield each with the loss after each of its trees."""
     grower = RandomForestRegressor(
         featuresCol=VECTOR,
         weightCol="weight",
@@ -280,16 +303,16 @@ def _boost(
         featureSubsetStrategy=str(recipe.column_share),
     )
     at_once = min(trees_at_once, max(round(1 / recipe.learning_rate), 1))
-    forests, losses, n_rounds = [], [], 0
+    losses, n_rounds = [], 0
     while n_trees := min(at_once, recipe.last_round(losses) - n_rounds):
         seed = recipe.seed * 1_000_003 + 7919 * n_rounds
         steps = newton_steps(rows.where("NOT set_aside"), recipe, seed << 20)
-        forests.append(grower.setParams(numTrees=n_trees, seed=seed).fit(steps))
+        forest, measured = grower.setParams(numTrees=n_trees, seed=seed).fit(steps), []
         n_rounds += n_trees
         if recipe.patience or n_rounds < recipe.max_rounds:
-            rows, measured = _advance(rows, forests[-1], recipe.learning_rate)
-            losses += measured
-    return forests, losses
+            rows, measured = _advance(rows, forest, recipe.learning_rate)
+        losses += measured
+        yield forest, measured
 
 
 def _advance(

@@ -67,6 +67,33 @@ def test_training_goes_on_past_an_early_plateau(spark, monkeypatch):
     assert hasty.stop_losses == [1.0] * 4 and hasty.n_trees == 1
 
 
+@pytest.mark.parametrize(
+    "deep, shallow, tried, kept",
+    [
+        ([4, 3, 2, 1], [0, 0, 0, 0], [5], 5),
+        ([2, 3, 4, 5], [2, 1, 2, 3], [5, 1], 1),
+        ([2, 3, 4, 5], [3, 2, 3, 4], [5, 1], 5),
+    ],
+    ids=["deep trees learn", "shallow ones do better", "shallow ones do no better"],
+)
+def test_shallow_trees_are_tried_where_deep_ones_overfit_at_once(
+    spark, monkeypatch, deep, shallow, tried, kept
+):
+    curves, depths = {5: deep, 1: shallow}, []
+
+    def scripted(rows, forest, learning_rate):
+        depths.append(forest.getMaxDepth())
+        return rows, curves[depths[-1]]
+
+    monkeypatch.setattr(boosting, "_advance", scripted)
+    rows = made_up_rows(spark, 40, 8, interest_rate="double(month)", label="int(month IN (2, 5))")
+    recipe = Recipe(4, 0.1, 1, patience=4, seed=0, shallow_depth=1, column_share=1.0)
+    model = BoostedClassifier.fit(rows, TreeEncoder.fit(rows), Training(), recipe)
+    assert (depths, model.stop_losses) == (tried, curves[kept])
+    assert model.n_trees == best_round(curves[kept])
+    assert all((tree.depth == 1) == (kept == 1) for tree in model.fitted.trees)
+
+
 def test_drawing_by_error_keeps_every_hard_row_and_the_expected_sums(spark):
     rows = spark.range(200_000).selectExpr(
         f"id AS {VECTOR}", "int(id % 20 = 0) AS label", "-2D - id % 7 AS margin"
