@@ -56,6 +56,7 @@ class ForestClassifier:
             minInstancesPerNode=20,
             featureSubsetStrategy="0.5",
             impurity="entropy",
+            cacheNodeIds=True,
             seed=training.seed,
         )
         n_rows = sum(sizes.values())
