@@ -5,6 +5,7 @@ far to trust each. Its posteriors are the soft labels of a logistic scorer over
 which also judges the texts on which the heuristics are silent.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -50,6 +51,9 @@ LABELLERS = (
 
 # A soft label is a good and a bad row that share one weight. Neither part is ever quite zero.
 _AS_WEIGHTED_ROWS = "stack(2, 1D, good + 1e-4, 0D, 1 - good + 1e-4) AS (label, weight)"
+# Each task returns a whole gradient in every step, so their number follows the sample's bound and
+# not the corpus's partitions.
+_EXAMPLES_PER_TASK = 8000
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,7 @@ class QualityClassifier:
         labelled = materialize(examples.select("features", label_model.posterior().alias("good")))
         if labelled.isEmpty():
             return cls(label_model, HashedScorer(np.zeros(n_buckets), 0.0))
+        labelled = labelled.coalesce(math.ceil(max_examples / _EXAMPLES_PER_TASK))
         fitted = LogisticRegression(
             weightCol="weight", regParam=2e-6, standardization=False, maxIter=40, tol=1e-5
         ).fit(labelled.selectExpr("features", _AS_WEIGHTED_ROWS))
