@@ -6,12 +6,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from panelrisk.llm import queries
 from panelrisk.llm.label_model import Labeller, LabelModel
 from panelrisk.llm.quality import QualityClassifier
 from panelrisk.llm.sampling import bounded_sample
 from panelrisk.runtime import small_table
+from tests.books import configured
 from tests.llm.corpora import ODD_ROWS, RUSSIAN, documents, ids, prose
 
 
@@ -95,3 +97,17 @@ def test_a_sample_is_bounded_and_ignores_layout_and_repeats(spark):
     one, other = (ids(bounded_sample(rows.repartition(n), 50).collect()) for n in (2, 5))
     assert one == other and len(set(one)) == 50
     assert bounded_sample(rows, 5000).count() == 2001
+
+
+def test_the_scorers_tasks_follow_the_sample_and_not_the_partitions(spark, small_book, monkeypatch):
+    fit, n_tasks = LogisticRegression.fit, []
+
+    def counted(estimator, rows):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted)
+    docs = queries.read_table(spark, small_book, "documents")
+    with configured(spark, "spark.sql.shuffle.partitions", "16"):
+        QualityClassifier.fit(docs, max_examples=16_000)
+    assert n_tasks == [2]
