@@ -3,9 +3,12 @@
 from pathlib import Path
 from urllib.parse import urlsplit
 
+from pyspark.ml import Estimator
+
 from panelrisk.models import boosting
 from panelrisk.models.boosting import BoostedClassifier, Recipe
 from panelrisk.models.encoding import TreeEncoder
+from panelrisk.models.forest import ForestClassifier
 from panelrisk.runtime import RollingTable, materialize, shared_folder
 from panelrisk.settings import Training
 from tests.test_stopping import made_up_rows
@@ -41,3 +44,18 @@ def test_boosting_keeps_no_copy_of_the_rows_for_each_forest(spark, monkeypatch):
     model = BoostedClassifier.fit(rows, TreeEncoder.fit(rows), Training(trees_at_once=1), recipe)
     assert model.n_trees == 4
     assert [len(later - stored[0]) for later in (*stored[1:], stored_tables(spark))] == [1, 1, 0]
+
+
+def test_no_forest_stores_a_node_for_each_row_and_tree(spark, monkeypatch):
+    fit, caching = Estimator.fit, []
+
+    def watched(estimator, rows):
+        caching.append(estimator.getCacheNodeIds())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(Estimator, "fit", watched)
+    rows = made_up_rows(spark, 10, 8, label="int(month > 3)", kind="string(month % 3)")
+    encoder, training = TreeEncoder.fit(rows), Training(max_forest_trees=2)
+    ForestClassifier.fit(rows, "kind", encoder, training)
+    BoostedClassifier.fit(rows, encoder, training, Recipe(1, 0.1, 1, patience=None, seed=0))
+    assert caching == [False, False]
