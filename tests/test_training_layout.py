@@ -2,8 +2,12 @@
 
 import pytest
 
-from panelrisk.models.encoding import dealt
+from panelrisk.models import encoding
+from panelrisk.models.encoding import TreeEncoder, dealt
+from panelrisk.models.forest import fit_next_state
 from panelrisk.settings import Training
+from tests.test_skew import plan_of
+from tests.test_stopping import made_up_rows
 
 
 @pytest.mark.parametrize(
@@ -20,3 +24,16 @@ def test_partitions_fill_up_before_more_are_added(spark, n_rows, rows_per_partit
     rows = spark.range(10).selectExpr("string(id) AS loan_id", "'2024-01' AS reporting_month")
     training = Training(rows_per_partition=rows_per_partition)
     assert dealt(rows, n_rows, training).rdd.getNumPartitions() == n_partitions
+
+
+def test_training_rows_are_shuffled_once(spark, monkeypatch):
+    materialize, plans = encoding.materialize, []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(encoding, "materialize", watched)
+    rows = made_up_rows(spark, 10, 8, next_state="IF(month > 3, 'DPD30', 'CURRENT')")
+    fit_next_state(rows, TreeEncoder.fit(rows), Training(max_forest_trees=1, rows_per_partition=40))
+    assert [plan.count("Exchange") for plan in plans] == [1]
