@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.domain import KEY
-from panelrisk.operators.records import latest_months
+from panelrisk.operators.records import first_rows_in_place, latest_months
 from panelrisk.plans.book import LoanBook
 from panelrisk.runtime import concurrently, materialize, spread
 from panelrisk.sources import documents, manifest, tapes
@@ -70,7 +70,7 @@ def panel_first_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the first record that arrived for each loan-month, and export them all as CSV."""
-    rows = materialize(LoanBook(spark, input_dir).first_rows())
+    rows = first_rows_in_place(LoanBook(spark, input_dir).panel)
     OutputFolder(spark, output_dir).write_report("panel_first_rows", rows.drop("n_copies"))
     return rows.select(*KEY, "record_id", "n_copies", *_STANDING, "document_status")
 
