@@ -50,7 +50,7 @@ def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     def store_start() -> None:
         if not panel.exists:
-            rows = book.first_rows().drop("n_copies")
+            rows = first_rows_in_place(book.panel, book.hot).drop("n_copies")
             panel.create(rows.withColumn("source_file", F.expr("string(NULL)")))
 
     def read_delivery() -> DataFrame:

@@ -8,7 +8,7 @@ from tests.books import record, write_book
 from tests.compare import assert_same_rows, defined
 
 
-@pytest.mark.parametrize("name", ["panel_first_rows"])
+@pytest.mark.parametrize("name", ["panel_first_rows", "panel_upsert"])
 def test_a_record_without_copies_is_not_shuffled_by_loan(spark, tmp_path, monkeypatch, name):
     first_rows, sizes = records.first_rows, []
 
