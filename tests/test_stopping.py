@@ -20,6 +20,7 @@ from panelrisk.settings import Settings, Training
 from panelrisk.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.compare import assert_same_rows, defined
+from tests.test_skew import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +95,23 @@ def test_shallow_trees_are_tried_where_deep_ones_overfit_at_once(
     assert all((tree.depth == 1) == (kept == 1) for tree in model.fitted.trees)
 
 
+def test_the_loss_after_each_tree_takes_no_interpreted_lambda(spark, monkeypatch):
+    store, plans = boosting.RollingTable.store, []
+
+    def watched(table, rows):
+        plans.append(plan_of(rows))
+        store(table, rows)
+
+    monkeypatch.setattr(boosting.RollingTable, "store", watched)
+    rows = made_up_rows(spark, 40, 8, interest_rate="double(month)", label="int(month > 3)")
+    recipe = Recipe(5, 0.1, min_leaf_rows=1, patience=5, seed=0, depth=2)
+    model = BoostedClassifier.fit(rows, TreeEncoder.fit(rows), Training(trees_at_once=3), recipe)
+    assert len(plans) == 2 and not any("lambdafunction" in plan for plan in plans)
+    aside = model.score(rows.where(boosting._loan_draw() < boosting.STOP_SHARE), "p")
+    (loss,) = aside.selectExpr("avg(-ln(abs(1 - label - p)))").first()
+    assert min(model.stop_losses) == pytest.approx(loss, rel=1e-12)
+
+
 def test_drawing_by_error_keeps_every_hard_row_and_the_expected_sums(spark):
     rows = spark.range(200_000).selectExpr(
         f"id AS {VECTOR}", "int(id % 20 = 0) AS label", "-2D - id % 7 AS margin"
