@@ -13,6 +13,7 @@ from panelrisk.plans.projection.cohort import (
     hardest_hit,
     observed,
     roll_rates,
+    train_and_cohort_features,
 )
 from panelrisk.plans.training.data import TrainingData
 from panelrisk.sources.outputs import OutputFolder
@@ -84,11 +85,19 @@ def credit_band_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
 def learned_stress_curves(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the hazard model afresh, and project the cohort with it under every scenario."""
+    """Train the hazard model afresh, and project the cohort with it under every scenario.
+
+    An output folder gets the whole feature table, which other jobs share.
+    """
     book, output = LoanBook(spark, input_dir), OutputFolder(spark, output_dir)
-    data = TrainingData(book.stored_features(output), book.settings)
+    if output_dir:
+        rows = book.stored_features(output)
+    else:
+        rows = output.write_table("training_rows", train_and_cohort_features(book))
+    data = TrainingData(rows, book.settings)
     model = fit_next_state(data.train_split, data.encoder, book.settings.training)
-    return projection.incidence_curves(Cohort(book, output, model).stressed_paths(), ["scenario"])
+    paths = Cohort(book, output, model, rows).stressed_paths()
+    return projection.incidence_curves(paths, ["scenario"])
 
 
 def _stressed_rates(book: LoanBook) -> DataFrame:
